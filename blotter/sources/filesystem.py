@@ -1,0 +1,70 @@
+"""The few file operations that DataFrames lack, on any storage that Spark can read."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``folder``. It is for names and notes, not table rows."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of ``path``, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of the files and folders directly in ``folder``."""
+        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
+
+    def make_folder(self, folder: str) -> None:
+        """Create ``folder`` and its parents unless they exist."""
+        self._fs.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename ``source``, refusing to replace anything at ``target``."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def set_modified(self, path: str, epoch_seconds: int) -> None:
+        """Set a file's modification time."""
+        self._fs.setTimes(self._path(path), epoch_seconds * 1000, -1)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_new_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all; fail if it exists."""
+        draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """A new folder in ``parent`` that Spark's readers ignore, removed again on leaving."""
+        folder = f"{parent}/.staging-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
