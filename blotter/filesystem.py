@@ -2,9 +2,10 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -12,8 +13,12 @@ class FileSystem:
     """The Hadoop file system that holds ``folder``. It is for names and notes, not table rows."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        # Mounted disks come wrapped in a layer that adds checksum files and cannot join files.
+        if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            self._fs = self._fs.getRawFileSystem()
 
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
@@ -23,9 +28,10 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names of the files and folders directly in ``folder``."""
-        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
+    def names(self, folder: str, prefix: str) -> list[str]:
+        """The sorted names directly in ``folder`` that start with ``prefix``."""
+        listed = (item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in listed if name.startswith(prefix))
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents unless they exist."""
@@ -38,6 +44,22 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def can_join_files(self, folder: str) -> bool:
+        """Whether the storage offers ``join_files``, as HDFS and mounted disks do."""
+        return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
+
+    def join_files(self, pieces: Sequence[str]) -> str:
+        """Have the storage join files of one folder end to end; return the path of the result."""
+        if len(pieces) == 1:
+            return pieces[0]
+        joined = f"{posixpath.dirname(pieces[0])}/joined-{uuid.uuid4().hex}"
+        sources = self._gateway.new_array(self._path, len(pieces))
+        for index, piece in enumerate(pieces):
+            sources[index] = self._path(piece)
+        self._fs.createNewFile(self._path(joined))
+        self._fs.concat(self._path(joined), sources)
+        return joined
+
     def set_modified(self, path: str, epoch_seconds: int) -> None:
         """Set a file's modification time."""
         self._fs.setTimes(self._path(path), epoch_seconds * 1000, -1)
@@ -62,9 +84,10 @@ class FileSystem:
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new folder in ``parent`` that Spark's readers ignore, removed again on leaving."""
-        folder = f"{parent}/.staging-{uuid.uuid4().hex}"
+        """Make a new hidden folder in ``parent``, and remove that folder again on leaving."""
+        own_folder = f"{parent}/.staging-{uuid.uuid4().hex}"
+        self.make_folder(own_folder)
         try:
-            yield folder
+            yield own_folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self._fs.delete(self._path(own_folder), True)

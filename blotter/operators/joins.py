@@ -1,66 +1,22 @@
-"""Joins that broadcast only what is proven small and never send a hot key to one task.
-
-Two session settings tune them:
-
-``spark.blotter.broadcastBytes``
-    The largest measured size of a side that is broadcast whole.
-``spark.blotter.hotKeyRows``
-    The fewest rows for which a key is worth treating as hot.
-"""
+"""Joins that broadcast only what is proven small and never send a hot key to one task."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from blotter.operators.sketches import frequent_values
+from blotter.operators.hot_keys import HotKeys
 from blotter.scratch import materialise_measured
-
-BROADCAST_BYTES = "spark.blotter.broadcastBytes"
-HOT_KEY_ROWS = "spark.blotter.hotKeyRows"
-_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 25_000}
-
-# A key is hot when it outweighs an even shuffle partition. That share is kept within these
-# limits; the lower one bounds the number of hot keys.
-_HOT_SHARE_LIMITS = (0.00005, 0.02)
+from blotter.settings import BROADCAST_BYTES, setting
 
 _BYTES_PER_FIELD = 16
+_FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampType, TimestampNTZType)
 
 Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys that hold too many rows for one task, known by their hashes.
-
-    A key that merely shares a hot hash is treated as hot too, which changes no result.
-    """
-
-    columns: Sequence[str]
-    hashes: Sequence[int] = ()
-
-    @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Sketch the key columns of ``rows`` in one pass. Null counts as a key."""
-        spark = rows.sparkSession
-        lowest, highest = _HOT_SHARE_LIMITS
-        even_share = 1 / int(spark.conf.get("spark.sql.shuffle.partitions"))
-        share = min(max(even_share, lowest), highest)
-        frequent = frequent_values(rows, F.xxhash64(*columns), share, error=share / 2)
-        hot = frequent.where(F.col("estimated_count") >= _setting(spark, HOT_KEY_ROWS))
-        return cls(columns, [row["value"] for row in hot.collect()])
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Return the rows of hot keys and all other rows."""
-        is_hot = F.xxhash64(*self.columns).isin(list(self.hashes))
-        return rows.where(is_hot), rows.where(~is_hot)
-
-
 @dataclass(frozen=True)
 class JoinRoute:
     """Which keys of an equi-join meet by broadcast and which by shuffle.
@@ -75,7 +31,7 @@ class JoinRoute:
     @classmethod
     def choose(cls, key_rows: DataFrame, right_bytes: int) -> "JoinRoute":
         """Route by the right side's measured size, then by the hot keys among ``key_rows``."""
-        if right_bytes <= _setting(key_rows.sparkSession, BROADCAST_BYTES):
+        if right_bytes <= setting(key_rows.sparkSession, BROADCAST_BYTES):
             return cls(True, HotKeys(key_rows.columns))
         return cls(False, HotKeys.find(key_rows, key_rows.columns))
 
@@ -84,27 +40,35 @@ class JoinRoute:
         """The columns joined on."""
         return list(self.hot.columns)
 
+    def broadcast(self, right: DataFrame) -> DataFrame:
+        """The part of a right side that this route broadcasts: all, or one row per hot key."""
+        if not self.broadcast_all:
+            hot_rows, _ = self.hot.split(right)
+            right = hot_rows.dropDuplicates(self.keys)
+        return F.broadcast(right)
+
     def join(
-        self, left: DataFrame, right: DataFrame, by_broadcast: Join, by_shuffle: Join
+        self, left: DataFrame, right: DataFrame, how: str, by_broadcast: Join | None = None
     ) -> DataFrame:
-        """Join each key by whichever of two equivalent methods suits it."""
+        """Join ``left`` to a ``right`` side in which none of the left side's keys repeats.
+
+        ``by_broadcast`` stands in for a kind of join that Spark cannot make by broadcast.
+        """
+        by_broadcast = by_broadcast or (lambda rows, small: rows.join(small, self.keys, how))
         if self.broadcast_all:
-            return by_broadcast(left, right)
+            return by_broadcast(left, self.broadcast(right))
         if not self.hot:
-            return by_shuffle(left, right)
+            return self._by_shuffle(left, right, how)
         hot_left, other_left = self.hot.split(left)
-        hot_right, other_right = self.hot.split(right)
-        return by_shuffle(other_left, other_right).unionByName(by_broadcast(hot_left, hot_right))
-
-    def lookup(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        """Join ``rows`` to a ``lookup`` that has at most one row per key."""
-        return self.join(
-            rows,
-            lookup,
-            by_broadcast=lambda left, right: left.join(F.broadcast(right), self.keys, how),
-            by_shuffle=lambda left, right: left.join(right, self.keys, how),
+        _, other_right = self.hot.split(right)
+        return self._by_shuffle(other_left, other_right, how).unionByName(
+            by_broadcast(hot_left, self.broadcast(right))
         )
 
+    def _by_shuffle(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        # The hint keeps Spark from broadcasting a side that only looks small when compressed.
+        return left.join(right.hint("merge"), self.keys, how)
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -115,23 +79,11 @@ def lookup_join(
     ``left_semi`` or ``left_anti``, and the keys must have the same types on both sides.
     """
     lookup, measured = materialise_measured(lookup, size=total_bytes(lookup))
-    return JoinRoute.choose(rows.select(*keys), measured["size"]).lookup(rows, lookup, how)
+    return JoinRoute.choose(rows.select(*keys), measured["size"]).join(rows, lookup, how)
 
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate that measures the uncompressed size of ``rows``."""
-    sizes = [_value_bytes(rows[field.name], field.dataType) for field in rows.schema]
-    return F.coalesce(F.sum(sum(sizes, F.lit(0).cast("long"))), F.lit(0))
-
-
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    fixed = F.lit(_BYTES_PER_FIELD)
-    if isinstance(data_type, StructType):
-        return sum((_value_bytes(value[part.name], part.dataType) for part in data_type), fixed)
-    if isinstance(data_type, (StringType, BinaryType, ArrayType, MapType)):
-        return fixed + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
-    return fixed
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    text = F.concat_ws("", *(rows[name].cast("string") for name in varying))
+    return F.zeroifnull(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns)))

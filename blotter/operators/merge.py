@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.joins import JoinRoute, lookup_join, total_bytes
+from blotter.operators.joins import JoinRoute, total_bytes
+from blotter.scratch import materialise_measured
 
 # Columns added to merged rows: what happened to the row, and its old values if it was updated.
 ACTION = "_action"
@@ -85,29 +86,38 @@ def merge(
     it is costly.
     """
     stored, delivered = _pack(target, source, rules.keys)
-    keys = [name for name in stored.columns if name != "tgt"]
-    source_bytes = delivered.agg(total_bytes(delivered)).first()[0]
-    route = JoinRoute.choose(stored.select(*keys).union(delivered.select(*keys)), source_bytes)
-
+    route = _choose_route(stored.drop("tgt"), delivered.drop("src"), payload=source)
     partition = F.col("tgt")[partition_by] if partition_by else F.lit(None).cast("string")
-    partitions = _matched_partitions(stored, delivered, route, partition)
+    matches, partitions = _check_matches(stored, delivered, route, partition)
     if partition_by:
         stored = stored.where(is_among(partition, partitions))
     else:
         partitions = [None]
 
+    def full_join_by_broadcast(rows: DataFrame, small: DataFrame) -> DataFrame:
+        candidates = delivered if route.broadcast_all else route.hot.split(delivered)[0]
+        new_rows = candidates.join(route.broadcast(matches), route.keys, "left_anti")
+        return rows.join(small, route.keys, "left").unionByName(new_rows, allowMissingColumns=True)
+
     if rules.insert:
-        pairs = _pair_all(stored, delivered, route)
+        pairs = route.join(stored, delivered, "full", full_join_by_broadcast)
     else:
-        pairs = route.lookup(stored, delivered.dropDuplicates(keys), "left")
+        pairs = route.join(stored, delivered, "left")
     return MergeResult(_assign(pairs, target.schema, rules), partitions)
 
 
+def shared_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key that both sides hold, with its ``batch_rows`` in ``source`` and ``stored_rows``."""
+    stored, delivered = target.select(*keys), source.select(*keys)
+    return _count_matches(stored, delivered, _choose_route(stored, delivered, payload=delivered))
+
+
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key is null or absent from ``target``. Both sides may repeat keys."""
-    delivered_keys = source.select(*keys).distinct()
-    shared_keys = lookup_join(target.select(*keys), delivered_keys, keys, "left_semi").distinct()
-    return lookup_join(source, shared_keys, keys, "left_anti").select(*source.columns)
+    stored, delivered = target.select(*keys), source.select(*keys)
+    route = _choose_route(stored, delivered, payload=delivered)
+    known = route.join(stored, delivered, "left_semi").distinct()
+    return route.join(source, known, "left_anti").select(*source.columns)
 
 
 def is_among(value: Column, values: Sequence[Any]) -> Column:
@@ -131,38 +141,36 @@ def _pack(
     return stored, delivered
 
 
-def _matched_partitions(
-    stored: DataFrame, delivered: DataFrame, route: JoinRoute, partition: Column
-) -> list[Any]:
-    batch_rows = delivered.groupBy(*route.keys).agg(F.count("*").alias("batch_rows"))
-    stored_keys = stored.select(*route.keys, partition.alias("partition"))
-    matches = route.lookup(stored_keys, batch_rows, "inner")
-    contested = F.col("batch_rows") > 1
-    summary = matches.groupBy("partition").agg(F.count_if(contested).alias("contested")).collect()
-    if contested_rows := sum(row["contested"] for row in summary):
-        conflicts = (
-            matches.where(contested)
-            .groupBy(F.struct(*route.keys).alias("key"))
-            .agg(F.count("*").alias("stored_rows"), F.max("batch_rows").alias("batch_rows"))
-        )
-        raise MergeConflict(conflicts, contested_rows)
-    return [row["partition"] for row in summary]
+def _choose_route(stored_keys: DataFrame, source_keys: DataFrame, payload: DataFrame) -> JoinRoute:
+    """Broadcast if the source's ``payload`` is small; else mind the hot keys of both sides."""
+    payload_bytes = payload.agg(total_bytes(payload)).first()[0]
+    return JoinRoute.choose(stored_keys.union(source_keys), payload_bytes)
 
 
-def _pair_all(stored: DataFrame, delivered: DataFrame, route: JoinRoute) -> DataFrame:
-    """A full outer join, given that no matched key repeats in ``delivered``."""
-    keys = route.keys
+def _count_matches(stored_keys: DataFrame, delivered: DataFrame, route: JoinRoute) -> DataFrame:
+    """The distinct rows of ``stored_keys`` that match, with ``batch_rows`` and ``stored_rows``."""
+    batch_rows = delivered.groupBy(*route.keys).agg(F.count("*").alias("batch_rows"))
+    matched = route.join(stored_keys, batch_rows, "inner")
+    return matched.groupBy(*matched.columns).agg(F.count("*").alias("stored_rows"))
 
-    def by_broadcast(left: DataFrame, right: DataFrame) -> DataFrame:
-        # Spark cannot broadcast for a full join. Both broadcasts hold one row per delivered key.
-        one_per_key = F.broadcast(right.dropDuplicates(keys))
-        matched_keys = left.select(*keys).join(one_per_key, keys, "left_semi").distinct()
-        new_rows = right.join(F.broadcast(matched_keys), keys, "left_anti")
-        return left.join(one_per_key, keys, "left").unionByName(new_rows, allowMissingColumns=True)
 
-    return route.join(
-        stored, delivered, by_broadcast, lambda left, right: left.join(right, keys, "full")
+def _check_matches(
+    stored: DataFrame, delivered: DataFrame, route: JoinRoute, partition: Column
+) -> tuple[DataFrame, list[Any]]:
+    """Return the matched keys and the partitions that hold them, or raise ``MergeConflict``."""
+    matches, found = materialise_measured(
+        _count_matches(stored.select(*route.keys, partition.alias("partition")), delivered, route),
+        partitions=F.collect_set(F.struct("partition")),
+        contested_rows=F.sum(F.when(F.col("batch_rows") > 1, F.col("stored_rows"))),
     )
+    if found["contested_rows"]:
+        conflicts = (
+            matches.where(F.col("batch_rows") > 1)
+            .groupBy(F.struct(*route.keys).alias("key"))
+            .agg(F.sum("stored_rows").alias("stored_rows"), F.max("batch_rows").alias("batch_rows"))
+        )
+        raise MergeConflict(conflicts, found["contested_rows"])
+    return matches.select(*route.keys).distinct(), [value for (value,) in found["partitions"]]
 
 
 def _assign(pairs: DataFrame, schema: StructType, rules: MergeRules) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import HotKeys, lookup_join
+from blotter.operators.hot_keys import HotKeys
+from blotter.operators.joins import lookup_join
 from blotter.scratch import materialise
 
 _SLICE = "_slice"
@@ -35,11 +36,10 @@ def with_neighbours(
 
     Ordinary keys go through a window. Hot keys are cut into slices that are worked on in parallel.
     """
-    if not hot:
-        return _by_window(rows, hot.columns, order, columns)
-    hot_rows, other_rows = hot.split(rows)
-    return _by_window(other_rows, hot.columns, order, columns).unionByName(
-        _by_slices(hot_rows, hot.columns, order, columns)
+    return hot.apply(
+        rows,
+        to_hot=lambda hot_rows: _by_slices(hot_rows, hot.columns, order, columns),
+        to_others=lambda other_rows: _by_window(other_rows, hot.columns, order, columns),
     )
 
 

@@ -1,14 +1,32 @@
-"""Changing session settings for a while."""
+"""The library's own session settings, and changing settings for a while."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The largest measured size of a join side that is broadcast whole.
+BROADCAST_BYTES = "spark.blotter.broadcastBytes"
+
+# The fewest rows for which a key is worth treating as hot.
+HOT_KEY_ROWS = "spark.blotter.hotKeyRows"
+
+_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 25_000}
+
+
+def setting(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the settings above, or its default."""
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` within a block. Streams started in it keep them for as long as they run."""
+    """Apply ``settings`` within a block. Streams started in it keep them while they run."""
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

@@ -7,25 +7,17 @@
 ``landing_lines``
     A landing folder, one row per line of a file.
 
-Reports and checks read these tables directly. Jobs that take files or streams are replayed: the
-archived rows are put back, unchanged, into the form in which they arrived.
+Reports and checks read these tables directly. Jobs that take files or streams get them from
+``blotter.sources.replay``.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from blotter.functions.fields import parse_fields, text_schema
-from blotter.functions.months import month_start
-from blotter.operators.joins import lookup_join
-from blotter.scratch import materialise_measured, new_folder
-from blotter.sources.deliveries import Delivery
-from blotter.sources.export import land_files, write_csv_files
-from blotter.sources.filesystem import FileSystem
 from blotter.street import STREET_FIELDS, STREET_SCHEMA
 
 FEED, LINES = "street_feed", "landing_lines"
@@ -78,50 +70,3 @@ class Archive:
         return self.delivery_text(table).select(
             *parse_fields(STREET_SCHEMA), F.col("file_name").alias("source_file")
         )
-
-    def restore_delivery(self, table: str) -> Delivery:
-        """Write a delivery back to headed CSV files in a new folder."""
-        folder = new_folder(self.spark, table)
-        return Delivery(folder, multiline=write_csv_files(self.delivery_text(table), folder))
-
-    def restore_landing(self) -> str:
-        """Land all archived files in a new folder and return it."""
-        folder = new_folder(self.spark, "landing")
-        land_files(self.lines(), folder)
-        return folder
-
-    def replay_landing(self, folder: str) -> Iterator[date]:
-        """Land the files in ``folder`` month by month, yielding each month once it is complete."""
-        FileSystem(self.spark, folder).make_folder(folder)
-        lines = self.lines()
-        arrivals = lines.groupBy("file_name").agg(month_start(F.min("landed_at")).alias("month"))
-        arrivals, measured = materialise_measured(arrivals, months=F.collect_set("month"))
-        for month in sorted(measured["months"]):
-            names = arrivals.where(F.col("month") == month).select("file_name")
-            land_files(lookup_join(lines, names, ["file_name"], "left_semi"), folder)
-            yield month
-
-    def replay_feed(self, columns: Sequence[str], batches: int = 3) -> Iterator[DataFrame]:
-        """Play ``columns`` of the whole feed into a stream, in batches of consecutive records.
-
-        The stream is yielded each time that a further batch has arrived. Records are not numbered
-        in landing order, so some rows arrive after rows that landed later.
-        """
-        folder = new_folder(self.spark, "feed")
-        waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-        feed = self.feed()
-        shares = [number / batches for number in range(batches)]
-        starts = feed.approxQuantile("record_id", shares, relativeError=0.01)
-        batch = sum(((F.col("record_id") >= start).cast("int") for start in starts), F.lit(0))
-        feed.select(*columns, batch.alias("batch")).write.partitionBy("batch").parquet(waiting)
-
-        # An empty first file gives the stream a batch to publish even if the feed has no rows.
-        no_rows = feed.select(*columns).limit(0)
-        no_rows.write.parquet(arrived)
-        reader = self.spark.readStream.schema(no_rows.schema)
-        stream = reader.parquet(arrived, recursiveFileLookup=True)
-        files = FileSystem(self.spark, folder)
-        for number in range(1, batches + 1):
-            if files.exists(f"{waiting}/batch={number}"):
-                files.move(f"{waiting}/batch={number}", f"{arrived}/{number}")
-            yield stream

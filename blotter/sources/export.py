@@ -1,7 +1,7 @@
 """Writing rows out as files with given names, which Spark's writers cannot choose themselves.
 
-Executors write the content to a hidden folder. Finished files are then renamed into place, so a
-stream that watches the folder never sees half a file.
+Executors write the content to a hidden folder, and a long file is shared among many of them.
+Finished files are then renamed into place, so a reader of the folder never sees half a file.
 """
 
 from collections.abc import Iterator
@@ -10,9 +10,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
-from blotter.functions.months import utc_seconds
+from blotter.filesystem import FileSystem
+from blotter.settings import shuffle_partitions
 from blotter.sources.csv_files import CSV_OPTIONS
-from blotter.sources.filesystem import FileSystem
 
 _NAME_PREFIX = "file_name="
 
@@ -42,39 +42,40 @@ def write_csv_files(rows: DataFrame, folder: str) -> bool:
     return line_breaks.get["rows"] > 0
 
 
-def land_files(lines: DataFrame, folder: str) -> None:
-    """Rebuild text files byte for byte from their numbered ``lines``.
+def write_text_files(lines: DataFrame, folder: str) -> None:
+    """Write each ``file_name`` as one file: every ``line`` by ``line_no``, ended by a line feed.
 
-    Each ``file_name`` becomes one file, its lines in ``line_no`` order and each ended by a line
-    feed, with its greatest ``modified_at`` as modification time. A file has to be written from
-    start to end, so one task streams it out of Spark's external sort.
+    Tasks write equal ranges of lines, and the storage joins the pieces of a file that spans several
+    ranges. Storage that cannot join files has to get each file from a single writer.
     """
     spark = lines.sparkSession
     files = FileSystem(spark, folder)
-    modified = dict(lines.groupBy("file_name").agg(utc_seconds(F.max("modified_at"))).collect())
+    cut_by = ["file_name", "line_no"] if files.can_join_files(folder) else ["file_name"]
     ordered = (
-        lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name")
+        lines.repartitionByRange(shuffle_partitions(spark), *cut_by)
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
     )
     with files.staging_folder(folder) as staging:
         _writer_by_name(ordered).text(staging, lineSep="\n")
-        for name, (whole_file,) in _staged_files(files, staging):
-            files.set_modified(whole_file, modified[name])
-            files.move(whole_file, f"{folder}/{name}")
+        for name, pieces in _staged_files(files, staging):
+            files.move(files.join_files(pieces), f"{folder}/{name}")
 
 
 def _writer_by_name(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.partitionBy("file_name").options(maxRecordsPerFile=0, compression="none")
+    writer = rows.write.mode("append").partitionBy("file_name")
+    return writer.options(maxRecordsPerFile=0, compression="none")
 
 
 def _staged_files(files: FileSystem, staging: str) -> Iterator[tuple[str, list[str]]]:
-    """Each file name that was written, with the paths of its pieces."""
-    for entry in files.names(staging):
-        if not entry.startswith(_NAME_PREFIX):
-            continue
+    """Each file name that was written, with the paths of its pieces in the order of their tasks."""
+    for entry in files.names(staging, _NAME_PREFIX):
         name = unquote(entry.removeprefix(_NAME_PREFIX))
         if name.startswith(("_", ".")) or "/" in name or ":" in name:
             raise ValueError(f"Spark could not read a file named {name!r}")
-        pieces = [piece for piece in files.names(f"{staging}/{entry}") if piece.startswith("part-")]
+        pieces = sorted(files.names(f"{staging}/{entry}", "part-"), key=_task_number)
         yield name, [f"{staging}/{entry}/{piece}" for piece in pieces]
+
+
+def _task_number(piece: str) -> int:
+    return int(piece.split("-")[1])

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from blotter.functions.lineage import decode_file_name
-from blotter.sources.filesystem import FileSystem
+from blotter.filesystem import FileSystem
 from blotter.sources.landing import list_files
 from blotter.tables.versioned import VersionedTable
 

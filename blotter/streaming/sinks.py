@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.settings import overridden
-from blotter.sources.filesystem import FileSystem
+from blotter.filesystem import FileSystem
 from blotter.tables.versioned import VersionedTable
 
 # State with a row per incident outgrows the heap, so it is kept on disk in RocksDB.

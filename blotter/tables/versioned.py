@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.operators.merge import ACTION, BEFORE, INSERTED, KEPT, UPDATED
-from blotter.sources.filesystem import FileSystem
+from blotter.filesystem import FileSystem
 from blotter.tables import catalog
 
 HISTORY_SCHEMA = (

@@ -7,8 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from blotter.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
-from blotter.settings import overridden
+from blotter.settings import BROADCAST_BYTES, HOT_KEY_ROWS, overridden
 from blotter.tables.warehouse import Warehouse
 from tests.archives import write_archive, write_awkward_archive
 
