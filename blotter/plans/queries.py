@@ -14,9 +14,9 @@ from blotter.plans.change_feed import publish_changes, update_outcome_counts
 from blotter.plans.cleanse import INCIDENT_COLUMNS, cleanse, cleanse_feed
 from blotter.plans.landing_job import LandingJob, run_landing_job
 from blotter.plans.merge_job import MergeJob, run_merge_job
-from blotter.scratch import new_folder
 from blotter.sources.archive import FEED, INITIAL, REISSUE, UPDATE, Archive
 from blotter.sources.deliveries import read_delivery
+from blotter.sources.replay import LandingReplay, restore_delivery, restore_landing
 from blotter.street import REPORT_BOROUGHS
 from blotter.tables import catalog
 from blotter.tables.changes import merge_into
@@ -38,23 +38,27 @@ def merge_job_with_reissue(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def landing_stream_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold reports and the sizes of bronze and silver after streaming the landing folder."""
-    warehouse, landing = Warehouse.scratch(spark), Archive(spark, sf_dir).restore_landing()
+    warehouse, landing = Warehouse.scratch(spark), restore_landing(Archive(spark, sf_dir)).folder
     return run_landing_job(spark, landing, warehouse.root, warehouse.database)
 
 
 def landing_job_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same reports, with the stream resumed as each month's files land."""
-    job = LandingJob(Warehouse.scratch(spark), new_folder(spark, "landing"))
-    for _ in Archive(spark, sf_dir).replay_landing(job.landing):
+    landing = LandingReplay(Archive(spark, sf_dir))
+    job = LandingJob(Warehouse.scratch(spark), landing.folder)
+    for month in landing.months:
+        landing.land([month])
         job.ingest()
     return job.run()
 
 
 def stream_restart_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files and rows taken as each month lands, with the stream restarted and silver rebuilt."""
-    job = LandingJob(Warehouse.scratch(spark), new_folder(spark, "landing"))
+    landing = LandingReplay(Archive(spark, sf_dir))
+    job = LandingJob(Warehouse.scratch(spark), landing.folder)
     waves, files_before, rows_before = [], 0, 0
-    for month in Archive(spark, sf_dir).replay_landing(job.landing):
+    for month in landing.months:
+        landing.land([month])
         job.ingest()
         silver_rows = job.rebuild_silver().table_rows
         files, rows = job.taken_files().count(), job.bronze().count()
@@ -75,7 +79,7 @@ def merge_job_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     third finishes. Every run starts from the stored tables alone, their catalog names lost.
     """
     archive, warehouse = Archive(spark, sf_dir), Warehouse.scratch(spark)
-    initial, update = archive.restore_delivery(INITIAL), archive.restore_delivery(UPDATE)
+    initial, update = restore_delivery(archive, INITIAL), restore_delivery(archive, UPDATE)
     states = {}
     for run in (1, 2, 3):
         job = MergeJob(warehouse)
@@ -95,7 +99,7 @@ def merge_job_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 def initial_silver_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table created from the first delivery's CSV files."""
     job = MergeJob(Warehouse.scratch(spark))
-    job.load(Archive(spark, sf_dir).restore_delivery(INITIAL))
+    job.load(restore_delivery(Archive(spark, sf_dir), INITIAL))
     return job.silver.read_by_name()
 
 
@@ -103,7 +107,7 @@ def monthly_silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver, opened by its folder, after merging the update's CSV files by crime id."""
     archive = Archive(spark, sf_dir)
     table = VersionedTable(spark, first_silver(archive).folder)
-    batch = cleanse(read_delivery(spark, archive.restore_delivery(UPDATE)))
+    batch = cleanse(read_delivery(spark, restore_delivery(archive, UPDATE)))
     _offer(table, batch, silver.overwrite_rules())
     return table.read()
 
@@ -269,7 +273,7 @@ def feed_silver(archive: Archive, warehouse: Warehouse | None = None) -> Version
 
 def _merge_job_reports(archive: Archive, *updates: str) -> DataFrame:
     warehouse = Warehouse.scratch(archive.spark)
-    initial, *later = map(archive.restore_delivery, (INITIAL, *updates))
+    initial, *later = (restore_delivery(archive, table) for table in (INITIAL, *updates))
     return run_merge_job(archive.spark, initial, later, warehouse.root, warehouse.database).reports
 
 

@@ -10,39 +10,40 @@ from blotter.sources.archive import INITIAL, UPDATE, Archive
 from blotter.sources.deliveries import read_delivery
 from blotter.sources.headers import read_by_header
 from blotter.sources.landing import list_files
+from blotter.sources.replay import restore_delivery, restore_landing
 from blotter.street import STREET_SCHEMA
 from blotter.tables.warehouse import Warehouse
 
 
 def read_street_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of the landing folder, bound by position and typed, with its source file."""
-    return read_delivery(spark, Archive(spark, sf_dir).restore_landing())
+    return read_delivery(spark, restore_landing(Archive(spark, sf_dir)).folder)
 
 
 def read_first_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of the first delivery's CSV files, typed, with its source file."""
-    return read_delivery(spark, Archive(spark, sf_dir).restore_delivery(INITIAL))
+    return read_delivery(spark, restore_delivery(Archive(spark, sf_dir), INITIAL))
 
 
 def converted_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The month and coordinates of each id in the update's files; unreadable text is null."""
-    rows = read_delivery(spark, Archive(spark, sf_dir).restore_delivery(UPDATE))
+    rows = read_delivery(spark, restore_delivery(Archive(spark, sf_dir), UPDATE))
     return rows.select("crime_id", "month", "longitude", "latitude")
 
 
 def rows_per_source_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows each of the update's files brings."""
-    rows = read_delivery(spark, Archive(spark, sf_dir).restore_delivery(UPDATE))
+    rows = read_delivery(spark, restore_delivery(Archive(spark, sf_dir), UPDATE))
     return rows.groupBy("source_file").count()
 
 
 def landing_file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name, path, size and modification time of every file in the landing folder."""
-    return list_files(spark, Archive(spark, sf_dir).restore_landing())
+    return list_files(spark, restore_landing(Archive(spark, sf_dir)).folder)
 
 
 def ingest_by_header_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table loaded from the landing folder by each file's own header."""
     bronze = Warehouse.scratch(spark).table("bronze", "street_by_header")
-    bronze.append(read_by_header(spark, Archive(spark, sf_dir).restore_landing(), STREET_SCHEMA))
+    bronze.append(read_by_header(spark, restore_landing(Archive(spark, sf_dir)).folder, STREET_SCHEMA))
     return bronze.read()

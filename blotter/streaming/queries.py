@@ -14,6 +14,7 @@ from blotter.plans.silver import merged_silver
 from blotter.scratch import new_folder
 from blotter.sources.archive import Archive
 from blotter.sources.deliveries import read_bronze, stream_landing
+from blotter.sources.replay import LandingReplay, replay_feed, restore_landing
 from blotter.streaming import bronze, reports, silver
 from blotter.streaming.open_cases import publish_stale_cases
 from blotter.streaming.outcomes import publish_outcome_counts
@@ -22,8 +23,6 @@ from blotter.streaming.sinks import append_to_folder
 from blotter.street import ARRIVAL_ORDER, STREET_FIELDS
 from blotter.tables.warehouse import Warehouse
 
-_FILES_PER_BATCH = 20
-
 # The fields of the feed that silver rows are made from, and those that decide a case's state.
 _SILVER_FIELDS = (*SILVER_NAMES, "month", "file_name")
 _CASE_FIELDS = ("crime_id", "crime_type", "last_outcome_category", *ARRIVAL_ORDER)
@@ -31,7 +30,7 @@ _CASE_FIELDS = ("crime_id", "crime_type", "last_outcome_category", *ARRIVAL_ORDE
 
 def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table after streaming the landing folder's CSV files into it."""
-    landing, folder = Archive(spark, sf_dir).restore_landing(), new_folder(spark, "bronze")
+    landing, folder = restore_landing(Archive(spark, sf_dir)).folder, new_folder(spark, "bronze")
     bronze.ingest_landing(spark, landing, folder, _new_checkpoint(spark)).awaitTermination()
     return read_bronze(spark, folder).select(*STREET_FIELDS)
 
@@ -43,7 +42,8 @@ def committed_rows_per_force(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_running_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last running total of rows read from the landing folder."""
-    rows = stream_landing(spark, Archive(spark, sf_dir).restore_landing(), _FILES_PER_BATCH)
+    landing = restore_landing(Archive(spark, sf_dir))
+    rows = stream_landing(spark, landing.folder, landing.files_per_batch)
     table = Warehouse.scratch(spark).table("gold", "rows_landed")
     reports.publish_running_count(rows, table, _new_checkpoint(spark)).awaitTermination()
     return table.read()
@@ -51,7 +51,7 @@ def stream_running_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def streamed_rows_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows the landing stream read from each file."""
-    rows = stream_landing(spark, Archive(spark, sf_dir).restore_landing()).select("source_file")
+    rows = stream_landing(spark, restore_landing(Archive(spark, sf_dir)).folder).select("source_file")
     folder = new_folder(spark, "lineage")
     append_to_folder(rows, folder, _new_checkpoint(spark)).awaitTermination()
     return spark.read.schema(rows.schema).parquet(folder).groupBy("source_file").count()
@@ -59,20 +59,21 @@ def streamed_rows_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def files_taken_per_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one batch that took each file when the ingest is resumed after every month's files."""
-    landing, folder = new_folder(spark, "landing"), new_folder(spark, "bronze")
+    landing, folder = LandingReplay(Archive(spark, sf_dir)), new_folder(spark, "bronze")
     checkpoint = _new_checkpoint(spark)
-    for _ in Archive(spark, sf_dir).replay_landing(landing):
-        bronze.ingest_landing(spark, landing, folder, checkpoint).awaitTermination()
+    for month in landing.months:
+        landing.land([month])
+        bronze.ingest_landing(spark, landing.folder, folder, checkpoint).awaitTermination()
     return taken_files(spark, checkpoint)
 
 
 def stream_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files, bytes, rows, duration and remaining backlog of every batch of the landing stream."""
-    landing, warehouse = Archive(spark, sf_dir).restore_landing(), Warehouse.scratch(spark)
+    landing, warehouse = restore_landing(Archive(spark, sf_dir)), Warehouse.scratch(spark)
     folder, checkpoint = warehouse.path("bronze", "street"), _new_checkpoint(spark)
     log = warehouse.table("gold", "ingest_progress")
-    query = bronze.ingest_landing(spark, landing, folder, checkpoint, _FILES_PER_BATCH)
-    log_progress(query, landing, checkpoint, log)
+    query = bronze.ingest_landing(spark, landing.folder, folder, checkpoint, landing.files_per_batch)
+    log_progress(query, landing.folder, checkpoint, log)
     return log.read()
 
 
@@ -143,7 +144,7 @@ def _replay(
 ) -> None:
     """Run ``start(stream, *outputs, checkpoint)`` to its end after each batch of the feed."""
     checkpoint = _new_checkpoint(archive.spark)
-    for stream in archive.replay_feed(fields):
+    for stream in replay_feed(archive, fields):
         start(stream, *outputs, checkpoint).awaitTermination()
 
 

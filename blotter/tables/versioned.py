@@ -240,8 +240,7 @@ class VersionedTable:
             writer.parquet(path)
             return [folder], counts.get
         writer.partitionBy(_PARTITION).parquet(path)
-        names = [name for name in self._files.names(path) if name.startswith(_PARTITION)]
-        return [f"{folder}/{name}" for name in names], counts.get
+        return [f"{folder}/{name}" for name in self._files.names(path, _PARTITION)], counts.get
 
     def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
