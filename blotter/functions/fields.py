@@ -4,6 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType
 
+# RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
+CSV_DIALECT = {"escape": '"'}
+
 # Spark's casts also take text such as "2023", "2023-5", "NaN" and "1d". In a delivery those
 # come from lines that were cut short or shifted, so only these shapes are converted.
 _ACCEPTED_TEXT = {
@@ -27,9 +30,16 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(accepted), value) if accepted else value
 
 
-def parse_fields(schema: StructType) -> list[Column]:
-    """Convert the text columns named in ``schema`` to their declared types."""
-    return [parse_field(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+def conversions(schema: StructType) -> dict[str, Column]:
+    """Replacements that give the text columns named in ``schema`` their declared types."""
+    typed = (field for field in schema if field.dataType != StringType())
+    return {field.name: parse_field(F.col(field.name), field.dataType) for field in typed}
+
+
+def canonical(field: StructField) -> Column:
+    """A column whose equal values also print the same: adding zero turns -0.0 into 0.0."""
+    value = F.col(field.name)
+    return (value + 0.0).alias(field.name) if field.dataType == DoubleType() else value
 
 
 def text_schema(schema: StructType) -> StructType:
@@ -37,15 +47,23 @@ def text_schema(schema: StructType) -> StructType:
     return StructType([StructField(field.name, StringType()) for field in schema])
 
 
-def split_fields(line: Column) -> Column:
-    """All fields of a CSV line, however many. Enclosing double quotes protect commas."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+def line_fields(line: Column | str, schema: StructType) -> Column:
+    """Expands to a line's text for each field of ``schema``, null if it is empty or missing.
+
+    Being a generator, it splits the line once, however many later expressions use the fields.
+    """
+    return F.inline(F.array(F.from_csv(line, text_schema(schema).toDDL(), CSV_DIALECT)))
 
 
-def field_at(fields: Column | str, index: Column | int) -> Column:
-    """The field at a zero-based index; null if it is empty or the line has no such field."""
-    return F.nullif(F.get(fields, index), F.lit(""))
+def split_fields(line: Column | str) -> Column:
+    """All fields of a line, however many, still in the double quotes that protect their commas."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+
+
+def count_fields(line: Column | str) -> Column:
+    """The number of fields in a line."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(F.contains(line, F.lit('"')), F.size(split_fields(line))).otherwise(commas + 1)
 
 
 def comparable_name(name: Column) -> Column:
@@ -56,9 +74,3 @@ def comparable_name(name: Column) -> Column:
 def is_blank(line: Column | str) -> Column:
     """True for a line that is empty or holds only spaces."""
     return F.trim(line) == ""
-
-
-def _unquote(field: Column) -> Column:
-    """Remove enclosing quotes and turn each doubled quote inside them into one."""
-    bare = F.regexp_replace(field, r'\A"|"("?)', "$1")
-    return F.when(field.startswith('"'), bare).otherwise(field)

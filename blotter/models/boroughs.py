@@ -17,7 +17,7 @@ _CELL = ("cell_x", "cell_y")
 
 
 def train_borough_model(rows: DataFrame, model: VersionedTable) -> None:
-    """Learn from rows with a ``borough`` and usable coordinates; save a new version of ``model``."""
+    """Learn from rows with a ``borough`` and usable coordinates, and save that as ``model``."""
     examples = _on_grid(rows.where(F.col("borough").isNotNull()))
     model.overwrite(_classifier().fit(examples, "borough"))
 
@@ -29,7 +29,7 @@ def predict_boroughs(rows: DataFrame, model: VersionedTable) -> DataFrame:
 
 
 def backtest_boroughs(rows: DataFrame, model: VersionedTable, cutoff: date) -> Evaluation:
-    """Train on rows that landed before ``cutoff``; predict the later rows and those with no borough."""
+    """Train on rows that landed before ``cutoff``; predict later ones and those without borough."""
     is_training = (F.to_date("landed_at") < cutoff) & F.col("borough").isNotNull()
     train_borough_model(rows.where(is_training), model)
     predictions = predict_boroughs(rows.where(~is_training), model)

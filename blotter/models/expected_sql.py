@@ -28,7 +28,8 @@ WITH points AS (
 commonest AS (
     SELECT x, y, borough AS guess FROM points WHERE is_training GROUP BY x, y, borough
     QUALIFY row_number() OVER (PARTITION BY x, y ORDER BY count(*) DESC, borough) = 1)
-SELECT record_id, borough, guess FROM points LEFT JOIN commonest USING (x, y) WHERE NOT is_training"""
+SELECT record_id, borough, guess
+FROM points LEFT JOIN commonest USING (x, y) WHERE NOT is_training"""
 
 COUNTS_A_YEAR_EARLIER = f"""
 WITH {FEED_CTES},

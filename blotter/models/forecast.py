@@ -20,8 +20,10 @@ from blotter.scratch import materialise
 _YEAR = 12
 _HISTORY_MONTHS = 60
 
-# A month counts for at most its borough's median, a seasonal swing and some counting noise.
-_SEASONAL_SWING = 0.4
+# A month is an outlier if it differs from the median of the months around it by more than this
+# share of that median plus this many standard deviations of counting noise.
+_NEIGHBOUR_MONTHS = 3
+_USUAL_SWING = 0.25
 _NOISE_DEVIATIONS = 3
 
 # The typical change per month in a borough's share, relative to that share.
@@ -32,18 +34,19 @@ _RIDGE = 0.3
 
 
 def forecast_counts(history: DataFrame, months: Sequence[int]) -> DataFrame:
-    """The ``forecast`` for each ``borough`` of ``history`` and each future ``month`` number.
+    """The ``forecast`` for each ``borough`` of ``history`` in the consecutive ``months`` after it.
 
-    ``history`` has a ``count`` per borough and month number; absent months are 0.
+    ``history`` has a ``count`` per borough and ``month`` number; absent months are 0.
     """
-    recent = materialise(_without_spikes(history.where(F.col("month") >= months[0] - _HISTORY_MONTHS)))
-    totals = dict(recent.groupBy("month").sum("count").collect())
-    future = history.select("borough").distinct().withColumn("month", F.explode(F.lit(list(months))))
+    recent = history.where(F.col("month") >= months[0] - _HISTORY_MONTHS)
+    usual = materialise(_without_outliers(_with_empty_months(recent, end=months[0])))
+    totals = dict(usual.where(F.col("count") > 0).groupBy("month").sum("count").collect())
+    future = history.select("borough").distinct().withColumn("month", F.explode(F.lit([*months])))
     if not totals:
         return future.withColumn("forecast", F.lit(0.0))
     expected_total = F.get(F.lit(_extend_totals(totals, months)), F.col("month") - months[0])
     share = F.col("share") + F.col("drift") * (F.col("month") - F.col("centre"))
-    return future.join(_shares(recent, totals), "borough", "left").select(
+    return future.join(_shares(usual, totals), "borough", "left").select(
         "borough", "month", F.greatest(expected_total * share, F.lit(0.0)).alias("forecast")
     )
 
@@ -61,25 +64,36 @@ def backtest_forecast(incidents: DataFrame, cutoff: date, horizon: int = 6) -> E
         forecasts.join(counts.withColumnRenamed("count", "actual"), ["borough", "month"], "left")
         .join(a_year_later.withColumnRenamed("count", "last_year"), ["borough", "month"], "left")
         .fillna(0, ["actual", "last_year"])
-        .select(
-            "borough", month_of_number("month").alias("offence_month"), "actual", "forecast", "last_year"
-        )
+        .withColumn("offence_month", month_of_number("month"))
+        .select("borough", "offence_month", "actual", "forecast", "last_year")
     )
-    return evaluate(
-        "borough forecast", compared, forecast_error=_error("forecast"), last_year_error=_error("last_year")
+    errors = {"forecast_error": _error("forecast"), "last_year_error": _error("last_year")}
+    return evaluate("borough forecast", compared, **errors)
+
+
+def _with_empty_months(history: DataFrame, end: int) -> DataFrame:
+    """Add a count of 0 for the months, from a borough's first up to ``end``, that it lacks."""
+    following = F.lead("month", default=end).over(Window.partitionBy("borough").orderBy("month"))
+    months = history.withColumn("until", following - 1).select(
+        "borough", "count", F.posexplode(F.sequence("month", "until")).alias("offset", "month")
     )
+    count = F.when(F.col("offset") == 0, F.col("count")).otherwise(0)
+    return months.select("borough", "month", count.alias("count"))
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Cap one-off surges, which say nothing about the months to come."""
-    median = F.median("count").over(Window.partitionBy("borough"))
-    ceiling = median * (1 + _SEASONAL_SWING) + _NOISE_DEVIATIONS * F.sqrt(median)
-    return history.withColumn("count", F.least("count", ceiling))
+def _without_outliers(history: DataFrame) -> DataFrame:
+    """Smooth over one-off surges and missed deliveries, which say nothing about months to come."""
+    in_order = Window.partitionBy("borough").orderBy("month")
+    around = in_order.rangeBetween(-_NEIGHBOUR_MONTHS, _NEIGHBOUR_MONTHS)
+    median, count = F.percentile("count", 0.5).over(around), F.col("count")
+    tolerance = _USUAL_SWING * median + _NOISE_DEVIATIONS * F.sqrt(median + 1)
+    is_outlier = F.abs(count - median) > tolerance
+    return history.withColumn("count", F.when(is_outlier, median).otherwise(count))
 
 
 def _extend_totals(totals: Mapping[int, float], months: Sequence[int]) -> list[float]:
     """Fit a trend and a yearly wave to the logarithm of the totals, and read off ``months``."""
-    known, values = np.array(list(totals)), np.array(list(totals.values()))
+    known, values = np.array(sorted(totals.items())).T
 
     def terms(month: np.ndarray) -> np.ndarray:
         years = (month - months[0]) / _YEAR
@@ -93,8 +107,8 @@ def _extend_totals(totals: Mapping[int, float], months: Sequence[int]) -> list[f
 
 
 def _shares(history: DataFrame, totals: Mapping[int, float]) -> DataFrame:
-    """Each borough's ``share`` of the total at the month ``centre``, and its ``drift`` per month."""
-    known, values = np.array(list(totals)), np.array(list(totals.values()))
+    """Each borough's ``share`` of the total at the month ``centre``, and its monthly ``drift``."""
+    known, values = np.array(sorted(totals.items())).T
     centre = float(np.average(known, weights=values))
     variance = float(np.average((known - centre) ** 2, weights=values))
     incidents = F.sum("count")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.models.backoff import BackoffClassifier, Level
 from blotter.models.scoring import Evaluation, accuracy_scores, evaluate
+from blotter.scratch import persisted
 from blotter.street import OPEN_OUTCOME
 from blotter.tables.versioned import VersionedTable
 
@@ -30,11 +31,12 @@ def predict_outcomes(incidents: DataFrame, model: VersionedTable) -> DataFrame:
 
 
 def backtest_outcomes(incidents: DataFrame, model: VersionedTable, cutoff: date) -> Evaluation:
-    """Train on offences before ``cutoff``, predict the later ones, and score the decided of them."""
-    train_outcome_model(incidents.where(F.col("month") < cutoff), model)
-    predictions = predict_outcomes(incidents.where(F.col("month") >= cutoff), model)
-    truth = F.when(_is_decided(), F.col("latest_outcome"))
-    return evaluate("outcome model", predictions, **accuracy_scores("predicted_outcome", truth))
+    """Train on offences before ``cutoff``, predict the later ones, and score the decided ones."""
+    scores = accuracy_scores("predicted_outcome", F.when(_is_decided(), F.col("latest_outcome")))
+    with persisted(incidents):
+        train_outcome_model(incidents.where(F.col("month") < cutoff), model)
+        predictions = predict_outcomes(incidents.where(F.col("month") >= cutoff), model)
+        return evaluate("outcome model", predictions, **scores)
 
 
 def _is_decided() -> Column:

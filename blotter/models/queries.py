@@ -28,14 +28,14 @@ def outcome_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
 def borough_from_coordinates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The borough that coordinates suggest, for rows without one and rows from the cutoff on."""
     model = Warehouse.scratch(spark).table("models", "borough_model")
-    borough = borough_of("lsoa_name").alias("borough")
-    rows = Archive(spark, sf_dir).feed().select("record_id", borough, "longitude", "latitude", "landed_at")
+    feed = Archive(spark, sf_dir).feed().withColumn("borough", borough_of("lsoa_name"))
+    rows = feed.select("record_id", "borough", "longitude", "latitude", "landed_at")
     predictions = backtest_boroughs(rows, model, CUTOFF).predictions
     return predictions.select("record_id", "borough", "predicted_borough")
 
 
 def borough_count_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each borough's forecast incidents for the six months from the cutoff, beside the real ones."""
+    """Each borough's forecast and real incidents in the six months from the cutoff."""
     rows = incidents(Archive(spark, sf_dir).feed(), "borough", "month")
     return backtest_forecast(rows, CUTOFF).predictions.drop("last_year")
 

@@ -24,7 +24,7 @@ class HotKeys:
     """
 
     columns: Sequence[str]
-    hashes: Sequence[int] = ()
+    hashes: Sequence[int]
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
@@ -43,12 +43,14 @@ class HotKeys:
         is_hot = F.xxhash64(*self.columns).isin(list(self.hashes))
         return rows.where(is_hot), rows.where(~is_hot)
 
-    def apply(self, rows: DataFrame, to_hot: Step, to_others: Step) -> DataFrame:
-        """Treat each key's rows by whichever of two equivalent methods suits it."""
-        if not self:
-            return to_others(rows)
-        hot_rows, other_rows = self.split(rows)
-        return to_others(other_rows).unionByName(to_hot(hot_rows))
+
+def by_key_size(rows: DataFrame, keys: Sequence[str], hot: Step, ordinary: Step) -> DataFrame:
+    """Treat each key's rows by whichever of two equivalent methods suits their number."""
+    hot_keys = HotKeys.find(rows, keys)
+    if not hot_keys:
+        return ordinary(rows)
+    hot_rows, other_rows = hot_keys.split(rows)
+    return ordinary(other_rows).unionByName(hot(hot_rows))
 
 
 def reduce_per_key(rows: DataFrame, keys: Sequence[str], steps: Step) -> DataFrame:
@@ -57,5 +59,4 @@ def reduce_per_key(rows: DataFrame, keys: Sequence[str], steps: Step) -> DataFra
     Ordinary keys are brought together first, so that no step has to shuffle them again. Hot keys
     are not: each step spreads them by its further columns and combines them before it shuffles.
     """
-    hot = HotKeys.find(rows, keys)
-    return hot.apply(rows, to_hot=steps, to_others=lambda others: steps(others.repartition(*keys)))
+    return by_key_size(rows, keys, steps, lambda others: steps(others.repartition(*keys)))

@@ -1,9 +1,9 @@
 """Joins that broadcast only what is proven small and never send a hot key to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -11,63 +11,53 @@ from blotter.operators.hot_keys import HotKeys
 from blotter.scratch import materialise_measured
 from blotter.settings import BROADCAST_BYTES, setting
 
-_BYTES_PER_FIELD = 16
-_FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampType, TimestampNTZType)
+# What a field takes in a broadcast row, apart from any text in it.
+FIELD_BYTES = 16
 
-Join = Callable[[DataFrame, DataFrame], DataFrame]
+_FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampType, TimestampNTZType)
 
 
 @dataclass(frozen=True)
-class JoinRoute:
-    """Which keys of an equi-join meet by broadcast and which by shuffle.
+class BroadcastJoin:
+    """An equi-join whose right side has been measured and is small."""
+
+    def join(self, left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+        """Join without shuffling the left side."""
+        small = F.broadcast(right)
+        if how != "full":
+            return left.join(small, keys, how)
+        return _with_right_only(left, right, small, keys)
 
-    A small right side is broadcast whole. Otherwise both sides are shuffled, except for hot keys:
-    their left rows stay where they are, and one right row per hot key is broadcast to them.
-    """
 
-    broadcast_all: bool
+@dataclass(frozen=True)
+class ShuffleJoin:
+    """An equi-join of two large sides. No key of the left side may repeat on the right."""
+
     hot: HotKeys
 
-    @classmethod
-    def choose(cls, key_rows: DataFrame, right_bytes: int) -> "JoinRoute":
-        """Route by the right side's measured size, then by the hot keys among ``key_rows``."""
-        if right_bytes <= setting(key_rows.sparkSession, BROADCAST_BYTES):
-            return cls(True, HotKeys(key_rows.columns))
-        return cls(False, HotKeys.find(key_rows, key_rows.columns))
-
-    @property
-    def keys(self) -> list[str]:
-        """The columns joined on."""
-        return list(self.hot.columns)
-
-    def broadcast(self, right: DataFrame) -> DataFrame:
-        """The part of a right side that this route broadcasts: all, or one row per hot key."""
-        if not self.broadcast_all:
-            hot_rows, _ = self.hot.split(right)
-            right = hot_rows.dropDuplicates(self.keys)
-        return F.broadcast(right)
-
-    def join(
-        self, left: DataFrame, right: DataFrame, how: str, by_broadcast: Join | None = None
-    ) -> DataFrame:
-        """Join ``left`` to a ``right`` side in which none of the left side's keys repeats.
-
-        ``by_broadcast`` stands in for a kind of join that Spark cannot make by broadcast.
-        """
-        by_broadcast = by_broadcast or (lambda rows, small: rows.join(small, self.keys, how))
-        if self.broadcast_all:
-            return by_broadcast(left, self.broadcast(right))
+    def join(self, left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+        """Shuffle ordinary keys. Rows of a hot key stay put and get their partner by broadcast."""
+        # The hint keeps Spark from broadcasting a side that only looks small when compressed.
         if not self.hot:
-            return self._by_shuffle(left, right, how)
+            return left.join(right.hint("merge"), keys, how)
         hot_left, other_left = self.hot.split(left)
-        _, other_right = self.hot.split(right)
-        return self._by_shuffle(other_left, other_right, how).unionByName(
-            by_broadcast(hot_left, self.broadcast(right))
-        )
+        hot_right, other_right = self.hot.split(right)
+        partners = F.broadcast(hot_right.dropDuplicates(keys))
+        if how == "full":
+            hot_pairs = _with_right_only(hot_left, hot_right, partners, keys)
+        else:
+            hot_pairs = hot_left.join(partners, keys, how)
+        return other_left.join(other_right.hint("merge"), keys, how).unionByName(hot_pairs)
+
+
+JoinMethod = BroadcastJoin | ShuffleJoin
 
-    def _by_shuffle(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        # The hint keeps Spark from broadcasting a side that only looks small when compressed.
-        return left.join(right.hint("merge"), self.keys, how)
+
+def choose_join(key_rows: DataFrame, right_bytes: int) -> JoinMethod:
+    """Broadcast a right side of this measured size, or else mind the hot keys in ``key_rows``."""
+    if fits_broadcast(key_rows.sparkSession, right_bytes):
+        return BroadcastJoin()
+    return ShuffleJoin(HotKeys.find(key_rows, key_rows.columns))
 
 
 def lookup_join(
@@ -75,15 +65,56 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has at most one row per key.
 
-    The lookup is computed once and measured on the way. ``how`` is ``inner``, ``left``,
+    The lookup is computed once and measured on the way. ``how`` is ``inner``, ``left``, ``full``,
     ``left_semi`` or ``left_anti``, and the keys must have the same types on both sides.
     """
     lookup, measured = materialise_measured(lookup, size=total_bytes(lookup))
-    return JoinRoute.choose(rows.select(*keys), measured["size"]).join(rows, lookup, how)
+    return choose_join(rows.select(*keys), measured["size"]).join(rows, lookup, list(keys), how)
+
+
+def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows whose key is null or absent from ``target``. Both sides may repeat keys.
+
+    Only the target's keys are read, and they are not shuffled if the source's keys are small.
+    """
+    stored, delivered = target.select(*keys), source.select(*keys)
+    method = choose_join(stored.union(delivered), delivered.agg(total_bytes(delivered)).first()[0])
+    shared = method.join(stored, delivered, list(keys), "left_semi").distinct()
+    return method.join(source, shared, list(keys), "left_anti").select(*source.columns)
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, wanted_rows: int) -> DataFrame:
+    """Thin ``rows`` out before a shuffle; those that equal a row of ``wanted`` always stay.
+
+    If there are few ``wanted_rows``, their hashes are broadcast and hardly any other row stays.
+    Otherwise all rows stay, since filtering them would itself take a shuffle.
+    """
+    if not fits_broadcast(rows.sparkSession, wanted_rows * FIELD_BYTES):
+        return rows
+    key_hash = F.xxhash64(*wanted.columns)
+    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+
+
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether data of this size may be sent to every executor."""
+    return size_bytes <= setting(spark, BROADCAST_BYTES)
 
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate that measures the uncompressed size of ``rows``."""
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
     text = F.concat_ws("", *(rows[name].cast("string") for name in varying))
-    return F.zeroifnull(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns)))
+    return F.zeroifnull(F.sum(F.octet_length(text) + FIELD_BYTES * len(rows.columns)))
+
+
+def _with_right_only(
+    left: DataFrame, right: DataFrame, partners: DataFrame, keys: list[str]
+) -> DataFrame:
+    """A full join, which Spark cannot broadcast, as a left join plus the unmatched right rows.
+
+    ``partners`` is the broadcast form of ``right``. The matched keys are a part of it.
+    """
+    matched = left.select(*keys).join(partners, keys, "left_semi").distinct()
+    right_only = right.join(F.broadcast(matched), keys, "left_anti")
+    return left.join(partners, keys, "left").unionByName(right_only, allowMissingColumns=True)

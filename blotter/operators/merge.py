@@ -5,7 +5,7 @@ unmatched source row is inserted, repeats too. Several source rows for one store
 because no one of them is the right update.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -13,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.joins import JoinRoute, total_bytes
+from blotter.operators.joins import (
+    FIELD_BYTES,
+    BroadcastJoin,
+    JoinMethod,
+    choose_join,
+    fits_broadcast,
+    lookup_join,
+    total_bytes,
+)
 from blotter.scratch import materialise_measured
 
 # Columns added to merged rows: what happened to the row, and its old values if it was updated.
@@ -50,24 +58,23 @@ class MergeResult:
     """The merged ``rows``, which replace the listed ``partitions`` of the target."""
 
     rows: DataFrame
-    partitions: Sequence[Any]
+    partitions: Collection[Any]
 
 
 class MergeConflict(Exception):
     """Several source rows match one stored key.
 
-    ``conflicts`` has a row for each such key: the struct ``key``, ``stored_rows`` and
-    ``batch_rows``.
+    ``conflicts`` lists each such ``key`` with its ``stored_rows`` and ``batch_rows``.
     """
 
-    def __init__(self, conflicts: DataFrame, stored_rows: int):
-        super().__init__(f"{stored_rows} stored rows are each matched by several delivered rows")
+    def __init__(self, conflicts: DataFrame, keys: int):
+        super().__init__(f"{keys} stored keys are each matched by several delivered rows")
         self.conflicts = conflicts
 
 
 def from_source(columns: Sequence[str], **overrides: Expression) -> dict[str, Expression]:
     """Assignments that copy ``columns`` from the source row, apart from ``overrides``."""
-    return {name: F.col("src")[name] for name in columns} | overrides
+    return {name: f"src.`{name}`" for name in columns} | overrides
 
 
 def upsert(target: DataFrame, source: DataFrame, rules: MergeRules) -> DataFrame:
@@ -80,115 +87,92 @@ def merge(
 ) -> MergeResult:
     """Merge ``source`` into ``target``, or raise ``MergeConflict``.
 
-    A first pass over the keys alone checks for conflicts and finds the values of ``partition_by``
-    that hold a match; the result covers only those partitions, plus the inserted rows. Without
-    ``partition_by`` it covers the whole target. ``source`` is read several times, so persist it if
-    it is costly.
+    A first pass over 8-byte hashes of the keys looks for conflicts and finds the values of
+    ``partition_by`` that hold a match. Whole rows are then joined for those partitions only, and
+    the result covers just them and the inserted rows. Without ``partition_by`` it covers the whole
+    target. ``source`` is read several times, so persist it if it is costly.
     """
-    stored, delivered = _pack(target, source, rules.keys)
-    route = _choose_route(stored.drop("tgt"), delivered.drop("src"), payload=source)
+    if unknown := {*rules.update, *rules.insert} - {*target.columns}:
+        raise ValueError(f"The target has no columns named {sorted(unknown)}")
+    key = _single_key(target, rules.keys)
+    stored, delivered = _pack(target, key, "tgt"), _pack(source, key, "src")
+    source_rows, source_bytes = source.agg(F.count("*"), total_bytes(source)).first()
+    method = choose_join(stored.select("hash").union(delivered.select("hash")), source_bytes)
+    hashes_are_small = fits_broadcast(source.sparkSession, source_rows * 2 * FIELD_BYTES)
+
     partition = F.col("tgt")[partition_by] if partition_by else F.lit(None).cast("string")
-    matches, partitions = _check_matches(stored, delivered, route, partition)
+    partners = _most_partners(
+        stored.select("hash", partition.alias("partition")),
+        delivered,
+        BroadcastJoin() if hashes_are_small else method,
+    )
+    if any(count > 1 for count in partners.values()):
+        _refuse_conflicts(stored, delivered)
     if partition_by:
-        stored = stored.where(is_among(partition, partitions))
-    else:
-        partitions = [None]
-
-    def full_join_by_broadcast(rows: DataFrame, small: DataFrame) -> DataFrame:
-        candidates = delivered if route.broadcast_all else route.hot.split(delivered)[0]
-        new_rows = candidates.join(route.broadcast(matches), route.keys, "left_anti")
-        return rows.join(small, route.keys, "left").unionByName(new_rows, allowMissingColumns=True)
-
-    if rules.insert:
-        pairs = route.join(stored, delivered, "full", full_join_by_broadcast)
-    else:
-        pairs = route.join(stored, delivered, "left")
-    return MergeResult(_assign(pairs, target.schema, rules), partitions)
-
-
-def shared_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key that both sides hold, with its ``batch_rows`` in ``source`` and ``stored_rows``."""
-    stored, delivered = target.select(*keys), source.select(*keys)
-    return _count_matches(stored, delivered, _choose_route(stored, delivered, payload=delivered))
+        stored = stored.where(is_among(partition, partners))
 
+    pairs = method.join(stored, delivered, ["hash", "key"], "full" if rules.insert else "left")
+    rows = _assign(pairs, target.schema.toNullable(), rules)
+    return MergeResult(rows, list(partners) if partition_by else [None])
 
-def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows whose key is null or absent from ``target``. Both sides may repeat keys."""
-    stored, delivered = target.select(*keys), source.select(*keys)
-    route = _choose_route(stored, delivered, payload=delivered)
-    known = route.join(stored, delivered, "left_semi").distinct()
-    return route.join(source, known, "left_anti").select(*source.columns)
 
-
-def is_among(value: Column, values: Sequence[Any]) -> Column:
+def is_among(value: Column, values: Collection[Any]) -> Column:
     """Like ``isin``, except that a listed ``None`` matches null."""
     listed = value.isin([each for each in values if each is not None])
     return listed | value.isNull() if None in values else listed
 
 
-def _pack(
-    target: DataFrame, source: DataFrame, keys: Sequence[Expression]
-) -> tuple[DataFrame, DataFrame]:
-    """Reshape both sides to key columns of equal types and one struct holding the whole row."""
-    named = {f"_{number}": _column(key) for number, key in enumerate(keys, start=1)}
-    stored = target.select(
-        *(key.alias(name) for name, key in named.items()), F.struct("*").alias("tgt")
-    )
-    delivered = source.select(
-        *(key.cast(stored.schema[name].dataType).alias(name) for name, key in named.items()),
-        F.struct("*").alias("src"),
-    )
-    return stored, delivered
+def _single_key(target: DataFrame, keys: Sequence[Expression]) -> Column:
+    """The keys as one value of the target's type, which is null if any of them is."""
+    parts = [_column(key) for key in keys]
+    key = parts[0]
+    if len(parts) > 1:
+        key = F.when(F.least(*(part.isNotNull() for part in parts)), F.struct(*parts))
+    return key.cast(target.select(key).schema.toNullable()[0].dataType)
 
 
-def _choose_route(stored_keys: DataFrame, source_keys: DataFrame, payload: DataFrame) -> JoinRoute:
-    """Broadcast if the source's ``payload`` is small; else mind the hot keys of both sides."""
-    payload_bytes = payload.agg(total_bytes(payload)).first()[0]
-    return JoinRoute.choose(stored_keys.union(source_keys), payload_bytes)
+def _pack(rows: DataFrame, key: Column, side: str) -> DataFrame:
+    """Reshape to ``key``, its ``hash`` and the whole row as one struct named ``side``."""
+    key_hash = F.when(key.isNotNull(), F.xxhash64(key))
+    return rows.select(key_hash.alias("hash"), key.alias("key"), F.struct("*").alias(side))
 
 
-def _count_matches(stored_keys: DataFrame, delivered: DataFrame, route: JoinRoute) -> DataFrame:
-    """The distinct rows of ``stored_keys`` that match, with ``batch_rows`` and ``stored_rows``."""
-    batch_rows = delivered.groupBy(*route.keys).agg(F.count("*").alias("batch_rows"))
-    matched = route.join(stored_keys, batch_rows, "inner")
-    return matched.groupBy(*matched.columns).agg(F.count("*").alias("stored_rows"))
+def _most_partners(stored: DataFrame, delivered: DataFrame, method: JoinMethod) -> dict[Any, int]:
+    """For each partition with a matching hash, the most source rows that share one of them."""
+    matches = method.join(stored, delivered.groupBy("hash").count(), ["hash"], "inner")
+    return dict(matches.groupBy("partition").max("count").collect())
 
 
-def _check_matches(
-    stored: DataFrame, delivered: DataFrame, route: JoinRoute, partition: Column
-) -> tuple[DataFrame, list[Any]]:
-    """Return the matched keys and the partitions that hold them, or raise ``MergeConflict``."""
-    matches, found = materialise_measured(
-        _count_matches(stored.select(*route.keys, partition.alias("partition")), delivered, route),
-        partitions=F.collect_set(F.struct("partition")),
-        contested_rows=F.sum(F.when(F.col("batch_rows") > 1, F.col("stored_rows"))),
+def _refuse_conflicts(stored: DataFrame, delivered: DataFrame) -> None:
+    """Raise ``MergeConflict`` unless the keys under suspicion merely shared a hash."""
+    repeated = delivered.groupBy("key").agg(F.count("key").alias("batch_rows"))
+    contested = lookup_join(stored.select("key"), repeated.where("batch_rows > 1"), ["key"])
+    conflicts, found = materialise_measured(
+        contested.groupBy("key").agg(
+            F.count("*").alias("stored_rows"), F.max("batch_rows").alias("batch_rows")
+        ),
+        keys=F.count("*"),
     )
-    if found["contested_rows"]:
-        conflicts = (
-            matches.where(F.col("batch_rows") > 1)
-            .groupBy(F.struct(*route.keys).alias("key"))
-            .agg(F.sum("stored_rows").alias("stored_rows"), F.max("batch_rows").alias("batch_rows"))
-        )
-        raise MergeConflict(conflicts, found["contested_rows"])
-    return matches.select(*route.keys).distinct(), [value for (value,) in found["partitions"]]
+    if found["keys"]:
+        raise MergeConflict(conflicts, found["keys"])
 
 
 def _assign(pairs: DataFrame, schema: StructType, rules: MergeRules) -> DataFrame:
-    """Choose each value by the row's action. ``coalesce`` would keep source nulls from winning."""
-    action = F.when(F.col("src").isNull(), KEPT).when(F.col("tgt").isNull(), INSERTED)
+    """Choose each row by its action. ``coalesce`` would keep source nulls from winning."""
+    action = F.when(F.isnull("src"), KEPT).when(F.isnull("tgt"), INSERTED)
     for name, condition in rules.skip.items():
         action = action.when(_column(condition), name)
-    updated, inserted = F.col(ACTION) == UPDATED, F.col(ACTION) == INSERTED
-
-    values = []
-    for column in schema:
-        old = F.col("tgt")[column.name]
-        on_update = _column(rules.update.get(column.name, old)).cast(column.dataType)
-        on_insert = _column(rules.insert.get(column.name, old)).cast(column.dataType)
-        value = F.when(updated, on_update).when(inserted, on_insert).otherwise(old)
-        values.append(value.alias(column.name))
-    return pairs.withColumn(ACTION, action.otherwise(UPDATED)).select(
-        *values, ACTION, F.when(updated, F.col("tgt")).alias(BEFORE)
+
+    def assigned(values: Mapping[str, Expression]) -> Column:
+        fields = (_column(values.get(name, f"tgt.`{name}`")) for name in schema.fieldNames())
+        return F.struct(*fields).cast(schema)
+
+    updated, inserted, old_row = F.col(ACTION) == UPDATED, F.col(ACTION) == INSERTED, F.col("tgt")
+    new_row = F.when(updated, assigned(rules.update)).when(inserted, assigned(rules.insert))
+    return (
+        pairs.withColumn(ACTION, action.otherwise(UPDATED))
+        .withColumns({"row": new_row.otherwise(old_row), BEFORE: F.when(updated, old_row)})
+        .select("row.*", ACTION, BEFORE)
     )
 
 

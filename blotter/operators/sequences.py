@@ -1,11 +1,12 @@
-"""Neighbours and runs in each key's ordered rows, also for keys too large for one task."""
+"""Runs in each key's ordered rows, also for keys too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.hot_keys import HotKeys
+from blotter.operators.hot_keys import by_key_size
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialise
 
@@ -15,37 +16,29 @@ _SLICE = "_slice"
 def runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Keep the first row of each run of equal ``value`` in a key's rows.
 
-    ``order`` must be unique within a key. Adds ``position``, the run's number from 1, and ``next``,
-    a struct of the ``value`` and ``order`` columns at the start of the following run (null for the
-    last run).
-    """
-    hot = HotKeys.find(rows, [key])
-    previous = F.col("previous")
-    starts = (
-        with_neighbours(rows, hot, order, [value])
-        .where(previous.isNull() | ~previous[value].eqNullSafe(F.col(value)))
-        .select(*rows.columns)
-    )
-    return with_neighbours(starts, hot, order, [value, *order]).drop("previous")
-
-
-def with_neighbours(
-    rows: DataFrame, hot: HotKeys, order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Add a row's ``position`` in its key, and ``columns`` of the ``previous`` and ``next`` row.
+    The key must not be null, and ``order`` must be unique within it. Adds ``position``, the run's
+    number from 1, and ``next``, a struct of the ``value`` and ``order`` columns at the start of the
+    following run (null for the last run).
 
     Ordinary keys go through a window. Hot keys are cut into slices that are worked on in parallel.
     """
-    return hot.apply(
-        rows,
-        to_hot=lambda hot_rows: _by_slices(hot_rows, hot.columns, order, columns),
-        to_others=lambda other_rows: _by_window(other_rows, hot.columns, order, columns),
-    )
+
+    def find_runs(with_neighbours: Callable[..., DataFrame], keyed: DataFrame) -> DataFrame:
+        previous = F.col("previous")
+        starts = (
+            with_neighbours(keyed, [key], order, [value])
+            .where(previous.isNull() | ~previous[value].eqNullSafe(F.col(value)))
+            .select(*rows.columns)
+        )
+        return with_neighbours(starts, [key], order, [value, *order]).drop("previous")
+
+    return by_key_size(rows, [key], partial(find_runs, _by_slices), partial(find_runs, _by_window))
 
 
 def _by_window(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
+    """Add a row's ``position`` in its key, and ``columns`` of the ``previous`` and ``next`` row."""
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns(
         {
@@ -59,7 +52,7 @@ def _by_window(
 def _by_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Window each range of a key's rows alone, then mend the seams from one summary per range."""
+    """The same, from a window over each range of a key's rows and one summary per range."""
     # Range boundaries come from sampling, so the slices are stored before they are read twice.
     sliced = materialise(
         rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())

@@ -9,6 +9,6 @@ from pyspark.sql import functions as F
 
 
 def stack(column: str, parts: Mapping[Any, DataFrame]) -> DataFrame:
-    """All rows of ``parts``, with each part's key in a first ``column``; absent columns are null."""
+    """All rows of ``parts``, each part's key in a first ``column``. Absent columns are null."""
     labelled = [rows.select(F.lit(key).alias(column), "*") for key, rows in parts.items()]
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), labelled)

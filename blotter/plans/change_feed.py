@@ -10,14 +10,15 @@ from blotter.plans.gold import OUTCOME_GROUP, version_label
 from blotter.plans.silver import same_incident
 from blotter.scratch import materialise
 from blotter.tables.changes import changes_between
-from blotter.tables.versioned import Commit, VersionedTable
+from blotter.tables.history import Commit
+from blotter.tables.versioned import VersionedTable
 
 
 def publish_changes(silver: VersionedTable, since: int, feed: VersionedTable) -> Commit:
     """Append to ``feed`` what merges after version ``since`` inserted or really changed, once.
 
-    ``change`` is ``insert`` for a new row. A changed row appears twice, as ``before`` and ``after``.
-    A match that changed only the row's lineage is left out.
+    ``change`` is ``insert`` for a new row. A changed row appears twice, as ``before`` and as
+    ``after``. A match that changed only the row's lineage is left out.
     """
     version = silver.commit().version
     before, after = F.col(BEFORE), F.struct(*SILVER_COLUMNS)
@@ -41,21 +42,21 @@ def update_outcome_counts(silver: VersionedTable, since: int, report: VersionedT
     if report.commit().label != version_label(silver, since):
         raise ValueError(f"The report does not reflect version {since} of {silver.folder}")
     version = silver.commit().version
-    movements = outcome_movements(changes_between(silver, since, version), F.col(BEFORE))
+    movements = _outcome_movements(changes_between(silver, since, version))
     balance = materialise(apply_movements(report.read(), movements))
     report.overwrite(occupied_groups(balance), version_label(silver, version))
     return balance
 
 
-def outcome_movements(changes: DataFrame, before: Column) -> DataFrame:
-    """The group that each changed row left, if ``before`` is not null, and the one it joined."""
-    old_group = F.struct(*(before[name].alias(name) for name in OUTCOME_GROUP))
-    return changes.select(
-        F.when(before.isNotNull(), old_group).alias("before"),
-        F.struct(*OUTCOME_GROUP).alias("after"),
-    )
-
-
 def occupied_groups(balance: DataFrame) -> DataFrame:
     """The outcome report in a result of ``apply_movements``."""
     return balance.where(F.col("count") > 0).select(*OUTCOME_GROUP, "count")
+
+
+def _outcome_movements(changes: DataFrame) -> DataFrame:
+    """The group that each updated row left, and the one that each changed row joined."""
+    old_group = F.struct(*(f"{BEFORE}.{name}" for name in OUTCOME_GROUP))
+    return changes.select(
+        F.when(F.isnotnull(BEFORE), old_group).alias("before"),
+        F.struct(*OUTCOME_GROUP).alias("after"),
+    )

@@ -64,7 +64,8 @@ def rename_fields(rows: DataFrame) -> DataFrame:
 
 def add_dates(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Add ``offence_date``, the month as text, and ``timestamp``, the time of the load."""
-    return rows.withColumns({"offence_date": month_label("month"), "timestamp": load_time(loaded_at)})
+    dates = {"offence_date": month_label("month"), "timestamp": load_time(loaded_at)}
+    return rows.withColumns(dates)
 
 
 def cut_places(rows: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ silver AS (
     FROM street_feed WHERE {HAS_OUTCOME}),
 incidents AS (
     SELECT * FROM silver
-    QUALIFY crime_id IS NULL
-         OR row_number() OVER (PARTITION BY crime_id ORDER BY landed_at DESC, record_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY crime_id ORDER BY landed_at DESC, record_id DESC) = 1
+         OR crime_id IS NULL)"""
 
 BATCH_CTES = f"""{DELIVERY_CTES},
 loaded AS (SELECT {_CLEANSED} FROM delivered_rows WHERE batch = 'initial' AND {HAS_OUTCOME}),
@@ -180,7 +180,8 @@ UNION ALL SELECT 'after', new.* FROM changed"""
 
 SILVER_AFTER_REISSUE = f"""
 WITH {BATCH_CTES}
-FROM loaded WHERE source_file NOT IN (SELECT file_name FROM street_reissue) UNION ALL FROM reissue"""
+FROM loaded WHERE source_file NOT IN (SELECT file_name FROM street_reissue)
+UNION ALL FROM reissue"""
 
 ROLLBACK_STAGES = f"""
 WITH {_MERGE_CTES}
@@ -285,8 +286,8 @@ SELECT crime_id, falls_within, location, lsoa_name, crime_type, last_outcome_cat
 FROM street_feed"""
 
 RENAMED_FIELDS = f"""
-FROM ({SELECTED_FIELDS})
-    AS renamed (crime_id, force_area, location, borough, crime, latest_outcome, month, source_file)"""
+FROM ({SELECTED_FIELDS}) AS renamed (
+    crime_id, force_area, location, borough, crime, latest_outcome, month, source_file)"""
 
 DATED_ROWS = f"SELECT *, strftime(month, '%m-%Y') AS offence_date FROM ({RENAMED_FIELDS})"
 

@@ -1,4 +1,4 @@
-"""The two gold reports, incidents by borough and by crime and outcome, as DataFrames and in SQL."""
+"""The two gold reports, by borough and by crime and outcome, as DataFrames and in SQL."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.stacking import stack
 from blotter.street import REPORT_BOROUGHS
+from blotter.tables.changes import overwrite_unless_current
 from blotter.tables.versioned import VersionedTable
 from blotter.tables.warehouse import Warehouse
 
@@ -84,27 +85,23 @@ class GoldTables:
     ) -> None:
         """Replace the borough report, unless it shows these boroughs for this silver already."""
         version = silver.commit().version
+        counts = borough_counts(silver.read(version), boroughs)
         label = f"{version_label(silver, version)} for {sorted(boroughs)}"
-        _replace_unless_current(self.borough, borough_counts(silver.read(version), boroughs), label)
+        overwrite_unless_current(self.borough, counts, label)
 
     def refresh_outcomes(self, silver: VersionedTable) -> None:
         """Replace the outcome report, unless it reflects the newest version of silver already."""
         version = silver.commit().version
-        label = version_label(silver, version)
-        _replace_unless_current(self.outcomes, outcome_counts(silver.read(version)), label)
+        counts = outcome_counts(silver.read(version))
+        overwrite_unless_current(self.outcomes, counts, version_label(silver, version))
 
     def stacked(self, **totals: DataFrame) -> DataFrame:
-        """Both reports, read by name, and the named one-row ``totals``, told apart by ``report``."""
+        """Both reports, read by name, and named one-row ``totals``, told apart by ``report``."""
         reports = {"borough": self.borough.read_by_name(), "outcomes": self.outcomes.read_by_name()}
-        return stack("report", reports | totals).select("report", "borough", *OUTCOME_GROUP, "count")
+        rows = stack("report", reports | totals)
+        return rows.select("report", "borough", *OUTCOME_GROUP, "count")
 
 
 def version_label(silver: VersionedTable, version: int) -> str:
     """The history label of a downstream write that reflects this version of silver."""
     return f"{silver.folder} version {version}"
-
-
-def _replace_unless_current(table: VersionedTable, rows: DataFrame, label: str) -> None:
-    head = table.head()
-    if head is None or head.label != label:
-        table.publish(table.stage(rows, "OVERWRITE", label))

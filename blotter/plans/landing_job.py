@@ -1,14 +1,17 @@
 """The streaming job: take newly landed files into bronze, then rebuild silver and gold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.counts import count_rows
+from blotter.plans.cleanse import cleanse
 from blotter.plans.gold import GoldTables
-from blotter.plans.silver import rebuild_from_bronze, rebuilt_silver
+from blotter.plans.silver import rebuilt_silver
 from blotter.sources.deliveries import read_bronze
 from blotter.streaming.bronze import ingest_landing
 from blotter.streaming.progress import taken_files
-from blotter.tables.versioned import Commit
+from blotter.tables.changes import overwrite_unless_current
+from blotter.tables.history import Commit, files_label
 from blotter.tables.warehouse import Warehouse
 
 
@@ -56,11 +59,21 @@ class LandingJob:
         return read_bronze(self.spark, self.bronze_folder).drop("source_file")
 
     def rebuild_silver(self) -> Commit:
-        """Replace silver with the cleansed rows of committed bronze."""
-        return rebuild_from_bronze(self.silver, self.bronze_folder)
+        """Replace silver with the cleansed rows of committed bronze, if that has grown."""
+        bronze = read_bronze(self.spark, self.bronze_folder)
+        label = files_label(bronze, self.bronze_folder)
+        return overwrite_unless_current(self.silver, cleanse(bronze), label)
 
     def reports(self) -> DataFrame:
         """Both reports, read by table name, and the row counts of bronze and silver."""
         return self.gold.stacked(
             bronze=count_rows(self.bronze()), silver=count_rows(self.silver.read_by_name())
         )
+
+    def status(self) -> DataFrame:
+        """One row on what is stored now: ``files`` taken, ``bronze_rows`` and ``silver_rows``."""
+        return count_rows(self.taken_files()).select(
+            F.col("count").alias("files"),
+            count_rows(self.bronze()).scalar().alias("bronze_rows"),
+            count_rows(self.silver.read()).scalar().alias("silver_rows"),
+        )

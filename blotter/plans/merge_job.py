@@ -1,6 +1,5 @@
 """The batch job: load a first delivery, merge the later ones by crime id, and publish gold."""
 
-import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,7 +14,7 @@ from blotter.plans.gold import GoldTables
 from blotter.plans.silver import describe_conflicts, merged_silver, overwrite_rules
 from blotter.sources.deliveries import Delivery, read_delivery
 from blotter.tables.changes import stage_merge
-from blotter.tables.versioned import Commit
+from blotter.tables.history import Commit, files_label
 from blotter.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -70,8 +69,7 @@ class MergeJob:
 
     def load(self, delivery: Delivery | str) -> None:
         """Create silver; raise ``TableExists`` if it was created from another delivery."""
-        raw = read_delivery(self.spark, delivery)
-        self.silver.create(cleanse(raw), _delivery_label(delivery, raw))
+        self.silver.create(*self._read(delivery))
 
     def merge(self, delivery: Delivery | str) -> None:
         """Merge a delivery into silver as one write, or add it to ``refusals``."""
@@ -80,8 +78,7 @@ class MergeJob:
 
     def stage_merge(self, delivery: Delivery | str) -> Commit | None:
         """Write a merge's files, unseen by readers; None if it is refused or was made before."""
-        raw = read_delivery(self.spark, delivery)
-        batch, label = cleanse(raw), _delivery_label(delivery, raw)
+        batch, label = self._read(delivery)
         if self.silver.find(label):
             logger.info("Skipping %s, which is in silver already", delivery)
             return None
@@ -112,7 +109,7 @@ class MergeJob:
         silver_writes = F.lit(self.silver.commit().version + 1).cast("long")
         return sizes.withColumns({"silver_writes": silver_writes, "gold_total": gold_total})
 
-
-def _delivery_label(delivery: Delivery | str, raw: DataFrame) -> str:
-    identity = "\n".join(sorted(raw.inputFiles())) or f"no files in {delivery}"
-    return f"delivery {hashlib.sha256(identity.encode()).hexdigest()}"
+    def _read(self, delivery: Delivery | str) -> tuple[DataFrame, str]:
+        """A delivery's cleansed rows, and the label under which they are written."""
+        raw = read_delivery(self.spark, delivery)
+        return cleanse(raw), files_label(raw, str(delivery))

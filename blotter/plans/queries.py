@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.counts import count_rows
 from blotter.operators.merge import ACTION, INSERTED, KEPT, UPDATED, MergeConflict, MergeRules
 from blotter.operators.stacking import stack
 from blotter.plans import gold, silver
@@ -16,9 +15,8 @@ from blotter.plans.landing_job import LandingJob, run_landing_job
 from blotter.plans.merge_job import MergeJob, run_merge_job
 from blotter.sources.archive import FEED, INITIAL, REISSUE, UPDATE, Archive
 from blotter.sources.deliveries import read_delivery
-from blotter.sources.replay import LandingReplay, restore_delivery, restore_landing
+from blotter.sources.replay import replaying
 from blotter.street import REPORT_BOROUGHS
-from blotter.tables import catalog
 from blotter.tables.changes import merge_into
 from blotter.tables.versioned import VersionedTable
 from blotter.tables.warehouse import Warehouse
@@ -27,44 +25,48 @@ logger = logging.getLogger(__name__)
 
 
 def monthly_merge_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The gold reports and silver's size after loading the first delivery and merging the update."""
-    return _merge_job_reports(Archive(spark, sf_dir), UPDATE)
+    """The gold reports and silver's size after loading the first delivery and the update."""
+    return _merge_job_reports(spark, sf_dir, UPDATE)
 
 
 def merge_job_with_reissue(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same, with the reissued files offered as a further delivery that may be refused."""
-    return _merge_job_reports(Archive(spark, sf_dir), UPDATE, REISSUE)
+    """The batch job's reports when the reissued files are offered as a further delivery."""
+    return _merge_job_reports(spark, sf_dir, UPDATE, REISSUE)
 
 
 def landing_stream_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold reports and the sizes of bronze and silver after streaming the landing folder."""
-    warehouse, landing = Warehouse.scratch(spark), restore_landing(Archive(spark, sf_dir)).folder
-    return run_landing_job(spark, landing, warehouse.root, warehouse.database)
+    warehouse = Warehouse.scratch(spark)
+    with replaying(spark, sf_dir) as replay:
+        landing = replay.full_landing().folder
+        return run_landing_job(spark, landing, warehouse.root, warehouse.database)
 
 
 def landing_job_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same reports, with the stream resumed as each month's files land."""
-    landing = LandingReplay(Archive(spark, sf_dir))
-    job = LandingJob(Warehouse.scratch(spark), landing.folder)
-    for month in landing.months:
-        landing.land([month])
-        job.ingest()
-    return job.run()
+    """The streaming job's reports when its stream is resumed as each month's files land."""
+    with replaying(spark, sf_dir) as replay:
+        landing = replay.empty_landing()
+        job = LandingJob(Warehouse.scratch(spark), landing.folder)
+        for month in landing.months:
+            landing.land([month])
+            job.ingest()
+        return job.run()
 
 
 def stream_restart_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files and rows taken as each month lands, with the stream restarted and silver rebuilt."""
-    landing = LandingReplay(Archive(spark, sf_dir))
-    job = LandingJob(Warehouse.scratch(spark), landing.folder)
     waves, files_before, rows_before = [], 0, 0
-    for month in landing.months:
-        landing.land([month])
+    with replaying(spark, sf_dir) as replay:
+        landing = replay.empty_landing()
+        job = LandingJob(Warehouse.scratch(spark), landing.folder)
+        for month in landing.months:
+            landing.land([month])
+            job.ingest()
+            job.rebuild_silver()
+            files, rows, silver_rows = job.status().first()
+            waves.append((month, files - files_before, rows - rows_before, rows, silver_rows))
+            files_before, rows_before = files, rows
         job.ingest()
-        silver_rows = job.rebuild_silver().table_rows
-        files, rows = job.taken_files().count(), job.bronze().count()
-        waves.append((month, files - files_before, rows - rows_before, rows, silver_rows))
-        files_before, rows_before = files, rows
-    job.ingest()
     if job.bronze().count() != rows_before:
         raise RuntimeError("A restart without new files changed bronze")
     return spark.createDataFrame(
@@ -78,37 +80,33 @@ def merge_job_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     The first run stops with the merge written but not committed, the second before gold, and the
     third finishes. Every run starts from the stored tables alone, their catalog names lost.
     """
-    archive, warehouse = Archive(spark, sf_dir), Warehouse.scratch(spark)
-    initial, update = restore_delivery(archive, INITIAL), restore_delivery(archive, UPDATE)
-    states = {}
-    for run in (1, 2, 3):
-        job = MergeJob(warehouse)
-        job.load(initial)
-        if run == 1:
-            job.stage_merge(update)
-        else:
-            job.merge(update)
-        if run == 3:
-            job.publish_gold()
-        else:
-            catalog.unregister(spark, job.silver.name, job.silver.folder)
-        states[run] = job.status()
-    return stack("run", states)
+    warehouse, states = Warehouse.scratch(spark), {}
+    with replaying(spark, sf_dir) as replay:
+        initial, update = replay.delivery(INITIAL), replay.delivery(UPDATE)
+        for run, last_step in ((1, MergeJob.stage_merge), (2, MergeJob.merge)):
+            job = MergeJob(warehouse)
+            job.load(initial)
+            last_step(job, update)
+            states[run] = job.status()
+            job.silver.unregister()
+        run_merge_job(spark, initial, [update], warehouse.root, warehouse.database)
+    return stack("run", states | {3: MergeJob(warehouse).status()})
 
 
 def initial_silver_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table created from the first delivery's CSV files."""
     job = MergeJob(Warehouse.scratch(spark))
-    job.load(restore_delivery(Archive(spark, sf_dir), INITIAL))
+    with replaying(spark, sf_dir) as replay:
+        job.load(replay.delivery(INITIAL))
     return job.silver.read_by_name()
 
 
 def monthly_silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver, opened by its folder, after merging the update's CSV files by crime id."""
-    archive = Archive(spark, sf_dir)
-    table = VersionedTable(spark, first_silver(archive).folder)
-    batch = cleanse(read_delivery(spark, restore_delivery(archive, UPDATE)))
-    _offer(table, batch, silver.overwrite_rules())
+    table = VersionedTable(spark, first_silver(Archive(spark, sf_dir)).folder)
+    with replaying(spark, sf_dir) as replay:
+        batch = cleanse(read_delivery(spark, replay.delivery(UPDATE)))
+        _offer(table, batch, silver.overwrite_rules())
     return table.read()
 
 
@@ -118,7 +116,7 @@ def silver_load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = first_silver(archive)
     for delivery in (UPDATE, REISSUE):
         _offer(table, cleansed(archive, delivery), silver.overwrite_rules())
-    return table.history().drop("rows_deleted", "label", "location")
+    return table.history().drop("rows_deleted", "label")
 
 
 def update_matched_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -214,7 +212,8 @@ def silver_period_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report boroughs' rows for November 2022 to February 2023, from silver stored by month."""
     table = Warehouse.scratch(spark).table("silver", "crime_by_month", partition_by="offence_date")
     table.overwrite(cleanse_feed(Archive(spark, sf_dir).feed()))
-    winter = silver.period_extract(table.read(), date(2022, 11, 1), date(2023, 2, 1), REPORT_BOROUGHS)
+    first_month, last_month = date(2022, 11, 1), date(2023, 2, 1)
+    winter = silver.period_extract(table.read(), first_month, last_month, REPORT_BOROUGHS)
     return winter.select(*INCIDENT_COLUMNS)
 
 
@@ -271,10 +270,11 @@ def feed_silver(archive: Archive, warehouse: Warehouse | None = None) -> Version
     return table
 
 
-def _merge_job_reports(archive: Archive, *updates: str) -> DataFrame:
-    warehouse = Warehouse.scratch(archive.spark)
-    initial, *later = (restore_delivery(archive, table) for table in (INITIAL, *updates))
-    return run_merge_job(archive.spark, initial, later, warehouse.root, warehouse.database).reports
+def _merge_job_reports(spark: SparkSession, sf_dir: str, *updates: str) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    with replaying(spark, sf_dir) as replay:
+        initial, *later = map(replay.delivery, (INITIAL, *updates))
+        return run_merge_job(spark, initial, later, warehouse.root, warehouse.database).reports
 
 
 def _offer(table: VersionedTable, batch: DataFrame, rules: MergeRules) -> MergeConflict | None:

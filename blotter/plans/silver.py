@@ -13,10 +13,12 @@ from blotter.functions.months import month_of_label
 from blotter.operators.joins import lookup_join
 from blotter.operators.merge import MergeConflict, MergeRules, from_source
 from blotter.plans.cleanse import INCIDENT_COLUMNS, SILVER_COLUMNS, cleanse, incidents
+from blotter.scratch import persisted
 from blotter.sources.deliveries import read_bronze
 from blotter.street import ARRIVAL_ORDER
 from blotter.tables.changes import insert_unmatched, merge_into, replace_matching
-from blotter.tables.versioned import Commit, VersionedTable
+from blotter.tables.history import Commit
+from blotter.tables.versioned import VersionedTable
 from blotter.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -66,9 +68,9 @@ def same_incident(one: Column, other: Column) -> Column:
     )
 
 
-def insert_unseen(silver: VersionedTable, batch: DataFrame) -> Commit:
+def insert_unseen(silver: VersionedTable, batch: DataFrame, label: str | None = None) -> Commit:
     """Add the cleansed rows whose id is null or new. Stored rows never change."""
-    return insert_unmatched(silver, batch, KEY)
+    return insert_unmatched(silver, batch, KEY, label)
 
 
 def describe_conflicts(refusal: MergeConflict, batch: DataFrame) -> DataFrame:
@@ -78,8 +80,7 @@ def describe_conflicts(refusal: MergeConflict, batch: DataFrame) -> DataFrame:
     different outcomes delivered for it.
     """
     outcomes = batch.groupBy(*KEY).agg(F.count_distinct("latest_outcome").alias("batch_outcomes"))
-    conflicts = refusal.conflicts.select("key.*", "stored_rows", "batch_rows")
-    return conflicts.toDF(*KEY, "stored_rows", "batch_rows").join(outcomes, list(KEY))
+    return refusal.conflicts.withColumnRenamed("key", "crime_id").join(outcomes, "crime_id")
 
 
 def merge_with_quarantine(
@@ -91,17 +92,15 @@ def merge_with_quarantine(
     ``quarantine`` and the stored incident is left alone. The quarantine is written first, so a run
     that stops between the two writes loses nothing and can be repeated under the same ``label``.
     """
-    versions = batch.distinct().groupBy(*KEY).agg(F.count("*").alias("versions"))
-    stored_ids = silver.read().select(*KEY).distinct()
-    judged = lookup_join(batch, versions.join(stored_ids, list(KEY), "left_semi"), KEY, "left")
+    with persisted(batch):
+        judged = lookup_join(batch, _contested_ids(silver.read(), batch), KEY, "left")
 
-    def rows_where(condition: Column) -> DataFrame:
-        return judged.where(condition).select(*batch.columns)
+        def rows_where(condition: str) -> DataFrame:
+            return judged.where(condition).select(*batch.columns)
 
-    quarantine.append(rows_where(F.col("versions") > 1).distinct(), label)
-    updates = rows_where(F.col("versions") == 1).distinct()
-    inserts = rows_where(F.col("versions").isNull())
-    return merge_into(silver, updates.unionByName(inserts), overwrite_rules(), label)
+        quarantine.append(rows_where("NOT agreed").distinct(), label)
+        accepted = rows_where("agreed").distinct().unionByName(rows_where("agreed IS NULL"))
+        return merge_into(silver, accepted, overwrite_rules(), label)
 
 
 def replace_files(silver: VersionedTable, reissue: DataFrame) -> Commit:
@@ -137,3 +136,14 @@ def period_extract(
     """
     in_period = month_of_label("offence_date").between(first_month, last_month)
     return silver.where(in_period & F.col("borough").isin(*boroughs))
+
+
+def _contested_ids(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored ids that repeat in ``batch``, each with whether all its rows there ``agreed``."""
+    row = F.struct(*(name for name in batch.columns if name not in KEY))
+    repeated = (
+        batch.groupBy(*KEY)
+        .agg(F.count("crime_id").alias("rows"), (F.min(row) == F.max(row)).alias("agreed"))
+        .where(F.col("rows") > 1)
+    )
+    return lookup_join(stored.select(*KEY), repeated.drop("rows"), KEY).distinct()

@@ -1,4 +1,4 @@
-"""Single steps of the pipelines over the archive in ``sf_dir``, to see what each does to the data."""
+"""Single steps of the pipelines over the archive in ``sf_dir``, to see what each one does."""
 
 import logging
 from datetime import UTC, datetime
@@ -10,7 +10,8 @@ from blotter.functions.lineage import load_time
 from blotter.functions.months import month_label
 from blotter.functions.text import length_without
 from blotter.operators.counts import count_rows, largest_first
-from blotter.operators.merge import MergeConflict, MergeRules, unmatched, upsert
+from blotter.operators.joins import unmatched
+from blotter.operators.merge import MergeConflict, MergeRules, upsert
 from blotter.plans import cleanse, gold, silver
 from blotter.plans.queries import cleansed, first_silver
 from blotter.sources.archive import INITIAL, REISSUE, UPDATE, Archive
@@ -85,7 +86,8 @@ def streets_of_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def lengths_after_cuts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The characters that each cut leaves; a negative number means that the text is too short."""
-    return Archive(spark, sf_dir).feed().select(
+    feed = Archive(spark, sf_dir).feed()
+    return feed.select(
         "record_id",
         length_without("location", LOCATION_PREFIX_LENGTH).alias("street_length"),
         length_without("lsoa_name", AREA_SUFFIX_LENGTH).alias("borough_length"),
@@ -107,13 +109,13 @@ def merged_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def revised_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The update half of that merge: the first delivery with matched rows overwritten."""
+    """The update half of a merge: the first delivery with matched rows overwritten."""
     rules = silver.overwrite_rules(MERGED_AT)
     return _merge_update(Archive(spark, sf_dir), MergeRules(rules.keys, rules.update))
 
 
 def unmatched_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The insert half of that merge: the update's rows that match nothing."""
+    """The insert half of a merge: the update's rows that match nothing."""
     archive = Archive(spark, sf_dir)
     new_rows = unmatched(cleansed(archive, UPDATE), cleansed(archive, INITIAL), silver.KEY)
     return new_rows.drop("timestamp")
@@ -128,13 +130,13 @@ def created_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def table_by_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """That table's incidents, found through its folder alone."""
+    """The incidents of a stored silver table, found through its folder alone."""
     folder = first_silver(Archive(spark, sf_dir)).folder
     return VersionedTable(spark, folder).read().drop("timestamp")
 
 
 def table_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """That table's incidents, found through its name in SQL."""
+    """The incidents of a stored silver table, found through its name in SQL."""
     name = first_silver(Archive(spark, sf_dir)).name
     return spark.sql("SELECT * EXCEPT (timestamp) FROM IDENTIFIER(:silver)", {"silver": name})
 
@@ -156,7 +158,7 @@ def overwritten_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def history_of_writes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The history after creating, appending the update, overwriting by the reissue and restoring."""
+    """Silver's history after a first load, an append, an overwrite and a restore."""
     archive = Archive(spark, sf_dir)
     table = first_silver(archive)
     appended = table.append(cleansed(archive, UPDATE))
@@ -180,7 +182,8 @@ def report_borough_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def report_borough_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows per borough and crime, narrowed to the report boroughs after grouping."""
-    return cleansed_feed(spark, sf_dir).groupBy("borough", "crime").count().where(gold.in_boroughs())
+    counts = cleansed_feed(spark, sf_dir).groupBy("borough", "crime").count()
+    return counts.where(gold.in_boroughs())
 
 
 def borough_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -209,7 +212,7 @@ def first_outcome_report_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def first_outcome_ranking_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same report with the rank that its order gives each row."""
+    """The first delivery's outcome report in SQL, sorted by its third column and ranked."""
     return gold.outcome_report_sql(spark, first_silver(Archive(spark, sf_dir)).name)
 
 
@@ -224,4 +227,4 @@ def _merge_update(archive: Archive, rules: MergeRules) -> DataFrame:
 
 
 def _writes(table: VersionedTable) -> DataFrame:
-    return table.history().drop("timestamp", "label", "location")
+    return table.history().drop("timestamp", "label")

@@ -50,7 +50,8 @@ def compare_reissue(original: DataFrame, reissue: DataFrame) -> DataFrame:
 
     Both inputs hold the street fields and ``file_name``. Rows compare exactly, repeats counted.
     """
-    replaced = lookup_join(original, reissue.select("file_name").distinct(), ["file_name"], "left_semi")
+    reissued_names = reissue.select("file_name").distinct()
+    replaced = lookup_join(original, reissued_names, ["file_name"], "left_semi")
     both = replaced.withColumn("is_new", F.lit(False)).unionByName(
         reissue.withColumn("is_new", F.lit(True))
     )
@@ -58,7 +59,9 @@ def compare_reissue(original: DataFrame, reissue: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
     )
     per_id = per_row.groupBy("file_name", "crime_id").agg(
-        F.sum("old").alias("old"), F.sum("new").alias("new"), F.sum(F.least("old", "new")).alias("same")
+        F.sum("old").alias("old"),
+        F.sum("new").alias("new"),
+        F.sum(F.least("old", "new")).alias("same"),
     )
     has_id = F.col("crime_id").isNotNull()
     return per_id.groupBy("file_name").agg(

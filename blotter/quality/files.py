@@ -1,20 +1,19 @@
 """Checks on landed files, given as numbered lines (see ``blotter.sources.landing.read_lines``)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.fields import field_at, parse_field, split_fields
-from blotter.operators.joins import lookup_join
-from blotter.scratch import materialise
+from blotter.functions.fields import conversions, count_fields, is_blank, line_fields
 from blotter.sources.headers import declared_names, header_names
 from blotter.sources.landing import data_lines, first_lines
 from blotter.street import STREET_FIELDS, STREET_SCHEMA
 from blotter.tables.versioned import VersionedTable
 
 _WIDTH = len(STREET_FIELDS)
+_QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "field_count", "reason")
 
-# A line's SHA-256 is summed as this many words of 15 hexadecimal digits.
-_DIGEST_WORDS = 4
+# A line's SHA-256 is folded into this many 64-bit words, which can be added up.
+_DIGEST_WORDS = 3
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
     return (
         first_lines(lines)
-        .withColumn("names", F.coalesce(header_names(F.col("line")), F.array()))
+        .withColumn("names", F.coalesce(header_names("line"), F.array()))
         .select(
             "file_name",
             F.size(names).alias("field_count"),
@@ -44,62 +43,70 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_wellformed_lines(
-    lines: DataFrame, bronze: VersionedTable, quarantine: VersionedTable, label: str | None = None
-) -> None:
-    """Append every data line to one of two tables: typed to ``bronze``, or whole to ``quarantine``.
+def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the data lines into typed street rows and malformed lines.
 
-    A line is set aside, with its ``field_count`` and the first ``reason`` that applies, if the plain
-    reader would silently pad it, cut it or turn its month or a coordinate into null.
+    A line is malformed if the plain reader would silently pad it, cut it or turn its month or a
+    coordinate into null. It stays whole, with its ``field_count`` and the first such ``reason``.
     """
-    # Producing the fields through a generator keeps Spark from splitting again for every test.
-    split = data_lines(lines).select(
-        "file_name", "line_no", "line", F.explode(F.array(split_fields(F.col("line")))).alias("fields")
-    )
+    typed = conversions(STREET_SCHEMA)
+
+    def is_unreadable(name: str) -> Column:
+        return F.isnotnull(name) & typed[name].isNull()
+
     reason = (
-        F.when(F.size("fields") < _WIDTH, "too_few_fields")
-        .when(F.size("fields") > _WIDTH, "too_many_fields")
-        .when(_is_unreadable("month"), "bad_month")
-        .when(_is_unreadable("longitude") | _is_unreadable("latitude"), "bad_coordinate")
+        F.when(F.col("field_count") < _WIDTH, "too_few_fields")
+        .when(F.col("field_count") > _WIDTH, "too_many_fields")
+        .when(is_unreadable("month"), "bad_month")
+        .when(is_unreadable("longitude") | is_unreadable("latitude"), "bad_coordinate")
     )
-    judged = split.withColumns({"field_count": F.size("fields"), "reason": reason})
-    quarantine.append(judged.where(F.col("reason").isNotNull()).drop("fields"), label)
-    typed = [_typed_field(name).alias(name) for name in STREET_FIELDS]
-    bronze.append(judged.where(F.col("reason").isNull()).select(*typed), label)
+    judged = (
+        data_lines(lines)
+        .withColumn("field_count", count_fields("line"))
+        .select("*", line_fields("line", STREET_SCHEMA))
+        .withColumn("reason", reason)
+    )
+    return (
+        judged.where(F.isnull("reason")).select(*STREET_FIELDS).withColumns(typed),
+        judged.where(F.isnotnull("reason")).select(*_QUARANTINE_COLUMNS),
+    )
+
+
+def load_wellformed_lines(
+    lines: DataFrame, bronze: VersionedTable, quarantine: VersionedTable, label: str | None = None
+) -> None:
+    """Append every data line either typed to ``bronze`` or, if malformed, to ``quarantine``."""
+    rows, malformed = sort_out_lines(lines)
+    quarantine.append(malformed, label)
+    bronze.append(rows, label)
 
 
 def find_resent_files(lines: DataFrame) -> DataFrame:
     """Files that hold the same data lines as one that landed earlier, equally often, in any order.
 
-    Returns ``file_name``, ``original_file`` and ``data_lines``. Files are compared by their number
-    of lines and a 240-bit sum of the lines' SHA-256 digests, so no line is shuffled and no two files
-    are ever paired up.
+    Returns ``file_name``, ``original_file`` and ``data_lines``. One pass reduces each file to its
+    number of lines and the sum of their digests, so no line is shuffled and no two files are ever
+    paired up.
     """
-    digested = data_lines(lines).select("file_name", F.sha2("line", 256).alias("digest"))
-    words = [F.conv(F.substring("digest", 1 + 15 * n, 15), 16, 10) for n in range(_DIGEST_WORDS)]
-    sums = [F.sum(word.cast("long").cast("decimal(28)")) for word in words]
-    contents = digested.groupBy("file_name").agg(
-        F.count("*").alias("data_lines"), F.concat_ws("-", F.count("*"), *sums).alias("content")
-    )
-    arrivals = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    files = materialise(contents.join(arrivals, "file_name"))
-    originals = files.groupBy("content").agg(
-        F.min_by("file_name", F.struct("landed_at", "file_name")).alias("original_file")
+    words = [F.xxhash64(F.lit(seed), "digest") for seed in range(_DIGEST_WORDS)]
+    filled = ~is_blank("line")
+
+    def sum_below_header(word: Column) -> Column:
+        header_word = F.min_by(word, F.when(filled, F.col("line_no")))
+        return F.sum(F.when(filled, word.cast("decimal(28)"))) - header_word
+
+    files = (
+        lines.withColumn("digest", F.sha2("line", 256))
+        .groupBy("file_name")
+        .agg(
+            F.min("landed_at").alias("landed_at"),
+            (F.count_if(filled) - 1).alias("data_lines"),
+            F.array(*map(sum_below_header, words)).alias("content"),
+        )
     )
+    copies = Window.partitionBy("data_lines", "content").orderBy("landed_at", "file_name")
     return (
-        lookup_join(files, originals, ["content"])
+        files.where(F.col("data_lines") > 0)
+        .select("file_name", F.first("file_name").over(copies).alias("original_file"), "data_lines")
         .where(F.col("file_name") != F.col("original_file"))
-        .select("file_name", "original_file", "data_lines")
     )
-
-
-def _text_field(name: str) -> Column:
-    return field_at("fields", STREET_FIELDS.index(name))
-
-
-def _typed_field(name: str) -> Column:
-    return parse_field(_text_field(name), STREET_SCHEMA[name].dataType)
-
-
-def _is_unreadable(name: str) -> Column:
-    return _text_field(name).isNotNull() & _typed_field(name).isNull()

@@ -30,7 +30,8 @@ def quarantine_malformed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quarantine_invalid_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records set aside, and why, while loading the valid rest of the feed into silver."""
     warehouse = Warehouse.scratch(spark)
-    silver, quarantine = warehouse.table("silver", "valid"), warehouse.table("quarantine", "invalid")
+    silver = warehouse.table("silver", "valid_records")
+    quarantine = warehouse.table("quarantine", "invalid_records")
     records.load_valid_records(Archive(spark, sf_dir).feed(), silver, quarantine)
     return quarantine.read().select("record_id", "file_name", "reasons")
 
@@ -56,7 +57,7 @@ def area_borough_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What merging the ``update`` or the ``reissue`` batch into the first load would do, per file."""
+    """What merging the ``update`` or the ``reissue`` into the first load would do, per file."""
     archive = Archive(spark, sf_dir)
     silver = cleanse(archive.delivery_rows(INITIAL))
     previews = {
@@ -69,7 +70,8 @@ def merge_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reissue_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each reissued file differs from the version that was first loaded."""
     archive = Archive(spark, sf_dir)
-    return deliveries.compare_reissue(archive.delivery_text(INITIAL), archive.delivery_text(REISSUE))
+    original, reissue = archive.delivery_text(INITIAL), archive.delivery_text(REISSUE)
+    return deliveries.compare_reissue(original, reissue)
 
 
 def missing_force_months(spark: SparkSession, sf_dir: str) -> DataFrame:

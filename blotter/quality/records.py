@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import StringType
 
+from blotter.functions.fields import canonical
 from blotter.functions.geo import has_usable_coordinates
 from blotter.functions.text import is_missing
+from blotter.operators.hot_keys import reduce_per_key
 from blotter.plans.cleanse import borough_of, cleanse_feed, street_of, with_outcome
 from blotter.street import NO_OUTCOME_TEXT, STREET_FIELDS, STREET_SCHEMA
 from blotter.tables.versioned import VersionedTable
@@ -29,7 +31,7 @@ def record_faults() -> dict[str, Column]:
 def load_valid_records(
     feed: DataFrame, silver: VersionedTable, quarantine: VersionedTable, label: str | None = None
 ) -> None:
-    """Append every record to one of two tables: cleansed to ``silver``, or whole to ``quarantine``.
+    """Append every record either cleansed to ``silver`` or, if invalid, to ``quarantine``.
 
     Quarantined records get ``reasons``, the names of all their faults joined by commas.
     """
@@ -65,7 +67,8 @@ def profile_columns(feed: DataFrame) -> DataFrame:
     Counting each value first spreads a force over all tasks, however many rows it has.
     """
     text_fields = [field.name for field in STREET_SCHEMA if field.dataType == StringType()]
-    values = feed.select(F.col("reported_by").alias("force"), *map(_as_text, STREET_SCHEMA))
+    as_text = [canonical(field).cast("string").alias(field.name) for field in STREET_SCHEMA]
+    values = feed.select(F.col("reported_by").alias("force"), *as_text)
     value, rows = F.col("value"), F.col("count")
     return (
         values.unpivot("force", None, "field", "value")
@@ -87,7 +90,26 @@ def find_repeated_ids(feed: DataFrame) -> DataFrame:
     Returns ``row_count``, ``file_count``, ``version_count`` (different rows; 1 means plain copies)
     and ``most_in_one_file``.
     """
-    rows = feed.where(F.col("crime_id").isNotNull())
+    return reduce_per_key(feed.where(F.isnotnull("crime_id")), ["crime_id"], _count_repeats)
+
+
+def find_borough_conflicts(feed: DataFrame) -> DataFrame:
+    """Each borough under which a small area appears other than its usual, most frequent one."""
+    pairs = (
+        feed.dropna(subset=["lsoa_code", "lsoa_name"])
+        .groupBy("lsoa_code", borough_of("lsoa_name").alias("borough"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    by_frequency = Window.partitionBy("lsoa_code").orderBy(F.desc("row_count"), "borough")
+    return pairs.withColumns(
+        {
+            "usual_borough": F.first("borough").over(by_frequency),
+            "usual_rows": F.first("row_count").over(by_frequency),
+        }
+    ).where(F.col("borough") != F.col("usual_borough"))
+
+
+def _count_repeats(rows: DataFrame) -> DataFrame:
     repeated = (
         rows.groupBy("crime_id", "file_name")
         .count()
@@ -108,25 +130,3 @@ def find_repeated_ids(feed: DataFrame) -> DataFrame:
     return repeated.join(versions, "crime_id").select(
         "crime_id", "row_count", "file_count", "version_count", "most_in_one_file"
     )
-
-
-def find_borough_conflicts(feed: DataFrame) -> DataFrame:
-    """Each borough under which a small area appears other than its usual, most frequent one."""
-    pairs = (
-        feed.dropna(subset=["lsoa_code", "lsoa_name"])
-        .groupBy("lsoa_code", borough_of("lsoa_name").alias("borough"))
-        .agg(F.count("*").alias("row_count"))
-    )
-    by_frequency = Window.partitionBy("lsoa_code").orderBy(F.desc("row_count"), "borough")
-    return pairs.withColumns(
-        {
-            "usual_borough": F.first("borough").over(by_frequency),
-            "usual_rows": F.first("row_count").over(by_frequency),
-        }
-    ).where(F.col("borough") != F.col("usual_borough"))
-
-
-def _as_text(field: StructField) -> Column:
-    """Text that is equal exactly when the values are. Adding zero turns -0.0 into 0.0."""
-    value = F.col(field.name) + 0.0 if field.dataType == DoubleType() else F.col(field.name)
-    return value.cast("string").alias(field.name)

@@ -53,8 +53,9 @@ def top_streets(incidents: DataFrame, places: int = 10) -> DataFrame:
         with_known_place(incidents)
         .groupBy("borough", "location")
         .count()
-        .select("borough", F.row_number().over(busiest_first).alias("position"), "location", "count")
+        .withColumn("position", F.row_number().over(busiest_first))
         .where(F.col("position") <= places)
+        .select("borough", "position", "location", "count")
     )
 
 

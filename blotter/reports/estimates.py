@@ -18,19 +18,17 @@ def summarise_months(rows: DataFrame) -> DataFrame:
     """
     return (
         rows.dropna(subset=["crime_id", "month"])
-        .select("borough", month_start("month").alias("offence_month"), F.xxhash64("crime_id").alias("id"))
-        .groupBy("borough", "offence_month")
+        .withColumn("id", F.xxhash64("crime_id"))
+        .groupBy("borough", month_start("month").alias("offence_month"))
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("id", _SKETCH_BITS).alias("ids"))
     )
 
 
 def estimate_incidents(summaries: DataFrame) -> DataFrame:
     """Distinct incidents per borough and ``period`` (``yyyy-MM``, ``yyyy`` and ``all``)."""
-    periods = F.array(
-        F.date_format("offence_month", "yyyy-MM"), F.date_format("offence_month", "yyyy"), F.lit("all")
-    )
+    month, year = (F.date_format("offence_month", pattern) for pattern in ("yyyy-MM", "yyyy"))
     return (
-        summaries.withColumn("period", F.explode(periods))
+        summaries.withColumn("period", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("borough", "period")
         .agg(
             F.sum("row_count").alias("row_count"),

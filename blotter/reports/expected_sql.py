@@ -15,7 +15,8 @@ UNION ALL SELECT 0, NULL, NULL, NULL, count(*) FROM silver"""
 
 BOROUGH_CROSSTAB = f"""
 WITH {FEED_CTES}
-SELECT year(month)::INTEGER AS offence_year, crime, count(*) FILTER (borough = 'Bedford') AS bedford,
+SELECT year(month)::INTEGER AS offence_year, crime,
+       count(*) FILTER (borough = 'Bedford') AS bedford,
        count(*) FILTER (borough = 'Luton') AS luton,
        count(*) FILTER (borough = 'Central Bedfordshire') AS central_bedfordshire,
        count(*) FILTER (borough IS NULL OR borough NOT IN {REPORT_BOROUGHS}) AS elsewhere
@@ -110,7 +111,8 @@ SELECT as_of_month, crime, latest_outcome, count(*) AS count FROM states GROUP B
 
 _CELL_CTES = f"""{FEED_CTES},
 placed AS (
-    SELECT floor(longitude * 100)::INTEGER AS cell_x, floor(latitude * 100)::INTEGER AS cell_y, crime
+    SELECT floor(longitude * 100)::INTEGER AS cell_x, floor(latitude * 100)::INTEGER AS cell_y,
+           crime
     FROM incidents WHERE {USABLE_COORDINATES}),
 cells AS (SELECT cell_x, cell_y, count(*) AS count FROM placed GROUP BY ALL)"""
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.months import days_between, month_number, month_of_number
+from blotter.operators.hot_keys import reduce_per_key
 from blotter.operators.latest import earliest_per_key, keyless_serial, latest_per_key
 from blotter.operators.sequences import runs
 from blotter.plans.cleanse import cleanse_feed, identified_rows
@@ -70,25 +71,30 @@ def outcomes_at_month_ends(feed: DataFrame) -> DataFrame:
 
 
 def revision_waits(feed: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Quantiles of the days until an incident's outcome first changes, by its first force and crime.
+    """Quantiles of the days until an id's outcome first changes, by its first force and crime.
 
     Each quantile is a real wait whose rank is off by at most one ``accuracy``-th of the group.
     """
     rows = identified_rows(feed).select("crime_id", "force_area", *OUTCOME_GROUP, *ARRIVAL_ORDER)
+    waits = reduce_per_key(rows, ["crime_id"], _first_waits)
+    quantiles = F.percentile_approx("days", list(_WAIT_QUANTILES.values()), accuracy)
+    return waits.groupBy("force_area", "crime").agg(
+        F.count("*").alias("incidents"),
+        *(quantiles[index].alias(name) for index, name in enumerate(_WAIT_QUANTILES)),
+    )
+
+
+def _first_waits(rows: DataFrame) -> DataFrame:
+    """The first row of each id whose outcome changes, with the ``days`` until it does."""
     # The first change brings an id's second outcome, so one row per id and outcome is enough.
     debuts = earliest_per_key(rows, "crime_id", ARRIVAL_ORDER, within=["latest_outcome"])
     in_order = Window.partitionBy("crime_id").orderBy(*ARRIVAL_ORDER)
-    waits = (
+    return (
         debuts.withColumn("position", F.row_number().over(in_order))
         .where(F.col("position") <= 2)
         .withColumn("days", days_between("landed_at", F.lead("landed_at").over(in_order)))
         .where(F.col("days").isNotNull())
     )
-    quantiles = F.percentile_approx("days", list(_WAIT_QUANTILES.values()), accuracy)
-    return waits.groupBy("force_area", "crime").agg(
-        F.count("*").alias("incidents"),
-        *(quantiles[index].alias(name) for index, name in enumerate(_WAIT_QUANTILES)),
-    )
 
 
 def _outcome_runs(feed: DataFrame, *keep: str) -> DataFrame:
@@ -101,16 +107,21 @@ def _monthly_changes(feed: DataFrame) -> DataFrame:
     rows = cleanse_feed(feed, ARRIVAL_ORDER).select(
         "crime_id", month_number("landed_at").alias("month"), *OUTCOME_GROUP, *ARRIVAL_ORDER
     )
+    return (
+        reduce_per_key(rows, ["crime_id"], _stays)
+        .unpivot(list(OUTCOME_GROUP), None, "event", "month")
+        .where(F.col("month").isNotNull())
+        .groupBy(*OUTCOME_GROUP, "month")
+        .agg(F.sum(F.when(F.col("event") == "enters", 1).otherwise(-1)).alias("change"))
+    )
+
+
+def _stays(rows: DataFrame) -> DataFrame:
+    """Each group that an incident is in at a month's end, from when it enters until it leaves."""
     month_end_states = latest_per_key(rows, "crime_id", ARRIVAL_ORDER, within=["month"])
     incident = Window.partitionBy("crime_id", keyless_serial("crime_id", "record_id"))
-    stays = month_end_states.select(
+    return month_end_states.select(
         *OUTCOME_GROUP,
         F.col("month").alias("enters"),
         F.lead("month").over(incident.orderBy("month")).alias("leaves"),
     )
-    return (
-        stays.unpivot(list(OUTCOME_GROUP), None, "event", "month")
-        .where(F.col("month").isNotNull())
-        .groupBy(*OUTCOME_GROUP, "month")
-        .agg(F.sum(F.when(F.col("event") == "enters", 1).otherwise(-1)).alias("change"))
-    )

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from blotter.filesystem import FileSystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in ``spark.checkpoint.dir``.
@@ -31,6 +33,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/blotter/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder in the shared folder for the length of a block."""
+    parent = f"{shared_folder(spark)}/blotter"
+    with FileSystem(spark, parent).staging_folder(parent) as folder:
+        yield folder
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -49,6 +59,9 @@ def materialise_measured(
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so lost parts are rebuilt."""
+    if rows.is_cached:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:

@@ -11,7 +11,10 @@ BROADCAST_BYTES = "spark.blotter.broadcastBytes"
 # The fewest rows for which a key is worth treating as hot.
 HOT_KEY_ROWS = "spark.blotter.hotKeyRows"
 
-_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 25_000}
+# The number of folders at which a table that streams append to is rewritten as one.
+COMPACT_AFTER = "spark.blotter.compactAfter"
+
+_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 25_000, COMPACT_AFTER: 30}
 
 
 def setting(spark: SparkSession, name: str) -> int:

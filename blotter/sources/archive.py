@@ -13,11 +13,13 @@ Reports and checks read these tables directly. Jobs that take files or streams g
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from blotter.functions.fields import parse_fields, text_schema
+from blotter.functions.fields import conversions, line_fields, text_schema
+from blotter.operators.joins import lookup_join
+from blotter.sources.landing import data_lines, read_lines
 from blotter.street import STREET_FIELDS, STREET_SCHEMA
 
 FEED, LINES = "street_feed", "landing_lines"
@@ -67,6 +69,28 @@ class Archive:
 
     def delivery_rows(self, table: str) -> DataFrame:
         """A delivery's rows as reading its CSV files would give them."""
-        return self.delivery_text(table).select(
-            *parse_fields(STREET_SCHEMA), F.col("file_name").alias("source_file")
-        )
+        typed = self.delivery_text(table).withColumns(conversions(STREET_SCHEMA))
+        return typed.withColumnRenamed("file_name", "source_file")
+
+
+def archive_landing(spark: SparkSession, landing: str, folder: str) -> Archive:
+    """Make a new archive in ``folder`` with the lines and the feed of the files in ``landing``.
+
+    A row counts as landed when its file was last modified. Its ``record_id`` is the number that its
+    line would have if all files were joined in the order of their names.
+    """
+    archive = Archive(spark, folder)
+    lines = read_lines(spark, landing).withColumn("modified_at", F.col("landed_at"))
+    lines.write.parquet(archive.location(LINES))
+
+    file_lengths = archive.lines().groupBy("file_name").count()
+    lines_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    offsets = file_lengths.select("file_name", lines_before.alias("lines_before"))
+    record_id = (F.col("lines_before") + F.col("line_no")).alias("record_id")
+    feed = (
+        lookup_join(data_lines(archive.lines()), offsets, ["file_name"])
+        .select(record_id, line_fields("line", STREET_SCHEMA), "file_name", "landed_at")
+        .withColumns(conversions(STREET_SCHEMA))
+    )
+    feed.write.parquet(archive.location(FEED))
+    return archive

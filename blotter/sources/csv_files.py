@@ -10,15 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.functions.fields import parse_fields, text_schema
+from blotter.functions.fields import CSV_DIALECT, conversions, text_schema
 from blotter.functions.lineage import scanned_file_name
 
-# RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
-CSV_OPTIONS = {"header": "true", "escape": '"'}
+CSV_OPTIONS = {"header": "true", **CSV_DIALECT}
 
 # By default a stream silently skips files a week older than the newest it has seen. Backfills
 # and copies keep old modification times, so the limit is put out of reach.
-_ANY_FILE_AGE = "365000d"
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
 
 def read_csv(
@@ -40,13 +39,11 @@ def stream_csv(
     """Stream the files under ``folder`` and those that land later, taking each path once."""
     # Without the recursive lookup, one name such as "copy [2].csv" makes Spark 4.1 read all other
     # files of its batch twice.
-    reader = spark.readStream.options(
-        **CSV_OPTIONS, recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE
-    )
+    reader = spark.readStream.options(**CSV_OPTIONS, **ANY_FILE_AGE, recursiveFileLookup=True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _typed(reader.csv(folder, text_schema(schema)), schema)
 
 
 def _typed(text: DataFrame, schema: StructType) -> DataFrame:
-    return text.select(*parse_fields(schema), scanned_file_name().alias("source_file"))
+    return text.withColumns(conversions(schema) | {"source_file": scanned_file_name()})

@@ -16,6 +16,9 @@ class Delivery:
     folder: str
     multiline: bool = False
 
+    def __str__(self) -> str:
+        return self.folder
+
 
 def read_delivery(spark: SparkSession, delivery: Delivery | str) -> DataFrame:
     """The twelve typed fields and ``source_file`` of a delivery, which may be a plain path."""

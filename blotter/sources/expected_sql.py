@@ -68,6 +68,15 @@ SELECT file_name, sum(strlen(line) + 1)::BIGINT AS size_bytes,
        date_trunc('second', max(modified_at)) AS modified_at
 FROM landing_lines GROUP BY ALL"""
 
+NUMBERED_FEED = f"""
+WITH {LANDING_CTES},
+numbered AS (
+    SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) AS record_id,
+           date_trunc('second', max(modified_at) OVER (PARTITION BY file_name)) AS landed_at
+    FROM landing_lines)
+SELECT record_id, {STREET_COLUMNS}, file_name, landed_at
+FROM landed_rows JOIN numbered USING (file_name, line_no)"""
+
 ROWS_BY_HEADER = f"""
 WITH {LANDING_CTES},
 bound AS (

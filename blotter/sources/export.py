@@ -11,29 +11,30 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from blotter.filesystem import FileSystem
-from blotter.settings import shuffle_partitions
+from blotter.settings import overridden, shuffle_partitions
 from blotter.sources.csv_files import CSV_OPTIONS
 
 _NAME_PREFIX = "file_name="
 
+# Text files take little memory, so a task keeps many open instead of sorting its rows by name.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+
 
 def write_csv_files(rows: DataFrame, folder: str) -> bool:
-    """Write each row to a headed CSV file named by its ``file_name`` column.
+    """Write each row to a headed CSV file named by its ``file_name`` column, without a shuffle.
 
-    A name with more rows than one task should write is split into pieces. The pieces all have that
-    name and lie in numbered subfolders, which ``read_csv`` reads as one. Returns whether a field
-    holds a line break, in which case the files must be read as ``multiline``.
+    Rows of one name that lie in several tasks give several pieces. The pieces all have that name
+    and lie in numbered subfolders, which ``read_csv`` reads as one. Returns whether a field holds a
+    line break, in which case the files must be read as ``multiline``.
     """
-    files = FileSystem(rows.sparkSession, folder)
-    text = F.concat_ws("", *rows.columns)
-    line_breaks = Observation()
-    balanced = rows.hint("rebalance", "file_name").observe(
-        line_breaks, F.count_if(text.contains("\n") | text.contains("\r")).alias("rows")
-    )
-    writer = _writer_by_name(balanced).options(
+    spark = rows.sparkSession
+    files = FileSystem(spark, folder)
+    text, line_breaks = F.concat_ws("", *rows.columns), Observation()
+    broken_rows = F.count_if(text.contains("\n") | text.contains("\r")).alias("rows")
+    writer = _writer_by_name(rows.observe(line_breaks, broken_rows)).options(
         **CSV_OPTIONS, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    with files.staging_folder(folder) as staging:
+    with files.staging_folder(folder) as staging, overridden(spark, _UNSORTED_WRITES):
         writer.csv(staging)
         for name, pieces in _staged_files(files, staging):
             for number, piece in enumerate(pieces):

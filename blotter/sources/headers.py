@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from blotter.functions.fields import comparable_name, field_at, parse_fields, split_fields
+from blotter.functions.fields import comparable_name, conversions, line_fields, split_fields
 from blotter.functions.lineage import scanned_file_name
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialise_measured
@@ -14,60 +14,56 @@ from blotter.sources.csv_files import CSV_OPTIONS
 from blotter.sources.landing import first_lines, scan_lines
 
 
-def header_names(line: Column) -> Column:
-    """The fields of a header line, reduced so that ``Crime ID`` equals ``crime_id``."""
+def header_names(line: Column | str) -> Column:
+    """The fields of a header line, reduced so that ``"Crime ID"`` equals ``crime_id``."""
     return F.transform(split_fields(line), comparable_name)
 
 
 def declared_names(names: Sequence[str]) -> Column:
     """Column names in the form that ``header_names`` gives."""
-    return F.array(*(comparable_name(F.lit(name)) for name in names))
+    return F.transform(F.lit(list(names)), comparable_name)
 
 
 def read_by_header(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read files of differing layouts into ``schema``, adding ``source_file``.
+    """Read the files in ``folder``, whatever their layouts, into ``schema`` and ``source_file``.
 
     Each column takes the leftmost field that bears its name, or null. A file whose first line names
     none of the columns has no header: that line is data, and the file binds by position. The work
     is two scans, one for the headers and one for the rows, however many layouts there are.
     """
     layouts, measured = materialise_measured(
-        _layouts(spark, folder, schema.fieldNames()), last_index=F.max(F.array_max("indexes"))
+        _layouts(spark, folder, schema.names), last_index=F.max(F.array_max("indexes"))
     )
-    slots = [f"field_{index}" for index in range((measured["last_index"] or 0) + 1)]
+    width = (measured["last_index"] or 0) + 1
+    slots = StructType([StructField(f"field_{index}", StringType()) for index in range(width)])
     below_first_line = (
         spark.read.options(**CSV_OPTIONS)
-        .csv(folder, ", ".join(f"{slot} string" for slot in slots))
-        .select(scanned_file_name().alias("file_name"), F.array(*slots).alias("fields"))
+        .csv(folder, slots)
+        .withColumn("file_name", scanned_file_name())
     )
-    first_data_lines = layouts.where(~F.col("headed")).select(
-        "file_name", split_fields(F.col("line")).alias("fields")
-    )
-    rows = lookup_join(
-        below_first_line.unionByName(first_data_lines),
-        layouts.select("file_name", "indexes"),
-        ["file_name"],
-    )
-    bound = {
-        name: field_at("fields", F.col("indexes")[number])
-        for number, name in enumerate(schema.fieldNames())
-    }
-    return rows.withColumns(bound).select(
-        *parse_fields(schema), F.col("file_name").alias("source_file")
+    first_data_lines = layouts.where("NOT headed").select("file_name", line_fields("line", slots))
+    rows = below_first_line.unionByName(first_data_lines)
+
+    fields, indexes = F.array(*slots.names), F.col("indexes")
+    bound = [F.get("fields", indexes[place]).alias(name) for place, name in enumerate(schema.names)]
+    return (
+        lookup_join(rows, layouts.select("file_name", "indexes"), ["file_name"])
+        .withColumn("fields", fields)
+        .select(*bound, F.col("file_name").alias("source_file"))
+        .withColumns(conversions(schema))
     )
 
 
 def _layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Per file, its first ``line`` and the field ``indexes`` of the columns (-1 if absent)."""
-    found = F.transform(
-        declared_names(names), lambda name: (F.array_position("names", name) - 1).cast("int")
-    )
+    declared = declared_names(names)
+    by_name = F.transform(declared, lambda name: (F.array_position("names", name) - 1).cast("int"))
     by_position = F.lit(list(range(len(names))))
     return (
         first_lines(scan_lines(spark, folder), order="place")
         .where(F.col("line").isNotNull())
-        .withColumn("names", header_names(F.col("line")))
-        .withColumn("headed", F.arrays_overlap("names", declared_names(names)))
-        .withColumn("indexes", F.when(F.col("headed"), found).otherwise(by_position))
+        .withColumn("names", header_names("line"))
+        .withColumn("headed", F.arrays_overlap("names", declared))
+        .withColumn("indexes", F.when(F.col("headed"), by_name).otherwise(by_position))
         .drop("names")
     )

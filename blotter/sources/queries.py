@@ -6,44 +6,53 @@ street-feed archive (see ``blotter.sources.archive``). They write only to fresh
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.archive import INITIAL, UPDATE, Archive
+from blotter.scratch import new_folder
+from blotter.sources.archive import INITIAL, UPDATE, archive_landing
 from blotter.sources.deliveries import read_delivery
 from blotter.sources.headers import read_by_header
 from blotter.sources.landing import list_files
-from blotter.sources.replay import restore_delivery, restore_landing
+from blotter.sources.replay import lasting_replay, replaying
 from blotter.street import STREET_SCHEMA
 from blotter.tables.warehouse import Warehouse
 
 
 def read_street_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of the landing folder, bound by position and typed, with its source file."""
-    return read_delivery(spark, restore_landing(Archive(spark, sf_dir)).folder)
+    return read_delivery(spark, lasting_replay(spark, sf_dir).full_landing().folder)
 
 
 def read_first_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of the first delivery's CSV files, typed, with its source file."""
-    return read_delivery(spark, restore_delivery(Archive(spark, sf_dir), INITIAL))
+    return read_delivery(spark, lasting_replay(spark, sf_dir).delivery(INITIAL))
 
 
 def converted_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The month and coordinates of each id in the update's files; unreadable text is null."""
-    rows = read_delivery(spark, restore_delivery(Archive(spark, sf_dir), UPDATE))
+    rows = read_delivery(spark, lasting_replay(spark, sf_dir).delivery(UPDATE))
     return rows.select("crime_id", "month", "longitude", "latitude")
 
 
 def rows_per_source_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows each of the update's files brings."""
-    rows = read_delivery(spark, restore_delivery(Archive(spark, sf_dir), UPDATE))
+    rows = read_delivery(spark, lasting_replay(spark, sf_dir).delivery(UPDATE))
     return rows.groupBy("source_file").count()
 
 
 def landing_file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name, path, size and modification time of every file in the landing folder."""
-    return list_files(spark, restore_landing(Archive(spark, sf_dir)).folder)
+    return list_files(spark, lasting_replay(spark, sf_dir).full_landing().folder)
 
 
 def ingest_by_header_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table loaded from the landing folder by each file's own header."""
     bronze = Warehouse.scratch(spark).table("bronze", "street_by_header")
-    bronze.append(read_by_header(spark, restore_landing(Archive(spark, sf_dir)).folder, STREET_SCHEMA))
+    with replaying(spark, sf_dir) as replay:
+        bronze.append(read_by_header(spark, replay.full_landing().folder, STREET_SCHEMA))
     return bronze.read()
+
+
+def feed_from_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The numbered and dated feed that archiving the landing folder's files gives."""
+    with replaying(spark, sf_dir) as replay:
+        landing = replay.full_landing().folder
+        return archive_landing(spark, landing, new_folder(spark, "archive")).feed()

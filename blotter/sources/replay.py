@@ -1,45 +1,46 @@
 """Putting an archive's rows back, whole and unchanged, into the form in which they arrived.
 
 That lets a job which takes files or streams be run again over past deliveries, for a backfill or
-to try out a change. Everything is written to new folders in the shared working folder.
+to try out a change.
 """
 
+import math
+import re
 from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.filesystem import FileSystem
 from blotter.functions.months import month_start, utc_seconds
-from blotter.scratch import new_folder
-from blotter.settings import overridden
-from blotter.sources.archive import Archive
+from blotter.scratch import new_folder, temporary_folder
+from blotter.sources.archive import FEED, Archive
+from blotter.sources.csv_files import ANY_FILE_AGE
 from blotter.sources.deliveries import Delivery
 from blotter.sources.export import write_csv_files, write_text_files
 
 # The number of batches in which a stream gets a replayed feed or landing folder.
 BATCHES = 3
 
-
-def restore_delivery(archive: Archive, table: str) -> Delivery:
-    """Write an archived delivery back to headed CSV files."""
-    folder = new_folder(archive.spark, table)
-    return Delivery(folder, multiline=write_csv_files(archive.delivery_text(table), folder))
+# Small row groups let many tasks share a batch that consists of few files.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 class LandingReplay:
-    """An empty landing ``folder`` into which the archived files can be let, month by month.
+    """An empty landing ``folder`` into which the files in ``lines`` can be let, month by month.
 
     The files are written once, to a waiting folder, so landing one is only a rename. ``months`` are
     the first days of the months in which files first appeared, in order. ``files_per_batch`` is the
     limit under which a stream takes the full folder in ``BATCHES`` batches.
     """
 
-    def __init__(self, archive: Archive):
-        root, lines = new_folder(archive.spark, "landing"), archive.lines()
+    def __init__(self, lines: DataFrame, root: str):
         self.folder, self._waiting = f"{root}/landed", f"{root}/waiting"
-        self._files = FileSystem(archive.spark, root)
+        self._files = FileSystem(lines.sparkSession, root)
         self._files.make_folder(self.folder)
         write_text_files(lines, self._waiting)
 
@@ -50,7 +51,7 @@ class LandingReplay:
             .collect()
         )
         self.months: list[date] = sorted({month for _, month, _ in self._listing})
-        self.files_per_batch = len(self._listing) // BATCHES + 1
+        self.files_per_batch = max(math.ceil(len(self._listing) / BATCHES), 1)
 
     def land(self, months: Collection[date]) -> None:
         """Land the files of these months, with their archived modification times."""
@@ -60,47 +61,60 @@ class LandingReplay:
                 self._files.move(f"{self._waiting}/{name}", f"{self.folder}/{name}")
 
 
-def restore_landing(archive: Archive) -> LandingReplay:
-    """A replay in which all files have landed."""
-    landing = LandingReplay(archive)
-    landing.land(landing.months)
-    return landing
+@dataclass(frozen=True)
+class Replay:
+    """The deliveries of ``archive`` as files and streams. Files are written under ``folder``."""
+
+    archive: Archive
+    folder: str
+
+    def delivery(self, table: str) -> Delivery:
+        """An archived delivery as headed CSV files."""
+        folder = f"{self.folder}/{table}"
+        return Delivery(folder, write_csv_files(self.archive.delivery_text(table), folder))
+
+    def empty_landing(self) -> LandingReplay:
+        """The landing folder before any file has landed."""
+        return LandingReplay(self.archive.lines(), self.folder)
+
+    def full_landing(self) -> LandingReplay:
+        """The landing folder when all files have landed."""
+        landing = self.empty_landing()
+        landing.land(landing.months)
+        return landing
+
+    def feed_streams(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """``columns`` of the feed as one stream, when its first file has arrived and when all have.
+
+        A job can run over the first, stop, and resume over the second from the same checkpoint. The
+        feed is read where it lies, unless it has too few files to make ``BATCHES`` batches.
+        """
+        spark, location = self.archive.spark, self.archive.location(FEED)
+        feed = self.archive.feed().select(*columns)
+        if len(feed.inputFiles()) < BATCHES:
+            location = f"{self.folder}/{FEED}"
+            writer = feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / BATCHES))
+            writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(location)
+        files = spark.read.schema(feed.schema).parquet(location).inputFiles()
+        first_name = unquote(min(files).rpartition("/")[2])
+
+        def stream(**options: str | int) -> DataFrame:
+            reader = spark.readStream.schema(feed.schema).options(**ANY_FILE_AGE, **options)
+            return reader.parquet(location)
+
+        return (
+            stream(pathGlobFilter=re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", first_name)),
+            stream(maxFilesPerTrigger=max(math.ceil((len(files) - 1) / (BATCHES - 1)), 1)),
+        )
 
 
-def replay_feed(archive: Archive, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """Play ``columns`` of the whole feed into a stream, in batches of about equal size.
+@contextmanager
+def replaying(spark: SparkSession, archive_folder: str) -> Iterator[Replay]:
+    """A replay whose files are removed again at the end of the block."""
+    with temporary_folder(spark) as folder:
+        yield Replay(Archive(spark, archive_folder), folder)
 
-    The stream is yielded when the first batch has arrived and again when all have, so a job can
-    stop and resume in between. Rows are dealt to the batches without regard to when they landed,
-    which is the hardest order for a stream. The copy of the feed is removed at the end.
-    """
-    spark, feed = archive.spark, archive.feed()
-    root = new_folder(spark, "feed")
-    files = FileSystem(spark, root)
-    with files.staging_folder(root) as folder:
-        waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-        batches = _write_batches(feed, columns, waiting)
-        files_per_batch = max(len(files.names(f"{waiting}/{name}", "part-")) for name in batches)
-        files.make_folder(arrived)
-        stream = (
-            spark.readStream.schema(feed.select(*columns).schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(arrived, recursiveFileLookup=True)
-        )
-        for arriving in (batches[:1], batches[1:]):
-            for name in arriving:
-                files.move(f"{waiting}/{name}", f"{arrived}/{name.replace('=', '-')}")
-            yield stream
-
-
-def _write_batches(feed: DataFrame, columns: Sequence[str], folder: str) -> list[str]:
-    """Write the feed, without sort or shuffle, to one subfolder per batch; return their names."""
-    spark = feed.sparkSession
-    batch = F.pmod(F.xxhash64("record_id"), F.lit(BATCHES)).alias("batch")
-    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(BATCHES + 1)}):
-        feed.select(*columns, batch).write.partitionBy("batch").parquet(folder)
-    if batches := FileSystem(spark, folder).names(folder, "batch="):
-        return batches
-    # A feed without rows still gives one batch, so that streams publish their empty results.
-    feed.select(*columns).write.parquet(f"{folder}/batch=0")
-    return ["batch=0"]
+
+def lasting_replay(spark: SparkSession, archive_folder: str) -> Replay:
+    """A replay whose files stay in the shared working folder, for results that read them later."""
+    return Replay(Archive(spark, archive_folder), new_folder(spark, "replay"))

@@ -3,13 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType
 
+from blotter.functions.fields import canonical
 from blotter.settings import overridden
 from blotter.sources.deliveries import stream_landing
-from blotter.streaming.sinks import LARGE_STATE, append_to_folder
+from blotter.streaming.sinks import append_to_folder
 from blotter.street import STREET_FIELDS, STREET_SCHEMA
 
+# State with an entry per row outgrows the heap, so it is kept on disk in RocksDB. A batch uploads
+# only its changes, and does without the extra read per write that counting the entries takes.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def ingest_landing(
     spark: SparkSession,
@@ -36,14 +46,10 @@ def ingest_without_resent_rows(
     has_id = F.col("crime_id").isNotNull()
     first_copies = rows.where(has_id).withColumn("digest", _digest()).dropDuplicates(["digest"])
     passing = first_copies.drop("digest").unionByName(rows.where(~has_id))
-    with overridden(stream.sparkSession, LARGE_STATE):
+    with overridden(stream.sparkSession, _LARGE_STATE):
         return append_to_folder(passing, bronze_folder, checkpoint, interval)
 
 
 def _digest() -> Column:
-    """SHA-256 of the street fields. Adding zero makes -0.0 and 0.0 the same text."""
-    values = [
-        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else field.name
-        for field in STREET_SCHEMA
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    """SHA-256 of the street fields."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(canonical, STREET_SCHEMA))), 256))

@@ -14,7 +14,8 @@ LANDED_ROWS_PER_FORCE = f"""
 WITH {LANDING_CTES} SELECT reported_by, count(*) AS count FROM landed_rows GROUP BY ALL"""
 
 LANDED_ROWS_PER_FILE = f"""
-WITH {LANDING_CTES} SELECT file_name AS source_file, count(*) AS count FROM landed_rows GROUP BY ALL"""
+WITH {LANDING_CTES}
+SELECT file_name AS source_file, count(*) AS count FROM landed_rows GROUP BY ALL"""
 
 BATCH_OF_FILE = f"""
 WITH {LANDING_CTES}
@@ -48,7 +49,8 @@ FROM windowed GROUP BY ALL"""
 STALE_OPEN_CASES = f"""
 WITH {FEED_CTES},
 cases AS (
-    SELECT *, date_diff('day', landed_at::DATE, max(landed_at::DATE) OVER ())::INTEGER AS silent_days
+    SELECT *,
+           date_diff('day', landed_at::DATE, max(landed_at::DATE) OVER ())::INTEGER AS silent_days
     FROM incidents WHERE crime_id IS NOT NULL)
 SELECT crime_id, force_area, crime, landed_at AS last_landed_at, silent_days
 FROM cases WHERE latest_outcome = 'Enquiries ongoing' AND silent_days >= 90"""

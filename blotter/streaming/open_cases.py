@@ -7,57 +7,51 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.months import days_between
 from blotter.operators.latest import latest_per_key
 from blotter.plans.cleanse import rename_fields, with_outcome
-from blotter.settings import overridden
-from blotter.streaming.sinks import LARGE_STATE, for_each_batch, overwrite_from_state
+from blotter.streaming.ledger import RecordedBatch, record_batch
+from blotter.streaming.sinks import for_each_batch
 from blotter.street import ARRIVAL_ORDER, OPEN_OUTCOME
 from blotter.tables.versioned import VersionedTable
 
+_CASE = ("crime_id", "force_area", "crime")
+
 
 def publish_stale_cases(
     feed: DataFrame,
+    ledger: VersionedTable,
     open_cases: VersionedTable,
     stale_cases: VersionedTable,
     checkpoint: str,
     interval: str | None = None,
     days: int = 90,
 ) -> StreamingQuery:
-    """Keep in ``stale_cases`` the open incidents that have been silent for ``days`` or more.
+    """Keep all open incidents in ``open_cases``, and those silent for ``days`` in ``stale_cases``.
 
-    Time is the feed's, not the clock's: today is the day on which the newest row landed. Spark's
-    state holds every id's latest row, so a row read late cannot reopen a closed case, and it hands
-    on only the ids that a batch touched. ``open_cases`` is the working table that they update.
+    Time is the feed's, not the clock's: today is the day on which the newest row landed.
     """
 
-    def apply_batch(touched: DataFrame, label: str) -> None:
-        cases = touched
-        if open_cases.head():
-            # Cases closed today stay for now, so that the table always shows what day it is.
-            carried = _with_silent_days(open_cases.read()).where("is_open OR silent_days = 0")
-            cases = carried.drop("silent_days").unionByName(touched)
-            cases = latest_per_key(cases, "crime_id", ARRIVAL_ORDER)
-        overwrite_from_state(open_cases, cases, label)
+    def apply_batch(batch: DataFrame, label: str) -> None:
+        recent = _since_earliest_row(record_batch(ledger, batch, label))
+        carried = open_cases.read().drop("silent_days") if open_cases.head() else recent.limit(0)
+        today = recent.agg(F.max("landed_at")).scalar()
+        cases = latest_per_key(carried.unionByName(recent), "crime_id", ARRIVAL_ORDER)
+        silent_days = days_between("landed_at", today)
+        open_cases.overwrite(cases.where("is_open").withColumn("silent_days", silent_days), label)
         stale_cases.overwrite(_stale(open_cases.read(), days), label)
 
-    with overridden(feed.sparkSession, LARGE_STATE):
-        return for_each_batch(_latest_state(feed), apply_batch, checkpoint, interval, mode="update")
-
-
-def _latest_state(feed: DataFrame) -> DataFrame:
     is_open = (F.col("latest_outcome") == OPEN_OUTCOME).alias("is_open")
-    rows = rename_fields(with_outcome(feed)).where(F.col("crime_id").isNotNull())
-    cases = rows.select("crime_id", "force_area", "crime", is_open, *ARRIVAL_ORDER)
-    return latest_per_key(cases, "crime_id", ARRIVAL_ORDER)
+    rows = rename_fields(with_outcome(feed)).select(*_CASE, is_open, *ARRIVAL_ORDER)
+    return for_each_batch(rows.where("crime_id IS NOT NULL"), apply_batch, checkpoint, interval)
 
 
-def _with_silent_days(cases: DataFrame) -> DataFrame:
-    newest = cases.agg(F.max("landed_at")).scalar()
-    return cases.withColumn("silent_days", days_between("landed_at", newest))
+def _since_earliest_row(batch: RecordedBatch) -> DataFrame:
+    """The batch, and the rows read before it that may have landed later and so overrule it.
+
+    While batches come in landing order, Parquet's statistics skip nearly all of the ledger.
+    """
+    earliest = batch.rows.agg(F.min("landed_at")).scalar()
+    return batch.rows.unionByName(batch.earlier.where(F.col("landed_at") >= earliest))
 
 
-def _stale(cases: DataFrame, days: int) -> DataFrame:
-    last_landed_at = F.col("landed_at").alias("last_landed_at")
-    return (
-        _with_silent_days(cases)
-        .where(F.col("is_open") & (F.col("silent_days") >= days))
-        .select("crime_id", "force_area", "crime", last_landed_at, "silent_days")
-    )
+def _stale(open_cases: DataFrame, days: int) -> DataFrame:
+    silent = open_cases.where(F.col("silent_days") >= days)
+    return silent.select(*_CASE, F.col("landed_at").alias("last_landed_at"), "silent_days")

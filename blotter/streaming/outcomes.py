@@ -1,8 +1,8 @@
 """The live crime and outcome report, in which a revised incident moves from group to group.
 
-Streaming aggregates cannot take a row back out of a count. So each batch appends the incidents that
-it changed, with their previous state, to a ledger, and the report is adjusted by those entries
-alone. A batch writes in proportion to its own size, not to the number of incidents.
+Streaming aggregates cannot take a row back out of a count. So each batch is appended to a ledger,
+and the stored report is adjusted by the groups that the batch's incidents leave and join. A batch
+writes in proportion to its own size, not to the number of incidents.
 """
 
 from pyspark.sql import DataFrame
@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.counts import apply_movements
-from blotter.operators.latest import latest_per_key
-from blotter.plans.change_feed import occupied_groups, outcome_movements
-from blotter.plans.cleanse import arrived_after, rename_fields, with_outcome
+from blotter.operators.joins import narrow_to_keys
+from blotter.operators.latest import keyless_serial
+from blotter.operators.stacking import stack
+from blotter.plans.change_feed import occupied_groups
+from blotter.plans.cleanse import rename_fields, with_outcome
 from blotter.plans.gold import OUTCOME_GROUP, outcome_counts
-from blotter.scratch import persisted
+from blotter.streaming.ledger import RecordedBatch, record_batch
 from blotter.streaming.sinks import for_each_batch
 from blotter.street import ARRIVAL_ORDER
-from blotter.tables.versioned import Commit, VersionedTable
-
-_STATE_COLUMNS = ("crime_id", *OUTCOME_GROUP, *ARRIVAL_ORDER)
+from blotter.tables.versioned import VersionedTable
 
 
 def publish_outcome_counts(
@@ -28,40 +28,27 @@ def publish_outcome_counts(
     report: VersionedTable,
     checkpoint: str,
     interval: str | None = None,
-    compact_every: int = 30,
 ) -> StreamingQuery:
-    """Keep in ``report`` the number of incidents per crime and latest outcome.
-
-    Every ``compact_every`` batches, the ledger is cut down to the current entry of each id.
-    """
+    """Keep in ``report`` the number of incidents per crime and latest outcome."""
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        entries = ledger.find(label) or _record_changes(ledger, batch, label)
-        changes = ledger.read_changes(entries.version)
-        counts = report.read() if report.head() else outcome_counts(changes.limit(0))
-        balance = apply_movements(counts, outcome_movements(changes, F.col("before")))
-        report.overwrite(occupied_groups(balance), label)
-        if len(ledger.commit().folders) > compact_every:
-            identified = ledger.read().where(F.col("crime_id").isNotNull())
-            ledger.overwrite(latest_per_key(identified, "crime_id", ARRIVAL_ORDER))
+        movements = _movements(record_batch(ledger, batch, label))
+        counts = report.read() if report.head() else outcome_counts(ledger.read().limit(0))
+        report.overwrite(occupied_groups(apply_movements(counts, movements)), label)
 
-    rows = rename_fields(with_outcome(feed)).select(*_STATE_COLUMNS)
+    rows = rename_fields(with_outcome(feed)).select("crime_id", *OUTCOME_GROUP, *ARRIVAL_ORDER)
     return for_each_batch(rows, apply_batch, checkpoint, interval)
 
 
-def _record_changes(ledger: VersionedTable, batch: DataFrame, label: str) -> Commit:
-    """Append the batch's new incidents and the revisions that landed after the state held."""
-    with persisted(latest_per_key(batch, "crime_id", ARRIVAL_ORDER)) as arrived:
-        known = ledger.read().select(*_STATE_COLUMNS) if ledger.head() else arrived.limit(0)
-        has_id = F.col("crime_id").isNotNull()
-        identified = arrived.where(has_id)
-        # The ledger has at most one entry per id and batch, so neither join meets a hot key.
-        held = latest_per_key(
-            known.join(identified, "crime_id", "left_semi"), "crime_id", ARRIVAL_ORDER
-        ).select("crime_id", F.struct(*OUTCOME_GROUP, *ARRIVAL_ORDER).alias("before"))
-        before = F.col("before")
-        changed = identified.join(held, "crime_id", "left").where(
-            before.isNull() | arrived_after(F.struct(*ARRIVAL_ORDER), before)
+def _movements(batch: RecordedBatch) -> DataFrame:
+    """Each incident's group ``before`` and ``after`` the batch. If equal, the two cancel out."""
+    earlier = narrow_to_keys(batch.earlier, batch.rows.select("crime_id"), batch.size)
+    group, arrival = F.struct(*OUTCOME_GROUP), F.struct(*ARRIVAL_ORDER)
+    return (
+        stack("is_earlier", {True: earlier, False: batch.rows})
+        .groupBy("crime_id", keyless_serial("crime_id", "record_id"))
+        .agg(
+            F.max_by(group, F.when(F.col("is_earlier"), arrival)).alias("before"),
+            F.max_by(group, arrival).alias("after"),
         )
-        entries = changed.unionByName(arrived.where(~has_id), allowMissingColumns=True)
-        return ledger.append(entries, label)
+    )

@@ -7,54 +7,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from blotter.functions.lineage import decode_file_name
 from blotter.filesystem import FileSystem
+from blotter.functions.lineage import decode_file_name
 from blotter.sources.landing import list_files
+from blotter.tables.changes import append_compacting
 from blotter.tables.versioned import VersionedTable
 
-# The log is rewritten as one folder whenever appends have made this many.
-_MOST_FOLDERS = 30
+_LOG_COLUMNS = (
+    "batch_id long, started_at timestamp, duration_ms long, rows long, files long, bytes long, "
+    "backlog_files long, backlog_bytes long"
+)
 
 
 def taken_files(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The ``file_name`` and ``batch_id`` of every file that a stream has taken, rows or no rows."""
+    """``file_name``, ``path`` and ``batch_id`` of every file that a stream has taken."""
     source_log = f"{checkpoint}/sources/0"
     started = FileSystem(spark, source_log).exists(source_log)
+    # The log has "file:///a%20b" where a listing has "file:/a b".
+    path = F.regexp_replace(decode_file_name(F.col("path")), r"\A(\w+):///", "$1:/")
     return (
         spark.read.option("ignoreMissingFiles", True)
         .json([source_log] if started else [], "path string, batchId long")
         .where(F.col("path").isNotNull())
+        .distinct()
         .select(
-            decode_file_name(F.substring_index("path", "/", -1)).alias("file_name"),
+            F.substring_index(path, "/", -1).alias("file_name"),
+            path.alias("path"),
             F.col("batchId").alias("batch_id"),
         )
-        .distinct()
     )
 
 
 def log_progress(
-    query: StreamingQuery, landing: str, checkpoint: str, log: VersionedTable, poll_seconds: int = 30
+    query: StreamingQuery,
+    landing: str,
+    checkpoint: str,
+    log: VersionedTable,
+    poll_seconds: int = 30,
 ) -> None:
     """Wait for ``query`` to end, adding its finished batches to ``log`` at every poll.
 
     A row has the batch's ``files``, ``bytes``, ``rows`` and ``duration_ms``. ``backlog_files`` and
-    ``backlog_bytes`` are the landed files, as of the poll, that neither it nor an earlier batch took.
-    Spark remembers the last ``spark.sql.streaming.numRecentProgressUpdates`` batches, so poll more
-    often than that many can pass.
+    ``backlog_bytes`` are the landed files, as of the poll, that were still waiting after it. Spark
+    remembers the last ``spark.sql.streaming.numRecentProgressUpdates`` batches, so poll more often
+    than that many can pass. If the query fails, its finished batches are logged before the error
+    is passed on.
     """
     last_logged, ended = -1, False
     while not ended:
-        ended = query.awaitTermination(poll_seconds)
-        finished = [
-            progress
-            for progress in query.recentProgress
-            if progress.batchId > last_logged and "addBatch" in progress.durationMs
-        ]
-        if finished:
-            commit = log.append(_describe(log.spark, finished, landing, checkpoint))
-            last_logged = finished[-1].batchId
-            if len(commit.folders) >= _MOST_FOLDERS:
-                log.overwrite(log.read())
+        try:
+            ended = query.awaitTermination(poll_seconds)
+        finally:
+            if finished := _finished_after(query, last_logged):
+                append_compacting(log, _describe(log.spark, finished, landing, checkpoint))
+                last_logged = finished[-1].batchId
+    if log.head() is None:
+        log.create(log.spark.createDataFrame([], _LOG_COLUMNS))
+
+
+def _finished_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """Reports of later batches, without those that a stream makes while it is idle."""
+    later = (progress for progress in query.recentProgress if progress.batchId > batch_id)
+    return [progress for progress in later if "addBatch" in progress.durationMs]
 
 
 def _describe(
@@ -64,16 +78,16 @@ def _describe(
     not_yet_taken = F.lit(batches[-1].batchId + 1)
     per_batch = (
         list_files(spark, landing)
-        .join(taken_files(spark, checkpoint), "file_name", "full")
+        .join(taken_files(spark, checkpoint), "path", "full")
         .groupBy(F.coalesce("batch_id", not_yet_taken).alias("batch_id"))
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
         .where(F.col("batch_id") >= batches[0].batchId)
     )
     later = Window.orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
     with_backlog = per_batch.withColumns(
-        {f"backlog_{unit}": F.coalesce(F.sum(unit).over(later), F.lit(0)) for unit in ("files", "bytes")}
+        {f"backlog_{unit}": F.zeroifnull(F.sum(unit).over(later)) for unit in ("files", "bytes")}
     )
-    reported = spark.range(1).select(F.inline(F.array(*map(_as_struct, batches))))
+    reported = spark.tvf.inline(F.array(*map(_as_struct, batches)))
     return reported.join(with_backlog, "batch_id", "left")
 
 

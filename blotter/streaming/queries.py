@@ -1,7 +1,7 @@
 """The streams, each run to its end over a replay of the archive in ``sf_dir``.
 
-The feed arrives in several batches, and the stream is stopped and resumed from its checkpoint
-between them.
+The input arrives in several batches, and the stream is stopped and resumed from its checkpoint on
+the way.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.plans.cleanse import INCIDENT_COLUMNS, SILVER_NAMES
 from blotter.plans.silver import merged_silver
 from blotter.scratch import new_folder
-from blotter.sources.archive import Archive
 from blotter.sources.deliveries import read_bronze, stream_landing
-from blotter.sources.replay import LandingReplay, replay_feed, restore_landing
+from blotter.sources.replay import replaying
 from blotter.streaming import bronze, reports, silver
 from blotter.streaming.open_cases import publish_stale_cases
 from blotter.streaming.outcomes import publish_outcome_counts
@@ -29,80 +28,93 @@ _CASE_FIELDS = ("crime_id", "crime_type", "last_outcome_category", *ARRIVAL_ORDE
 
 
 def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The bronze table after streaming the landing folder's CSV files into it."""
-    landing, folder = restore_landing(Archive(spark, sf_dir)).folder, new_folder(spark, "bronze")
-    bronze.ingest_landing(spark, landing, folder, _new_checkpoint(spark)).awaitTermination()
+    """The bronze table after streaming the CSV files that had landed and those that came later."""
+    folder, checkpoint = new_folder(spark, "bronze"), _new_checkpoint(spark)
+    with replaying(spark, sf_dir) as replay:
+        landing = replay.empty_landing()
+        for months in (landing.months[:1], landing.months[1:]):
+            landing.land(months)
+            bronze.ingest_landing(spark, landing.folder, folder, checkpoint).awaitTermination()
     return read_bronze(spark, folder).select(*STREET_FIELDS)
 
 
 def committed_rows_per_force(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A batch count per reporting force over what that stream has committed."""
+    """A batch count per reporting force over what the bronze stream has committed."""
     return stream_bronze_ingest(spark, sf_dir).groupBy("reported_by").count()
 
 
 def stream_running_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last running total of rows read from the landing folder."""
-    landing = restore_landing(Archive(spark, sf_dir))
-    rows = stream_landing(spark, landing.folder, landing.files_per_batch)
     table = Warehouse.scratch(spark).table("gold", "rows_landed")
-    reports.publish_running_count(rows, table, _new_checkpoint(spark)).awaitTermination()
+    with replaying(spark, sf_dir) as replay:
+        landing = replay.full_landing()
+        rows = stream_landing(spark, landing.folder, landing.files_per_batch)
+        reports.publish_running_count(rows, table, _new_checkpoint(spark)).awaitTermination()
     return table.read()
 
 
 def streamed_rows_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows the landing stream read from each file."""
-    rows = stream_landing(spark, restore_landing(Archive(spark, sf_dir)).folder).select("source_file")
     folder = new_folder(spark, "lineage")
-    append_to_folder(rows, folder, _new_checkpoint(spark)).awaitTermination()
+    with replaying(spark, sf_dir) as replay:
+        rows = stream_landing(spark, replay.full_landing().folder).select("source_file")
+        append_to_folder(rows, folder, _new_checkpoint(spark)).awaitTermination()
     return spark.read.schema(rows.schema).parquet(folder).groupBy("source_file").count()
 
 
 def files_taken_per_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one batch that took each file when the ingest is resumed after every month's files."""
-    landing, folder = LandingReplay(Archive(spark, sf_dir)), new_folder(spark, "bronze")
-    checkpoint = _new_checkpoint(spark)
-    for month in landing.months:
-        landing.land([month])
-        bronze.ingest_landing(spark, landing.folder, folder, checkpoint).awaitTermination()
-    return taken_files(spark, checkpoint)
+    folder, checkpoint = new_folder(spark, "bronze"), _new_checkpoint(spark)
+    with replaying(spark, sf_dir) as replay:
+        landing = replay.empty_landing()
+        for month in landing.months:
+            landing.land([month])
+            bronze.ingest_landing(spark, landing.folder, folder, checkpoint).awaitTermination()
+    return taken_files(spark, checkpoint).drop("path")
 
 
 def stream_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files, bytes, rows, duration and remaining backlog of every batch of the landing stream."""
-    landing, warehouse = restore_landing(Archive(spark, sf_dir)), Warehouse.scratch(spark)
-    folder, checkpoint = warehouse.path("bronze", "street"), _new_checkpoint(spark)
+    warehouse, checkpoint = Warehouse.scratch(spark), _new_checkpoint(spark)
     log = warehouse.table("gold", "ingest_progress")
-    query = bronze.ingest_landing(spark, landing.folder, folder, checkpoint, landing.files_per_batch)
-    log_progress(query, landing.folder, checkpoint, log)
+    with replaying(spark, sf_dir) as replay:
+        landing = replay.full_landing()
+        query = bronze.ingest_landing(
+            spark,
+            landing.folder,
+            warehouse.path("bronze", "street"),
+            checkpoint,
+            landing.files_per_batch,
+        )
+        log_progress(query, landing.folder, checkpoint, log)
     return log.read()
 
 
 def stream_feed_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table after appending every batch of the feed as it is."""
     folder = new_folder(spark, "bronze")
-    _replay(Archive(spark, sf_dir), STREET_FIELDS, append_to_folder, folder)
+    _play_feed(spark, sf_dir, STREET_FIELDS, append_to_folder, folder)
     return read_bronze(spark, folder).select(*STREET_FIELDS)
 
 
 def stream_drop_resent_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table after appending the feed without its exact copies."""
     folder = new_folder(spark, "bronze")
-    _replay(Archive(spark, sf_dir), STREET_FIELDS, bronze.ingest_without_resent_rows, folder)
+    _play_feed(spark, sf_dir, STREET_FIELDS, bronze.ingest_without_resent_rows, folder)
     return read_bronze(spark, folder).select(*STREET_FIELDS)
 
 
 def stream_silver_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table after cleansing and appending every batch of the feed."""
-    archive, folder = Archive(spark, sf_dir), new_folder(spark, "silver")
-    _replay(archive, _SILVER_FIELDS, silver.append_to_silver, folder)
+    folder = new_folder(spark, "silver")
+    _play_feed(spark, sf_dir, _SILVER_FIELDS, silver.append_to_silver, folder)
     return silver.read_appended_silver(spark, folder)
 
 
 def stream_silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table after merging every batch of the feed: one row per incident."""
     table = merged_silver(Warehouse.scratch(spark))
-    fields = (*_SILVER_FIELDS, *ARRIVAL_ORDER)
-    _replay(Archive(spark, sf_dir), fields, silver.merge_to_silver, table)
+    _play_feed(spark, sf_dir, (*_SILVER_FIELDS, *ARRIVAL_ORDER), silver.merge_to_silver, table)
     return table.read().select("record_id", *INCIDENT_COLUMNS, "source_file")
 
 
@@ -110,7 +122,7 @@ def stream_borough_month_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live borough report by offence month once the whole feed has arrived."""
     table = Warehouse.scratch(spark).table("gold", "borough_months")
     fields = ("month", "lsoa_name", "last_outcome_category", "landed_at")
-    _replay(Archive(spark, sf_dir), fields, reports.publish_borough_months, table)
+    _play_feed(spark, sf_dir, fields, reports.publish_borough_months, table)
     return table.read()
 
 
@@ -118,34 +130,41 @@ def stream_arrival_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each force's volume and faults in sliding four-week windows of arrival time."""
     table = Warehouse.scratch(spark).table("gold", "arrival_windows")
     fields = ("crime_id", "month", "reported_by", "last_outcome_category", "landed_at")
-    _replay(Archive(spark, sf_dir), fields, reports.publish_arrival_windows, table)
+    _play_feed(spark, sf_dir, fields, reports.publish_arrival_windows, table)
     return table.read()
 
 
 def stream_current_outcome_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live count of incidents per crime and latest outcome once the whole feed has arrived."""
     warehouse = Warehouse.scratch(spark)
-    ledger, report = warehouse.table("silver", "ledger"), warehouse.table("gold", "live_outcomes")
-    _replay(Archive(spark, sf_dir), _CASE_FIELDS, publish_outcome_counts, ledger, report)
+    ledger, report = warehouse.table("state", "ledger"), warehouse.table("gold", "live_outcomes")
+    _play_feed(spark, sf_dir, _CASE_FIELDS, publish_outcome_counts, ledger, report)
     return report.read()
 
 
 def stream_stale_open_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The open incidents that had been silent for 90 days when the feed's last row landed."""
     warehouse = Warehouse.scratch(spark)
-    working, stale = warehouse.table("silver", "open_cases"), warehouse.table("gold", "stale_cases")
+    ledger = warehouse.table("state", "ledger")
+    open_cases = warehouse.table("gold", "open_cases")
+    stale_cases = warehouse.table("gold", "stale_cases")
     fields = (*_CASE_FIELDS, "falls_within")
-    _replay(Archive(spark, sf_dir), fields, publish_stale_cases, working, stale)
-    return stale.read()
+    _play_feed(spark, sf_dir, fields, publish_stale_cases, ledger, open_cases, stale_cases)
+    return stale_cases.read()
 
 
-def _replay(
-    archive: Archive, fields: Sequence[str], start: Callable[..., StreamingQuery], *outputs: object
+def _play_feed(
+    spark: SparkSession,
+    sf_dir: str,
+    fields: Sequence[str],
+    start: Callable[..., StreamingQuery],
+    *outputs: object,
 ) -> None:
-    """Run ``start(stream, *outputs, checkpoint)`` to its end after each batch of the feed."""
-    checkpoint = _new_checkpoint(archive.spark)
-    for stream in replay_feed(archive, fields):
-        start(stream, *outputs, checkpoint).awaitTermination()
+    """Run ``start(stream, *outputs, checkpoint)`` over the first batch, then over the rest."""
+    checkpoint = _new_checkpoint(spark)
+    with replaying(spark, sf_dir) as replay:
+        for stream in replay.feed_streams(fields):
+            start(stream, *outputs, checkpoint).awaitTermination()
 
 
 def _new_checkpoint(spark: SparkSession) -> str:

@@ -12,7 +12,8 @@ from blotter.plans.cleanse import SILVER_SCHEMA, arrived_after, cleanse_feed
 from blotter.streaming.sinks import append_to_folder, for_each_batch
 from blotter.street import ARRIVAL_ORDER
 from blotter.tables.changes import merge_into
-from blotter.tables.versioned import Commit, VersionedTable
+from blotter.tables.history import Commit
+from blotter.tables.versioned import VersionedTable
 
 
 def append_to_silver(
@@ -48,4 +49,5 @@ def merge_latest(silver: VersionedTable, batch: DataFrame, label: str | None = N
     identity = F.coalesce(F.concat("crime_id", F.lit("#")), F.col("record_id").cast("string"))
     values = from_source(batch.columns)
     stale = ~arrived_after(F.col("src"), F.col("tgt"))
-    return merge_into(silver, latest, MergeRules([identity], values, values, {"stale": stale}), label)
+    rules = MergeRules([identity], update=values, insert=values, skip={"stale": stale})
+    return merge_into(silver, latest, rules, label)

@@ -1,23 +1,14 @@
 """Starting streams whose every batch takes effect exactly once, across stops and restarts."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from blotter.settings import overridden
 from blotter.filesystem import FileSystem
+from blotter.settings import overridden
 from blotter.tables.versioned import VersionedTable
 
-# State with a row per incident outgrows the heap, so it is kept on disk in RocksDB.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # A report's state is a few rows per group, already combined by the reading tasks. Every state
 # partition writes a checkpoint file per batch, so a cluster-sized number of them only costs time.
 _REPORT_STATE = {"spark.sql.shuffle.partitions": "4"}
@@ -66,20 +57,16 @@ def keep_report_current(
 
     There is no watermark, so no row is too late to count.
     """
-    publish = partial(overwrite_from_state, table)
-    with overridden(report.sparkSession, _REPORT_STATE):
-        return for_each_batch(report, publish, checkpoint, interval, mode="complete")
 
+    def publish(rows: DataFrame, label: str) -> None:
+        if table.find(label):
+            # A batch that is run again must still be computed: that is how Spark saves its state.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            table.overwrite(rows, label)
 
-def overwrite_from_state(table: VersionedTable, rows: DataFrame, label: str) -> None:
-    """Overwrite ``table`` with rows from a stateful stream, once per ``label``.
-
-    A batch that is run again is still computed, since that is how Spark saves its state.
-    """
-    if table.find(label):
-        rows.write.format("noop").mode("overwrite").save()
-    else:
-        table.overwrite(rows, label)
+    with overridden(report.sparkSession, _REPORT_STATE):
+        return for_each_batch(report, publish, checkpoint, interval, mode="complete")
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

@@ -1,53 +1,124 @@
-"""Catalog names for tables whose files live outside the catalog."""
+"""Catalog names for tables whose files live outside the catalog.
 
+A name moves from one version of a table to the next in a single statement, so SQL users never see
+a mixture of two.
+"""
+
+import hashlib
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+# Properties of a registered name: digests of its table's folder and of its definition. The catalog
+# would hide plain values that happen to contain words such as "url".
+_OWNER, _DEFINITION = "blotter.owner", "blotter.definition"
+_VIEW = "view"
 
-# The table property that says which folder a name was registered for.
-_FOLDER_PROPERTY = "blotter.folder"
+# Ends the name of the table that lies beneath a view and holds the folders of all versions.
+_FILES_SUFFIX = "__files"
 
 
 class TableExists(Exception):
     """A folder or a name that was to be used for a new table is taken."""
 
 
+@dataclass(frozen=True)
+class CatalogName:
+    """The ``database.table`` ``name`` of the table in ``folder``."""
+
+    spark: SparkSession
+    name: str
+    folder: str
+
+    def has_database(self) -> bool:
+        """Whether the catalog knows the database that the name lies in."""
+        database = self.name.rpartition(".")[0]
+        return not database or self.spark.catalog.databaseExists(database)
+
+    def check_available(self) -> None:
+        """Raise ``TableExists`` if the name stands for anything but this table."""
+        self._definition()
+
+    def point_at(self, location: str, schema: StructType) -> None:
+        """Make the name an external table over the Parquet files in one folder."""
+        if not self._create_table(f"({schema.toDDL()}) USING parquet", location):
+            self.spark.sql(f"ALTER TABLE {quoted(self.name)} SET LOCATION {_literal(location)}")
+
+    def point_at_partitions(
+        self,
+        location: str,
+        schema: StructType,
+        levels: Sequence[str],
+        partitions: Sequence[Sequence[str | None]],
+    ) -> None:
+        """Make the name a view of some of the partitions under ``location``.
+
+        ``levels`` are the text columns that name the nested folders, and each of ``partitions``
+        has a value for every level.
+        """
+        files = replace(self, name=self.name + _FILES_SUFFIX)
+        extra = [StructField(level, StringType()) for level in levels if level not in schema.names]
+        columns, keys = StructType([*schema, *extra]).toDDL(), _column_list(levels)
+        files._create_table(f"({columns}) USING parquet PARTITIONED BY ({keys})", location)
+        if partitions:
+            clauses = " ".join(_partition_clause(levels, values) for values in partitions)
+            self.spark.sql(f"ALTER TABLE {quoted(files.name)} ADD IF NOT EXISTS {clauses}")
+
+        paths = ", ".join(_literal("/".join(filter(None, values))) for values in partitions)
+        visible = f"concat_ws('/', {keys}) IN ({paths})" if partitions else "false"
+        if self._definition() not in (None, _VIEW):
+            self.forget()
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {quoted(self.name)} {self._properties(_VIEW)} AS "
+            f"SELECT {_column_list(schema.names)} FROM {quoted(files.name)} WHERE {visible}"
+        )
+
+    def forget(self) -> None:
+        """Remove the name from the catalog. The table's files stay."""
+        if definition := self._definition():
+            kind = "VIEW" if definition == _VIEW else "TABLE"
+            self.spark.sql(f"DROP {kind} {quoted(self.name)}")
+
+    def _create_table(self, definition: str, location: str) -> bool:
+        """Create the external table unless it is defined like this already; say if it was made."""
+        registered = self._definition()
+        if registered == _digest(definition):
+            return False
+        if registered:
+            self.forget()
+        self.spark.sql(
+            f"CREATE TABLE {quoted(self.name)} {definition} LOCATION {_literal(location)} "
+            f"{self._properties(_digest(definition))}"
+        )
+        return True
+
+    def _definition(self) -> str | None:
+        if not self.spark.catalog.tableExists(quoted(self.name)):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {quoted(self.name)}").collect())
+        if properties.get(_OWNER) != _digest(self.folder):
+            raise TableExists(f"The name {self.name} belongs to a table outside {self.folder}")
+        return properties[_DEFINITION]
+
+    def _properties(self, definition: str) -> str:
+        owner = _digest(self.folder)
+        return f"TBLPROPERTIES ('{_OWNER}' = '{owner}', '{_DEFINITION}' = '{definition}')"
+
+
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create ``database`` unless it exists."""
     clause = f"LOCATION {_literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {clause}")
 
 
-def is_registered(spark: SparkSession, name: str, folder: str) -> bool:
-    """Whether ``name`` stands for the table in ``folder``; raises if it stands for another."""
-    if not spark.catalog.tableExists(quoted(name)):
-        return False
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {quoted(name)}").collect())
-    if properties.get(_FOLDER_PROPERTY) != folder:
-        raise TableExists(f"The name {name} belongs to a table outside {folder}")
-    return True
-
-
-def register(spark: SparkSession, name: str, folder: str, location: str, schema: StructType) -> None:
-    """Point the external table ``name`` at ``location``, a version of the table in ``folder``."""
-    table = quoted(name)
-    if is_registered(spark, name, folder):
-        if spark.table(table).schema.simpleString() == schema.simpleString():
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
-            return
-        spark.sql(f"DROP TABLE {table}")
-    spark.sql(
-        f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
-        f"OPTIONS (recursiveFileLookup true) LOCATION {_literal(location)} "
-        f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_literal(folder)})"
-    )
-
-
-def unregister(spark: SparkSession, name: str, folder: str) -> None:
-    """Forget the name of the table in ``folder``. Its files stay."""
-    if is_registered(spark, name, folder):
-        spark.sql(f"DROP TABLE {quoted(name)}")
+def table_names(spark: SparkSession, database: str) -> list[str]:
+    """The names in ``database`` that are meant to be queried."""
+    listed = spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
+    names = (row.tableName for row in listed if not row.isTemporary)
+    return [name for name in names if not name.endswith(_FILES_SUFFIX)]
 
 
 def quoted(name: str) -> str:
@@ -57,5 +128,18 @@ def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _literal(text: str) -> str:
-    return "'" + re.sub(r"([\\'])", r"\\\1", text) + "'"
+def _column_list(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
+
+
+def _partition_clause(levels: Sequence[str], values: Sequence[str | None]) -> str:
+    pairs = (f"`{level}` = {_literal(value)}" for level, value in zip(levels, values, strict=True))
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + re.sub(r"([\\'])", r"\\\1", text) + "'"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()

@@ -1,14 +1,19 @@
-"""Row-level changes to a stored table, each made as one all-or-nothing write."""
+"""Row-level changes to a stored table, each made as one all-or-nothing write.
 
-from collections.abc import Sequence
+A ``label`` names a piece of work. It goes into the history, so that the work is not done twice.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_join
-from blotter.operators.merge import ACTION, INSERTED, KEPT, MergeRules, is_among, merge, unmatched
+from blotter.operators.joins import lookup_join, unmatched
+from blotter.operators.merge import ACTION, INSERTED, KEPT, MergeRules, is_among, merge
 from blotter.scratch import persisted
-from blotter.tables.versioned import Commit, VersionedTable
+from blotter.settings import COMPACT_AFTER, setting
+from blotter.tables.history import Commit
+from blotter.tables.versioned import VersionedTable
 
 
 def merge_into(
@@ -16,7 +21,7 @@ def merge_into(
 ) -> Commit:
     """Merge ``source`` into ``table``, rewriting only the partitions that hold a matched row.
 
-    Raises ``MergeConflict`` before anything is written. Does nothing if ``label`` is in the history.
+    Raises ``MergeConflict`` before anything is written.
     """
     return table.find(label) or table.publish(stage_merge(table, source, rules, label))
 
@@ -31,21 +36,25 @@ def stage_merge(
         return table.stage(merged.rows, "UPSERT", label, base, replacing=merged.partitions)
 
 
-def insert_unmatched(table: VersionedTable, source: DataFrame, keys: Sequence[str]) -> Commit:
+def insert_unmatched(
+    table: VersionedTable, source: DataFrame, keys: Sequence[str], label: str | None = None
+) -> Commit:
     """Append the source rows whose key is null or not stored. No stored file is rewritten."""
-    return table.append(unmatched(source, table.read(), keys))
+    return table.find(label) or table.append(unmatched(source, table.read(), keys), label)
 
 
 def replace_matching(table: VersionedTable, obsolete: DataFrame, rows: DataFrame) -> Commit:
-    """Delete the stored rows that equal a row of ``obsolete`` in its columns, and add ``rows``."""
+    """Delete the stored rows that equal a row of ``obsolete`` in its columns, and add ``rows``.
+
+    Only the partitions that lose a row are rewritten.
+    """
     base = table.commit()
-    stored, keys, obsolete = table.read(base.version), obsolete.columns, obsolete.distinct()
+    stored, marks = table.read(base.version), obsolete.distinct().withColumn("_gone", F.lit(True))
+    marked = lookup_join(stored, marks, obsolete.columns, "left")
     partition = F.col(table.partition_by) if table.partition_by else F.lit(None).cast("string")
-    doomed = lookup_join(stored, obsolete, keys, "left_semi")
-    deletions = dict(doomed.groupBy(partition).count().collect())
-    touched = stored.where(is_among(partition, list(deletions)))
-    survivors = lookup_join(touched, obsolete, keys, "left_anti").select(*stored.columns)
-    replacement = survivors.withColumn(ACTION, F.lit(KEPT)).unionByName(
+    deletions = dict(marked.where("_gone").groupBy(partition).count().collect())
+    survivors = marked.where(is_among(partition, deletions) & F.isnull("_gone"))
+    replacement = survivors.select(*stored.columns, F.lit(KEPT).alias(ACTION)).unionByName(
         rows.withColumn(ACTION, F.lit(INSERTED))
     )
     staged = table.stage(
@@ -54,6 +63,32 @@ def replace_matching(table: VersionedTable, obsolete: DataFrame, rows: DataFrame
     return table.publish(staged)
 
 
+def overwrite_unless_current(table: VersionedTable, rows: DataFrame, label: str) -> Commit:
+    """Create or replace a derived table, unless its newest version was made under ``label``."""
+    head = table.head()
+    if head and head.label == label:
+        return head
+    return table.publish(table.stage(rows, "OVERWRITE", label))
+
+
+def append_compacting(
+    table: VersionedTable,
+    rows: DataFrame,
+    label: str | None = None,
+    still_needed: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+) -> Commit:
+    """Append to an unpartitioned table that grows by many small writes.
+
+    Whenever those have left many folders, the ``still_needed`` rows are first rewritten as one.
+    """
+    if done := table.find(label):
+        return done
+    head = table.head()
+    if head and len(head.folders) >= setting(table.spark, COMPACT_AFTER):
+        table.overwrite(still_needed(table.read()))
+    return table.append(rows, label)
+
+
 def changes_between(table: VersionedTable, since: int, until: int) -> DataFrame:
     """The rows inserted or updated after version ``since`` up to ``until``, as in ``read_changes``.
 

@@ -1,61 +1,33 @@
 """Publishing Parquet folders as the versions of a table.
 
-A write puts its rows into a new folder under ``data/``. It takes effect when one small JSON entry,
-listing the folders of the new version, appears under ``history/``. Until then readers see the old
-version, so a failed write changes nothing. Folders are never changed, so every version stays
-readable, and a write shares the partitions that it does not touch with the version before.
+A write puts its rows into a new folder under ``data/``. It takes effect when an entry that lists
+the folders of the new version appears under ``history/``. Until then readers see the old version,
+so a failed write changes nothing. Folders are never changed, so every version stays readable, and
+a write shares the partitions that it does not touch with the version before.
 
 A table is meant to have one writer at a time.
 """
 
-import json
-import re
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, replace
-from datetime import UTC, datetime
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from blotter.operators.merge import ACTION, BEFORE, INSERTED, KEPT, UPDATED
 from blotter.filesystem import FileSystem
-from blotter.tables import catalog
-
-HISTORY_SCHEMA = (
-    "version bigint, timestamp timestamp, operation string, rows_updated bigint, "
-    "rows_inserted bigint, rows_deleted bigint, table_rows bigint, label string, location string"
-)
+from blotter.operators.merge import ACTION, BEFORE, INSERTED, KEPT, UPDATED
+from blotter.tables.catalog import CatalogName, TableExists, quoted
+from blotter.tables.history import Commit, History
 
-# The two levels of folders under data/, and the name that Spark gives to a null partition.
-_WRITE, _PARTITION = "_write", "_partition"
+# The first level of folders under data/, and the name that Spark gives to a null partition.
+_WRITE = "_write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-
-@dataclass(frozen=True)
-class Commit:
-    """One entry of a table's history.
-
-    ``label`` names the piece of work that was written, so that a restarted job can tell that it is
-    done. ``folders`` hold the rows of the version; ``write_id`` marks those that it wrote itself.
-    """
-
-    version: int
-    operation: str
-    label: str | None
-    rows_updated: int
-    rows_inserted: int
-    rows_deleted: int
-    table_rows: int
-    write_id: str
-    folders: Sequence[str]
-    location: str
-    schema: dict
-    partition_by: str | None
-    name: str | None
-    timestamp: str = ""
+# Only the history says whether a write counts.
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class VersionedTable:
@@ -76,63 +48,65 @@ class VersionedTable:
         self.spark = spark
         self._files = FileSystem(spark, folder)
         self.folder = self._files.qualified(folder)
-        self._commits: list[Commit] = []
+        self._data = f"{self.folder}/data"
+        self._history = History(spark, f"{self.folder}/history")
         head = self.head()
         self.name = name or (head.name if head else None)
         self.partition_by = head.partition_by if head else partition_by
 
     def head(self) -> Commit | None:
         """The newest commit, or None if the table does not exist."""
-        while self._files.exists(path := self._entry_path(len(self._commits))):
-            self._commits.append(Commit(**json.loads(self._files.read_text(path))))
-        return self._commits[-1] if self._commits else None
+        commits = self._history.commits()
+        return commits[-1] if commits else None
 
     def commit(self, version: int | None = None) -> Commit:
         """The commit that made ``version``, by default the newest."""
-        head = self.head()
-        if head is None:
+        commits = self._history.commits()
+        if not commits:
             raise FileNotFoundError(f"There is no table in {self.folder}")
-        if version is not None and not 0 <= version <= head.version:
+        if version is not None and not 0 <= version < len(commits):
             raise ValueError(f"The table in {self.folder} has no version {version}")
-        return head if version is None else self._commits[version]
+        return commits[-1 if version is None else version]
 
     def find(self, label: str | None) -> Commit | None:
         """The commit that carries ``label``, if that work has been written."""
-        if label is None or self.head() is None:
+        if label is None:
             return None
-        return next((commit for commit in self._commits if commit.label == label), None)
+        return next((each for each in self._history.commits() if each.label == label), None)
 
     def history(self) -> DataFrame:
         """One row per committed write, newest first."""
-        entries = self.spark.read.schema(HISTORY_SCHEMA).json(f"{self.folder}/history")
-        return entries.orderBy(F.desc("version"))
+        newest = self.commit().version
+        return self._history.rows().where(F.col("version") <= newest)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
-        return self.read_actions(version).drop(ACTION, BEFORE)
+        commit = self.commit(version)
+        schema = StructType.fromJson(commit.schema)
+        return self._scan(commit.folders, schema).select(*schema.names)
 
     def read_by_name(self) -> DataFrame:
         """The rows as any SQL user of the catalog sees them."""
-        return self.spark.table(catalog.quoted(self.name))
+        return self.spark.table(quoted(self.name))
 
     def read_actions(self, version: int | None = None) -> DataFrame:
         """The rows of a version, with the ``ACTION`` and ``BEFORE`` of the write that made it."""
         commit = self.commit(version)
-        return self._scan(commit, commit.folders)
+        return self._scan_actions(commit, commit.folders)
 
     def read_changes(self, version: int | None = None) -> DataFrame:
         """Like ``read_actions``, but only the rows that the write inserted or updated."""
         commit = self.commit(version)
         own_folders = [folder for folder in commit.folders if commit.write_id in folder]
-        return self._scan(commit, own_folders).where(F.col(ACTION).isin(INSERTED, UPDATED))
+        return self._scan_actions(commit, own_folders).where(F.col(ACTION).isin(INSERTED, UPDATED))
 
     def create(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Write the first version; raise ``TableExists``, changing nothing, if there is one."""
-        if done := self.find(label):
-            return done
-        if self.head():
-            raise catalog.TableExists(f"There is a table in {self.folder} already")
-        return self.publish(self.stage(rows, "CREATE", label))
+        if self.head() is None:
+            return self.publish(self.stage(rows, "CREATE", label))
+        if label is None or self.commit(0).label != label:
+            raise TableExists(f"There is a table in {self.folder} already")
+        return self.commit(0)
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Create or wholly replace the table. ``rows`` may be derived from it."""
@@ -143,7 +117,10 @@ class VersionedTable:
         return self.find(label) or self.publish(self.stage(rows, "APPEND", label, self.head()))
 
     def restore(self, version: int) -> Commit:
-        """Make an earlier version current again through a new commit. No rows are copied."""
+        """Make an earlier version current again through a new commit. No rows are copied.
+
+        The labels of the undone writes still count as written, so a job does not redo them.
+        """
         return self.publish(
             replace(
                 self.commit(version),
@@ -154,6 +131,7 @@ class VersionedTable:
                 rows_inserted=0,
                 rows_deleted=0,
                 write_id=uuid.uuid4().hex,
+                name=self.name,
             )
         )
 
@@ -180,8 +158,8 @@ class VersionedTable:
 
         old_rows = previous.table_rows if previous else 0
         rows_deleted = rows_deleted if base else old_rows
-        shared = [f for f in base.folders if _partition_of(f) not in replacing] if base else []
-        visible = _any_of([*shared, *own_folders]) if shared else f"{_WRITE}={write_id}"
+        old_folders = base.folders if base else []
+        shared = [folder for folder in old_folders if self._partition_of(folder) not in replacing]
         return Commit(
             version=previous.version + 1 if previous else 0,
             operation=operation,
@@ -192,7 +170,6 @@ class VersionedTable:
             table_rows=old_rows - rows_deleted + counts[INSERTED],
             write_id=write_id,
             folders=[*shared, *own_folders],
-            location=f"data/{visible}",
             schema=schema.jsonValue(),
             partition_by=self.partition_by,
             name=self.name,
@@ -200,25 +177,39 @@ class VersionedTable:
 
     def publish(self, staged: Commit) -> Commit:
         """Make a staged version current; raise ``FileExistsError`` if another write came first."""
-        head = self.head()
-        now = datetime.now(UTC).isoformat(timespec="microseconds")
-        commit = replace(staged, timestamp=max(now, head.timestamp) if head else now)
-        self._files.write_new_text(self._entry_path(commit.version), json.dumps(asdict(commit)))
+        commit = self._history.add(staged)
         self.register()
         return commit
 
     def register(self) -> None:
-        """Point the table's name at the newest version, creating the name if it was lost."""
-        if self.name and (head := self.head()):
-            location, schema = f"{self.folder}/{head.location}", StructType.fromJson(head.schema)
-            catalog.register(self.spark, self.name, self.folder, location, schema)
+        """Point the table's name at the newest version, creating the name if it was lost.
 
-    def _entry_path(self, version: int) -> str:
-        return f"{self.folder}/history/{version:010d}.json"
+        Nothing is registered in a catalog that lacks the table's database.
+        """
+        head = self.head()
+        if not (self.name and head and self._catalog_name().has_database()):
+            return
+        schema = StructType.fromJson(head.schema)
+        if len(head.folders) == 1 and not self.partition_by:
+            self._catalog_name().point_at(f"{self._data}/{head.folders[0]}", schema)
+        else:
+            levels = [_WRITE, self.partition_by] if self.partition_by else [_WRITE]
+            partitions = [_level_values(folder) for folder in head.folders]
+            self._catalog_name().point_at_partitions(self._data, schema, levels, partitions)
+
+    def unregister(self) -> None:
+        """Remove the table's name from the catalog. Its files and history stay."""
+        self._catalog_name().forget()
+
+    def _catalog_name(self) -> CatalogName:
+        return CatalogName(self.spark, self.name, self.folder)
+
+    def _partition_of(self, folder: str) -> str | None:
+        return _level_values(folder)[-1] if self.partition_by else None
 
     def _check_writable(self, schema: StructType, base: Commit | None) -> None:
         if self.name:
-            catalog.is_registered(self.spark, self.name, self.folder)
+            self._catalog_name().check_available()
         if self.partition_by and schema[self.partition_by].dataType != StringType():
             raise ValueError(f"The partition column {self.partition_by} must hold text")
         stored = StructType.fromJson(base.schema) if base else schema
@@ -229,45 +220,35 @@ class VersionedTable:
         """Write ``rows`` under ``folder``; return the folders made and the rows per action."""
         if self.partition_by:
             # Rebalancing gives few files per partition, yet shares a large one among many tasks.
-            rows = rows.withColumn(_PARTITION, F.col(self.partition_by))
-            rows = rows.hint("rebalance", _PARTITION)
+            rows = rows.hint("rebalance", self.partition_by)
         # Counting in the final stage keeps the counts exact when lost tasks are run again.
         action = F.col(ACTION) if ACTION in rows.columns else F.lit(INSERTED)
         counts = Observation()
         tallies = [F.count_if(action == name).alias(name) for name in (INSERTED, UPDATED)]
-        writer, path = rows.observe(counts, *tallies).write, f"{self.folder}/data/{folder}"
+        writer, path = rows.observe(counts, *tallies).write, f"{self._data}/{folder}"
+        writer.options(**_NO_SUCCESS_MARKER).parquet(path, partitionBy=self.partition_by)
         if not self.partition_by:
-            writer.parquet(path)
             return [folder], counts.get
-        writer.partitionBy(_PARTITION).parquet(path)
-        return [f"{folder}/{name}" for name in self._files.names(path, _PARTITION)], counts.get
+        names = self._files.names(path, f"{self.partition_by}=")
+        return [f"{folder}/{name}" for name in names], counts.get
 
-    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
+        paths = (f"{self._data}/{folder}" for folder in folders)
+        return reader.option("basePath", self._data).parquet(*paths)
+
+    def _scan_actions(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        notes = [StructField(name, StringType()) for name in (ACTION, _WRITE, _PARTITION)]
-        stored = (
-            self.spark.read.schema(StructType([*schema, StructField(BEFORE, schema), *notes]))
-            .option("basePath", f"{self.folder}/data")
-            .parquet(*(f"{self.folder}/data/{folder}" for folder in folders))
-        )
-        # Taking the partition column from the folder names lets filters on it prune folders.
-        columns = [
-            F.col(_PARTITION if name == commit.partition_by else name).alias(name)
-            for name in schema.fieldNames()
-        ]
+        notes = [StructField(ACTION, StringType()), StructField(BEFORE, schema)]
         own = F.col(_WRITE) == commit.write_id
-        return stored.select(
-            *columns,
+        return self._scan(folders, StructType([*schema, *notes])).select(
+            *schema.names,
             F.when(own, F.coalesce(ACTION, F.lit(INSERTED))).otherwise(KEPT).alias(ACTION),
             F.when(own, F.col(BEFORE)).alias(BEFORE),
         )
 
 
-def _partition_of(folder: str) -> str | None:
-    value = folder.partition(f"/{_PARTITION}=")[2]
-    return None if value in ("", _NULL_PARTITION) else unquote(value)
-
-
-def _any_of(folders: Sequence[str]) -> str:
-    """A path pattern that matches exactly these folders."""
-    return "{" + ",".join(re.sub(r"([,}])", r"\\\1", folder) for folder in folders) + "}"
+def _level_values(folder: str) -> list[str | None]:
+    """The values in a path such as ``_write=3f/offence_date=05-2023``."""
+    values = (level.partition("=")[2] for level in folder.split("/"))
+    return [None if value == _NULL_PARTITION else unquote(value) for value in values]

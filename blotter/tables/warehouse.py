@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.counts import count_rows
 from blotter.operators.stacking import stack
 from blotter.scratch import new_folder
-from blotter.tables.catalog import ensure_database, quoted
+from blotter.tables.catalog import ensure_database, quoted, table_names
 from blotter.tables.versioned import VersionedTable
 
 
 class Warehouse:
-    """Tables under ``root/<layer>/<name>``, registered in ``database``, which is made if missing."""
+    """Tables under ``root/<layer>/<name>``, named in ``database``, which is made if missing."""
 
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
@@ -39,11 +39,9 @@ class Warehouse:
 
     def table_sizes(self) -> DataFrame:
         """The ``table_name`` and row ``count`` of every table registered in the database."""
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
         sizes = {
-            row.tableName: count_rows(self.spark.table(quoted(f"{self.database}.{row.tableName}")))
-            for row in listed
-            if not row.isTemporary
+            name: count_rows(self.spark.table(quoted(f"{self.database}.{name}")))
+            for name in table_names(self.spark, self.database)
         }
         if not sizes:
             return self.spark.createDataFrame([], "table_name string, count long")

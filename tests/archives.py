@@ -1,5 +1,6 @@
 """Small archives built by the tests. All content, the damage included, is made up for them."""
 
+import math
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -44,16 +45,16 @@ _TEXT_VALUES = {
     ],
     "context": [None, None, None, "", "a, b", "x" * 30_000],
 }
-_COORDINATE_TEXT = ["-0.41", "51.88", "0", "+3.", ".5", "431250", "n/a", "NaN", "1d", " 1", "", None]
+_DEGREES = ["-0.41", "51.88", "0", "+3.", ".5", "431250", "n/a", "NaN", "1d", " 1", "", None]
 _UNTYPED_VALUES = _TEXT_VALUES | {
     "month": [
         *("2022-11", "2022-12", "2023-01", "2023-02-28", "2023-02-30", "2023-13", "2023"),
         *("2023-5", "2023-05-01 x", " 2023-05", "04/2023", "", None),
     ],
-    "longitude": _COORDINATE_TEXT,
-    "latitude": _COORDINATE_TEXT,
+    "longitude": _DEGREES,
+    "latitude": _DEGREES,
 }
-_ODD_POINTS = [(0.0, 0.0), (-0.0, 51.5), (0.0, 51.5), (float("nan"), 51.0), (None, 51.0), (180, -90)]
+_ODD_POINTS = [(0.0, 0.0), (-0.0, 51.5), (0.0, 51.5), (math.nan, 51.0), (None, 51.0), (180, -90)]
 
 
 def write_archive(folder: Path, **tables: list[dict]) -> str:
@@ -71,7 +72,8 @@ def write_awkward_archive(folder: Path, conflicting_update: bool = False) -> str
     initial[0] |= {"location": "On or near two\nlines", "last_outcome_category": "Closed"}
     revisions = [_text_row(dice, id_, "june.csv") for id_ in ("hot", *map(str, range(0, 60, 2)))]
     repeats = {row["crime_id"]: row for row in initial if row["crime_id"] in ("1", "3", "5", "7")}
-    new_rows = [_text_row(dice, dice.choice(["new", "new ", "", None]), "new.csv") for _ in range(40)]
+    new_ids = ["new", "new ", "", None]
+    new_rows = [_text_row(dice, dice.choice(new_ids), "new.csv") for _ in range(40)]
     update = [*revisions, *(row | {"file_name": "june.csv"} for row in repeats.values()), *new_rows]
     reissued = [row for row in initial if row["file_name"].startswith("first 1")]
     emptied = {"crime_id": "2", "file_name": "first 2+%é.csv"}
@@ -86,7 +88,8 @@ def write_awkward_archive(folder: Path, conflicting_update: bool = False) -> str
 
 
 def _any_id(dice: random.Random) -> str | None:
-    return dice.choice(["hot", "hot", *(str(dice.randrange(150)) for _ in range(3)), None, "", "HOT"])
+    ordinary = [str(dice.randrange(150)) for _ in range(3)]
+    return dice.choice(["hot", "hot", *ordinary, None, "", "HOT"])
 
 
 def _text_row(dice: random.Random, crime_id: str | None, file_name: str) -> dict:
@@ -125,7 +128,7 @@ def _landing(dice: random.Random) -> list[dict]:
             for text in fields
         )
 
-    damaged = ["", "   ", ",,,,,,,,,,,", HEADER, "a,2023-05", "END", line() + ",", '"",' * 11 + '""']
+    damaged = ["", "   ", "," * 11, HEADER, "a,2023-05", "END", line() + ",", '"",' * 11 + '""']
     body = [line() for _ in range(60)] + damaged
     names = HEADER.split(",")
     files = {

@@ -18,6 +18,26 @@ JOIN_ROUTES = {
     "hot_keys": {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "2"},
 }
 
+# The awkward archive is run as if it were large and skewed, and far from UTC.
+ARCHIVE_SETTINGS = {
+    "awkward": JOIN_ROUTES["hot_keys"] | {"spark.sql.session.timeZone": "America/Los_Angeles"},
+}
+
+# The tests run thousands of tiny jobs, so compiling and bookkeeping would take most of their time.
+_QUICK_START = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,9 +46,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "20")
+        .config(map=_QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -61,9 +82,12 @@ def empty_archive(tmp_path_factory):
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def conflicting_archive(tmp_path_factory):
+    return write_awkward_archive(tmp_path_factory.mktemp("conflicting"), conflicting_update=True)
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def archive(request, spark):
-    """Each archive in turn. The awkward one is run as if large and skewed, far from UTC."""
-    harsh = JOIN_ROUTES["hot_keys"] | {"spark.sql.session.timeZone": "America/Los_Angeles"}
-    with overridden(spark, harsh if request.param == "awkward" else {}):
+    with overridden(spark, ARCHIVE_SETTINGS.get(request.param, {})):
         yield request.getfixturevalue(f"{request.param}_archive")

@@ -1,4 +1,4 @@
-"""Comparing results regardless of row order, and looking at query plans."""
+"""Building inputs, comparing results regardless of row order, and looking at query plans."""
 
 import contextlib
 import io
@@ -7,11 +7,24 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Keeps small shuffles spread over several tasks, as large ones are.
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of Python tuples that can be read without starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset. Floats are cut to 11 digits, and NaN equals NaN."""
     if isinstance(rows, DataFrame):
@@ -24,9 +37,10 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 def run_sql(archive: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a DuckDB statement with the archive's tables as views."""
+    connection = duckdb.connect()
     for table in Path(archive).glob("*.parquet"):
-        duckdb.read_parquet(str(table)).create_view(table.stem)
-    return duckdb.sql(statement)
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+    return connection.sql(statement)
 
 
 def assert_matches_sql(result: DataFrame, archive: str, statement: str) -> None:

@@ -1,6 +1,9 @@
-"""Every query with a fixed result, against its DuckDB statement, on typical, awkward and no data."""
+"""Every query with a fixed result against its DuckDB statement, on typical, awkward and no data."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from blotter.plans import expected_sql as plans_sql
 from blotter.plans import queries as plans
@@ -13,7 +16,7 @@ from blotter.sources import expected_sql as sources_sql
 from blotter.sources import queries as sources
 from blotter.streaming import expected_sql as streaming_sql
 from blotter.streaming import queries as streaming
-from tests.archives import write_awkward_archive
+from tests.conftest import ARCHIVE_SETTINGS
 from tests.helpers import assert_matches_sql
 
 MERGES_OF_THE_UPDATE = {
@@ -38,6 +41,7 @@ EXPECTED = MERGES_OF_THE_UPDATE | {
     sources.rows_per_source_file: sources_sql.ROWS_PER_SOURCE_FILE,
     sources.landing_file_inventory: sources_sql.FILE_INVENTORY,
     sources.ingest_by_header_names: sources_sql.ROWS_BY_HEADER,
+    sources.feed_from_landing: sources_sql.NUMBERED_FEED,
     plans.merge_job_with_reissue: plans_sql.REISSUE_JOB_REPORTS,
     plans.landing_stream_job: plans_sql.LANDING_JOB_REPORTS,
     plans.landing_job_by_month: plans_sql.LANDING_JOB_REPORTS,
@@ -136,19 +140,36 @@ UNPREDICTABLE = {
     streaming.stream_silver_append: ["timestamp"],
 }
 
+CASES = [(query, kind) for kind in ("sample", "awkward", "empty") for query in EXPECTED]
+CASES += [(query, "conflicting") for query in MERGES_OF_THE_UPDATE]
+
 
-def check(spark, query, archive):
-    result, unpredictable = query(spark, archive), UNPREDICTABLE.get(query, [])
+def check(spark, query, archive, settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    result, unpredictable = query(session, archive), UNPREDICTABLE.get(query, [])
     assert_matches_sql(result.drop(*unpredictable), archive, EXPECTED[query])
     for column in unpredictable:
         assert result.where(result[column].isNull()).isEmpty()
 
 
-@pytest.mark.parametrize("query", EXPECTED)
-def test_result_equals_sql(spark, query, archive):
-    check(spark, query, archive)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, run a few at a time because one small query leaves most cores idle."""
+    # PySpark prepares for foreachBatch on first use, which two threads must not do at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    pool, running = ThreadPoolExecutor(max_workers=5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            query, kind = item.callspec.params["query"], item.callspec.params["kind"]
+            archive = request.getfixturevalue(f"{kind}_archive")
+            settings = ARCHIVE_SETTINGS.get(kind, {})
+            running[query, kind] = pool.submit(check, spark, query, archive, settings)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", MERGES_OF_THE_UPDATE)
-def test_result_equals_sql_when_the_merge_is_refused(spark, query, tmp_path):
-    check(spark, query, write_awkward_archive(tmp_path, conflicting_update=True))
+@pytest.mark.parametrize(("query", "kind"), CASES)
+def test_result_equals_sql(checks, query, kind):
+    checks[query, kind].result()
