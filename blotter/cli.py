@@ -11,14 +11,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans.landing_job import run_landing_job
-from blotter.plans.merge_job import run_merge_job
+from blotter.plans.landing_job import LandingJob, run_landing_job
+from blotter.plans.merge_job import MergeJob, run_merge_job
 from blotter.quality.files import check_headers, find_resent_files, sort_out_lines
 from blotter.sources.archive import archive_landing
 from blotter.sources.deliveries import Delivery
 from blotter.sources.landing import read_lines
 from blotter.tables.catalog import TableExists
 from blotter.tables.versioned import VersionedTable
+from blotter.tables.warehouse import Warehouse
 
 # Exit codes. A scheduler can tell faulty data, which needs a person, from a job that failed.
 OK, FAILED, FAULTY_DATA = 0, 1, 3
@@ -64,20 +65,52 @@ def named_queries() -> dict[str, Query]:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a first delivery, merge later ones by crime id, and publish the reports."""
-    initial, *updates = (Delivery(path, options.multiline) for path in options.deliveries)
-    result = run_merge_job(spark, initial, updates, options.root, options.database)
-    _show("Reports", result.reports.orderBy("report", F.desc("count")), options)
+    first, *later = (Delivery(path, options.multiline) for path in options.deliveries)
+    result = run_merge_job(spark, first, later, options.root, options.database, options.quarantine)
+    _show_reports(result.reports, options)
     for refusal in result.refusals:
         _show(f"Refused {refusal.delivery}", refusal.conflicts, options)
     return FAULTY_DATA if result.refusals else OK
 
 
+def _reissue(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Replace what was merged from files of the same names, and publish the reports."""
+    job = MergeJob(Warehouse(spark, options.root, options.database))
+    for path in options.deliveries:
+        job.reissue(Delivery(path, options.multiline))
+    job.publish_gold()
+    _show_reports(job.reports(), options)
+    return OK
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Stream newly landed files into bronze, then rebuild silver and the reports."""
     reports = run_landing_job(
         spark, options.landing, options.root, options.database, options.files_per_batch
     )
-    _show("Reports", reports.orderBy("report", F.desc("count")), options)
+    _show_reports(reports, options)
+    return OK
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Keep streaming landed files into bronze, and log every batch."""
+    job = LandingJob(Warehouse(spark, options.root, options.database))
+    job.follow(options.landing, options.every, options.files_per_batch)
+    return OK
+
+
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rebuild silver and the reports from bronze, without disturbing its stream."""
+    job = LandingJob(Warehouse(spark, options.root, options.database))
+    _show_reports(job.rebuild(), options)
+    return OK
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Query the tables by name. A table's history is the view <name>_history."""
+    for name, table in Warehouse(spark, options.root, options.database).open_all().items():
+        table.history().createOrReplaceTempView(f"{name}_history")
+    _show("Result", spark.sql(options.statement), options)
     return OK
 
 
@@ -135,6 +168,11 @@ def _list_queries() -> int:
     return OK
 
 
+def _show_reports(reports: DataFrame, options: argparse.Namespace) -> None:
+    """Show totals and boroughs before the long list of outcomes."""
+    _show("Reports", reports.orderBy(F.col("report") == "outcomes", F.desc("count")), options)
+
+
 def _show(title: str, rows: DataFrame, options: argparse.Namespace) -> None:
     print(title)
     rows.show(options.show, truncate=False)
@@ -157,28 +195,36 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--database", default="police_data", help="database for their names")
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("landing", help="folder in which CSV files land")
+    batches = argparse.ArgumentParser(add_help=False, parents=[landing])
+    batches.add_argument("--files-per-batch", type=int, help="most files to commit at a time")
+    deliveries = argparse.ArgumentParser(add_help=False)
+    deliveries.add_argument("deliveries", nargs="+", help="CSV files or folders, oldest first")
+    deliveries.add_argument("--multiline", action="store_true", help="fields hold line breaks")
     table = argparse.ArgumentParser(add_help=False)
     table.add_argument("table", help="the table's folder")
 
-    def add(name: str, command: Callable, *shared: argparse.ArgumentParser) -> Callable:
+    def add(
+        name: str, command: Callable, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=command.__doc__)
         subparser.set_defaults(command=command)
-        return subparser.add_argument
-
-    argument = add("merge", _merge, session, warehouse)
-    argument("deliveries", nargs="+", help="CSV files or folders, oldest delivery first")
-    argument("--multiline", action="store_true", help="quoted fields hold line breaks")
-    argument = add("ingest", _ingest, session, warehouse, landing)
-    argument("--files-per-batch", type=int, help="most files to commit at a time")
+        return subparser
+
+    merge = add("merge", _merge, session, warehouse, deliveries)
+    merge.add_argument("--quarantine", action="store_true", help="set contradicting rows aside")
+    add("reissue", _reissue, session, warehouse, deliveries)
+    add("ingest", _ingest, session, warehouse, batches)
+    follow = add("follow", _follow, session, warehouse, batches)
+    follow.add_argument("--every", default="1 minute", help="how often to look for new files")
+    add("rebuild", _rebuild, session, warehouse)
+    add("sql", _sql, session, warehouse).add_argument("statement")
     add("check", _check, session, landing)
-    argument = add("archive", _archive, session, landing)
-    argument("archive", help="new folder for the archive")
+    add("archive", _archive, session, landing).add_argument("archive", help="a new folder")
     add("history", _history, session, table)
-    argument = add("restore", _restore, session, table)
-    argument("version", type=int)
-    argument = add("query", _query, session)
-    argument("name")
-    argument("archive", help="the archive's folder")
-    argument("--output", help="new folder to store the result in, as Parquet")
+    add("restore", _restore, session, table).add_argument("version", type=int)
+    query = add("query", _query, session)
+    query.add_argument("name")
+    query.add_argument("archive", help="the archive's folder")
+    query.add_argument("--output", help="new folder to store the result in, as Parquet")
     add("queries", _list_queries)
     return parser

@@ -28,10 +28,10 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
-    def names(self, folder: str, prefix: str) -> list[str]:
-        """The sorted names directly in ``folder`` that start with ``prefix``."""
+    def names(self, folder: str, prefix: str = "") -> list[str]:
+        """The sorted names directly in ``folder`` that start with ``prefix`` and are not hidden."""
         listed = (item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in listed if name.startswith(prefix))
+        return sorted(name for name in listed if name.startswith(prefix) and name[0] != ".")
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents unless they exist."""

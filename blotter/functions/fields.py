@@ -66,11 +66,6 @@ def count_fields(line: Column | str) -> Column:
     return F.when(F.contains(line, F.lit('"')), F.size(split_fields(line))).otherwise(commas + 1)
 
 
-def comparable_name(name: Column) -> Column:
-    """A column name reduced to its ASCII letters and digits, in lower case."""
-    return F.lower(F.regexp_replace(name, "[^A-Za-z0-9]", ""))
-
-
 def is_blank(line: Column | str) -> Column:
     """True for a line that is empty or holds only spaces."""
     return F.trim(line) == ""

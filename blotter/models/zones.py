@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import has_usable_coordinates, map_cell
+from blotter.operators.stacking import figures
 from blotter.scratch import materialise, persisted
 
 # In Britain a degree of longitude is about this many degrees of latitude long.
 _LONGITUDE_SCALE = 0.6
 _SEED_CELLS_PER_DEGREE = 10
 
+_ZONE_COLUMNS = "zone int, longitude double, latitude double, count long"
+
 Centre = tuple[float, float]
 
 
@@ -26,7 +29,7 @@ def find_zones(rows: DataFrame, zones: int = 20, iterations: int = 10) -> DataFr
     with persisted(points):
         centres = _seed_centres(points, zones)
         if not centres:
-            return _means(points, F.lit(1).alias("zone"))
+            return figures(rows.sparkSession, _ZONE_COLUMNS)
         for _ in range(iterations - 1):
             for mean in _means(points, _nearest_zone(centres)).collect():
                 centres[mean.zone - 1] = (mean.longitude, mean.latitude)
@@ -60,7 +63,7 @@ def _nearest_zone(centres: Sequence[Centre]) -> Column:
 
 def _with_empty_zones(means: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the zones that attracted no point, which stay where they were."""
-    listed = ", ".join(f"({zone}, {x!r}D, {y!r}D, 0L)" for zone, (x, y) in enumerate(centres, 1))
-    unmoved = means.sparkSession.sql(f"VALUES {listed}").toDF(*means.columns)
+    listed = [(zone, *centre, 0) for zone, centre in enumerate(centres, start=1)]
+    unmoved = figures(means.sparkSession, _ZONE_COLUMNS, listed)
     fullest = F.max_by(F.struct("longitude", "latitude", "count"), "count").alias("centre")
     return means.unionByName(unmoved).groupBy("zone").agg(fullest).select("zone", "centre.*")

@@ -11,8 +11,8 @@ from blotter.operators.hot_keys import HotKeys
 from blotter.scratch import materialise_measured
 from blotter.settings import BROADCAST_BYTES, setting
 
-# What a field takes in a broadcast row, apart from any text in it.
-FIELD_BYTES = 16
+# What a broadcast row takes in a hash table, and what each field adds apart from any text in it.
+_ROW_BYTES, _FIELD_BYTES = 48, 16
 
 _FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampType, TimestampNTZType)
 
@@ -23,10 +23,7 @@ class BroadcastJoin:
 
     def join(self, left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
         """Join without shuffling the left side."""
-        small = F.broadcast(right)
-        if how != "full":
-            return left.join(small, keys, how)
-        return _with_right_only(left, right, small, keys)
+        return left.join(F.broadcast(right), keys, how)
 
 
 @dataclass(frozen=True)
@@ -42,11 +39,7 @@ class ShuffleJoin:
             return left.join(right.hint("merge"), keys, how)
         hot_left, other_left = self.hot.split(left)
         hot_right, other_right = self.hot.split(right)
-        partners = F.broadcast(hot_right.dropDuplicates(keys))
-        if how == "full":
-            hot_pairs = _with_right_only(hot_left, hot_right, partners, keys)
-        else:
-            hot_pairs = hot_left.join(partners, keys, how)
+        hot_pairs = _join_hot_keys(hot_left, hot_right, keys, how)
         return other_left.join(other_right.hint("merge"), keys, how).unionByName(hot_pairs)
 
 
@@ -55,7 +48,7 @@ JoinMethod = BroadcastJoin | ShuffleJoin
 
 def choose_join(key_rows: DataFrame, right_bytes: int) -> JoinMethod:
     """Broadcast a right side of this measured size, or else mind the hot keys in ``key_rows``."""
-    if fits_broadcast(key_rows.sparkSession, right_bytes):
+    if right_bytes <= setting(key_rows.sparkSession, BROADCAST_BYTES):
         return BroadcastJoin()
     return ShuffleJoin(HotKeys.find(key_rows, key_rows.columns))
 
@@ -65,7 +58,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has at most one row per key.
 
-    The lookup is computed once and measured on the way. ``how`` is ``inner``, ``left``, ``full``,
+    The lookup is computed once and measured on the way. ``how`` is ``inner``, ``left``,
     ``left_semi`` or ``left_anti``, and the keys must have the same types on both sides.
     """
     lookup, measured = materialise_measured(lookup, size=total_bytes(lookup))
@@ -89,32 +82,31 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, wanted_rows: int) -> Data
     If there are few ``wanted_rows``, their hashes are broadcast and hardly any other row stays.
     Otherwise all rows stay, since filtering them would itself take a shuffle.
     """
-    if not fits_broadcast(rows.sparkSession, wanted_rows * FIELD_BYTES):
+    if not can_broadcast_hashes(rows.sparkSession, wanted_rows):
         return rows
     key_hash = F.xxhash64(*wanted.columns)
     hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
     return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
 
 
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether data of this size may be sent to every executor."""
-    return size_bytes <= setting(spark, BROADCAST_BYTES)
+def can_broadcast_hashes(spark: SparkSession, rows: int) -> bool:
+    """Whether the key hashes of this many rows may be sent to every executor."""
+    return rows * (_ROW_BYTES + _FIELD_BYTES) <= setting(spark, BROADCAST_BYTES)
 
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate that measures the uncompressed size of ``rows``."""
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
     text = F.concat_ws("", *(rows[name].cast("string") for name in varying))
-    return F.zeroifnull(F.sum(F.octet_length(text) + FIELD_BYTES * len(rows.columns)))
+    overhead = _ROW_BYTES + _FIELD_BYTES * len(rows.columns)
+    return F.zeroifnull(F.sum(F.octet_length(text) + overhead))
 
 
-def _with_right_only(
-    left: DataFrame, right: DataFrame, partners: DataFrame, keys: list[str]
-) -> DataFrame:
-    """A full join, which Spark cannot broadcast, as a left join plus the unmatched right rows.
-
-    ``partners`` is the broadcast form of ``right``. The matched keys are a part of it.
-    """
-    matched = left.select(*keys).join(partners, keys, "left_semi").distinct()
-    right_only = right.join(F.broadcast(matched), keys, "left_anti")
+def _join_hot_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join the rows of a bounded number of keys. Each broadcast holds one row per key."""
+    partners = F.broadcast(right.dropDuplicates(keys))
+    if how != "full":
+        return left.join(partners, keys, how)
+    # Spark cannot broadcast for a full join, so the unmatched right rows are found apart.
+    right_only = right.join(F.broadcast(left.select(*keys).distinct()), keys, "left_anti")
     return left.join(partners, keys, "left").unionByName(right_only, allowMissingColumns=True)

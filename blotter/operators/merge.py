@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.operators.hot_keys import HotKeys
 from blotter.operators.joins import (
-    FIELD_BYTES,
     BroadcastJoin,
     JoinMethod,
-    choose_join,
-    fits_broadcast,
+    ShuffleJoin,
+    can_broadcast_hashes,
     lookup_join,
-    total_bytes,
 )
+from blotter.operators.partitions import gather, is_among
 from blotter.scratch import materialise_measured
 
 # Columns added to merged rows: what happened to the row, and its old values if it was updated.
@@ -89,39 +89,40 @@ def merge(
 
     A first pass over 8-byte hashes of the keys looks for conflicts and finds the values of
     ``partition_by`` that hold a match. Whole rows are then joined for those partitions only, and
-    the result covers just them and the inserted rows. Without ``partition_by`` it covers the whole
-    target. ``source`` is read several times, so persist it if it is costly.
+    the result covers just them and the inserted rows, gathered by partition for writing. Without
+    ``partition_by`` it covers the whole target. If the source's hashes can be broadcast, stored
+    rows without a match are never shuffled.
+
+    ``source`` is read several times, so persist it if it is costly.
     """
     if unknown := {*rules.update, *rules.insert} - {*target.columns}:
         raise ValueError(f"The target has no columns named {sorted(unknown)}")
     key = _single_key(target, rules.keys)
     stored, delivered = _pack(target, key, "tgt"), _pack(source, key, "src")
-    source_rows, source_bytes = source.agg(F.count("*"), total_bytes(source)).first()
-    method = choose_join(stored.select("hash").union(delivered.select("hash")), source_bytes)
-    hashes_are_small = fits_broadcast(source.sparkSession, source_rows * 2 * FIELD_BYTES)
+    source_is_small = can_broadcast_hashes(source.sparkSession, source.count())
+    method = BroadcastJoin() if source_is_small else _shuffle_join(stored, delivered)
 
     partition = F.col("tgt")[partition_by] if partition_by else F.lit(None).cast("string")
-    partners = _most_partners(
-        stored.select("hash", partition.alias("partition")),
-        delivered,
-        BroadcastJoin() if hashes_are_small else method,
-    )
+    partners = _most_partners(stored, delivered, partition, method)
     if any(count > 1 for count in partners.values()):
         _refuse_conflicts(stored, delivered)
     if partition_by:
         stored = stored.where(is_among(partition, partners))
 
-    pairs = method.join(stored, delivered, ["hash", "key"], "full" if rules.insert else "left")
-    rows = _assign(pairs, target.schema.toNullable(), rules)
+    def merged(candidates: DataFrame, join: ShuffleJoin) -> DataFrame:
+        how = "full" if rules.insert else "left"
+        pairs = join.join(candidates, delivered, ["hash", "key"], how)
+        return gather(_assign(pairs, target.schema.toNullable(), rules), partition_by)
+
+    if source_is_small:
+        candidates, kept = _set_aside_unmatched(stored, delivered)
+        changed = merged(candidates, _shuffle_join(candidates, delivered))
+        rows = changed.unionByName(kept, allowMissingColumns=True)
+    else:
+        rows = merged(stored, method)
     return MergeResult(rows, list(partners) if partition_by else [None])
 
 
-def is_among(value: Column, values: Collection[Any]) -> Column:
-    """Like ``isin``, except that a listed ``None`` matches null."""
-    listed = value.isin([each for each in values if each is not None])
-    return listed | value.isNull() if None in values else listed
-
-
 def _single_key(target: DataFrame, keys: Sequence[Expression]) -> Column:
     """The keys as one value of the target's type, which is null if any of them is."""
     parts = [_column(key) for key in keys]
@@ -137,12 +138,27 @@ def _pack(rows: DataFrame, key: Column, side: str) -> DataFrame:
     return rows.select(key_hash.alias("hash"), key.alias("key"), F.struct("*").alias(side))
 
 
-def _most_partners(stored: DataFrame, delivered: DataFrame, method: JoinMethod) -> dict[Any, int]:
+def _shuffle_join(stored: DataFrame, delivered: DataFrame) -> ShuffleJoin:
+    hashes = stored.select("hash").union(delivered.select("hash"))
+    return ShuffleJoin(HotKeys.find(hashes, ["hash"]))
+
+
+def _most_partners(
+    stored: DataFrame, delivered: DataFrame, partition: Column, method: JoinMethod
+) -> dict[Any, int]:
     """For each partition with a matching hash, the most source rows that share one of them."""
-    matches = method.join(stored, delivered.groupBy("hash").count(), ["hash"], "inner")
+    hashes = stored.select("hash", partition.alias("partition"))
+    matches = method.join(hashes, delivered.groupBy("hash").count(), ["hash"], "inner")
     return dict(matches.groupBy("partition").max("count").collect())
 
 
+def _set_aside_unmatched(stored: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the stored rows with a hash of the small source, and the others as finished rows."""
+    hashes = F.broadcast(delivered.select("hash").where("hash IS NOT NULL"))
+    kept = stored.join(hashes, "hash", "left_anti").select("tgt.*", F.lit(KEPT).alias(ACTION))
+    return stored.join(hashes, "hash", "left_semi"), kept
+
+
 def _refuse_conflicts(stored: DataFrame, delivered: DataFrame) -> None:
     """Raise ``MergeConflict`` unless the keys under suspicion merely shared a hash."""
     repeated = delivered.groupBy("key").agg(F.count("key").alias("batch_rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from blotter.operators.hot_keys import by_key_size
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialise
+from blotter.settings import shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -53,9 +54,10 @@ def _by_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The same, from a window over each range of a key's rows and one summary per range."""
+    slices = shuffle_partitions(rows.sparkSession)
     # Range boundaries come from sampling, so the slices are stored before they are read twice.
     sliced = materialise(
-        rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        rows.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
     )
     slice_keys = [*keys, _SLICE]
     summaries = sliced.groupBy(*slice_keys).agg(
@@ -70,7 +72,8 @@ def _by_slices(
         F.lag("_last").over(across).alias("_before"),
         F.lead("_first").over(across).alias("_after"),
     )
-    return lookup_join(_by_window(sliced, slice_keys, order, columns), seams, slice_keys).select(
+    within_slices = _by_window(sliced.repartitionById(slices, _SLICE), slice_keys, order, columns)
+    return lookup_join(within_slices, seams, slice_keys).select(
         *rows.columns,
         (F.col("position") + F.col("_offset")).alias("position"),
         F.coalesce("previous", "_before").alias("previous"),

@@ -1,14 +1,23 @@
-"""Putting several results into one table."""
+"""Putting several results, or a few figures, into one table."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(column: str, parts: Mapping[Any, DataFrame]) -> DataFrame:
     """All rows of ``parts``, each part's key in a first ``column``. Absent columns are null."""
     labelled = [rows.select(F.lit(key).alias(column), "*") for key, rows in parts.items()]
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), labelled)
+
+
+def figures(spark: SparkSession, columns: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows as a DataFrame, without the Python workers that ``createDataFrame`` starts."""
+    schema = StructType.fromDDL(columns)
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(schema)))

@@ -9,7 +9,7 @@ from blotter.plans.gold import GoldTables
 from blotter.plans.silver import rebuilt_silver
 from blotter.sources.deliveries import read_bronze
 from blotter.streaming.bronze import ingest_landing
-from blotter.streaming.progress import taken_files
+from blotter.streaming.progress import log_progress, taken_files
 from blotter.tables.changes import overwrite_unless_current
 from blotter.tables.history import Commit, files_label
 from blotter.tables.warehouse import Warehouse
@@ -23,33 +23,46 @@ def run_landing_job(
     Run it again whenever files have landed; each file is taken once. Ids are not matched, so an
     incident delivered twice counts twice, where the merge job counts it once.
     """
-    return LandingJob(Warehouse(spark, root, database), landing).run(files_per_batch)
+    job = LandingJob(Warehouse(spark, root, database))
+    job.ingest(landing, files_per_batch)
+    return job.rebuild()
 
 
 class LandingJob:
-    """The steps of the streaming job for the CSV files that land in the folder ``landing``."""
+    """The steps of the streaming job. A warehouse takes its files from one landing folder."""
 
-    def __init__(self, warehouse: Warehouse, landing: str):
+    def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self.landing = landing
         self.bronze_folder = warehouse.path("bronze", "street")
         self.checkpoint = warehouse.path("checkpoints", "street")
         self.silver = rebuilt_silver(warehouse)
         self.gold = GoldTables.open(warehouse, prefix="stream")
+        self.progress = warehouse.table("gold", "ingest_progress")
 
-    def run(self, files_per_batch: int | None = None) -> DataFrame:
-        """Take all the steps in turn and return the reports."""
-        self.ingest(files_per_batch)
-        self.rebuild_silver()
-        self.gold.refresh(self.silver)
-        return self.reports()
-
-    def ingest(self, files_per_batch: int | None = None) -> None:
+    def ingest(self, landing: str, files_per_batch: int | None = None) -> None:
         """Resume the stream, append every file that it has not taken yet to bronze, and stop."""
         ingest_landing(
-            self.spark, self.landing, self.bronze_folder, self.checkpoint, files_per_batch
+            self.spark, landing, self.bronze_folder, self.checkpoint, files_per_batch
         ).awaitTermination()
 
+    def follow(
+        self, landing: str, interval: str | None, files_per_batch: int | None = None
+    ) -> None:
+        """Like ``ingest``, but log each batch to ``progress``, and go on at every ``interval``."""
+        query = ingest_landing(
+            self.spark, landing, self.bronze_folder, self.checkpoint, files_per_batch, interval
+        )
+        try:
+            log_progress(query, landing, self.checkpoint, self.progress)
+        finally:
+            query.stop()
+
+    def rebuild(self) -> DataFrame:
+        """Bring silver and gold up to committed bronze, also while it grows; return the reports."""
+        self.rebuild_silver()
+        self.gold.refresh(self.silver)
+        return self.reports()
+
     def taken_files(self) -> DataFrame:
         """The files that the stream has taken so far, each with its batch."""
         return taken_files(self.spark, self.checkpoint)

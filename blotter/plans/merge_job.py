@@ -11,7 +11,13 @@ from blotter.operators.counts import count_rows
 from blotter.operators.merge import MergeConflict
 from blotter.plans.cleanse import cleanse
 from blotter.plans.gold import GoldTables
-from blotter.plans.silver import describe_conflicts, merged_silver, overwrite_rules
+from blotter.plans.silver import (
+    describe_conflicts,
+    merge_with_quarantine,
+    merged_silver,
+    overwrite_rules,
+    replace_files,
+)
 from blotter.sources.deliveries import Delivery, read_delivery
 from blotter.tables.changes import stage_merge
 from blotter.tables.history import Commit, files_label
@@ -42,15 +48,18 @@ def run_merge_job(
     updates: Sequence[Delivery | str],
     root: str,
     database: str,
+    quarantine: bool = False,
 ) -> MergeJobResult:
     """Run the whole job, or whatever an earlier run with the same ``root`` left undone.
 
     A delivery with several rows for one stored incident is refused whole; later ones still run.
+    With ``quarantine``, only rows that contradict each other are set aside instead.
     """
     job = MergeJob(Warehouse(spark, root, database))
     job.load(initial)
+    merge = job.merge_leniently if quarantine else job.merge
     for delivery in updates:
-        job.merge(delivery)
+        merge(delivery)
     job.publish_gold()
     return MergeJobResult(job.reports(), job.refusals)
 
@@ -64,12 +73,14 @@ class MergeJob:
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.silver = merged_silver(warehouse)
+        self.quarantine = warehouse.table("quarantine", "crime_conflicts")
         self.gold = GoldTables.open(warehouse)
         self.refusals: list[Refusal] = []
 
     def load(self, delivery: Delivery | str) -> None:
         """Create silver; raise ``TableExists`` if it was created from another delivery."""
-        self.silver.create(*self._read(delivery))
+        raw, label = self._read(delivery)
+        self.silver.create(cleanse(raw), label)
 
     def merge(self, delivery: Delivery | str) -> None:
         """Merge a delivery into silver as one write, or add it to ``refusals``."""
@@ -78,10 +89,11 @@ class MergeJob:
 
     def stage_merge(self, delivery: Delivery | str) -> Commit | None:
         """Write a merge's files, unseen by readers; None if it is refused or was made before."""
-        batch, label = self._read(delivery)
+        raw, label = self._read(delivery)
         if self.silver.find(label):
             logger.info("Skipping %s, which is in silver already", delivery)
             return None
+        batch = cleanse(raw)
         try:
             return stage_merge(self.silver, batch, overwrite_rules(), label)
         except MergeConflict as conflict:
@@ -89,6 +101,16 @@ class MergeJob:
             self.refusals.append(Refusal(delivery, describe_conflicts(conflict, batch)))
             return None
 
+    def merge_leniently(self, delivery: Delivery | str) -> None:
+        """Merge a delivery, except for contradicting rows, which go to ``quarantine``."""
+        raw, label = self._read(delivery)
+        merge_with_quarantine(self.silver, self.quarantine, cleanse(raw), label)
+
+    def reissue(self, delivery: Delivery | str) -> None:
+        """Replace all rows that came from files of the same names as those in ``delivery``."""
+        raw, label = self._read(delivery)
+        replace_files(self.silver, raw, f"reissued {label}")
+
     def publish_gold(self) -> None:
         """Replace both gold tables with counts of the current silver."""
         self.gold.refresh(self.silver)
@@ -110,6 +132,6 @@ class MergeJob:
         return sizes.withColumns({"silver_writes": silver_writes, "gold_total": gold_total})
 
     def _read(self, delivery: Delivery | str) -> tuple[DataFrame, str]:
-        """A delivery's cleansed rows, and the label under which they are written."""
+        """A delivery's rows, and the label under which they are written."""
         raw = read_delivery(self.spark, delivery)
-        return cleanse(raw), files_label(raw, str(delivery))
+        return raw, files_label(raw, str(delivery))

@@ -3,11 +3,11 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.merge import ACTION, INSERTED, KEPT, UPDATED, MergeConflict, MergeRules
-from blotter.operators.stacking import stack
+from blotter.operators.stacking import figures, stack
 from blotter.plans import gold, silver
 from blotter.plans.change_feed import publish_changes, update_outcome_counts
 from blotter.plans.cleanse import INCIDENT_COLUMNS, cleanse, cleanse_feed
@@ -23,6 +23,8 @@ from blotter.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_WAVE_COLUMNS = "wave_month date, new_files long, new_rows long, bronze_rows long, silver_rows long"
+
 
 def monthly_merge_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gold reports and silver's size after loading the first delivery and the update."""
@@ -43,34 +45,43 @@ def landing_stream_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def landing_job_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The streaming job's reports when its stream is resumed as each month's files land."""
+    """The streaming job's reports when it starts on an empty folder and resumes monthly."""
     with replaying(spark, sf_dir) as replay:
         landing = replay.empty_landing()
-        job = LandingJob(Warehouse.scratch(spark), landing.folder)
+        job = LandingJob(Warehouse.scratch(spark))
+        job.ingest(landing.folder)
         for month in landing.months:
             landing.land([month])
-            job.ingest()
-        return job.run()
+            job.ingest(landing.folder)
+    return job.rebuild()
 
 
 def stream_restart_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Files and rows taken as each month lands, with the stream restarted and silver rebuilt."""
-    waves, files_before, rows_before = [], 0, 0
+    """Files and rows taken as each month lands, with the stream restarted and silver rebuilt.
+
+    The last month is counted after one more restart, which finds nothing new.
+    """
+    states = {}
     with replaying(spark, sf_dir) as replay:
         landing = replay.empty_landing()
-        job = LandingJob(Warehouse.scratch(spark), landing.folder)
-        for month in landing.months:
+        job = LandingJob(Warehouse.scratch(spark))
+        for month in [*landing.months, *landing.months[-1:]]:
             landing.land([month])
-            job.ingest()
+            job.ingest(landing.folder)
             job.rebuild_silver()
-            files, rows, silver_rows = job.status().first()
-            waves.append((month, files - files_before, rows - rows_before, rows, silver_rows))
-            files_before, rows_before = files, rows
-        job.ingest()
-    if job.bronze().count() != rows_before:
-        raise RuntimeError("A restart without new files changed bronze")
-    return spark.createDataFrame(
-        waves, "wave_month date, new_files long, new_rows long, bronze_rows long, silver_rows long"
+            states[month] = job.status()
+    if not states:
+        return figures(spark, _WAVE_COLUMNS)
+
+    def growth(total: str) -> Column:
+        return F.col(total) - F.lag(total, default=0).over(Window.orderBy("wave_month"))
+
+    return stack("wave_month", states).select(
+        "wave_month",
+        growth("files").alias("new_files"),
+        growth("bronze_rows").alias("new_rows"),
+        "bronze_rows",
+        "silver_rows",
     )
 
 
@@ -145,7 +156,7 @@ def merge_conflict_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     batch = cleansed(archive, REISSUE)
     if conflict := _offer(first_silver(archive), batch, silver.overwrite_rules()):
         return silver.describe_conflicts(conflict, batch)
-    return spark.createDataFrame([], silver.CONFLICT_SCHEMA)
+    return figures(spark, silver.CONFLICT_SCHEMA)
 
 
 def upsert_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:

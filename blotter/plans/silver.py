@@ -12,6 +12,7 @@ from blotter.functions.lineage import load_time
 from blotter.functions.months import month_of_label
 from blotter.operators.joins import lookup_join
 from blotter.operators.merge import MergeConflict, MergeRules, from_source
+from blotter.operators.partitions import gather
 from blotter.plans.cleanse import INCIDENT_COLUMNS, SILVER_COLUMNS, cleanse, incidents
 from blotter.scratch import persisted
 from blotter.sources.deliveries import read_bronze
@@ -92,6 +93,8 @@ def merge_with_quarantine(
     ``quarantine`` and the stored incident is left alone. The quarantine is written first, so a run
     that stops between the two writes loses nothing and can be repeated under the same ``label``.
     """
+    if done := silver.find(label):
+        return done
     with persisted(batch):
         judged = lookup_join(batch, _contested_ids(silver.read(), batch), KEY, "left")
 
@@ -103,12 +106,12 @@ def merge_with_quarantine(
         return merge_into(silver, accepted, overwrite_rules(), label)
 
 
-def replace_files(silver: VersionedTable, reissue: DataFrame) -> Commit:
+def replace_files(silver: VersionedTable, reissue: DataFrame, label: str | None = None) -> Commit:
     """Replace all rows loaded from the files in ``reissue``, so that withdrawn incidents go.
 
     ``reissue`` holds raw rows, because a file counts as reissued even if cleansing empties it.
     """
-    return replace_matching(silver, reissue.select("source_file"), cleanse(reissue))
+    return replace_matching(silver, reissue.select("source_file"), cleanse(reissue), label)
 
 
 def rebuild_from_bronze(silver: VersionedTable, bronze_location: str) -> Commit:
@@ -124,7 +127,8 @@ def backfill(silver: VersionedTable, feed: DataFrame) -> Commit:
     One aggregation does what would otherwise take a merge per delivery. The arrival columns are
     stored too, so that ``blotter.streaming.silver.merge_to_silver`` can carry on from here.
     """
-    return silver.overwrite(incidents(feed, *SILVER_COLUMNS, *ARRIVAL_ORDER))
+    latest = incidents(feed, *SILVER_COLUMNS, *ARRIVAL_ORDER)
+    return silver.overwrite(gather(latest, silver.partition_by))
 
 
 def period_extract(

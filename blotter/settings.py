@@ -14,7 +14,7 @@ HOT_KEY_ROWS = "spark.blotter.hotKeyRows"
 # The number of folders at which a table that streams append to is rewritten as one.
 COMPACT_AFTER = "spark.blotter.compactAfter"
 
-_DEFAULTS = {BROADCAST_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 25_000, COMPACT_AFTER: 30}
+_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 25_000, COMPACT_AFTER: 30}
 
 
 def setting(spark: SparkSession, name: str) -> int:

@@ -11,14 +11,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from blotter.filesystem import FileSystem
-from blotter.settings import overridden, shuffle_partitions
 from blotter.sources.csv_files import CSV_OPTIONS
 
 _NAME_PREFIX = "file_name="
 
-# Text files take little memory, so a task keeps many open instead of sorting its rows by name.
-_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
-
 
 def write_csv_files(rows: DataFrame, folder: str) -> bool:
     """Write each row to a headed CSV file named by its ``file_name`` column, without a shuffle.
@@ -27,14 +23,13 @@ def write_csv_files(rows: DataFrame, folder: str) -> bool:
     and lie in numbered subfolders, which ``read_csv`` reads as one. Returns whether a field holds a
     line break, in which case the files must be read as ``multiline``.
     """
-    spark = rows.sparkSession
-    files = FileSystem(spark, folder)
+    files = FileSystem(rows.sparkSession, folder)
     text, line_breaks = F.concat_ws("", *rows.columns), Observation()
     broken_rows = F.count_if(text.contains("\n") | text.contains("\r")).alias("rows")
     writer = _writer_by_name(rows.observe(line_breaks, broken_rows)).options(
         **CSV_OPTIONS, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    with files.staging_folder(folder) as staging, overridden(spark, _UNSORTED_WRITES):
+    with files.staging_folder(folder) as staging:
         writer.csv(staging)
         for name, pieces in _staged_files(files, staging):
             for number, piece in enumerate(pieces):
@@ -49,11 +44,10 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     Tasks write equal ranges of lines, and the storage joins the pieces of a file that spans several
     ranges. Storage that cannot join files has to get each file from a single writer.
     """
-    spark = lines.sparkSession
-    files = FileSystem(spark, folder)
+    files = FileSystem(lines.sparkSession, folder)
     cut_by = ["file_name", "line_no"] if files.can_join_files(folder) else ["file_name"]
     ordered = (
-        lines.repartitionByRange(shuffle_partitions(spark), *cut_by)
+        lines.repartitionByRange(*cut_by)
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
     )

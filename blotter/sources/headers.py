@@ -1,27 +1,32 @@
 """Reading CSV files by the names in their headers instead of by position."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from blotter.functions.fields import comparable_name, conversions, line_fields, split_fields
+from blotter.functions.fields import conversions, line_fields, split_fields
 from blotter.functions.lineage import scanned_file_name
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialise_measured
 from blotter.sources.csv_files import CSV_OPTIONS
 from blotter.sources.landing import first_lines, scan_lines
 
+# Names are compared by their ASCII letters and digits alone, in lower case.
+_IGNORED = "[^A-Za-z0-9]"
+
 
 def header_names(line: Column | str) -> Column:
     """The fields of a header line, reduced so that ``"Crime ID"`` equals ``crime_id``."""
-    return F.transform(split_fields(line), comparable_name)
+    fields = split_fields(line)
+    return F.transform(fields, lambda name: F.lower(F.regexp_replace(name, _IGNORED, "")))
 
 
 def declared_names(names: Sequence[str]) -> Column:
     """Column names in the form that ``header_names`` gives."""
-    return F.transform(F.lit(list(names)), comparable_name)
+    return F.lit([re.sub(_IGNORED, "", name).lower() for name in names])
 
 
 def read_by_header(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

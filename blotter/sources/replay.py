@@ -6,7 +6,7 @@ to try out a change.
 
 import math
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -45,18 +45,19 @@ class LandingReplay:
         write_text_files(lines, self._waiting)
 
         # One entry per file, as in the listing that Spark itself keeps of a folder that it reads.
-        self._listing = (
-            lines.groupBy("file_name")
-            .agg(month_start(F.min("landed_at")), utc_seconds(F.max("modified_at")))
-            .collect()
+        listing = lines.groupBy("file_name").agg(
+            month_start(F.min("landed_at")), utc_seconds(F.max("modified_at"))
         )
-        self.months: list[date] = sorted({month for _, month, _ in self._listing})
-        self.files_per_batch = max(math.ceil(len(self._listing) / BATCHES), 1)
-
-    def land(self, months: Collection[date]) -> None:
-        """Land the files of these months, with their archived modification times."""
-        for name, month, modified in self._listing:
-            if month in months:
+        self._due: dict[date, dict[str, int]] = {}
+        for name, month, modified in listing.collect():
+            self._due.setdefault(month, {})[name] = modified
+        self.months = sorted(self._due)
+        self.files_per_batch = max(math.ceil(sum(map(len, self._due.values())) / BATCHES), 1)
+
+    def land(self, months: Iterable[date]) -> None:
+        """Land the files of these months that still wait, with their archived modification time."""
+        for month in months:
+            for name, modified in self._due.pop(month, {}).items():
                 self._files.set_modified(f"{self._waiting}/{name}", modified)
                 self._files.move(f"{self._waiting}/{name}", f"{self.folder}/{name}")
 

@@ -5,20 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.fields import canonical
-from blotter.settings import overridden
+from blotter.operators.joins import narrow_to_keys
 from blotter.sources.deliveries import stream_landing
-from blotter.streaming.sinks import append_to_folder
+from blotter.streaming.sinks import append_to_folder, for_each_batch
 from blotter.street import STREET_FIELDS, STREET_SCHEMA
-
-# State with an entry per row outgrows the heap, so it is kept on disk in RocksDB. A batch uploads
-# only its changes, and does without the extra read per write that counting the entries takes.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from blotter.tables.versioned import VersionedTable
 
 
 def ingest_landing(
@@ -35,19 +26,26 @@ def ingest_landing(
 
 
 def ingest_without_resent_rows(
-    stream: DataFrame, bronze_folder: str, checkpoint: str, interval: str | None = None
+    stream: DataFrame, bronze: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append street rows, except exact copies of a row with an id that came before.
 
     Revisions pass, and so do all rows without an id, which may be different incidents. Copies can
-    come years apart, so nothing is forgotten; the state holds a 32-byte digest per row.
+    come years apart, so bronze itself is the memory: it stores a ``digest`` beside each row.
     """
-    rows = stream.select(*STREET_FIELDS)
-    has_id = F.col("crime_id").isNotNull()
-    first_copies = rows.where(has_id).withColumn("digest", _digest()).dropDuplicates(["digest"])
-    passing = first_copies.drop("digest").unionByName(rows.where(~has_id))
-    with overridden(stream.sparkSession, _LARGE_STATE):
-        return append_to_folder(passing, bronze_folder, checkpoint, interval)
+
+    # A stream's own dropDuplicates would send all copies of a row to one task. In a batch, every
+    # task first drops the copies that it holds.
+    def append_new_rows(batch: DataFrame, label: str) -> None:
+        identified = batch.where(F.isnotnull("crime_id"))
+        new_rows = identified.withColumn("digest", _digest()).dropDuplicates(["digest"])
+        if bronze.head():
+            seen = narrow_to_keys(bronze.read(), identified.select("crime_id"), batch.count())
+            new_rows = new_rows.join(seen.select("digest").hint("merge"), "digest", "left_anti")
+        anonymous = batch.where(F.isnull("crime_id"))
+        bronze.append(anonymous.unionByName(new_rows, allowMissingColumns=True), label)
+
+    return for_each_batch(stream.select(*STREET_FIELDS), append_new_rows, checkpoint, interval)
 
 
 def _digest() -> Column:

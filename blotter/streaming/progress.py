@@ -2,32 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from blotter.filesystem import FileSystem
 from blotter.functions.lineage import decode_file_name
+from blotter.operators.stacking import figures
 from blotter.sources.landing import list_files
 from blotter.tables.changes import append_compacting
 from blotter.tables.versioned import VersionedTable
 
-_LOG_COLUMNS = (
-    "batch_id long, started_at timestamp, duration_ms long, rows long, files long, bytes long, "
-    "backlog_files long, backlog_bytes long"
-)
+# What Spark reports about a batch, and what is found from the files.
+_REPORTED = "batch_id long, started_at timestamp, duration_ms long, rows long"
+_FOUND = "files long, bytes long, backlog_files long, backlog_bytes long"
 
 
 def taken_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     """``file_name``, ``path`` and ``batch_id`` of every file that a stream has taken."""
     source_log = f"{checkpoint}/sources/0"
-    started = FileSystem(spark, source_log).exists(source_log)
+    files = FileSystem(spark, source_log)
+    # Naming each entry keeps Spark from mistaking an earlier look at the folder for a later one.
+    entries = files.names(source_log) if files.exists(source_log) else []
     # The log has "file:///a%20b" where a listing has "file:/a b".
     path = F.regexp_replace(decode_file_name(F.col("path")), r"\A(\w+):///", "$1:/")
     return (
         spark.read.option("ignoreMissingFiles", True)
-        .json([source_log] if started else [], "path string, batchId long")
+        .json([f"{source_log}/{entry}" for entry in entries], "path string, batchId long")
         .where(F.col("path").isNotNull())
         .distinct()
         .select(
@@ -62,7 +64,7 @@ def log_progress(
                 append_compacting(log, _describe(log.spark, finished, landing, checkpoint))
                 last_logged = finished[-1].batchId
     if log.head() is None:
-        log.create(log.spark.createDataFrame([], _LOG_COLUMNS))
+        log.create(figures(log.spark, f"{_REPORTED}, {_FOUND}"))
 
 
 def _finished_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
@@ -87,14 +89,8 @@ def _describe(
     with_backlog = per_batch.withColumns(
         {f"backlog_{unit}": F.zeroifnull(F.sum(unit).over(later)) for unit in ("files", "bytes")}
     )
-    reported = spark.tvf.inline(F.array(*map(_as_struct, batches)))
-    return reported.join(with_backlog, "batch_id", "left")
-
-
-def _as_struct(progress: StreamingQueryProgress) -> Column:
-    return F.struct(
-        F.lit(progress.batchId).cast("long").alias("batch_id"),
-        F.lit(progress.timestamp).cast("timestamp").alias("started_at"),
-        F.lit(progress.durationMs["triggerExecution"]).cast("long").alias("duration_ms"),
-        F.lit(progress.numInputRows).cast("long").alias("rows"),
-    )
+    reported = [
+        (batch.batchId, batch.timestamp, batch.durationMs["triggerExecution"], batch.numInputRows)
+        for batch in batches
+    ]
+    return figures(spark, _REPORTED, reported).join(with_backlog, "batch_id", "left")

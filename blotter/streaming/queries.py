@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.plans.cleanse import INCIDENT_COLUMNS, SILVER_NAMES
+from blotter.plans.landing_job import LandingJob
 from blotter.plans.silver import merged_silver
 from blotter.scratch import new_folder
 from blotter.sources.deliveries import read_bronze, stream_landing
@@ -17,7 +18,6 @@ from blotter.sources.replay import replaying
 from blotter.streaming import bronze, reports, silver
 from blotter.streaming.open_cases import publish_stale_cases
 from blotter.streaming.outcomes import publish_outcome_counts
-from blotter.streaming.progress import log_progress, taken_files
 from blotter.streaming.sinks import append_to_folder
 from blotter.street import ARRIVAL_ORDER, STREET_FIELDS
 from blotter.tables.warehouse import Warehouse
@@ -29,13 +29,13 @@ _CASE_FIELDS = ("crime_id", "crime_type", "last_outcome_category", *ARRIVAL_ORDE
 
 def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table after streaming the CSV files that had landed and those that came later."""
-    folder, checkpoint = new_folder(spark, "bronze"), _new_checkpoint(spark)
+    job = LandingJob(Warehouse.scratch(spark))
     with replaying(spark, sf_dir) as replay:
         landing = replay.empty_landing()
         for months in (landing.months[:1], landing.months[1:]):
             landing.land(months)
-            bronze.ingest_landing(spark, landing.folder, folder, checkpoint).awaitTermination()
-    return read_bronze(spark, folder).select(*STREET_FIELDS)
+            job.ingest(landing.folder)
+    return job.bronze()
 
 
 def committed_rows_per_force(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,30 +64,22 @@ def streamed_rows_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def files_taken_per_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The one batch that took each file when the ingest is resumed after every month's files."""
-    folder, checkpoint = new_folder(spark, "bronze"), _new_checkpoint(spark)
+    job = LandingJob(Warehouse.scratch(spark))
     with replaying(spark, sf_dir) as replay:
         landing = replay.empty_landing()
         for month in landing.months:
             landing.land([month])
-            bronze.ingest_landing(spark, landing.folder, folder, checkpoint).awaitTermination()
-    return taken_files(spark, checkpoint).drop("path")
+            job.ingest(landing.folder)
+    return job.taken_files().drop("path")
 
 
 def stream_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Files, bytes, rows, duration and remaining backlog of every batch of the landing stream."""
-    warehouse, checkpoint = Warehouse.scratch(spark), _new_checkpoint(spark)
-    log = warehouse.table("gold", "ingest_progress")
+    job = LandingJob(Warehouse.scratch(spark))
     with replaying(spark, sf_dir) as replay:
         landing = replay.full_landing()
-        query = bronze.ingest_landing(
-            spark,
-            landing.folder,
-            warehouse.path("bronze", "street"),
-            checkpoint,
-            landing.files_per_batch,
-        )
-        log_progress(query, landing.folder, checkpoint, log)
-    return log.read()
+        job.follow(landing.folder, interval=None, files_per_batch=landing.files_per_batch)
+    return job.progress.read()
 
 
 def stream_feed_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,9 +91,9 @@ def stream_feed_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_drop_resent_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table after appending the feed without its exact copies."""
-    folder = new_folder(spark, "bronze")
-    _play_feed(spark, sf_dir, STREET_FIELDS, bronze.ingest_without_resent_rows, folder)
-    return read_bronze(spark, folder).select(*STREET_FIELDS)
+    table = Warehouse.scratch(spark).table("bronze", "street_without_copies")
+    _play_feed(spark, sf_dir, STREET_FIELDS, bronze.ingest_without_resent_rows, table)
+    return table.read().select(*STREET_FIELDS)
 
 
 def stream_silver_append(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.latest import latest_per_key
 from blotter.operators.merge import MergeRules, from_source
+from blotter.operators.partitions import gather
 from blotter.plans.cleanse import SILVER_SCHEMA, arrived_after, cleanse_feed
 from blotter.streaming.sinks import append_to_folder, for_each_batch
 from blotter.street import ARRIVAL_ORDER
@@ -44,7 +45,7 @@ def merge_latest(silver: VersionedTable, batch: DataFrame, label: str | None = N
     """
     latest = latest_per_key(batch, "crime_id", ARRIVAL_ORDER)
     if silver.head() is None:
-        return silver.create(latest, label)
+        return silver.create(gather(latest, silver.partition_by), label)
     # The closing mark keeps an id made of digits apart from a record number.
     identity = F.coalesce(F.concat("crime_id", F.lit("#")), F.col("record_id").cast("string"))
     values = from_source(batch.columns)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join, unmatched
-from blotter.operators.merge import ACTION, INSERTED, KEPT, MergeRules, is_among, merge
+from blotter.operators.merge import ACTION, INSERTED, KEPT, MergeRules, merge
+from blotter.operators.partitions import gather, is_among
 from blotter.scratch import persisted
 from blotter.settings import COMPACT_AFTER, setting
 from blotter.tables.history import Commit
@@ -40,14 +41,20 @@ def insert_unmatched(
     table: VersionedTable, source: DataFrame, keys: Sequence[str], label: str | None = None
 ) -> Commit:
     """Append the source rows whose key is null or not stored. No stored file is rewritten."""
-    return table.find(label) or table.append(unmatched(source, table.read(), keys), label)
+    if done := table.find(label):
+        return done
+    return table.append(gather(unmatched(source, table.read(), keys), table.partition_by), label)
 
 
-def replace_matching(table: VersionedTable, obsolete: DataFrame, rows: DataFrame) -> Commit:
+def replace_matching(
+    table: VersionedTable, obsolete: DataFrame, rows: DataFrame, label: str | None = None
+) -> Commit:
     """Delete the stored rows that equal a row of ``obsolete`` in its columns, and add ``rows``.
 
     Only the partitions that lose a row are rewritten.
     """
+    if done := table.find(label):
+        return done
     base = table.commit()
     stored, marks = table.read(base.version), obsolete.distinct().withColumn("_gone", F.lit(True))
     marked = lookup_join(stored, marks, obsolete.columns, "left")
@@ -57,10 +64,8 @@ def replace_matching(table: VersionedTable, obsolete: DataFrame, rows: DataFrame
     replacement = survivors.select(*stored.columns, F.lit(KEPT).alias(ACTION)).unionByName(
         rows.withColumn(ACTION, F.lit(INSERTED))
     )
-    staged = table.stage(
-        replacement, "REPLACE", base=base, replacing=deletions, rows_deleted=sum(deletions.values())
-    )
-    return table.publish(staged)
+    rows_deleted = sum(deletions.values())
+    return table.publish(table.stage(replacement, "REPLACE", label, base, deletions, rows_deleted))
 
 
 def overwrite_unless_current(table: VersionedTable, rows: DataFrame, label: str) -> Commit:

@@ -36,6 +36,8 @@ class VersionedTable:
     ``name`` is the ``database.table`` to keep pointed at the newest version. ``partition_by`` is a
     text column that is never empty, though it may be null; filters on it skip whole folders, and
     changes rewrite only the partitions that they touch. An existing table remembers both.
+
+    Rows are written as they come, without a shuffle (see ``blotter.operators.partitions.gather``).
     """
 
     def __init__(
@@ -218,9 +220,6 @@ class VersionedTable:
 
     def _write_files(self, rows: DataFrame, folder: str) -> tuple[list[str], dict[str, int]]:
         """Write ``rows`` under ``folder``; return the folders made and the rows per action."""
-        if self.partition_by:
-            # Rebalancing gives few files per partition, yet shares a large one among many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
         # Counting in the final stage keeps the counts exact when lost tasks are run again.
         action = F.col(ACTION) if ACTION in rows.columns else F.lit(INSERTED)
         counts = Observation()

@@ -4,8 +4,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.filesystem import FileSystem
 from blotter.operators.counts import count_rows
-from blotter.operators.stacking import stack
+from blotter.operators.stacking import figures, stack
 from blotter.scratch import new_folder
 from blotter.tables.catalog import ensure_database, quoted, table_names
 from blotter.tables.versioned import VersionedTable
@@ -37,6 +38,16 @@ class Warehouse:
         table.register()
         return table
 
+    def open_all(self) -> dict[str, VersionedTable]:
+        """Open every table under the root, which gives a new session's catalog all their names."""
+        files = FileSystem(self.spark, self.root)
+        return {
+            name: self.table(layer, name)
+            for layer in files.names(self.root)
+            for name in files.names(f"{self.root}/{layer}")
+            if VersionedTable(self.spark, self.path(layer, name)).head()
+        }
+
     def table_sizes(self) -> DataFrame:
         """The ``table_name`` and row ``count`` of every table registered in the database."""
         sizes = {
@@ -44,5 +55,5 @@ class Warehouse:
             for name in table_names(self.spark, self.database)
         }
         if not sizes:
-            return self.spark.createDataFrame([], "table_name string, count long")
+            return figures(self.spark, "table_name string, count long")
         return stack("table_name", sizes)

@@ -41,8 +41,9 @@ _QUICK_START = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session in which a task gets two attempts, so that tests can make the first one fail."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -1,5 +1,8 @@
 """The command line, from landed files to reports."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from blotter.cli import FAILED, FAULTY_DATA, OK, main
@@ -35,6 +38,38 @@ def test_merge_refuse_and_restore(blotter, target, warehouse, tmp_path):
     assert code == OK and "|RESTORE|0|0|0|6|" in output and "|UPSERT|1|3|0|9|" in output
 
 
+def test_quarantine_reissue_and_sql(blotter, target, warehouse, tmp_path):
+    may, faulty = land(tmp_path / "may.csv", MAY), land(tmp_path / "faulty.csv", JUNE + MAY[:1])
+    assert blotter("merge", "--quarantine", *target, may, faulty)[0] == OK
+    code, output = blotter("reissue", *target, land(tmp_path / "corrected/may.csv", MAY[:2]))
+    assert code == OK and "|silver|NULL|NULL|NULL|5|" in output
+
+    warehouse.spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+    statement = f"""
+        SELECT crime_id, count(*) FROM {warehouse.database}.crime_conflicts GROUP BY ALL
+        UNION SELECT operation, rows_deleted FROM crime_silver_history"""
+    code, output = blotter("sql", *target, statement)
+    assert code == OK and "|a1|2|" in output and "|REPLACE|6|" in output
+
+
+def test_rebuilding_while_the_stream_runs(blotter, target, spark, tmp_path):
+    land(tmp_path / "landing/may.csv", MAY)
+    with ThreadPoolExecutor() as pool:
+        arguments = ["follow", *target, "--every", "1 second", str(tmp_path / "landing")]
+        following = pool.submit(main, arguments)
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            code, output = blotter("rebuild", *target)
+        finally:
+            stream.stop()
+    assert code == following.result() == OK and "|silver|NULL|NULL|NULL|6|" in output
+    statement = f"SELECT files, rows, backlog_files FROM {target[-1]}.ingest_progress"
+    assert "|1|8|0|" in blotter("sql", *target, statement)[1]
+
+
 def test_check_and_ingest(blotter, target, tmp_path):
     landing = tmp_path / "landing"
     land(landing / "may.csv", MAY, days_old=1)

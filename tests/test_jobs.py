@@ -7,7 +7,7 @@ import pytest
 from blotter.plans import gold, silver
 from blotter.plans.change_feed import publish_changes, update_outcome_counts
 from blotter.plans.cleanse import cleanse
-from blotter.plans.landing_job import LandingJob
+from blotter.plans.landing_job import LandingJob, run_landing_job
 from blotter.plans.merge_job import MergeJob, run_merge_job
 from blotter.sources.deliveries import read_delivery
 from blotter.streaming.bronze import ingest_landing
@@ -156,31 +156,32 @@ def test_the_landing_job_takes_each_file_name_once(warehouse, tmp_path):
     ]
     for (name, lines, days_old), bronze_rows in steps:
         land(landing / name, lines, days_old)
-        job = LandingJob(warehouse, str(landing))
-        job.ingest()
+        job = LandingJob(warehouse)
+        job.ingest(str(landing))
         assert job.bronze().count() == bronze_rows
 
 
 def test_the_landing_job_counts_revisions_twice_and_survives_a_crash(warehouse, tmp_path):
-    job = LandingJob(warehouse, str(tmp_path / "landing"))
+    job, landing = LandingJob(warehouse), str(tmp_path / "landing")
     land(tmp_path / "landing/may.csv", MAY)
     land(tmp_path / "landing/june.csv", JUNE)
-    job.run(files_per_batch=1)
+    run_landing_job(job.spark, landing, warehouse.root, warehouse.database, files_per_batch=1)
     forget_last_batch(job.checkpoint)
-    assert borough_report(job.run()) == {"Luton": 4, "Bedford": 2, "Central Bedfordshire": 1}
+    reports = run_landing_job(job.spark, landing, warehouse.root, warehouse.database)
+    assert borough_report(reports) == {"Luton": 4, "Bedford": 2, "Central Bedfordshire": 1}
     assert job.status().first() == (2, 13, 10)
     assert job.silver.commit().version == 0
 
 
 def test_files_of_an_unfinished_batch_are_not_read_and_the_batch_is_redone(warehouse, tmp_path):
-    job = LandingJob(warehouse, str(tmp_path / "landing"))
+    job, landing = LandingJob(warehouse), str(tmp_path / "landing")
     land(tmp_path / "landing/may.csv", MAY, days_old=1)
     land(tmp_path / "landing/june.csv", JUNE)
-    job.ingest(files_per_batch=1)
+    job.ingest(landing, files_per_batch=1)
     forget_last_batch(job.checkpoint)
     forget_last_batch(job.bronze_folder, log="_spark_metadata")
     assert job.bronze().count() == 8
-    job.ingest()
+    job.ingest(landing)
     assert job.bronze().count() == 13
 
 

@@ -7,8 +7,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import lookup_join, narrow_to_keys, unmatched
+from blotter.operators.hot_keys import HotKeys
+from blotter.operators.joins import ShuffleJoin, lookup_join, narrow_to_keys, unmatched
 from blotter.operators.merge import MergeConflict, MergeRules, from_source, merge, upsert
+from blotter.settings import HOT_KEY_ROWS, overridden
 from tests.helpers import bag, frame
 
 PAIRS = "key int, value string"
@@ -63,6 +65,14 @@ def test_merge_reports_what_happened_to_each_row(spark, join_route):
     }
 
 
+def test_a_small_source_with_hot_keys(spark):
+    target = [(1, "a"), (2, "b"), (2, "c"), (3, "d"), (5, "e"), (5, "e"), (None, "f")]
+    source = [(2, "x"), (3, None), (4, "y"), (4, "y"), (None, "z")]
+    with overridden(spark, {HOT_KEY_ROWS: "2"}):
+        merged = upsert(frame(spark, PAIRS, target), frame(spark, PAIRS, source), OVERWRITE)
+    assert bag(merged) == bag(merged_by_hand(target, source)[0])
+
+
 def test_identical_rows_for_a_stored_key_conflict_too(spark, join_route):
     target, source = [(1, "a"), (1, "b"), (2, "c")], [(1, "x")] * 3 + [(2, "y")]
     with pytest.raises(MergeConflict) as refusal:
@@ -111,13 +121,24 @@ def test_assigning_an_unknown_column_is_an_error(spark):
         upsert(rows, rows, MergeRules(["key"], {"valeu": "src.value"}))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, join_route, how):
     rows = frame(spark, PAIRS, [(1, "a")] * 5 + [(2, "b"), (3, "c")] + [(None, "d"), (4, "e")] * 3)
     lookup = frame(spark, "key int, name string", [(1, "one"), (2, None), (9, "nine"), (None, "?")])
     assert bag(lookup_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))
 
 
+def test_a_full_join_with_hot_keys_on_both_sides_equals_a_plain_one(spark):
+    left = frame(spark, PAIRS, [(1, "a"), (2, "b"), (None, "c")] * 3 + [(3, "d"), (4, "e")])
+    names = [(1, "one"), (3, "three"), (8, "eight"), *[(9, "nine"), (None, "?")] * 3]
+    right = frame(spark, "key int, name string", names)
+    with overridden(spark, {HOT_KEY_ROWS: "3"}):
+        hot = HotKeys.find(left.select("key").union(right.select("key")), ["key"])
+    assert len(hot.hashes) == 4
+    joined = ShuffleJoin(hot).join(left, right, ["key"], "full")
+    assert bag(joined) == bag(left.join(right, "key", "full"))
+
+
 def test_unmatched_keeps_repeats_and_null_keys(spark, join_route):
     target = frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "c"), (None, "d")])
     new_rows = [(3, "x"), (3, "x"), (4, "y"), (None, "z"), (None, "z")]

@@ -4,15 +4,17 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
-from blotter.operators.merge import MergeRules, from_source, upsert
+from blotter.operators.merge import MergeRules, from_source, merge, upsert
+from blotter.operators.partitions import gather
 from blotter.operators.sequences import runs
 from blotter.plans import step_queries as steps
 from blotter.quality import queries as quality
 from blotter.reports import queries as reports
-from blotter.scratch import materialise, persisted, shared_folder
+from blotter.scratch import materialise, materialise_measured, persisted, shared_folder
 from blotter.settings import BROADCAST_BYTES, overridden
 from tests.helpers import NO_COALESCING, plan_of
 
@@ -81,12 +83,40 @@ def test_a_merge_spreads_a_hot_stored_key_and_many_null_keys(spark, skewed):
     assert largest_task(merged) < ROWS / 6
 
 
+def test_a_small_merge_shuffles_only_the_rows_that_it_changes(spark, skewed):
+    target = skewed.withColumns({"part": F.lit("may"), "task": F.spark_partition_id()})
+    source = spark.sql("SELECT 1L AS key, 'june' AS part")
+    rows = merge(target, source, MergeRules(["key"], from_source(["part"])), "part").rows
+    kept = rows.where("_action = 'kept'").groupBy("task", F.spark_partition_id()).count()
+    assert sorted(row["count"] for row in kept.collect()) == [ROWS // 8 - 1] + [ROWS // 8] * 7
+
+
+def test_gathering_gives_a_partition_neither_one_writer_nor_all(spark, skewed):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "40"}):
+        scattered = skewed.withColumn("part", F.lit("may")).repartition("value")
+        tasks = gather(scattered, "part").groupBy(F.spark_partition_id()).count().collect()
+    assert 4 <= len(tasks) <= 8 and sum(task["count"] for task in tasks) == ROWS
+
+
 def test_runs_of_a_hot_key_are_found_by_many_tasks(skewed):
     found = runs(skewed.withColumn("step", F.col("value")), "key", ["step"], "value")
     assert found.agg(F.max("position")).first()[0] == ROWS // 3
     assert largest_task(found) < ROWS / 6
 
 
+def test_tasks_that_die_halfway_leave_rows_and_counts_exact(spark, warehouse):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This failure is made up for the test")
+
+    rows = spark.range(0, ROWS, 1, 3).mapInArrow(fail_on_first_attempt, "id long")
+    table = warehouse.table("silver", "numbers")
+    assert table.create(rows).table_rows == table.read().distinct().count() == ROWS
+    stored, measured = materialise_measured(rows, rows=F.count("*"))
+    assert measured["rows"] == stored.count() == table.read().count() == ROWS
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     materialise(spark.range(3))
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()

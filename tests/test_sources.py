@@ -5,7 +5,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from blotter.filesystem import FileSystem
 from blotter.settings import overridden
@@ -20,7 +19,7 @@ from blotter.streaming.sinks import for_each_batch
 from blotter.street import STREET_SCHEMA
 from tests.archives import HEADER
 from tests.deliveries import MAY, land
-from tests.helpers import bag, frame, plan_of
+from tests.helpers import NO_COALESCING, bag, frame, plan_of
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "700"}
 LINES = "file_name string, line_no long, line string"
@@ -69,7 +68,8 @@ def test_text_files_are_written_byte_for_byte(spark, tmp_path, monkeypatch, can_
     monkeypatch.setattr(FileSystem, "can_join_files", lambda *_: can_join)
     files = {"long é.csv": [f"line {n}" for n in range(500)], "short.csv": ["", ' "a" ', ""]}
     rows = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines)]
-    write_text_files(frame(spark, LINES, rows[::-1]), str(tmp_path))
+    with overridden(spark, NO_COALESCING):
+        write_text_files(frame(spark, LINES, rows[::-1]), str(tmp_path))
     written = {path.name: path.read_text(encoding="utf-8") for path in tmp_path.iterdir()}
     assert written == {name: "\n".join(lines) + "\n" for name, lines in files.items()}
 
@@ -129,5 +129,5 @@ def test_a_replayed_feed_arrives_whole_in_several_batches(spark, awkward_archive
             ).awaitTermination()
         was_copied = any(Path(replay.folder).iterdir())
     assert len(batches) == BATCHES and was_copied == (files < BATCHES)
-    assert bag(sum(batches, [])) == bag(feed.select(F.col("record_id")))
+    assert bag(sum(batches, [])) == bag(feed.select("record_id"))
     assert not Path(replay.folder).exists()

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from blotter.plans.silver import backfill, merged_silver
 from blotter.settings import COMPACT_AFTER, overridden
 from blotter.sources.archive import FEED_SCHEMA
-from blotter.sources.deliveries import read_bronze, stream_landing
+from blotter.sources.deliveries import stream_landing
 from blotter.sources.expected_sql import FILE_INVENTORY
 from blotter.streaming import bronze, queries, reports, silver
 from blotter.streaming.open_cases import publish_stale_cases
@@ -83,9 +83,10 @@ def test_appended_silver_has_each_row_once(play, spark, tmp_path):
     assert bag(rows.select("source_file")) == {("0.csv",): 4, ("2.csv",): 3, ("3.csv",): 2}
 
 
-def test_copies_are_remembered_across_restarts(play, spark, tmp_path):
-    play(bronze.ingest_without_resent_rows, str(tmp_path / "bronze"))
-    counts = read_bronze(spark, str(tmp_path / "bronze")).groupBy("crime_id").count()
+def test_copies_are_remembered_across_restarts(play, warehouse):
+    table = warehouse.table("bronze", "street")
+    play(bronze.ingest_without_resent_rows, table)
+    counts = table.read_by_name().groupBy("crime_id").count()
     expected = {"late": 2, "silent": 2, "revised": 2, None: 2, "ignored": 1, "repeated": 1}
     assert dict(counts.collect()) == expected
 
