@@ -16,7 +16,7 @@ class FileSystem:
         self._gateway = spark.sparkContext._gateway
         self._path = getattr(self._gateway.jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-        # Mounted disks come wrapped in a layer that adds checksum files and cannot join files.
+        # Mounted disks come wrapped in a layer that keeps a checksum file beside every file.
         if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
             self._fs = self._fs.getRawFileSystem()
 
@@ -44,21 +44,21 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path for Python's ``open`` if the storage is a mounted disk, and otherwise None."""
+        uri = self._fs.makeQualified(self._path(path)).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def can_join_files(self, folder: str) -> bool:
-        """Whether the storage offers ``join_files``, as HDFS and mounted disks do."""
+        """Whether files can be joined end to end, as on HDFS and mounted disks."""
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
-    def join_files(self, pieces: Sequence[str]) -> str:
-        """Have the storage join files of one folder end to end; return the path of the result."""
-        if len(pieces) == 1:
-            return pieces[0]
-        joined = f"{posixpath.dirname(pieces[0])}/joined-{uuid.uuid4().hex}"
-        sources = self._gateway.new_array(self._path, len(pieces))
-        for index, piece in enumerate(pieces):
-            sources[index] = self._path(piece)
-        self._fs.createNewFile(self._path(joined))
-        self._fs.concat(self._path(joined), sources)
-        return joined
+    def join_files(self, first: str, others: Sequence[str]) -> None:
+        """Attach other files of its folder to ``first``. HDFS does so without copying."""
+        sources = self._gateway.new_array(self._path, len(others))
+        for index, other in enumerate(others):
+            sources[index] = self._path(other)
+        self._fs.concat(self._path(first), sources)
 
     def set_modified(self, path: str, epoch_seconds: int) -> None:
         """Set a file's modification time."""

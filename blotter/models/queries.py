@@ -18,26 +18,29 @@ CUTOFF = date(2023, 7, 1)
 
 def outcome_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likely outcome of every incident with an id from the cutoff on, beside its own."""
-    model = Warehouse.scratch(spark).table("models", "outcome_model")
+    warehouse = Warehouse.scratch(spark)
     feed = Archive(spark, sf_dir).feed().dropna(subset=["crime_id"])
     cases = incidents(feed, "crime_id", "latest_outcome", "month", *FEATURES)
-    predictions = backtest_outcomes(cases, model, CUTOFF).predictions
-    return predictions.select("crime_id", "latest_outcome", "predicted_outcome", "probability")
+    trial = backtest_outcomes(cases, warehouse.table("models", "outcome_model"), CUTOFF)
+    trial.report(warehouse)
+    return trial.predictions.drop("month", *FEATURES)
 
 
 def borough_from_coordinates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The borough that coordinates suggest, for rows without one and rows from the cutoff on."""
-    model = Warehouse.scratch(spark).table("models", "borough_model")
+    warehouse = Warehouse.scratch(spark)
     feed = Archive(spark, sf_dir).feed().withColumn("borough", borough_of("lsoa_name"))
     rows = feed.select("record_id", "borough", "longitude", "latitude", "landed_at")
-    predictions = backtest_boroughs(rows, model, CUTOFF).predictions
-    return predictions.select("record_id", "borough", "predicted_borough")
+    trial = backtest_boroughs(rows, warehouse.table("models", "borough_model"), CUTOFF)
+    trial.report(warehouse)
+    return trial.predictions.select("record_id", "borough", "predicted_borough")
 
 
 def borough_count_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each borough's forecast and real incidents in the six months from the cutoff."""
-    rows = incidents(Archive(spark, sf_dir).feed(), "borough", "month")
-    return backtest_forecast(rows, CUTOFF).predictions.drop("last_year")
+    trial = backtest_forecast(incidents(Archive(spark, sf_dir).feed(), "borough", "month"), CUTOFF)
+    trial.report(Warehouse.scratch(spark))
+    return trial.predictions.drop("last_year")
 
 
 def incident_zone_centres(spark: SparkSession, sf_dir: str) -> DataFrame:

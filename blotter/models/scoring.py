@@ -7,24 +7,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.lineage import load_time
+from blotter.operators.stacking import figures
 from blotter.scratch import materialise_measured
+from blotter.tables.changes import append_compacting
+from blotter.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Evaluation:
-    """Stored ``predictions`` and their ``scores``; a score is None if nothing could be checked."""
+    """A model's stored ``predictions`` and ``scores``, which are None if nothing was checked."""
 
+    model: str
     predictions: DataFrame
     scores: Mapping[str, float | None]
 
+    def report(self, warehouse: Warehouse) -> None:
+        """Log the scores and add them to the table ``model_scores``, which shows their drift."""
+        logger.info("Held-out scores of the %s: %s", self.model, self.scores)
+        rows = [(self.model, name, value) for name, value in self.scores.items()]
+        scores = figures(warehouse.spark, "model string, score string, value double", rows)
+        table = warehouse.table("models", "model_scores")
+        append_compacting(table, scores.withColumn("timestamp", load_time()))
 
-def evaluate(subject: str, predictions: DataFrame, **scores: Column) -> Evaluation:
-    """Compute ``predictions`` once, and measure and log the named aggregates over them."""
-    evaluation = Evaluation(*materialise_measured(predictions, **scores))
-    logger.info("Held-out scores of the %s: %s", subject, evaluation.scores)
-    return evaluation
+
+def evaluate(model: str, predictions: DataFrame, **scores: Column) -> Evaluation:
+    """Compute ``predictions`` once, and measure the named aggregates over them."""
+    return Evaluation(model, *materialise_measured(predictions, **scores))
 
 
 def accuracy_scores(predicted: str, truth: Column) -> dict[str, Column]:

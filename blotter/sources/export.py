@@ -4,10 +4,14 @@ Executors write the content to a hidden folder, and a long file is shared among
 Finished files are then renamed into place, so a reader of the folder never sees half a file.
 """
 
-from collections.abc import Iterator
+import fcntl
+import os
+import shutil
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.filesystem import FileSystem
@@ -38,23 +42,51 @@ def write_csv_files(rows: DataFrame, folder: str) -> bool:
     return line_breaks.get["rows"] > 0
 
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
+def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int = 100_000) -> None:
     """Write each ``file_name`` as one file: every ``line`` by ``line_no``, ended by a line feed.
 
-    Tasks write equal ranges of lines, and the storage joins the pieces of a file that spans several
-    ranges. Storage that cannot join files has to get each file from a single writer.
+    Tasks write about equal ranges of lines. A file longer than ``lines_per_piece`` may span several
+    ranges, and its pieces are joined afterwards. Storage that cannot join files, such as an object
+    store, has to get each file from a single task.
     """
-    files = FileSystem(lines.sparkSession, folder)
-    cut_by = ["file_name", "line_no"] if files.can_join_files(folder) else ["file_name"]
-    ordered = (
-        lines.repartitionByRange(*cut_by)
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
-    )
+    spark = lines.sparkSession
+    files = FileSystem(spark, folder)
+    piece = F.floor(F.col("line_no") / lines_per_piece)
+    cut_by = ["file_name", piece] if files.can_join_files(folder) else ["file_name"]
+    ordered = lines.repartitionByRange(*cut_by).sortWithinPartitions("file_name", "line_no")
     with files.staging_folder(folder) as staging:
-        _writer_by_name(ordered).text(staging, lineSep="\n")
-        for name, pieces in _staged_files(files, staging):
-            files.move(files.join_files(pieces), f"{folder}/{name}")
+        _writer_by_name(ordered.select("file_name", "line")).text(staging, lineSep="\n")
+        staged = dict(_staged_files(files, staging))
+        long_files = [pieces for pieces in staged.values() if len(pieces) > 1]
+        if files.mounted_path(folder):
+            _splice(spark, [[*map(files.mounted_path, pieces)] for pieces in long_files])
+        else:
+            for first, *others in long_files:
+                files.join_files(first, others)
+        for name, (first, *_) in staged.items():
+            files.move(first, f"{folder}/{name}")
+
+
+def _splice(spark: SparkSession, long_files: Sequence[Sequence[str]]) -> None:
+    """Have one task per piece copy it to its place in the first piece of its file.
+
+    For a mounted disk, Hadoop's own way of joining would pull every byte through this process.
+    """
+
+    def copy(source: str, target: str, offset: int) -> None:
+        with open(source, "rb") as piece, open(target, "r+b") as whole:
+            # The lock keeps network disks from rounding the write up to a neighbour's bytes.
+            fcntl.lockf(whole, fcntl.LOCK_EX, os.path.getsize(source), offset)
+            whole.seek(offset)
+            shutil.copyfileobj(piece, whole)
+
+    copies = [
+        (piece, pieces[0], offset)
+        for pieces in long_files
+        for piece, offset in zip(pieces[1:], accumulate(map(os.path.getsize, pieces)), strict=False)
+    ]
+    if copies:
+        spark.sparkContext.parallelize(copies, len(copies)).foreach(lambda task: copy(*task))
 
 
 def _writer_by_name(rows: DataFrame) -> DataFrameWriter:

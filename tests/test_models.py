@@ -63,7 +63,9 @@ def test_a_saved_outcome_model_backs_off_for_rare_and_unseen_features(spark, war
     ]
     model = warehouse.table("models", "outcomes")
     examples = frame(spark, f"{features}, month date, latest_outcome string", cases)
-    assert backtest_outcomes(examples, model, after).scores == {"checked_rows": 2, "accuracy": 0.5}
+    backtest_outcomes(examples, model, after).report(warehouse)
+    scores = warehouse.table("models", "model_scores").read().select("score", "value")
+    assert dict(scores.collect()) == {"checked_rows": 2, "accuracy": 0.5}
 
     expected = [
         ("Theft", "South", "Unseen", "Fined"),

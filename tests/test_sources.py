@@ -69,7 +69,7 @@ def test_text_files_are_written_byte_for_byte(spark, tmp_path, monkeypatch, can_
     files = {"long é.csv": [f"line {n}" for n in range(500)], "short.csv": ["", ' "a" ', ""]}
     rows = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines)]
     with overridden(spark, NO_COALESCING):
-        write_text_files(frame(spark, LINES, rows[::-1]), str(tmp_path))
+        write_text_files(frame(spark, LINES, rows[::-1]), str(tmp_path), lines_per_piece=50)
     written = {path.name: path.read_text(encoding="utf-8") for path in tmp_path.iterdir()}
     assert written == {name: "\n".join(lines) + "\n" for name, lines in files.items()}
 
