@@ -130,9 +130,9 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Turn a landing folder into an archive, which reports, checks and models can read."""
+    """Add newly landed files to an archive, which reports, checks and models can read."""
     archive = archive_landing(spark, options.landing, options.archive)
-    print(f"Archived {archive.feed().count()} rows")
+    print(f"The archive holds {archive.feed().count()} rows")
     return OK
 
 
@@ -219,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild", _rebuild, session, warehouse)
     add("sql", _sql, session, warehouse).add_argument("statement")
     add("check", _check, session, landing)
-    add("archive", _archive, session, landing).add_argument("archive", help="a new folder")
+    add("archive", _archive, session, landing).add_argument("archive", help="the archive's folder")
     add("history", _history, session, table)
     add("restore", _restore, session, table).add_argument("version", type=int)
     query = add("query", _query, session)

@@ -29,8 +29,9 @@ class FileSystem:
         return self._fs.exists(self._path(path))
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
-        """The sorted names directly in ``folder`` that start with ``prefix`` and are not hidden."""
-        listed = (item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
+        """The sorted, visible names in ``folder`` that start with ``prefix``, if it exists."""
+        items = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        listed = (item.getPath().getName() for item in items)
         return sorted(name for name in listed if name.startswith(prefix) and name[0] != ".")
 
     def make_folder(self, folder: str) -> None:

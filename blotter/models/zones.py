@@ -25,8 +25,8 @@ def find_zones(rows: DataFrame, zones: int = 20, iterations: int = 10) -> DataFr
     share a map point become one weighted point. An iteration is one pass over those points that
     shuffles only each task's sums per zone.
     """
-    points = rows.where(has_usable_coordinates()).groupBy("longitude", "latitude").count()
-    with persisted(points):
+    weighted = rows.where(has_usable_coordinates()).groupBy("longitude", "latitude").count()
+    with persisted(materialise(weighted)) as points:
         centres = _seed_centres(points, zones)
         if not centres:
             return figures(rows.sparkSession, _ZONE_COLUMNS)

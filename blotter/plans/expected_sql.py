@@ -183,6 +183,11 @@ WITH {BATCH_CTES}
 FROM loaded WHERE source_file NOT IN (SELECT file_name FROM street_reissue)
 UNION ALL FROM reissue"""
 
+REISSUE_GAINS_AND_LOSSES = f"""
+WITH earlier AS ({LOADED_SILVER}), later AS ({SILVER_AFTER_REISSUE})
+SELECT *, count(*) AS difference FROM (FROM later EXCEPT ALL FROM earlier) GROUP BY ALL
+UNION ALL SELECT *, -count(*) FROM (FROM earlier EXCEPT ALL FROM later) GROUP BY ALL"""
+
 ROLLBACK_STAGES = f"""
 WITH {_MERGE_CTES}
 SELECT stage, source_file, latest_outcome, count(*) AS count

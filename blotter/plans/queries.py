@@ -17,7 +17,7 @@ from blotter.sources.archive import FEED, INITIAL, REISSUE, UPDATE, Archive
 from blotter.sources.deliveries import read_delivery
 from blotter.sources.replay import replaying
 from blotter.street import REPORT_BOROUGHS
-from blotter.tables.changes import merge_into
+from blotter.tables.changes import compare_versions, merge_into
 from blotter.tables.versioned import VersionedTable
 from blotter.tables.warehouse import Warehouse
 
@@ -195,6 +195,14 @@ def replace_reissued_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table.read().drop("timestamp")
 
 
+def silver_version_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The silver rows gained and lost through the reissue, found from the two stored versions."""
+    archive = Archive(spark, sf_dir)
+    table = first_silver(archive)
+    reissued = silver.replace_files(table, archive.delivery_rows(REISSUE))
+    return compare_versions(table, 0, reissued.version, [*INCIDENT_COLUMNS, "source_file"])
+
+
 def silver_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows per file and outcome as ``loaded``, as ``merged``, and as ``restored`` afterwards."""
     archive = Archive(spark, sf_dir)

@@ -1,6 +1,13 @@
 """What the checks must return, stated independently in DuckDB SQL over an archive's tables."""
 
-from blotter.plans.expected_sql import BATCH_CTES, BOROUGH, FEED_CTES, HAS_OUTCOME, REPORT_BOROUGHS
+from blotter.plans.expected_sql import (
+    BATCH_CTES,
+    BOROUGH,
+    FEED_AS_SILVER,
+    FEED_CTES,
+    HAS_OUTCOME,
+    REPORT_BOROUGHS,
+)
 from blotter.sources.expected_sql import DECLARED_NAMES, DELIVERY_CTES, LANDING_CTES, STREET_COLUMNS
 from blotter.street import STREET_FIELDS
 
@@ -39,6 +46,10 @@ SELECT file_name, line_no, line, len(f)::INTEGER AS field_count,
               OR f[6] IS NOT NULL AND latitude IS NULL THEN 'bad_coordinate' END AS reason
 FROM landed_rows WHERE reason IS NOT NULL"""
 
+WELLFORMED_ROWS = f"""
+WITH {LANDING_CTES}
+SELECT {STREET_COLUMNS} FROM landed_rows ANTI JOIN ({MALFORMED_LINES}) USING (file_name, line_no)"""
+
 INVALID_RECORDS = f"""
 SELECT record_id, file_name,
        concat_ws(',',
@@ -49,6 +60,8 @@ SELECT record_id, file_name,
            CASE WHEN ({HAS_OUTCOME}) IS NOT TRUE THEN 'missing_outcome' END) AS reasons
 FROM street_feed WHERE reasons <> ''"""
 
+VALID_RECORDS = f"{FEED_AS_SILVER} ANTI JOIN ({INVALID_RECORDS}) USING (record_id)"
+
 DAMAGED_CUTS = f"""
 SELECT 'location' AS field, location AS raw_value, substr(location, 11) AS cut_value,
        count(*) AS row_count
@@ -87,6 +100,32 @@ usual AS (
     FROM pairs GROUP BY lsoa_code)
 FROM pairs JOIN usual USING (lsoa_code) WHERE borough <> usual_borough"""
 
+SPELLING_VARIANTS = """
+WITH spellings AS (
+    SELECT field, value, count(*) AS row_count, lower(trim(value, ' ')) AS plain
+    FROM (UNPIVOT street_feed
+          ON crime_id, falls_within, lsoa_name, crime_type, last_outcome_category
+          INTO NAME field VALUE value)
+    GROUP BY ALL),
+usual AS (
+    SELECT field, plain, first(value ORDER BY row_count DESC, value) AS usual_value,
+           max(row_count) AS usual_rows
+    FROM spellings GROUP BY ALL)
+SELECT * EXCLUDE (plain) FROM spellings JOIN usual USING (field, plain)
+WHERE value <> usual_value"""
+
+MISPLACED_POINTS = f"""
+WITH areas AS (
+    SELECT lsoa_code, (floor(longitude * 10) + 0.5) / 10 AS x,
+           (floor(latitude * 10) + 0.5) / 10 AS y
+    FROM street_feed WHERE {USABLE_COORDINATES} GROUP BY lsoa_code, x, y
+    QUALIFY row_number() OVER (PARTITION BY lsoa_code ORDER BY count(*) DESC, x, y) = 1)
+SELECT record_id, lsoa_code, longitude, latitude,
+       CASE WHEN abs(latitude - x) <= 0.5 AND abs(longitude - y) <= 0.5 THEN 'swapped'
+            WHEN {USABLE_COORDINATES} THEN 'distant' ELSE 'unusable' END AS fault
+FROM street_feed JOIN areas USING (lsoa_code)
+WHERE longitude + latitude IS NOT NULL AND (abs(longitude - x) > 0.5 OR abs(latitude - y) > 0.5)"""
+
 MERGE_PREVIEW = f"""
 WITH {BATCH_CTES},
 judged AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.stacking import stack
 from blotter.plans.cleanse import cleanse
-from blotter.quality import deliveries, files, reconciliation, records
+from blotter.quality import consistency, deliveries, files, reconciliation, records
 from blotter.sources.archive import INITIAL, REISSUE, UPDATE, Archive
 from blotter.tables.warehouse import Warehouse
 
@@ -53,7 +53,17 @@ def repeated_id_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def area_borough_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Small areas that the feed puts under more than one borough."""
-    return records.find_borough_conflicts(Archive(spark, sf_dir).feed())
+    return consistency.find_borough_conflicts(Archive(spark, sf_dir).feed())
+
+
+def spelling_variant_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids and names that miss their match or split a report's group only by case or padding."""
+    return consistency.find_spelling_variants(Archive(spark, sf_dir).feed())
+
+
+def misplaced_point_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records whose coordinates lie far from their small area, and whether they were swapped."""
+    return consistency.find_misplaced_points(Archive(spark, sf_dir).feed())
 
 
 def merge_preview(spark: SparkSession, sf_dir: str) -> DataFrame:

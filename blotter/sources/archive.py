@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from blotter.filesystem import FileSystem
 from blotter.functions.fields import conversions, line_fields, text_schema
 from blotter.operators.joins import lookup_join
+from blotter.sources.csv_files import ANY_FILE_AGE
 from blotter.sources.landing import data_lines, read_lines
 from blotter.street import STREET_FIELDS, STREET_SCHEMA
 
@@ -58,6 +60,11 @@ class Archive:
         """All delivered rows, typed, with their arrival."""
         return self.spark.read.schema(FEED_SCHEMA).parquet(self.location(FEED))
 
+    def feed_stream(self) -> DataFrame:
+        """The same as a stream, which also takes the rows that are archived later."""
+        reader = self.spark.readStream.schema(FEED_SCHEMA).options(**ANY_FILE_AGE)
+        return reader.parquet(self.location(FEED))
+
     def lines(self) -> DataFrame:
         """The lines of the landing folder."""
         return self.spark.read.schema(LINES_SCHEMA).parquet(self.location(LINES))
@@ -74,23 +81,33 @@ class Archive:
 
 
 def archive_landing(spark: SparkSession, landing: str, folder: str) -> Archive:
-    """Make a new archive in ``folder`` with the lines and the feed of the files in ``landing``.
+    """Add the new files in ``landing`` to the lines and the feed of the archive in ``folder``.
 
-    A row counts as landed when its file was last modified. Its ``record_id`` is the number that its
-    line would have if all files were joined in the order of their names.
+    A row counts as landed when its file was last modified. The feed is brought up to the stored
+    lines, so a run that stopped between the two tables is completed by the next.
     """
     archive = Archive(spark, folder)
-    lines = read_lines(spark, landing).withColumn("modified_at", F.col("landed_at"))
-    lines.write.parquet(archive.location(LINES))
+    for table in (LINES, FEED):
+        FileSystem(spark, folder).make_folder(archive.location(table))
+    # One name per file, as in the listing that Spark itself keeps of the landing folder.
+    archived = [name for (name,) in archive.lines().select("file_name").distinct().collect()]
+    new_lines = read_lines(spark, landing, archived).withColumn("modified_at", F.col("landed_at"))
+    new_lines.write.parquet(archive.location(LINES), mode="append")
+    new_records = _missing_records(archive.lines(), archive.feed())
+    new_records.write.parquet(archive.location(FEED), mode="append")
+    return archive
 
-    file_lengths = archive.lines().groupBy("file_name").count()
+
+def _missing_records(lines: DataFrame, feed: DataFrame) -> DataFrame:
+    """The rows of the files that ``feed`` lacks, numbered on from it by file name and line."""
+    fed_files = feed.select("file_name").distinct()
+    new_files = lines.groupBy("file_name").count().join(fed_files, "file_name", "left_anti")
+    last_id = feed.agg(F.zeroifnull(F.max("record_id"))).scalar()
     lines_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
-    offsets = file_lengths.select("file_name", lines_before.alias("lines_before"))
-    record_id = (F.col("lines_before") + F.col("line_no")).alias("record_id")
-    feed = (
-        lookup_join(data_lines(archive.lines()), offsets, ["file_name"])
+    offsets = new_files.select("file_name", (last_id + lines_before).alias("offset"))
+    record_id = (F.col("offset") + F.col("line_no")).alias("record_id")
+    return (
+        data_lines(lookup_join(lines, offsets, ["file_name"]))
         .select(record_id, line_fields("line", STREET_SCHEMA), "file_name", "landed_at")
         .withColumns(conversions(STREET_SCHEMA))
     )
-    feed.write.parquet(archive.location(FEED))
-    return archive

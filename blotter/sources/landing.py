@@ -1,5 +1,7 @@
 """A landing folder seen as a table of files, or as a table of numbered lines."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,16 +29,18 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+def scan_lines(spark: SparkSession, folder: str, skip: Collection[str] = ()) -> DataFrame:
     """Each ``line`` of each ``file_name``, with a ``place`` that sorts in file order.
 
     A folder does not record when a file appeared, so ``landed_at`` is its modification time.
+    Files named in ``skip`` are not opened.
     """
     place = F.struct(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    return spark.read.text(folder).select(
+    wanted = spark.read.text(folder).where(~scanned_file_name().isin(list(skip)))
+    return wanted.select(
         scanned_file_name().alias("file_name"),
         place.alias("place"),
         F.col("value").alias("line"),
@@ -44,13 +48,13 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, skip: Collection[str] = ()) -> DataFrame:
     """``file_name``, ``line_no`` (from 1), ``line`` and ``landed_at`` for all lines in a folder.
 
     Large files are read in blocks by many tasks. Only one count per block is shuffled to turn the
     places within blocks into line numbers.
     """
-    lines = materialise(scan_lines(spark, folder)).select("*", "place.*")
+    lines = materialise(scan_lines(spark, folder, skip)).select("*", "place.*")
     blocks = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )

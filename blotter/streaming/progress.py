@@ -22,9 +22,8 @@ _FOUND = "files long, bytes long, backlog_files long, backlog_bytes long"
 def taken_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     """``file_name``, ``path`` and ``batch_id`` of every file that a stream has taken."""
     source_log = f"{checkpoint}/sources/0"
-    files = FileSystem(spark, source_log)
     # Naming each entry keeps Spark from mistaking an earlier look at the folder for a later one.
-    entries = files.names(source_log) if files.exists(source_log) else []
+    entries = FileSystem(spark, source_log).names(source_log)
     # The log has "file:///a%20b" where a listing has "file:/a b".
     path = F.regexp_replace(decode_file_name(F.col("path")), r"\A(\w+):///", "$1:/")
     return (

@@ -21,10 +21,10 @@ def append_to_folder(
 ) -> StreamingQuery:
     """Append to Parquet files in ``folder``; reading that folder shows committed batches only."""
     spark = stream.sparkSession
-    written_before = FileSystem(spark, folder).exists(folder)
-    if written_before and not FileSystem(spark, checkpoint).exists(checkpoint):
+    written_before = FileSystem(spark, folder).names(folder)
+    if written_before and not FileSystem(spark, checkpoint).names(checkpoint):
         # Batches would be numbered from 0 again, and the sink silently skips numbers it has seen.
-        raise FileExistsError(f"{folder} exists, but its checkpoint {checkpoint} does not")
+        raise FileExistsError(f"{folder} is in use, but {checkpoint} holds no checkpoint")
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", folder)
     return _start(writer, checkpoint, interval)
 

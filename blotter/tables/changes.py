@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from blotter.operators.joins import lookup_join, unmatched
 from blotter.operators.merge import ACTION, INSERTED, KEPT, MergeRules, merge
 from blotter.operators.partitions import gather, is_among
+from blotter.operators.stacking import stack
 from blotter.scratch import persisted
 from blotter.settings import COMPACT_AFTER, setting
 from blotter.tables.history import Commit
@@ -106,3 +107,16 @@ def changes_between(table: VersionedTable, since: int, until: int) -> DataFrame:
             raise ValueError(f"Version {version} of {table.folder} was made by {operation}")
         changes = changes.unionByName(table.read_changes(version))
     return changes
+
+
+def compare_versions(
+    table: VersionedTable, old: int, new: int, columns: Sequence[str]
+) -> DataFrame:
+    """The values of ``columns`` that two versions hold unequally often, whatever came between.
+
+    ``difference`` is the number of such rows gained, negative if they were lost. Folders that the
+    versions share are not read.
+    """
+    sides = {-1: table.read_unshared(old, new), 1: table.read_unshared(new, old)}
+    totals = stack("_sign", sides).groupBy(*columns).agg(F.sum("_sign").alias("difference"))
+    return totals.where(F.col("difference") != 0)

@@ -84,8 +84,12 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         commit = self.commit(version)
-        schema = StructType.fromJson(commit.schema)
-        return self._scan(commit.folders, schema).select(*schema.names)
+        return self._scan(commit, commit.folders)
+
+    def read_unshared(self, version: int, other: int) -> DataFrame:
+        """The rows of a version, without the folders that it shares with an ``other`` one."""
+        commit, shared = self.commit(version), set(self.commit(other).folders)
+        return self._scan(commit, [folder for folder in commit.folders if folder not in shared])
 
     def read_by_name(self) -> DataFrame:
         """The rows as any SQL user of the catalog sees them."""
@@ -231,16 +235,20 @@ class VersionedTable:
         names = self._files.names(path, f"{self.partition_by}=")
         return [f"{folder}/{name}" for name in names], counts.get
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
         paths = (f"{self._data}/{folder}" for folder in folders)
         return reader.option("basePath", self._data).parquet(*paths)
 
+    def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        return self._read_folders(folders, schema).select(*schema.names)
+
     def _scan_actions(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         notes = [StructField(ACTION, StringType()), StructField(BEFORE, schema)]
         own = F.col(_WRITE) == commit.write_id
-        return self._scan(folders, StructType([*schema, *notes])).select(
+        return self._read_folders(folders, StructType([*schema, *notes])).select(
             *schema.names,
             F.when(own, F.coalesce(ACTION, F.lit(INSERTED))).otherwise(KEPT).alias(ACTION),
             F.when(own, F.col(BEFORE)).alias(BEFORE),

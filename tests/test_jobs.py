@@ -188,5 +188,7 @@ def test_files_of_an_unfinished_batch_are_not_read_and_the_batch_is_redone(wareh
 def test_a_new_checkpoint_on_old_bronze_is_refused(spark, tmp_path, may):
     landing, bronze = str(tmp_path / "deliveries"), str(tmp_path / "bronze")
     ingest_landing(spark, landing, bronze, str(tmp_path / "first")).awaitTermination()
-    with pytest.raises(FileExistsError):
-        ingest_landing(spark, landing, bronze, str(tmp_path / "second"))
+    (tmp_path / "empty").mkdir()
+    for checkpoint in ("absent", "empty"):
+        with pytest.raises(FileExistsError):
+            ingest_landing(spark, landing, bronze, str(tmp_path / checkpoint))

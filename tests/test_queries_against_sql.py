@@ -50,6 +50,7 @@ EXPECTED = MERGES_OF_THE_UPDATE | {
     plans.merge_conflict_check: plans_sql.REISSUE_CONFLICTS,
     plans.upsert_with_quarantine: plans_sql.SILVER_AND_QUARANTINE,
     plans.replace_reissued_files: plans_sql.SILVER_AFTER_REISSUE,
+    plans.silver_version_diff: plans_sql.REISSUE_GAINS_AND_LOSSES,
     plans.backfill_all_deliveries: plans_sql.LATEST_INCIDENTS,
     plans.silver_rebuild_from_bronze: plans_sql.REBUILT_SILVER,
     plans.silver_period_extract: plans_sql.WINTER_EXTRACT,
@@ -94,6 +95,8 @@ EXPECTED = MERGES_OF_THE_UPDATE | {
     quality.bronze_column_profile: quality_sql.COLUMN_PROFILE,
     quality.repeated_id_audit: quality_sql.REPEATED_IDS,
     quality.area_borough_conflicts: quality_sql.BOROUGH_CONFLICTS,
+    quality.spelling_variant_audit: quality_sql.SPELLING_VARIANTS,
+    quality.misplaced_point_audit: quality_sql.MISPLACED_POINTS,
     quality.merge_preview: quality_sql.MERGE_PREVIEW,
     quality.reissue_diff: quality_sql.REISSUE_DIFFERENCES,
     quality.missing_force_months: quality_sql.MISSING_MONTHS,

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.plans.silver import backfill, merged_silver
 from blotter.settings import COMPACT_AFTER, overridden
-from blotter.sources.archive import FEED_SCHEMA
+from blotter.sources.archive import FEED_SCHEMA, archive_landing
 from blotter.sources.deliveries import stream_landing
 from blotter.sources.expected_sql import FILE_INVENTORY
 from blotter.streaming import bronze, queries, reports, silver
@@ -77,6 +77,20 @@ def test_a_stream_carries_on_from_a_backfill_without_doubling_rows(play, warehou
     assert sorted(row.record_id for row in table.read().collect()) == [0, 1, 3, 20, 22, 31]
 
 
+def test_a_stream_follows_an_archive_that_grows_with_a_landing_folder(spark, warehouse, tmp_path):
+    table, landing = merged_silver(warehouse), tmp_path / "landing"
+    # May turns up after June, but with its older time. The second June is a rewrite.
+    arrivals = [("june %.csv", JUNE, 1), ("may.csv", MAY, 30), ("june %.csv", MAY, 0)]
+    for name, lines, days_old in arrivals:
+        land(landing / name, lines, days_old)
+        archive = archive_landing(spark, str(landing), str(tmp_path / "archive"))
+        stream = archive.feed_stream()
+        silver.merge_to_silver(stream, table, str(tmp_path / "checkpoint")).awaitTermination()
+    record_ids = [row.record_id for row in archive.feed().collect()]
+    assert len(record_ids) == len(set(record_ids)) == 13 and table.read().count() == 9
+    assert table.read().where("crime_id = 'a1'").first().latest_outcome == "Closed"
+
+
 def test_appended_silver_has_each_row_once(play, spark, tmp_path):
     play(silver.append_to_silver, str(tmp_path / "silver"))
     rows = silver.read_appended_silver(spark, str(tmp_path / "silver"))

@@ -116,6 +116,15 @@ def test_a_merge_shares_the_files_of_partitions_without_a_match(partitioned, row
     assert dropped and all("part=june" in path for path in dropped)
 
 
+def test_versions_are_compared_without_the_folders_that_they_share(partitioned, rows):
+    changes.merge_into(partitioned, rows((3, "july"), (4, None)), OVERWRITE)
+    partitioned.restore(0)
+    undone = changes.compare_versions(partitioned, 1, 2, ["key", "part"])
+    assert bag(undone) == bag([(3, "july", -1), (3, "june", 1)])
+    assert not any("part=may" in path for path in undone.inputFiles())
+    assert changes.compare_versions(partitioned, 0, 2, ["key"]).isEmpty()
+
+
 def test_filters_skip_partitions_by_folder_and_by_name(partitioned):
     for stored in (partitioned.read(), partitioned.read_by_name()):
         plan = plan_of(stored.where("part = 'may'"))
