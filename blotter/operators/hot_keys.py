@@ -1,7 +1,9 @@
 """Finding the keys that hold too many rows for one task, so that they can take another way."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,9 @@ from blotter.settings import HOT_KEY_ROWS, setting, shuffle_partitions
 # limits; the lower one bounds the number of hot keys.
 _LOWEST_SHARE, _HIGHEST_SHARE = 0.00005, 0.02
 
+# An input no larger than this many of the smallest hot keys cannot overload a task.
+_HARMLESS_KEYS = 8
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -27,9 +32,11 @@ class HotKeys:
     hashes: Sequence[int]
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: Sequence[str]) -> "HotKeys":
-        """Sketch the key columns of ``rows`` in one pass. Null counts as a key."""
+    def find(cls, rows: DataFrame, columns: Sequence[str], most_rows: float = math.inf) -> Self:
+        """Sketch the key columns in one pass, unless ``most_rows`` are few. Null is a key too."""
         spark = rows.sparkSession
+        if most_rows <= _HARMLESS_KEYS * setting(spark, HOT_KEY_ROWS):
+            return cls(columns, [])
         share = min(max(1 / shuffle_partitions(spark), _LOWEST_SHARE), _HIGHEST_SHARE)
         frequent = frequent_values(rows, F.xxhash64(*columns), share, error=share / 2)
         hot = frequent.where(F.col("estimated_count") >= setting(spark, HOT_KEY_ROWS))

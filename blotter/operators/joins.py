@@ -14,6 +14,9 @@ from blotter.settings import BROADCAST_BYTES, setting
 # What a broadcast row takes in a hash table, and what each field adds apart from any text in it.
 _ROW_BYTES, _FIELD_BYTES = 48, 16
 
+# Below this ratio, shuffling both sides is quicker than first filtering one by a broadcast.
+_ROWS_SPARED_PER_HASH = 5
+
 _FIXED_WIDTH = (BooleanType, NumericType, DateType, TimestampType, TimestampNTZType)
 
 
@@ -76,22 +79,23 @@ def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> Data
     return method.join(source, shared, list(keys), "left_anti").select(*source.columns)
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, wanted_rows: int) -> DataFrame:
+def narrow_to_keys(rows: DataFrame, size: int, wanted: DataFrame, wanted_size: int) -> DataFrame:
     """Thin ``rows`` out before a shuffle; those that equal a row of ``wanted`` always stay.
 
-    If there are few ``wanted_rows``, their hashes are broadcast and hardly any other row stays.
-    Otherwise all rows stay, since filtering them would itself take a shuffle.
+    The sizes are numbers of rows. If ``wanted`` is small, its hashes are broadcast and hardly any
+    other row stays. Otherwise all rows stay, since filtering them would cost more than it saves.
     """
-    if not can_broadcast_hashes(rows.sparkSession, wanted_rows):
+    if not is_worth_broadcasting(rows.sparkSession, wanted_size, against=size):
         return rows
     key_hash = F.xxhash64(*wanted.columns)
     hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
     return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
 
 
-def can_broadcast_hashes(spark: SparkSession, rows: int) -> bool:
-    """Whether the key hashes of this many rows may be sent to every executor."""
-    return rows * (_ROW_BYTES + _FIELD_BYTES) <= setting(spark, BROADCAST_BYTES)
+def is_worth_broadcasting(spark: SparkSession, hashes: int, against: float) -> bool:
+    """Whether this many key hashes fit the broadcast limit and spare far more rows a shuffle."""
+    fit = hashes * (_ROW_BYTES + _FIELD_BYTES) <= setting(spark, BROADCAST_BYTES)
+    return fit and hashes * _ROWS_SPARED_PER_HASH <= against
 
 
 def total_bytes(rows: DataFrame) -> Column:

@@ -5,6 +5,7 @@ unmatched source row is inserted, repeats too. Several source rows for one store
 because no one of them is the right update.
 """
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -18,7 +19,7 @@ from blotter.operators.joins import (
     BroadcastJoin,
     JoinMethod,
     ShuffleJoin,
-    can_broadcast_hashes,
+    is_worth_broadcasting,
     lookup_join,
 )
 from blotter.operators.partitions import gather, is_among
@@ -83,15 +84,19 @@ def upsert(target: DataFrame, source: DataFrame, rules: MergeRules) -> DataFrame
 
 
 def merge(
-    target: DataFrame, source: DataFrame, rules: MergeRules, partition_by: str | None = None
+    target: DataFrame,
+    source: DataFrame,
+    rules: MergeRules,
+    partition_by: str | None = None,
+    target_rows: float = math.inf,
 ) -> MergeResult:
     """Merge ``source`` into ``target``, or raise ``MergeConflict``.
 
     A first pass over 8-byte hashes of the keys looks for conflicts and finds the values of
     ``partition_by`` that hold a match. Whole rows are then joined for those partitions only, and
     the result covers just them and the inserted rows, gathered by partition for writing. Without
-    ``partition_by`` it covers the whole target. If the source's hashes can be broadcast, stored
-    rows without a match are never shuffled.
+    ``partition_by`` it covers the whole target. If the source is small, also beside the
+    ``target_rows``, its hashes are broadcast and stored rows without a match are never shuffled.
 
     ``source`` is read several times, so persist it if it is costly.
     """
@@ -99,8 +104,10 @@ def merge(
         raise ValueError(f"The target has no columns named {sorted(unknown)}")
     key = _single_key(target, rules.keys)
     stored, delivered = _pack(target, key, "tgt"), _pack(source, key, "src")
-    source_is_small = can_broadcast_hashes(source.sparkSession, source.count())
-    method = BroadcastJoin() if source_is_small else _shuffle_join(stored, delivered)
+    source_rows = source.count()
+    most_rows = target_rows + source_rows
+    source_is_small = is_worth_broadcasting(source.sparkSession, source_rows, against=target_rows)
+    method = BroadcastJoin() if source_is_small else _shuffle_join(stored, delivered, most_rows)
 
     partition = F.col("tgt")[partition_by] if partition_by else F.lit(None).cast("string")
     partners = _most_partners(stored, delivered, partition, method)
@@ -112,11 +119,11 @@ def merge(
     def merged(candidates: DataFrame, join: ShuffleJoin) -> DataFrame:
         how = "full" if rules.insert else "left"
         pairs = join.join(candidates, delivered, ["hash", "key"], how)
-        return gather(_assign(pairs, target.schema.toNullable(), rules), partition_by)
+        return gather(_assign(pairs, target.schema.toNullable(), rules), partition_by, most_rows)
 
     if source_is_small:
         candidates, kept = _set_aside_unmatched(stored, delivered)
-        changed = merged(candidates, _shuffle_join(candidates, delivered))
+        changed = merged(candidates, _shuffle_join(candidates, delivered, most_rows))
         rows = changed.unionByName(kept, allowMissingColumns=True)
     else:
         rows = merged(stored, method)
@@ -138,9 +145,9 @@ def _pack(rows: DataFrame, key: Column, side: str) -> DataFrame:
     return rows.select(key_hash.alias("hash"), key.alias("key"), F.struct("*").alias(side))
 
 
-def _shuffle_join(stored: DataFrame, delivered: DataFrame) -> ShuffleJoin:
+def _shuffle_join(stored: DataFrame, delivered: DataFrame, most_rows: float) -> ShuffleJoin:
     hashes = stored.select("hash").union(delivered.select("hash"))
-    return ShuffleJoin(HotKeys.find(hashes, ["hash"]))
+    return ShuffleJoin(HotKeys.find(hashes, ["hash"], most_rows))
 
 
 def _most_partners(

@@ -1,5 +1,6 @@
 """Picking a table's partitions and arranging rows for them."""
 
+import math
 from collections.abc import Collection
 from typing import Any
 
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from blotter.settings import shuffle_partitions
 
-# Most of a delivery falls in one month, so even a modest partition is shared among this many tasks.
+# Most of a delivery falls in one month. So unless there are only a few rows in all, even a modest
+# partition is shared among several tasks.
+FEW_ROWS = 200_000
 _WRITERS = 8
 
 
@@ -18,14 +21,15 @@ def is_among(value: Column, values: Collection[Any]) -> Column:
     return listed | value.isNull() if None in values else listed
 
 
-def gather(rows: DataFrame, partition_by: str | None) -> DataFrame:
+def gather(rows: DataFrame, partition_by: str | None, most_rows: float = math.inf) -> DataFrame:
     """Bring each partition's shuffled rows to a few tasks, or to as many as its size calls for.
 
     After a shuffle by key, every task would write a small file to every partition, which matters
     only if there are many tasks. Rows that come straight from monthly files or from a partitioned
     table are together already.
     """
-    if partition_by is None or shuffle_partitions(rows.sparkSession) <= _WRITERS:
+    writers = 1 if most_rows <= FEW_ROWS else _WRITERS
+    if partition_by is None or shuffle_partitions(rows.sparkSession) <= writers:
         return rows
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % writers)
     return salted.hint("rebalance", partition_by, "_salt").drop("_salt")

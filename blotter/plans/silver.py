@@ -37,7 +37,7 @@ def merged_silver(warehouse: Warehouse) -> VersionedTable:
 
 
 def rebuilt_silver(warehouse: Warehouse) -> VersionedTable:
-    """The silver table that is always replaced whole. Unpartitioned, it needs no shuffle."""
+    """The silver table that is always replaced whole, and so needs no partitions."""
     return warehouse.table("silver", "stream_crime_silver")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter.filesystem import FileSystem
 from blotter.functions.months import month_start, utc_seconds
+from blotter.operators.partitions import FEW_ROWS
 from blotter.scratch import new_folder, temporary_folder
 from blotter.sources.archive import FEED, Archive
 from blotter.sources.csv_files import ANY_FILE_AGE
@@ -71,8 +72,11 @@ class Replay:
 
     def delivery(self, table: str) -> Delivery:
         """An archived delivery as headed CSV files."""
-        folder = f"{self.folder}/{table}"
-        return Delivery(folder, write_csv_files(self.archive.delivery_text(table), folder))
+        folder, rows = f"{self.folder}/{table}", self.archive.delivery_text(table)
+        if rows.count() <= FEW_ROWS:
+            # So small a table is read by one task, which would create the files one by one.
+            rows = rows.hint("rebalance", "file_name")
+        return Delivery(folder, multiline=write_csv_files(rows, folder))
 
     def empty_landing(self) -> LandingReplay:
         """The landing folder before any file has landed."""

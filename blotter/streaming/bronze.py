@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.fields import canonical
-from blotter.operators.joins import narrow_to_keys
+from blotter.operators.joins import lookup_join
 from blotter.sources.deliveries import stream_landing
 from blotter.streaming.sinks import append_to_folder, for_each_batch
 from blotter.street import STREET_FIELDS, STREET_SCHEMA
@@ -40,14 +40,21 @@ def ingest_without_resent_rows(
         identified = batch.where(F.isnotnull("crime_id"))
         new_rows = identified.withColumn("digest", _digest()).dropDuplicates(["digest"])
         if bronze.head():
-            seen = narrow_to_keys(bronze.read(), identified.select("crime_id"), batch.count())
-            new_rows = new_rows.join(seen.select("digest").hint("merge"), "digest", "left_anti")
+            seen = _digests_near(bronze.read(), identified)
+            new_rows = new_rows.join(seen.hint("merge"), "digest", "left_anti")
         anonymous = batch.where(F.isnull("crime_id"))
         bronze.append(anonymous.unionByName(new_rows, allowMissingColumns=True), label)
 
     return for_each_batch(stream.select(*STREET_FIELDS), append_new_rows, checkpoint, interval)
 
 
+def _digests_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored digests of the batch's forces and months, which are few however large it is."""
+    origin = F.xxhash64("reported_by", "month").alias("origin")
+    origins = batch.select(origin).distinct()
+    return lookup_join(stored.select(origin, "digest"), origins, ["origin"]).drop("origin")
+
+
 def _digest() -> Column:
     """SHA-256 of the street fields."""
     return F.unhex(F.sha2(F.to_json(F.struct(*map(canonical, STREET_SCHEMA))), 256))

@@ -8,30 +8,37 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from blotter.operators.joins import narrow_to_keys
 from blotter.operators.latest import latest_per_key
 from blotter.street import ARRIVAL_ORDER
 from blotter.tables.changes import append_compacting
+from blotter.tables.history import Commit
 from blotter.tables.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
 class RecordedBatch:
-    """A batch's ``rows`` and their number, beside the ``earlier`` rows that have an id.
+    """A batch's ``rows`` and their ``commit``, beside the ``earlier`` rows that have an id.
 
     Those include the latest row of every id before the batch, and may include superseded ones.
     """
 
     rows: DataFrame
-    size: int
+    commit: Commit
     earlier: DataFrame
 
+    def earlier_of_same_ids(self) -> DataFrame:
+        """The earlier rows of the batch's ids, and those of other ids if the batch is large."""
+        ids = self.rows.select("crime_id")
+        return narrow_to_keys(self.earlier, self.commit.table_rows, ids, self.commit.rows_inserted)
+
 
 def record_batch(ledger: VersionedTable, batch: DataFrame, label: str) -> RecordedBatch:
     """Append rows that carry ``crime_id`` and their arrival order, once per ``label``."""
     entry = append_compacting(ledger, batch, label, still_needed=_latest_of_each_id)
     rows = ledger.read_changes(entry.version).select(*batch.columns)
     earlier = ledger.read(entry.version - 1) if entry.version else rows.limit(0)
-    return RecordedBatch(rows, entry.rows_inserted, earlier.where("crime_id IS NOT NULL"))
+    return RecordedBatch(rows, entry, earlier.where("crime_id IS NOT NULL"))
 
 
 def _latest_of_each_id(rows: DataFrame) -> DataFrame:

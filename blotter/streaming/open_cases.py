@@ -32,24 +32,26 @@ def publish_stale_cases(
     def apply_batch(batch: DataFrame, label: str) -> None:
         recent = _since_earliest_row(record_batch(ledger, batch, label))
         carried = open_cases.read().drop("silent_days") if open_cases.head() else recent.limit(0)
-        today = recent.agg(F.max("landed_at")).scalar()
+        today = recent.agg(F.max("landed_on")).scalar()
         cases = latest_per_key(carried.unionByName(recent), "crime_id", ARRIVAL_ORDER)
-        silent_days = days_between("landed_at", today)
+        silent_days = days_between("landed_on", today)
         open_cases.overwrite(cases.where("is_open").withColumn("silent_days", silent_days), label)
         stale_cases.overwrite(_stale(open_cases.read(), days), label)
 
     is_open = (F.col("latest_outcome") == OPEN_OUTCOME).alias("is_open")
-    rows = rename_fields(with_outcome(feed)).select(*_CASE, is_open, *ARRIVAL_ORDER)
+    landed_on = F.to_date("landed_at").alias("landed_on")
+    rows = rename_fields(with_outcome(feed)).select(*_CASE, is_open, landed_on, *ARRIVAL_ORDER)
     return for_each_batch(rows.where("crime_id IS NOT NULL"), apply_batch, checkpoint, interval)
 
 
 def _since_earliest_row(batch: RecordedBatch) -> DataFrame:
     """The batch, and the rows read before it that may have landed later and so overrule it.
 
-    While batches come in landing order, Parquet's statistics skip nearly all of the ledger.
+    While batches come in landing order, Parquet's statistics skip nearly all of the ledger. That
+    takes the date: Spark does not use the statistics of zone-less timestamps.
     """
-    earliest = batch.rows.agg(F.min("landed_at")).scalar()
-    return batch.rows.unionByName(batch.earlier.where(F.col("landed_at") >= earliest))
+    earliest = batch.rows.agg(F.min("landed_on")).scalar()
+    return batch.rows.unionByName(batch.earlier.where(F.col("landed_on") >= earliest))
 
 
 def _stale(open_cases: DataFrame, days: int) -> DataFrame:

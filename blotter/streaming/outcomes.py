@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.counts import apply_movements
-from blotter.operators.joins import narrow_to_keys
 from blotter.operators.latest import keyless_serial
 from blotter.operators.stacking import stack
 from blotter.plans.change_feed import occupied_groups
@@ -42,10 +41,9 @@ def publish_outcome_counts(
 
 def _movements(batch: RecordedBatch) -> DataFrame:
     """Each incident's group ``before`` and ``after`` the batch. If equal, the two cancel out."""
-    earlier = narrow_to_keys(batch.earlier, batch.rows.select("crime_id"), batch.size)
     group, arrival = F.struct(*OUTCOME_GROUP), F.struct(*ARRIVAL_ORDER)
     return (
-        stack("is_earlier", {True: earlier, False: batch.rows})
+        stack("is_earlier", {True: batch.earlier_of_same_ids(), False: batch.rows})
         .groupBy("crime_id", keyless_serial("crime_id", "record_id"))
         .agg(
             F.max_by(group, F.when(F.col("is_earlier"), arrival)).alias("before"),

@@ -34,7 +34,7 @@ def stage_merge(
     """Write the files of a merge without publishing them."""
     base = table.commit()
     with persisted(source):
-        merged = merge(table.read(base.version), source, rules, table.partition_by)
+        merged = merge(table.read(base.version), source, rules, table.partition_by, base.table_rows)
         return table.stage(merged.rows, "UPSERT", label, base, replacing=merged.partitions)
 
 
@@ -52,7 +52,7 @@ def replace_matching(
 ) -> Commit:
     """Delete the stored rows that equal a row of ``obsolete`` in its columns, and add ``rows``.
 
-    Only the partitions that lose a row are rewritten.
+    Only the partitions that lose a row are rewritten. Columns that ``rows`` lack are null.
     """
     if done := table.find(label):
         return done
@@ -63,7 +63,7 @@ def replace_matching(
     deletions = dict(marked.where("_gone").groupBy(partition).count().collect())
     survivors = marked.where(is_among(partition, deletions) & F.isnull("_gone"))
     replacement = survivors.select(*stored.columns, F.lit(KEPT).alias(ACTION)).unionByName(
-        rows.withColumn(ACTION, F.lit(INSERTED))
+        rows.withColumn(ACTION, F.lit(INSERTED)), allowMissingColumns=True
     )
     rows_deleted = sum(deletions.values())
     return table.publish(table.stage(replacement, "REPLACE", label, base, deletions, rows_deleted))

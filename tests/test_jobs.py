@@ -9,6 +9,7 @@ from blotter.plans.change_feed import publish_changes, update_outcome_counts
 from blotter.plans.cleanse import cleanse
 from blotter.plans.landing_job import LandingJob, run_landing_job
 from blotter.plans.merge_job import MergeJob, run_merge_job
+from blotter.sources.archive import archive_landing
 from blotter.sources.deliveries import read_delivery
 from blotter.streaming.bronze import ingest_landing
 from blotter.tables.catalog import TableExists
@@ -114,6 +115,15 @@ def test_a_reissue_withdraws_incidents_and_can_be_applied_twice(job, june, tmp_p
     assert sorted(ids, key=str) == [None, "a1", "a2", "a3", "b1", "b2"]
 
 
+def test_the_batch_job_carries_on_from_a_backfill(warehouse, may, tmp_path):
+    archive = archive_landing(warehouse.spark, may, str(tmp_path / "archive"))
+    job = MergeJob(warehouse)
+    silver.backfill(job.silver, archive.feed())
+    job.merge(land(tmp_path / "june.csv", JUNE))
+    job.reissue(land(tmp_path / "again/may.csv", MAY[1:3]))
+    assert job.status().first() == (6, 1, 3, None)
+
+
 def test_changes_alone_bring_gold_and_the_change_feed_up_to_date(job, june, warehouse, tmp_path):
     job.publish_gold()
     job.merge(june)

@@ -147,6 +147,6 @@ def test_unmatched_keeps_repeats_and_null_keys(spark, join_route):
 
 
 def test_narrowing_never_loses_a_wanted_row(spark, join_route):
-    rows = frame(spark, PAIRS, [(1, "a"), (1, "b"), (2, "c")])
-    narrowed = bag(narrow_to_keys(rows, frame(spark, "key int", [(1,), (1,)]), wanted_rows=2))
+    rows = frame(spark, PAIRS, [(1, "a"), (1, "b"), *[(2, "c")] * 18])
+    narrowed = bag(narrow_to_keys(rows, 20, frame(spark, "key int", [(1,), (1,)]), 2))
     assert narrowed == bag([(1, "a"), (1, "b")] if join_route == "broadcast" else rows)

@@ -14,6 +14,7 @@ from blotter.sources.archive import FEED_SCHEMA, archive_landing
 from blotter.sources.deliveries import stream_landing
 from blotter.sources.expected_sql import FILE_INVENTORY
 from blotter.streaming import bronze, queries, reports, silver
+from blotter.streaming.ledger import record_batch
 from blotter.streaming.open_cases import publish_stale_cases
 from blotter.streaming.outcomes import publish_outcome_counts
 from blotter.streaming.progress import log_progress
@@ -113,6 +114,14 @@ def test_outcome_counts_move_with_every_batch(play, warehouse):
     assert report.commit().version == 3 and len(ledger.commit().folders) == 2
 
 
+def test_a_small_batch_takes_only_its_own_ids_from_the_ledger(spark, warehouse):
+    ledger = warehouse.table("state", "ledger")
+    rows = spark.range(100).selectExpr("string(id DIV 2) AS crime_id", "id AS record_id")
+    record_batch(ledger, rows, "first")
+    batch = record_batch(ledger, rows.where("record_id = 7"), "second")
+    assert bag(batch.earlier_of_same_ids()) == bag([("3", 6), ("3", 7)])
+
+
 def test_a_case_turns_stale_on_its_ninetieth_day_and_is_never_reopened(play, warehouse):
     tables = [warehouse.table("gold", name) for name in ("ledger", "open", "stale")]
     play(publish_stale_cases, *tables)

@@ -116,6 +116,14 @@ def test_a_merge_shares_the_files_of_partitions_without_a_match(partitioned, row
     assert dropped and all("part=june" in path for path in dropped)
 
 
+def test_a_small_correction_to_a_large_table(table, rows):
+    others = [(key, ("may", "june", None)[key % 3]) for key in range(10, 100)]
+    table.append(rows(*others))
+    commit = changes.merge_into(table, rows((1, "june"), (4, "july"), (None, "may")), OVERWRITE)
+    assert (commit.rows_updated, commit.rows_inserted) == (2, 1)
+    assert_holds(table, [(1, "june"), (2, "may"), (3, "june"), (4, "july"), (None, "may"), *others])
+
+
 def test_versions_are_compared_without_the_folders_that_they_share(partitioned, rows):
     changes.merge_into(partitioned, rows((3, "july"), (4, None)), OVERWRITE)
     partitioned.restore(0)
