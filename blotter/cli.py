@@ -99,6 +99,13 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     return OK
 
 
+def _backlog(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the landed files that are not in bronze yet, oldest first."""
+    job = LandingJob(Warehouse(spark, options.root, options.database))
+    _show("Waiting files", job.backlog(options.landing).orderBy("modified_at"), options)
+    return OK
+
+
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild silver and the reports from bronze, without disturbing its stream."""
     job = LandingJob(Warehouse(spark, options.root, options.database))
@@ -216,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, session, warehouse, batches)
     follow = add("follow", _follow, session, warehouse, batches)
     follow.add_argument("--every", default="1 minute", help="how often to look for new files")
+    add("backlog", _backlog, session, warehouse, landing)
     add("rebuild", _rebuild, session, warehouse)
     add("sql", _sql, session, warehouse).add_argument("statement")
     add("check", _check, session, landing)

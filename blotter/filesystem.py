@@ -54,12 +54,15 @@ class FileSystem:
         """Whether files can be joined end to end, as on HDFS and mounted disks."""
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
-    def join_files(self, first: str, others: Sequence[str]) -> None:
-        """Attach other files of its folder to ``first``. HDFS does so without copying."""
-        sources = self._gateway.new_array(self._path, len(others))
-        for index, other in enumerate(others):
-            sources[index] = self._path(other)
-        self._fs.concat(self._path(first), sources)
+    def join_files(self, pieces: Sequence[str]) -> str:
+        """Join files of one folder, which HDFS does without copying; return the result's path."""
+        joined = f"{posixpath.dirname(pieces[0])}/joined-{uuid.uuid4().hex}"
+        sources = self._gateway.new_array(self._path, len(pieces))
+        for index, piece in enumerate(pieces):
+            sources[index] = self._path(piece)
+        self._fs.createNewFile(self._path(joined))
+        self._fs.concat(self._path(joined), sources)
+        return joined
 
     def set_modified(self, path: str, epoch_seconds: int) -> None:
         """Set a file's modification time."""

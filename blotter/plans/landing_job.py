@@ -9,7 +9,7 @@ from blotter.plans.gold import GoldTables
 from blotter.plans.silver import rebuilt_silver
 from blotter.sources.deliveries import read_bronze
 from blotter.streaming.bronze import ingest_landing
-from blotter.streaming.progress import log_progress, taken_files
+from blotter.streaming.progress import log_progress, taken_files, waiting_files
 from blotter.tables.changes import overwrite_unless_current
 from blotter.tables.history import Commit, files_label
 from blotter.tables.warehouse import Warehouse
@@ -67,6 +67,10 @@ class LandingJob:
         """The files that the stream has taken so far, each with its batch."""
         return taken_files(self.spark, self.checkpoint)
 
+    def backlog(self, landing: str) -> DataFrame:
+        """The landed files whose rows are not in bronze yet."""
+        return waiting_files(self.spark, landing, self.checkpoint)
+
     def bronze(self) -> DataFrame:
         """The rows that the stream has committed so far."""
         return read_bronze(self.spark, self.bronze_folder).drop("source_file")

@@ -57,14 +57,14 @@ def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int = 100_0
     with files.staging_folder(folder) as staging:
         _writer_by_name(ordered.select("file_name", "line")).text(staging, lineSep="\n")
         staged = dict(_staged_files(files, staging))
-        long_files = [pieces for pieces in staged.values() if len(pieces) > 1]
+        whole = {name: pieces[0] for name, pieces in staged.items()}
+        long_files = {name: pieces for name, pieces in staged.items() if len(pieces) > 1}
         if files.mounted_path(folder):
-            _splice(spark, [[*map(files.mounted_path, pieces)] for pieces in long_files])
+            _splice(spark, [[*map(files.mounted_path, pieces)] for pieces in long_files.values()])
         else:
-            for first, *others in long_files:
-                files.join_files(first, others)
-        for name, (first, *_) in staged.items():
-            files.move(first, f"{folder}/{name}")
+            whole |= {name: files.join_files(pieces) for name, pieces in long_files.items()}
+        for name, path in whole.items():
+            files.move(path, f"{folder}/{name}")
 
 
 def _splice(spark: SparkSession, long_files: Sequence[Sequence[str]]) -> None:

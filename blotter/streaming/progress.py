@@ -39,6 +39,18 @@ def taken_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
+def waiting_files(spark: SparkSession, landing: str, checkpoint: str) -> DataFrame:
+    """The landed files, as in ``list_files``, that are in no finished batch.
+
+    A stream that hangs or has died logs nothing, so this tells it from one that has nothing to do.
+    """
+    commit_log = f"{checkpoint}/commits"
+    last_finished = max(map(int, FileSystem(spark, commit_log).names(commit_log)), default=-1)
+    loaded = taken_files(spark, checkpoint).where(F.col("batch_id") <= last_finished)
+    landed = list_files(spark, landing)
+    return landed.join(loaded, "path", "left_anti").select(*landed.columns)
+
+
 def log_progress(
     query: StreamingQuery,
     landing: str,

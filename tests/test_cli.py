@@ -81,6 +81,7 @@ def test_check_and_ingest(blotter, target, tmp_path):
     assert code == FAULTY_DATA
     assert "|copy.csv|may.csv|8|" in output and "|june.csv|bad_month|1|" in output
 
+    assert "|copy.csv|" in blotter("backlog", *target, landing)[1]
     code, output = blotter("ingest", *target, landing)
     assert code == OK and "|bronze|NULL|NULL|NULL|21|" in output
 

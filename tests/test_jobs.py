@@ -191,8 +191,18 @@ def test_files_of_an_unfinished_batch_are_not_read_and_the_batch_is_redone(wareh
     forget_last_batch(job.checkpoint)
     forget_last_batch(job.bronze_folder, log="_spark_metadata")
     assert job.bronze().count() == 8
+    assert [row.file_name for row in job.backlog(landing).collect()] == ["june.csv"]
     job.ingest(landing)
-    assert job.bronze().count() == 13
+    assert job.bronze().count() == 13 and job.backlog(landing).isEmpty()
+
+
+def test_files_are_counted_once_after_spark_has_compacted_its_logs(warehouse, tmp_path):
+    job, landing = LandingJob(warehouse), tmp_path / "landing"
+    for number in range(12):
+        land(landing / f"{number}.csv", JUNE)
+    job.ingest(str(landing), files_per_batch=1)
+    job.rebuild_silver()
+    assert job.status().first() == (12, 60, 48) and job.backlog(str(landing)).isEmpty()
 
 
 def test_a_new_checkpoint_on_old_bronze_is_refused(spark, tmp_path, may):

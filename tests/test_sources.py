@@ -63,9 +63,11 @@ def test_any_text_survives_a_round_trip_through_csv(spark, tmp_path, extra):
     assert bag(read_back) == bag(rows)
 
 
-@pytest.mark.parametrize("can_join", [True, False])
-def test_text_files_are_written_byte_for_byte(spark, tmp_path, monkeypatch, can_join):
-    monkeypatch.setattr(FileSystem, "can_join_files", lambda *_: can_join)
+@pytest.mark.parametrize("storage", ["mounted", "joining", "object store"])
+def test_text_files_are_written_byte_for_byte(spark, tmp_path, monkeypatch, storage):
+    if storage != "mounted":
+        monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
+        monkeypatch.setattr(FileSystem, "can_join_files", lambda *_: storage == "joining")
     files = {"long é.csv": [f"line {n}" for n in range(500)], "short.csv": ["", ' "a" ', ""]}
     rows = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines)]
     with overridden(spark, NO_COALESCING):
