@@ -43,7 +43,7 @@ def read_by_header(spark: SparkSession, folder: str, schema: StructType) -> Data
     slots = StructType([StructField(f"field_{index}", StringType()) for index in range(width)])
     below_first_line = (
         spark.read.options(**CSV_OPTIONS)
-        .csv(folder, slots)
+        .csv(folder, slots, recursiveFileLookup=True)
         .withColumn("file_name", scanned_file_name())
     )
     first_data_lines = layouts.where("NOT headed").select("file_name", line_fields("line", slots))

@@ -1,6 +1,8 @@
 """A landing folder seen as a table of files, or as a table of numbered lines."""
 
+from collections import Counter
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,14 +35,15 @@ def scan_lines(spark: SparkSession, folder: str, skip: Collection[str] = ()) ->
     """Each ``line`` of each ``file_name``, with a ``place`` that sorts in file order.
 
     A folder does not record when a file appeared, so ``landed_at`` is its modification time.
-    Files named in ``skip`` are not opened.
+    Subfolders are read too, but a name may occur only once. Files in ``skip`` are not opened.
     """
+    text = spark.read.text(folder, recursiveFileLookup=True)
+    _refuse_shared_names(text.inputFiles())
     place = F.struct(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    wanted = spark.read.text(folder).where(~scanned_file_name().isin(list(skip)))
-    return wanted.select(
+    return text.where(~scanned_file_name().isin(list(skip))).select(
         scanned_file_name().alias("file_name"),
         place.alias("place"),
         F.col("value").alias("line"),
@@ -78,3 +81,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
     filled = lines.where(~is_blank("line"))
     headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     return lookup_join(filled, headers, ["file_name", "line_no"], "left_anti")
+
+
+def _refuse_shared_names(paths: Collection[str]) -> None:
+    """Raise ``ValueError`` where the lines of two files would be taken for those of one."""
+    names = Counter(unquote(path.rpartition("/")[2]) for path in paths)
+    if shared := [name for name, files in names.items() if files > 1]:
+        raise ValueError(f"Several subfolders hold a file named {min(shared)}")

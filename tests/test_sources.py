@@ -101,6 +101,22 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     )
 
 
+def test_every_reader_takes_the_files_in_subfolders(spark, tmp_path):
+    for name in ("top.csv", "2023-05/may.csv", "force=north/2023/june.csv"):
+        land(tmp_path / name, MAY)
+    by_position = bag(read_delivery(spark, str(tmp_path)))
+    assert by_position.total() == 3 * len(MAY)
+    assert bag(read_by_header(spark, str(tmp_path), STREET_SCHEMA)) == by_position
+    assert read_lines(spark, str(tmp_path)).count() == 3 * (len(MAY) + 1)
+
+
+def test_the_lines_of_two_files_with_one_name_are_never_mixed(spark, tmp_path):
+    for force in ("north", "south"):
+        land(tmp_path / force / "may.csv", MAY)
+    with pytest.raises(ValueError, match="may.csv"):
+        read_lines(spark, str(tmp_path))
+
+
 def test_a_header_binds_all_splits_of_its_file(spark, tmp_path):
     rows = [(f"id{n}", date(2023, 5, 1), None) for n in range(300)]
     body = "".join(f"x,2023-05,{crime_id}\n" for crime_id, _, _ in rows)
