@@ -9,6 +9,7 @@ from blotter.operators.joins import lookup_join
 from blotter.sources.deliveries import stream_landing
 from blotter.streaming.sinks import append_to_folder, for_each_batch
 from blotter.street import STREET_FIELDS, STREET_SCHEMA
+from blotter.tables.changes import append_compacting
 from blotter.tables.versioned import VersionedTable
 
 
@@ -43,7 +44,7 @@ def ingest_without_resent_rows(
             seen = _digests_near(bronze.read(), identified)
             new_rows = new_rows.join(seen.hint("merge"), "digest", "left_anti")
         anonymous = batch.where(F.isnull("crime_id"))
-        bronze.append(anonymous.unionByName(new_rows, allowMissingColumns=True), label)
+        append_compacting(bronze, anonymous.unionByName(new_rows, allowMissingColumns=True), label)
 
     return for_each_batch(stream.select(*STREET_FIELDS), append_new_rows, checkpoint, interval)
 

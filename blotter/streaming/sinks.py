@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.filesystem import FileSystem
 from blotter.settings import overridden
+from blotter.tables.history import batch_label
 from blotter.tables.versioned import VersionedTable
 
 # A report's state is a few rows per group, already combined by the reading tasks. Every state
@@ -45,7 +46,7 @@ def for_each_batch(
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = context.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"stream {query_id} batch {batch_id}")
+        handle(batch, batch_label(query_id, batch_id))
 
     return _start(stream.writeStream.outputMode(mode).foreachBatch(labelled), checkpoint, interval)
 

@@ -85,13 +85,14 @@ def append_compacting(
 ) -> Commit:
     """Append to an unpartitioned table that grows by many small writes.
 
-    Whenever those have left many folders, the ``still_needed`` rows are first rewritten as one.
+    Whenever those have left many folders, the small ones are first rewritten as one, keeping the
+    ``still_needed`` among their rows.
     """
     if done := table.find(label):
         return done
     head = table.head()
     if head and len(head.folders) >= setting(table.spark, COMPACT_AFTER):
-        table.overwrite(still_needed(table.read()))
+        table.compact(still_needed)
     return table.append(rows, label)
 
 

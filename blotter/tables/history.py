@@ -2,9 +2,11 @@
 
 import hashlib
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ _HISTORY_COLUMNS = (
     "rows_inserted bigint, rows_deleted bigint, table_rows bigint, label string"
 )
 
+_BATCH_LABEL = re.compile(r"stream (?P<stream>\S+) batch (?P<batch>\d+)")
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -41,25 +45,52 @@ class Commit:
 
 
 class History:
-    """The entries in ``folder``. They never change, so each is read only once."""
+    """The entries in ``folder``, read only as needed, since a stream adds one with every batch."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
         self._files = FileSystem(spark, folder)
-        self._commits: list[Commit] = []
-
-    def commits(self) -> Sequence[Commit]:
-        """All entries, oldest first, including any that another session has just added."""
-        while self._files.exists(path := self._path(len(self._commits))):
-            self._commits.append(Commit(**json.loads(self._files.read_text(path))))
-        return self._commits
+        self._read_text = lru_cache(self._files.read_text)
+        self._size = 0
+
+    def size(self) -> int:
+        """The number of entries, including any that another session has just added."""
+        # Versions have no gaps, so the end is found by doubling and halving a stride.
+        size, stride = self._size, 1
+        while stride:
+            if self._files.exists(self._path(size + stride - 1)):
+                size, stride = size + stride, stride * 2
+            else:
+                stride //= 2
+        self._size = size
+        return size
+
+    def entry(self, version: int) -> Commit:
+        """The entry that made ``version``."""
+        return Commit(**json.loads(self._read_text(self._path(version))))
+
+    def newest(self) -> Commit | None:
+        """The last entry, or None if there is none."""
+        size = self.size()
+        return self.entry(size - 1) if size else None
+
+    def find(self, label: str) -> Commit | None:
+        """The newest entry that carries ``label``.
+
+        A stream writes its batches in order, so the search for one ends at an earlier one.
+        """
+        for commit in map(self.entry, reversed(range(self.size()))):
+            if commit.label == label:
+                return commit
+            if _is_earlier_batch(commit.label or "", than=label):
+                break
+        return None
 
     def add(self, commit: Commit) -> Commit:
         """Stamp and store an entry; raise ``FileExistsError`` if its version is taken."""
-        now = datetime.now(UTC).isoformat(timespec="microseconds")
-        earlier = self.commits()
-        commit = replace(commit, timestamp=max(now, earlier[-1].timestamp) if earlier else now)
+        now, previous = datetime.now(UTC).isoformat(timespec="microseconds"), self.newest()
+        commit = replace(commit, timestamp=max(now, previous.timestamp) if previous else now)
         self._files.write_new_text(self._path(commit.version), json.dumps(asdict(commit)))
         return commit
 
@@ -75,3 +106,15 @@ def files_label(rows: DataFrame, location: str) -> str:
     """A label for the work of loading exactly the files in ``location`` that ``rows`` read."""
     paths = "\n".join(sorted(rows.inputFiles()) or [location])
     return f"files {hashlib.sha256(paths.encode()).hexdigest()}"
+
+
+def batch_label(stream_id: str, batch_id: int) -> str:
+    """A label for the work of writing one batch of a stream."""
+    return f"stream {stream_id} batch {batch_id}"
+
+
+def _is_earlier_batch(label: str, than: str) -> bool:
+    one, other = _BATCH_LABEL.fullmatch(label), _BATCH_LABEL.fullmatch(than)
+    if not (one and other):
+        return False
+    return one["stream"] == other["stream"] and int(one["batch"]) < int(other["batch"])

@@ -9,7 +9,7 @@ A table is meant to have one writer at a time.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from urllib.parse import unquote
 
@@ -58,23 +58,20 @@ class VersionedTable:
 
     def head(self) -> Commit | None:
         """The newest commit, or None if the table does not exist."""
-        commits = self._history.commits()
-        return commits[-1] if commits else None
+        return self._history.newest()
 
     def commit(self, version: int | None = None) -> Commit:
         """The commit that made ``version``, by default the newest."""
-        commits = self._history.commits()
-        if not commits:
+        versions = self._history.size()
+        if not versions:
             raise FileNotFoundError(f"There is no table in {self.folder}")
-        if version is not None and not 0 <= version < len(commits):
+        if version is not None and not 0 <= version < versions:
             raise ValueError(f"The table in {self.folder} has no version {version}")
-        return commits[-1 if version is None else version]
+        return self._history.entry(versions - 1 if version is None else version)
 
     def find(self, label: str | None) -> Commit | None:
         """The commit that carries ``label``, if that work has been written."""
-        if label is None:
-            return None
-        return next((each for each in self._history.commits() if each.label == label), None)
+        return None if label is None else self._history.find(label)
 
     def history(self) -> DataFrame:
         """One row per committed write, newest first."""
@@ -141,6 +138,25 @@ class VersionedTable:
             )
         )
 
+    def compact(self, still_needed: Callable[[DataFrame], DataFrame]) -> Commit:
+        """Rewrite the ``still_needed`` rows of an unpartitioned table's newest folders as one.
+
+        An old folder is left alone while it outweighs all later ones together, so a row is
+        rewritten only a logarithmic number of times as the table grows.
+        """
+        if self.partition_by:
+            raise ValueError(f"The table in {self.folder} is partitioned and cannot be compacted")
+        head = self.commit()
+        stored = self._read_folders(head.folders, StructType.fromJson(head.schema))
+        counts = dict(stored.groupBy(_WRITE).count().collect())
+        sizes = [counts.get(_level_values(folder)[0], 0) for folder in head.folders]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = still_needed(self._scan(head, head.folders[kept:]))
+        base = replace(head, folders=head.folders[:kept])
+        return self.publish(self.stage(rows, "COMPACT", base=base, rows_deleted=sum(sizes[kept:])))
+
     def stage(
         self,
         rows: DataFrame,

@@ -1,13 +1,18 @@
 """Versioned tables: all-or-nothing writes, history, shared partitions and catalog names."""
 
+from dataclasses import replace
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from blotter.filesystem import FileSystem
 from blotter.operators.merge import MergeConflict, MergeRules, from_source
 from blotter.settings import COMPACT_AFTER, overridden
 from blotter.tables import changes
 from blotter.tables.catalog import TableExists, quoted
+from blotter.tables.history import batch_label
 from blotter.tables.versioned import VersionedTable
 from blotter.tables.warehouse import Warehouse
 from tests.helpers import bag, frame, plan_of
@@ -176,6 +181,32 @@ def test_many_appends_are_compacted(warehouse, rows):
     assert_holds(table, ROWS)
 
 
+def test_compacting_leaves_a_large_old_folder_alone(warehouse, rows):
+    table, old = warehouse.table("gold", "log"), [(key, "april") for key in range(10, 30)]
+    (large_folder,) = table.create(rows(*old)).folders
+    with overridden(warehouse.spark, {COMPACT_AFTER: "4"}):
+        for batch in (ROWS[:2], [], ROWS[:3], ROWS[3:]):
+            changes.append_compacting(table, rows(*batch), still_needed=lambda new: new.distinct())
+    assert len(table.commit().folders) == 3 and table.commit().folders[0] == large_folder
+    assert_holds(table, [*old, *ROWS])
+
+
+def test_a_stream_resumes_without_reading_its_long_history(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path))
+    first = table.create(rows(*ROWS), "load")
+    for batch in range(1, 40):
+        table.publish(replace(first, version=batch, label=batch_label("north", batch)))
+    table.publish(replace(first, version=40, label=batch_label("south", 0)))
+    with patch.object(
+        FileSystem, "read_text", autospec=True, side_effect=FileSystem.read_text
+    ) as read_text:
+        reopened = VersionedTable(spark, str(tmp_path))
+        assert reopened.find(batch_label("north", 40)) is None
+        assert reopened.commit().version == 40 and read_text.call_count == 2
+    assert reopened.find(batch_label("north", 9)).version == 9
+    assert reopened.find("load").version == 0
+
+
 def test_missing_tables_and_versions_are_named_in_errors(partitioned, warehouse):
     with pytest.raises(FileNotFoundError, match="nothing"):
         warehouse.table("silver", "nothing").history()
