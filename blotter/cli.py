@@ -1,40 +1,16 @@
 """Load monthly street-incident files, publish the reports, and look after the tables."""
 
 import argparse
-import importlib
-import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from blotter.plans.landing_job import LandingJob, run_landing_job
-from blotter.plans.merge_job import MergeJob, run_merge_job
-from blotter.quality.files import check_headers, find_resent_files, sort_out_lines
-from blotter.sources.archive import archive_landing
-from blotter.sources.deliveries import Delivery
-from blotter.sources.landing import read_lines
-from blotter.tables.catalog import TableExists
-from blotter.tables.versioned import VersionedTable
-from blotter.tables.warehouse import Warehouse
-
-# Exit codes. A scheduler can tell faulty data, which needs a person, from a job that failed.
-OK, FAILED, FAULTY_DATA = 0, 1, 3
+from pyspark.sql import SparkSession
 
-_QUERY_MODULES = (
-    "blotter.sources.queries",
-    "blotter.plans.queries",
-    "blotter.plans.step_queries",
-    "blotter.streaming.queries",
-    "blotter.quality.queries",
-    "blotter.reports.queries",
-    "blotter.models.queries",
-)
-
-Query = Callable[[SparkSession, str], DataFrame]
+from blotter import commands
+from blotter.streaming.live import LIVE_TABLES
+from blotter.tables.catalog import TableExists
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -42,147 +18,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
-    if options.command is _list_queries:
-        return _list_queries()
+    if options.command is commands.list_queries:
+        return commands.list_queries()
     settings = {"spark.ui.enabled": "false", **dict(options.conf)}
     spark = SparkSession.builder.appName("blotter").config(map=settings).getOrCreate()
     try:
         return options.command(spark, options)
     except (AnalysisException, TableExists, OSError, ValueError) as error:
         print(f"blotter: {error}", file=sys.stderr)
-        return FAILED
-
-
-def named_queries() -> dict[str, Query]:
-    """Every function of the ``queries`` modules that runs over an archive, by its name."""
-    return {
-        name: function
-        for module in map(importlib.import_module, _QUERY_MODULES)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
-    }
-
-
-def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Load a first delivery, merge later ones by crime id, and publish the reports."""
-    first, *later = (Delivery(path, options.multiline) for path in options.deliveries)
-    result = run_merge_job(spark, first, later, options.root, options.database, options.quarantine)
-    _show_reports(result.reports, options)
-    for refusal in result.refusals:
-        _show(f"Refused {refusal.delivery}", refusal.conflicts, options)
-    return FAULTY_DATA if result.refusals else OK
-
-
-def _reissue(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Replace what was merged from files of the same names, and publish the reports."""
-    job = MergeJob(Warehouse(spark, options.root, options.database))
-    for path in options.deliveries:
-        job.reissue(Delivery(path, options.multiline))
-    job.publish_gold()
-    _show_reports(job.reports(), options)
-    return OK
-
-
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Stream newly landed files into bronze, then rebuild silver and the reports."""
-    reports = run_landing_job(
-        spark, options.landing, options.root, options.database, options.files_per_batch
-    )
-    _show_reports(reports, options)
-    return OK
-
-
-def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Keep streaming landed files into bronze, and log every batch."""
-    job = LandingJob(Warehouse(spark, options.root, options.database))
-    job.follow(options.landing, options.every, options.files_per_batch)
-    return OK
-
-
-def _backlog(spark: SparkSession, options: argparse.Namespace) -> int:
-    """List the landed files that are not in bronze yet, oldest first."""
-    job = LandingJob(Warehouse(spark, options.root, options.database))
-    _show("Waiting files", job.backlog(options.landing).orderBy("modified_at"), options)
-    return OK
-
-
-def _rebuild(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Rebuild silver and the reports from bronze, without disturbing its stream."""
-    job = LandingJob(Warehouse(spark, options.root, options.database))
-    _show_reports(job.rebuild(), options)
-    return OK
-
-
-def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Query the tables by name. A table's history is the view <name>_history."""
-    for name, table in Warehouse(spark, options.root, options.database).open_all().items():
-        table.history().createOrReplaceTempView(f"{name}_history")
-    _show("Result", spark.sql(options.statement), options)
-    return OK
-
-
-def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Look for changed headers, resent files and malformed lines, without loading anything."""
-    lines = read_lines(spark, options.landing)
-    _, malformed = sort_out_lines(lines)
-    checks = {
-        "Changed headers": check_headers(lines).where(F.col("status") != "ok"),
-        "Resent files": find_resent_files(lines),
-        "Malformed lines": malformed.groupBy("file_name", "reason").count(),
-    }
-    findings = {title: rows for title, rows in checks.items() if not rows.isEmpty()}
-    for title, rows in findings.items():
-        _show(title, rows, options)
-    return FAULTY_DATA if findings else OK
-
-
-def _archive(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Add newly landed files to an archive, which reports, checks and models can read."""
-    archive = archive_landing(spark, options.landing, options.archive)
-    print(f"The archive holds {archive.feed().count()} rows")
-    return OK
-
-
-def _history(spark: SparkSession, options: argparse.Namespace) -> int:
-    """List the committed writes to a table."""
-    _show("History", VersionedTable(spark, options.table).history().drop("label"), options)
-    return OK
-
-
-def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Make an earlier version of a table current again."""
-    VersionedTable(spark, options.table).restore(options.version)
-    return _history(spark, options)
-
-
-def _query(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run a named query over an archive, and show or store the result."""
-    query = named_queries().get(options.name)
-    if query is None:
-        raise ValueError(f"There is no query {options.name}; 'blotter queries' lists them")
-    result = query(spark, options.archive)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(options.name, result, options)
-    return OK
-
-
-def _list_queries() -> int:
-    """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
-    return OK
-
-
-def _show_reports(reports: DataFrame, options: argparse.Namespace) -> None:
-    """Show totals and boroughs before the long list of outcomes."""
-    _show("Reports", reports.orderBy(F.col("report") == "outcomes", F.desc("count")), options)
-
-
-def _show(title: str, rows: DataFrame, options: argparse.Namespace) -> None:
-    print(title)
-    rows.show(options.show, truncate=False)
+        return commands.FAILED
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -192,47 +36,57 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    session = argparse.ArgumentParser(add_help=False)
-    session.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    session = _shared("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     session.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print")
-    warehouse = argparse.ArgumentParser(add_help=False)
-    warehouse.add_argument("--root", required=True, help="folder that holds the tables")
+    warehouse = _shared("--root", required=True, help="folder that holds the tables")
     warehouse.add_argument("--database", default="police_data", help="database for their names")
-    landing = argparse.ArgumentParser(add_help=False)
-    landing.add_argument("landing", help="folder in which CSV files land")
-    batches = argparse.ArgumentParser(add_help=False, parents=[landing])
-    batches.add_argument("--files-per-batch", type=int, help="most files to commit at a time")
-    deliveries = argparse.ArgumentParser(add_help=False)
-    deliveries.add_argument("deliveries", nargs="+", help="CSV files or folders, oldest first")
+    gold = _shared("--borough", dest="boroughs", action="append", help="a borough to report on")
+    landing = _shared("landing", help="folder in which CSV files land")
+    batches = _shared("--files-per-batch", type=int, help="most files to commit at a time")
+    deliveries = _shared("deliveries", nargs="+", help="CSV files or folders, oldest first")
     deliveries.add_argument("--multiline", action="store_true", help="fields hold line breaks")
-    table = argparse.ArgumentParser(add_help=False)
-    table.add_argument("table", help="the table's folder")
+    lenient = _shared("--quarantine", action="store_true", help="set contradicting rows aside")
+    table = _shared("table", help="the table's folder")
+    archive = _shared("archive", help="the archive's folder")
 
-    def add(
-        name: str, command: Callable, *shared: argparse.ArgumentParser
-    ) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=shared, help=command.__doc__)
+    def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        parents = [session, *shared]
+        subparser = subparsers.add_parser(command.__name__, parents=parents, help=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    merge = add("merge", _merge, session, warehouse, deliveries)
-    merge.add_argument("--quarantine", action="store_true", help="set contradicting rows aside")
-    add("reissue", _reissue, session, warehouse, deliveries)
-    add("ingest", _ingest, session, warehouse, batches)
-    follow = add("follow", _follow, session, warehouse, batches)
+    add(commands.merge, warehouse, gold, deliveries, lenient)
+    add(commands.update, warehouse, gold, deliveries, lenient)
+    add(commands.preview, warehouse, deliveries)
+    add(commands.reissue, warehouse, gold, deliveries)
+    add(commands.backfill, warehouse, gold, archive)
+
+    add(commands.check, landing)
+    add(commands.ingest, warehouse, gold, landing, batches)
+    follow = add(commands.follow, warehouse, landing, batches)
     follow.add_argument("--every", default="1 minute", help="how often to look for new files")
-    add("backlog", _backlog, session, warehouse, landing)
-    add("rebuild", _rebuild, session, warehouse)
-    add("sql", _sql, session, warehouse).add_argument("statement")
-    add("check", _check, session, landing)
-    add("archive", _archive, session, landing).add_argument("archive", help="the archive's folder")
-    add("history", _history, session, table)
-    add("restore", _restore, session, table).add_argument("version", type=int)
-    query = add("query", _query, session)
-    query.add_argument("name")
-    query.add_argument("archive", help="the archive's folder")
+    add(commands.backlog, warehouse, landing)
+    add(commands.rebuild, warehouse, gold)
+
+    add(commands.sql, warehouse).add_argument("statement")
+    add(commands.history, table)
+    add(commands.diff, table, _shared("old", type=int), _shared("new", type=int))
+    add(commands.restore, table).add_argument("version", type=int)
+
+    add(commands.archive, landing, archive)
+    live = add(commands.live, warehouse, _shared("name", choices=LIVE_TABLES), archive)
+    live.add_argument("--every", help="keep running, and look for new rows this often")
+    query = add(commands.query, _shared("name"), archive)
     query.add_argument("--output", help="new folder to store the result in, as Parquet")
-    add("queries", _list_queries)
+    listing = subparsers.add_parser("queries", help=commands.list_queries.__doc__)
+    listing.set_defaults(command=commands.list_queries)
     return parser
+
+
+def _shared(name: str, **definition: object) -> argparse.ArgumentParser:
+    """A group of arguments that commands can take, starting with the one given."""
+    group = argparse.ArgumentParser(add_help=False)
+    group.add_argument(name, **definition)
+    return group

@@ -62,17 +62,21 @@ def outcome_report_sql(spark: SparkSession, silver_name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class GoldTables:
-    """The stored form of the two reports."""
+    """The stored form of the two reports. The borough report covers ``boroughs``."""
 
     borough: VersionedTable
     outcomes: VersionedTable
+    boroughs: Sequence[str] = REPORT_BOROUGHS
 
     @classmethod
-    def open(cls, warehouse: Warehouse, prefix: str = "crime") -> "GoldTables":
+    def open(
+        cls, warehouse: Warehouse, prefix: str = "crime", boroughs: Sequence[str] = REPORT_BOROUGHS
+    ) -> "GoldTables":
         """The tables ``<prefix>_gold_borough`` and ``<prefix>_gold_outcomes``."""
         return cls(
             warehouse.table("gold", f"{prefix}_gold_borough"),
             warehouse.table("gold", f"{prefix}_gold_outcomes"),
+            boroughs,
         )
 
     def refresh(self, silver: VersionedTable) -> None:
@@ -80,13 +84,11 @@ class GoldTables:
         self.refresh_borough(silver)
         self.refresh_outcomes(silver)
 
-    def refresh_borough(
-        self, silver: VersionedTable, boroughs: Sequence[str] = REPORT_BOROUGHS
-    ) -> None:
+    def refresh_borough(self, silver: VersionedTable) -> None:
         """Replace the borough report, unless it shows these boroughs for this silver already."""
         version = silver.commit().version
-        counts = borough_counts(silver.read(version), boroughs)
-        label = f"{version_label(silver, version)} for {sorted(boroughs)}"
+        counts = borough_counts(silver.read(version), self.boroughs)
+        label = f"{version_label(silver, version)} for {sorted(self.boroughs)}"
         overwrite_unless_current(self.borough, counts, label)
 
     def refresh_outcomes(self, silver: VersionedTable) -> None:

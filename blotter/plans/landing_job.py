@@ -1,5 +1,7 @@
 """The streaming job: take newly landed files into bronze, then rebuild silver and gold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +12,26 @@ from blotter.plans.silver import rebuilt_silver
 from blotter.sources.deliveries import read_bronze
 from blotter.streaming.bronze import ingest_landing
 from blotter.streaming.progress import log_progress, taken_files, waiting_files
+from blotter.street import REPORT_BOROUGHS
 from blotter.tables.changes import overwrite_unless_current
 from blotter.tables.history import Commit, files_label
 from blotter.tables.warehouse import Warehouse
 
 
 def run_landing_job(
-    spark: SparkSession, landing: str, root: str, database: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    database: str,
+    files_per_batch: int | None = None,
+    boroughs: Sequence[str] = REPORT_BOROUGHS,
 ) -> DataFrame:
     """Run the whole job and return the stacked gold reports with the bronze and silver row counts.
 
     Run it again whenever files have landed; each file is taken once. Ids are not matched, so an
     incident delivered twice counts twice, where the merge job counts it once.
     """
-    job = LandingJob(Warehouse(spark, root, database))
+    job = LandingJob(Warehouse(spark, root, database), boroughs)
     job.ingest(landing, files_per_batch)
     return job.rebuild()
 
@@ -31,12 +39,12 @@ def run_landing_job(
 class LandingJob:
     """The steps of the streaming job. A warehouse takes its files from one landing folder."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, boroughs: Sequence[str] = REPORT_BOROUGHS):
         self.spark = warehouse.spark
         self.bronze_folder = warehouse.path("bronze", "street")
         self.checkpoint = warehouse.path("checkpoints", "street")
         self.silver = rebuilt_silver(warehouse)
-        self.gold = GoldTables.open(warehouse, prefix="stream")
+        self.gold = GoldTables.open(warehouse, prefix="stream", boroughs=boroughs)
         self.progress = warehouse.table("gold", "ingest_progress")
 
     def ingest(self, landing: str, files_per_batch: int | None = None) -> None:

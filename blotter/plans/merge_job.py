@@ -18,7 +18,9 @@ from blotter.plans.silver import (
     overwrite_rules,
     replace_files,
 )
+from blotter.quality.deliveries import preview_merge
 from blotter.sources.deliveries import Delivery, read_delivery
+from blotter.street import REPORT_BOROUGHS
 from blotter.tables.changes import stage_merge
 from blotter.tables.history import Commit, files_label
 from blotter.tables.warehouse import Warehouse
@@ -49,19 +51,16 @@ def run_merge_job(
     root: str,
     database: str,
     quarantine: bool = False,
+    boroughs: Sequence[str] = REPORT_BOROUGHS,
 ) -> MergeJobResult:
     """Run the whole job, or whatever an earlier run with the same ``root`` left undone.
 
     A delivery with several rows for one stored incident is refused whole; later ones still run.
     With ``quarantine``, only rows that contradict each other are set aside instead.
     """
-    job = MergeJob(Warehouse(spark, root, database))
+    job = MergeJob(Warehouse(spark, root, database), boroughs)
     job.load(initial)
-    merge = job.merge_leniently if quarantine else job.merge
-    for delivery in updates:
-        merge(delivery)
-    job.publish_gold()
-    return MergeJobResult(job.reports(), job.refusals)
+    return job.update(updates, quarantine)
 
 
 class MergeJob:
@@ -70,11 +69,11 @@ class MergeJob:
     A delivery is known by the paths of its files, so a correction must come under a new path.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, boroughs: Sequence[str] = REPORT_BOROUGHS):
         self.spark = warehouse.spark
         self.silver = merged_silver(warehouse)
         self.quarantine = warehouse.table("quarantine", "crime_conflicts")
-        self.gold = GoldTables.open(warehouse)
+        self.gold = GoldTables.open(warehouse, boroughs=boroughs)
         self.refusals: list[Refusal] = []
 
     def load(self, delivery: Delivery | str) -> None:
@@ -82,6 +81,20 @@ class MergeJob:
         raw, label = self._read(delivery)
         self.silver.create(cleanse(raw), label)
 
+    def update(
+        self, deliveries: Sequence[Delivery | str], quarantine: bool = False
+    ) -> MergeJobResult:
+        """Merge further deliveries, oldest first, into the existing silver, and publish gold."""
+        merge = self.merge_leniently if quarantine else self.merge
+        for delivery in deliveries:
+            merge(delivery)
+        self.publish_gold()
+        return MergeJobResult(self.reports(), self.refusals)
+
+    def preview(self, delivery: Delivery | str) -> DataFrame:
+        """What merging a delivery would do with the rows of each file. Nothing is written."""
+        return preview_merge(self.silver.read(), read_delivery(self.spark, delivery))
+
     def merge(self, delivery: Delivery | str) -> None:
         """Merge a delivery into silver as one write, or add it to ``refusals``."""
         if staged := self.stage_merge(delivery):

@@ -9,23 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.plans.cleanse import INCIDENT_COLUMNS, SILVER_NAMES
+from blotter.plans.cleanse import INCIDENT_COLUMNS
 from blotter.plans.landing_job import LandingJob
-from blotter.plans.silver import merged_silver
 from blotter.scratch import new_folder
 from blotter.sources.deliveries import read_bronze, stream_landing
 from blotter.sources.replay import replaying
-from blotter.streaming import bronze, reports, silver
-from blotter.streaming.open_cases import publish_stale_cases
-from blotter.streaming.outcomes import publish_outcome_counts
+from blotter.streaming import live, reports, silver
 from blotter.streaming.sinks import append_to_folder
-from blotter.street import ARRIVAL_ORDER, STREET_FIELDS
+from blotter.street import STREET_FIELDS
 from blotter.tables.warehouse import Warehouse
 
-# The fields of the feed that silver rows are made from, and those that decide a case's state.
-_SILVER_FIELDS = (*SILVER_NAMES, "month", "file_name")
-_CASE_FIELDS = ("crime_id", "crime_type", "last_outcome_category", *ARRIVAL_ORDER)
-
 
 def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table after streaming the CSV files that had landed and those that came later."""
@@ -84,79 +77,68 @@ def stream_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_feed_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table after appending every batch of the feed as it is."""
-    folder = new_folder(spark, "bronze")
-    _play_feed(spark, sf_dir, STREET_FIELDS, append_to_folder, folder)
+    folder = _append_feed(spark, sf_dir, STREET_FIELDS, append_to_folder)
     return read_bronze(spark, folder).select(*STREET_FIELDS)
 
 
 def stream_drop_resent_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bronze table after appending the feed without its exact copies."""
-    table = Warehouse.scratch(spark).table("bronze", "street_without_copies")
-    _play_feed(spark, sf_dir, STREET_FIELDS, bronze.ingest_without_resent_rows, table)
-    return table.read().select(*STREET_FIELDS)
+    return _follow_feed(spark, sf_dir, live.BRONZE_WITHOUT_COPIES).select(*STREET_FIELDS)
 
 
 def stream_silver_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table after cleansing and appending every batch of the feed."""
-    folder = new_folder(spark, "silver")
-    _play_feed(spark, sf_dir, _SILVER_FIELDS, silver.append_to_silver, folder)
+    folder = _append_feed(spark, sf_dir, live.SILVER_FIELDS, silver.append_to_silver)
     return silver.read_appended_silver(spark, folder)
 
 
 def stream_silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table after merging every batch of the feed: one row per incident."""
-    table = merged_silver(Warehouse.scratch(spark))
-    _play_feed(spark, sf_dir, (*_SILVER_FIELDS, *ARRIVAL_ORDER), silver.merge_to_silver, table)
-    return table.read().select("record_id", *INCIDENT_COLUMNS, "source_file")
+    rows = _follow_feed(spark, sf_dir, live.MERGED_SILVER)
+    return rows.select("record_id", *INCIDENT_COLUMNS, "source_file")
 
 
 def stream_borough_month_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live borough report by offence month once the whole feed has arrived."""
-    table = Warehouse.scratch(spark).table("gold", "borough_months")
-    fields = ("month", "lsoa_name", "last_outcome_category", "landed_at")
-    _play_feed(spark, sf_dir, fields, reports.publish_borough_months, table)
-    return table.read()
+    return _follow_feed(spark, sf_dir, live.BOROUGH_MONTHS)
 
 
 def stream_arrival_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each force's volume and faults in sliding four-week windows of arrival time."""
-    table = Warehouse.scratch(spark).table("gold", "arrival_windows")
-    fields = ("crime_id", "month", "reported_by", "last_outcome_category", "landed_at")
-    _play_feed(spark, sf_dir, fields, reports.publish_arrival_windows, table)
-    return table.read()
+    return _follow_feed(spark, sf_dir, live.ARRIVAL_WINDOWS)
 
 
 def stream_current_outcome_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live count of incidents per crime and latest outcome once the whole feed has arrived."""
-    warehouse = Warehouse.scratch(spark)
-    ledger, report = warehouse.table("state", "ledger"), warehouse.table("gold", "live_outcomes")
-    _play_feed(spark, sf_dir, _CASE_FIELDS, publish_outcome_counts, ledger, report)
-    return report.read()
+    return _follow_feed(spark, sf_dir, live.OUTCOME_COUNTS)
 
 
 def stream_stale_open_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The open incidents that had been silent for 90 days when the feed's last row landed."""
+    return _follow_feed(spark, sf_dir, live.STALE_CASES)
+
+
+def _follow_feed(spark: SparkSession, sf_dir: str, table: live.LiveTable) -> DataFrame:
+    """The rows of a new live table that took the first batch, stopped, and then took the rest."""
     warehouse = Warehouse.scratch(spark)
-    ledger = warehouse.table("state", "ledger")
-    open_cases = warehouse.table("gold", "open_cases")
-    stale_cases = warehouse.table("gold", "stale_cases")
-    fields = (*_CASE_FIELDS, "falls_within")
-    _play_feed(spark, sf_dir, fields, publish_stale_cases, ledger, open_cases, stale_cases)
-    return stale_cases.read()
+    with replaying(spark, sf_dir) as replay:
+        for stream in replay.feed_streams(table.fields):
+            table.start(stream, warehouse).awaitTermination()
+    return table.open(warehouse).read()
 
 
-def _play_feed(
+def _append_feed(
     spark: SparkSession,
     sf_dir: str,
     fields: Sequence[str],
-    start: Callable[..., StreamingQuery],
-    *outputs: object,
-) -> None:
-    """Run ``start(stream, *outputs, checkpoint)`` over the first batch, then over the rest."""
-    checkpoint = _new_checkpoint(spark)
+    start: Callable[[DataFrame, str, str], StreamingQuery],
+) -> str:
+    """The new folder that ``start(stream, folder, checkpoint)`` filled, with a stop on the way."""
+    folder, checkpoint = new_folder(spark, "appended"), _new_checkpoint(spark)
     with replaying(spark, sf_dir) as replay:
         for stream in replay.feed_streams(fields):
-            start(stream, *outputs, checkpoint).awaitTermination()
+            start(stream, folder, checkpoint).awaitTermination()
+    return folder
 
 
 def _new_checkpoint(spark: SparkSession) -> str:

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from blotter.cli import FAILED, FAULTY_DATA, OK, main
+from blotter.cli import main
+from blotter.commands import FAILED, FAULTY_DATA, OK
 from tests.deliveries import JUNE, MAY, land
 
 
@@ -38,6 +39,33 @@ def test_merge_refuse_and_restore(blotter, target, warehouse, tmp_path):
     assert code == OK and "|RESTORE|0|0|0|6|" in output and "|UPSERT|1|3|0|9|" in output
 
 
+def test_preview_update_and_diff(blotter, target, warehouse, tmp_path):
+    june, twice = land(tmp_path / "june.csv", JUNE), land(tmp_path / "twice.csv", JUNE * 2)
+    assert blotter("update", *target, june)[0] == FAILED
+    assert blotter("merge", *target, land(tmp_path / "may.csv", MAY))[0] == OK
+
+    code, output = blotter("preview", *target, june, twice)
+    assert code == FAULTY_DATA
+    assert "|june.csv|5|1|1|2|1|0|" in output and "|twice.csv|10|2|2|4|0|2|" in output
+
+    code, output = blotter("update", *target, "--borough", "Outer District", june)
+    assert code == OK and "|borough|OuterDistrict|NULL|NULL|1|" in output and "Luton" not in output
+
+    output = blotter("diff", warehouse.path("silver", "crime_silver"), 0, 1)[1]
+    assert "|Open|05-2023|may.csv|-1|" in output and "|Closed|06-2023|june.csv|1|" in output
+
+
+def test_a_live_table_resumes_and_agrees_with_a_backfill(blotter, target, tmp_path):
+    landing, archive = tmp_path / "landing", tmp_path / "archive"
+    for name, lines, days_old, still_open in (("05/may", MAY, 30, 2), ("06/june", JUNE, 0, 1)):
+        land(landing / f"{name}.csv", lines, days_old)
+        blotter("archive", landing, archive)
+        code, output = blotter("live", *target, "live_outcomes", archive)
+        assert code == OK and f"|Burglary|Open|{still_open}|" in output
+    code, output = blotter("backfill", *target, archive)
+    assert code == OK and "|Burglary|Open|1|" in output and "|silver|NULL|NULL|NULL|9|" in output
+
+
 def test_quarantine_reissue_and_sql(blotter, target, warehouse, tmp_path):
     may, faulty = land(tmp_path / "may.csv", MAY), land(tmp_path / "faulty.csv", JUNE + MAY[:1])
     assert blotter("merge", "--quarantine", *target, may, faulty)[0] == OK
@@ -84,6 +112,8 @@ def test_check_and_ingest(blotter, target, tmp_path):
     assert "|copy.csv|" in blotter("backlog", *target, landing)[1]
     code, output = blotter("ingest", *target, landing)
     assert code == OK and "|bronze|NULL|NULL|NULL|21|" in output
+    output = blotter("rebuild", *target, "--borough", "Bedford")[1]
+    assert "|borough|Bedford|NULL|NULL|3|" in output and "Luton" not in output
 
 
 def test_archive_and_query(blotter, spark, tmp_path):
