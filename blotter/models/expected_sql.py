@@ -41,3 +41,11 @@ SELECT borough, target AS offence_month, count(*) FILTER (offence_month = target
 FROM asked JOIN incidents USING (borough) GROUP BY borough, target"""
 
 ZONE_POINTS = f"WITH {FEED_CTES} SELECT longitude, latitude FROM silver WHERE {USABLE_COORDINATES}"
+
+FIRST_DELIVERIES = """
+SELECT reported_by, date_trunc('month', month)::DATE AS offence_month,
+       date_diff('month', month, landed_at::DATE) AS delay, count(*) AS incidents
+FROM (FROM street_feed
+      QUALIFY crime_id IS NULL
+           OR row_number() OVER (PARTITION BY crime_id ORDER BY landed_at, record_id) = 1)
+WHERE month IS NOT NULL GROUP BY ALL"""

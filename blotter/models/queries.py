@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.models.boroughs import backtest_boroughs
 from blotter.models.forecast import backtest_forecast
+from blotter.models.nowcast import nowcast_counts
 from blotter.models.outcomes import FEATURES, backtest_outcomes
 from blotter.models.zones import find_zones
 from blotter.plans.cleanse import borough_of, incidents, with_outcome
@@ -43,6 +44,11 @@ def borough_count_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trial.predictions.drop("last_year")
 
 
+def late_delivery_nowcast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each force's monthly incidents so far, and as expected once late deliveries are in."""
+    return nowcast_counts(Archive(spark, sf_dir).feed())
+
+
 def incident_zone_centres(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The centres and sizes of twenty zones around the places where silver rows gather."""
     return find_zones(with_outcome(Archive(spark, sf_dir).feed()))

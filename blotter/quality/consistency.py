@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import has_usable_coordinates, map_cell
 from blotter.operators.joins import lookup_join
-from blotter.plans.cleanse import borough_of
+from blotter.plans.cleanse import borough_of, with_outcome
 
 # The fields that merges and reports compare exactly, so that a second spelling splits a group.
 _MATCHED_FIELDS = ("crime_id", "falls_within", "lsoa_name", "crime_type", "last_outcome_category")
@@ -18,9 +18,41 @@ _CELLS_PER_DEGREE = 10
 
 def find_borough_conflicts(feed: DataFrame) -> DataFrame:
     """Each borough under which a small area appears other than its usual, most frequent one."""
-    named = feed.dropna(subset=["lsoa_code", "lsoa_name"])
-    boroughs = named.select("lsoa_code", borough_of("lsoa_name").alias("borough"))
-    return _unusual(boroughs, "borough", within=["lsoa_code"])
+    return _unusual(_areas(feed).dropna(), "borough", within=["lsoa_code"])
+
+
+def correct_borough_counts(feed: DataFrame) -> DataFrame:
+    """Each borough's silver rows once every row goes under the usual borough of its small area.
+
+    That recovers the rows whose area name is missing, misspelt or out of date. ``count_before`` is
+    the count by the delivered names; rows are ``removed`` from it and ``added`` to give ``count``.
+    """
+    commonest = F.min_by("borough", F.struct(-F.col("count"), "borough")).alias("usual")
+    named = _areas(feed).dropna().groupBy("lsoa_code", "borough").count()
+    delivered = _areas(with_outcome(feed)).groupBy("lsoa_code", "borough").count()
+    corrected = F.coalesce("usual", "borough")
+    is_before, is_moved = F.col("side") == "before", F.col("moved")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        delivered.join(named.groupBy("lsoa_code").agg(commonest), "lsoa_code", "left")
+        .select(
+            "count",
+            (~corrected.eqNullSafe(F.col("borough"))).alias("moved"),
+            F.col("borough").alias("before"),
+            corrected.alias("after"),
+        )
+        .unpivot(["count", "moved"], None, "side", "borough")
+        .groupBy("borough")
+        .agg(
+            rows_where(is_before).alias("count_before"),
+            rows_where(is_before & is_moved).alias("removed"),
+            rows_where(~is_before & is_moved).alias("added"),
+            rows_where(~is_before).alias("count"),
+        )
+    )
 
 
 def find_spelling_variants(feed: DataFrame) -> DataFrame:
@@ -53,6 +85,10 @@ def find_misplaced_points(feed: DataFrame, degrees: float = 0.5) -> DataFrame:
     )
 
 
+def _areas(feed: DataFrame) -> DataFrame:
+    return feed.select("lsoa_code", borough_of("lsoa_name").alias("borough"))
+
+
 def _unusual(rows: DataFrame, column: str, within: Sequence[Column | str]) -> DataFrame:
     """Count equal rows, and keep those whose ``column`` is not the commonest ``within`` a group.
 

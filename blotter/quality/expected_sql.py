@@ -100,6 +100,32 @@ usual AS (
     FROM pairs GROUP BY lsoa_code)
 FROM pairs JOIN usual USING (lsoa_code) WHERE borough <> usual_borough"""
 
+CORRECTED_BOROUGHS = f"""
+WITH areas AS (SELECT lsoa_code, {BOROUGH} AS borough, last_outcome_category FROM street_feed),
+usual AS (
+    SELECT lsoa_code, borough AS usual FROM areas WHERE borough IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY lsoa_code ORDER BY count(*) DESC, borough) = 1),
+moves AS (
+    SELECT borough AS old, coalesce(usual, borough) AS new, old IS DISTINCT FROM new AS moved
+    FROM areas LEFT JOIN usual USING (lsoa_code) WHERE {HAS_OUTCOME})
+SELECT borough, count(*) FILTER (is_old) AS count_before,
+       count(*) FILTER (is_old AND moved) AS removed,
+       count(*) FILTER (NOT is_old AND moved) AS added, count_before - removed + added AS count
+FROM (SELECT old AS borough, moved, true AS is_old FROM moves
+      UNION ALL SELECT new, moved, false FROM moves)
+GROUP BY borough"""
+
+REVERTED_OUTCOMES = f"""
+WITH known AS (FROM street_feed WHERE crime_id IS NOT NULL AND {HAS_OUTCOME}),
+originals AS (
+    FROM known
+    QUALIFY row_number() OVER (PARTITION BY {STREET_COLUMNS} ORDER BY landed_at, record_id) = 1),
+won AS (SELECT DISTINCT ON (crime_id) * FROM known ORDER BY landed_at DESC, record_id DESC),
+lost AS (SELECT DISTINCT ON (crime_id) * FROM originals ORDER BY landed_at DESC, record_id DESC)
+SELECT crime_id, won.last_outcome_category AS latest_outcome, won.file_name AS source_file,
+       lost.last_outcome_category AS lost_outcome, lost.file_name AS lost_file
+FROM won JOIN lost USING (crime_id) WHERE latest_outcome <> lost_outcome"""
+
 SPELLING_VARIANTS = """
 WITH spellings AS (
     SELECT field, value, count(*) AS row_count, lower(trim(value, ' ')) AS plain

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.stacking import stack
 from blotter.plans.cleanse import cleanse
-from blotter.quality import consistency, deliveries, files, reconciliation, records
+from blotter.quality import consistency, copies, deliveries, files, reconciliation, records
 from blotter.sources.archive import INITIAL, REISSUE, UPDATE, Archive
 from blotter.tables.warehouse import Warehouse
 
@@ -51,11 +51,21 @@ def repeated_id_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.find_repeated_ids(Archive(spark, sf_dir).feed())
 
 
+def reverted_outcome_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Incidents whose revised outcome was overwritten by a resent copy of an older row."""
+    return copies.find_reverted_outcomes(Archive(spark, sf_dir).feed())
+
+
 def area_borough_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Small areas that the feed puts under more than one borough."""
     return consistency.find_borough_conflicts(Archive(spark, sf_dir).feed())
 
 
+def corrected_borough_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows that each borough gains and loses when area codes overrule faulty area names."""
+    return consistency.correct_borough_counts(Archive(spark, sf_dir).feed())
+
+
 def spelling_variant_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ids and names that miss their match or split a report's group only by case or padding."""
     return consistency.find_spelling_variants(Archive(spark, sf_dir).feed())

@@ -1,12 +1,13 @@
 """Checks on hand-made cases, and the tables that quarantines write beside their findings."""
 
 import math
+from datetime import datetime
 
 import pytest
 
-from blotter.quality import consistency, files, records
+from blotter.quality import consistency, copies, files, records
 from blotter.quality.expected_sql import MALFORMED_LINES, VALID_RECORDS, WELLFORMED_ROWS
-from blotter.sources.archive import Archive
+from blotter.sources.archive import FEED_SCHEMA, Archive
 from tests.helpers import assert_matches_sql, bag, frame
 
 
@@ -45,3 +46,22 @@ def test_spelling_variants_point_to_the_commonest_form(spark):
     feed = feed.selectExpr("*", *(f"'A1' AS {name}" for name in others))
     expected = [("crime_id", "A1", 1, "a1", 2), ("crime_id", " a1", 1, "a1", 2)]
     assert bag(consistency.find_spelling_variants(feed)) == bag(expected)
+
+
+def test_only_an_exact_copy_counts_as_reverting_an_outcome(spark):
+    deliveries = {
+        "may.csv": [("resent", "Open", None), ("reopened", "Open", None), (None, "Open", None)],
+        "june.csv": [("resent", "Closed", None), ("reopened", "Closed", None)],
+        "again.csv": [("resent", "Open", None), ("reopened", "Open", "New witness")],
+    }
+    rows = [
+        (10 * day + place, *row, name, datetime(2023, 7, day))
+        for day, (name, lines) in enumerate(deliveries.items(), start=1)
+        for place, row in enumerate(lines)
+    ]
+    columns = """record_id long, crime_id string, last_outcome_category string, context string,
+        file_name string, landed_at timestamp_ntz"""
+    empty = frame(spark, FEED_SCHEMA.toDDL(), [])
+    feed = empty.unionByName(frame(spark, columns, rows), allowMissingColumns=True)
+    reverted = copies.find_reverted_outcomes(feed).collect()
+    assert reverted == [("resent", "Open", "again.csv", "Closed", "june.csv")]

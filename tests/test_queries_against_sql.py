@@ -96,6 +96,8 @@ EXPECTED = MERGES_OF_THE_UPDATE | {
     quality.repeated_id_audit: quality_sql.REPEATED_IDS,
     quality.area_borough_conflicts: quality_sql.BOROUGH_CONFLICTS,
     quality.spelling_variant_audit: quality_sql.SPELLING_VARIANTS,
+    quality.corrected_borough_counts: quality_sql.CORRECTED_BOROUGHS,
+    quality.reverted_outcome_audit: quality_sql.REVERTED_OUTCOMES,
     quality.misplaced_point_audit: quality_sql.MISPLACED_POINTS,
     quality.merge_preview: quality_sql.MERGE_PREVIEW,
     quality.reissue_diff: quality_sql.REISSUE_DIFFERENCES,
