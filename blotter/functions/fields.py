@@ -1,5 +1,7 @@
 """Splitting CSV lines and converting their fields."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructField, StructType
@@ -42,6 +44,11 @@ def canonical(field: StructField) -> Column:
     return (value + 0.0).alias(field.name) if field.dataType == DoubleType() else value
 
 
+def row_hash(names: Sequence[str], seed: int) -> Column:
+    """A 64-bit hash of the columns and of which are null, since Spark's hashes skip nulls."""
+    return F.xxhash64(F.lit(seed), *map(F.isnull, names), *names)
+
+
 def text_schema(schema: StructType) -> StructType:
     """The same fields, all as text."""
     return StructType([StructField(field.name, StringType()) for field in schema])

@@ -1,17 +1,21 @@
 """Streams that append to bronze."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions.fields import canonical
+from blotter.functions.fields import row_hash
 from blotter.operators.joins import lookup_join
+from blotter.operators.latest import any_per_key
 from blotter.sources.deliveries import stream_landing
 from blotter.streaming.sinks import append_to_folder, for_each_batch
-from blotter.street import STREET_FIELDS, STREET_SCHEMA
+from blotter.street import STREET_FIELDS
 from blotter.tables.changes import append_compacting
 from blotter.tables.versioned import VersionedTable
 
+# A row is known by two 64-bit hashes, since one alone would collide among billions of rows.
+_DIGEST = ["digest_high", "digest_low"]
+
 
 def ingest_landing(
     spark: SparkSession,
@@ -32,17 +36,18 @@ def ingest_without_resent_rows(
     """Append street rows, except exact copies of a row with an id that came before.
 
     Revisions pass, and so do all rows without an id, which may be different incidents. Copies can
-    come years apart, so bronze itself is the memory: it stores a ``digest`` beside each row.
+    come years apart, so bronze itself is the memory: it stores a digest beside each row.
     """
+    digest = {name: row_hash(STREET_FIELDS, seed) for seed, name in enumerate(_DIGEST)}
 
     # A stream's own dropDuplicates would send all copies of a row to one task. In a batch, every
     # task first drops the copies that it holds.
     def append_new_rows(batch: DataFrame, label: str) -> None:
         identified = batch.where(F.isnotnull("crime_id"))
-        new_rows = identified.withColumn("digest", _digest()).dropDuplicates(["digest"])
+        new_rows = any_per_key(identified.withColumns(digest), _DIGEST)
         if bronze.head():
             seen = _digests_near(bronze.read(), identified)
-            new_rows = new_rows.join(seen.hint("merge"), "digest", "left_anti")
+            new_rows = new_rows.join(seen.hint("merge"), _DIGEST, "left_anti")
         anonymous = batch.where(F.isnull("crime_id"))
         append_compacting(bronze, anonymous.unionByName(new_rows, allowMissingColumns=True), label)
 
@@ -53,9 +58,4 @@ def _digests_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored digests of the batch's forces and months, which are few however large it is."""
     origin = F.xxhash64("reported_by", "month").alias("origin")
     origins = batch.select(origin).distinct()
-    return lookup_join(stored.select(origin, "digest"), origins, ["origin"]).drop("origin")
-
-
-def _digest() -> Column:
-    """SHA-256 of the street fields."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*map(canonical, STREET_SCHEMA))), 256))
+    return lookup_join(stored.select(origin, *_DIGEST), origins, ["origin"]).drop("origin")

@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
+from blotter.operators.latest import any_per_key
 from blotter.operators.merge import MergeRules, from_source, merge, upsert
 from blotter.operators.partitions import gather
 from blotter.operators.sequences import runs
@@ -98,6 +99,12 @@ def test_gathering_gives_a_partition_neither_one_writer_nor_all(spark, skewed):
     assert 4 <= len(tasks) <= 8 and sum(task["count"] for task in tasks) == ROWS
 
 
+def test_copies_are_dropped_in_each_task_before_the_shuffle(skewed):
+    kept = any_per_key(skewed, ["key"])
+    assert re.search(r"row_number\(\), 1, Partial", plan_of(kept))
+    assert kept.count() == ROWS - ROWS // 3 + 1
+
+
 def test_runs_of_a_hot_key_are_found_by_many_tasks(skewed):
     found = runs(skewed.withColumn("step", F.col("value")), "key", ["step"], "value")
     assert found.agg(F.max("position")).first()[0] == ROWS // 3

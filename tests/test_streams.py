@@ -1,5 +1,6 @@
 """Streams under rows that come out of order, batches that run twice, and compaction."""
 
+import math
 import time
 from datetime import date, datetime, timedelta
 
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from blotter.functions.fields import row_hash
 from blotter.plans.silver import backfill, merged_silver
 from blotter.settings import COMPACT_AFTER, overridden
 from blotter.sources.archive import FEED_SCHEMA, archive_landing
@@ -20,7 +22,7 @@ from blotter.streaming.outcomes import publish_outcome_counts
 from blotter.streaming.progress import log_progress
 from blotter.street import OPEN_OUTCOME as OPEN
 from tests.deliveries import JUNE, MAY, forget_last_batch, land
-from tests.helpers import bag, run_sql
+from tests.helpers import bag, frame, run_sql
 
 # Batches of (crime id, outcome, day of landing). "late" is closed before its opening is read.
 BATCHES = [
@@ -106,6 +108,14 @@ def test_copies_are_remembered_across_restarts(play, warehouse):
     assert dict(counts.collect()) == expected
 
 
+def test_rows_share_a_hash_exactly_when_they_are_equal(spark):
+    texts = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None)]
+    values = [(*pair, x) for pair in texts for x in (0.0, -0.0, math.nan, -math.nan, None)]
+    rows = frame(spark, "one string, other string, x double", values)
+    hashed = rows.withColumn("hash", row_hash(rows.columns, seed=0))
+    assert hashed.distinct().count() == hashed.select("hash").distinct().count() == 3 * len(texts)
+
+
 def test_outcome_counts_move_with_every_batch(play, warehouse):
     ledger, report = warehouse.table("state", "ledger"), warehouse.table("gold", "report")
     play(publish_outcome_counts, ledger, report)
