@@ -62,8 +62,9 @@ class Archive:
 
     def feed_stream(self) -> DataFrame:
         """The same as a stream, which also takes the rows that are archived later."""
-        reader = self.spark.readStream.schema(FEED_SCHEMA).options(**ANY_FILE_AGE)
-        return reader.parquet(self.location(FEED))
+        reader = self.spark.readStream.schema(self.feed().schema).options(**ANY_FILE_AGE)
+        # Spark streams a table that is a single file only if its path is a pattern.
+        return reader.parquet(self.location(f"{{{FEED}}}"))
 
     def lines(self) -> DataFrame:
         """The lines of the landing folder."""

@@ -66,6 +66,11 @@ def test_a_live_table_resumes_and_agrees_with_a_backfill(blotter, target, tmp_pa
     assert code == OK and "|Burglary|Open|1|" in output and "|silver|NULL|NULL|NULL|9|" in output
 
 
+def test_a_live_table_can_follow_a_feed_that_is_one_file(blotter, target, sample_archive):
+    code, output = blotter("live", *target, "--show", 200, "borough_months", sample_archive)
+    assert code == OK and "|Luton|2022-06-01|" in output
+
+
 def test_quarantine_reissue_and_sql(blotter, target, warehouse, tmp_path):
     may, faulty = land(tmp_path / "may.csv", MAY), land(tmp_path / "faulty.csv", JUNE + MAY[:1])
     assert blotter("merge", "--quarantine", *target, may, faulty)[0] == OK
@@ -130,6 +135,7 @@ def test_mistakes_are_explained_without_a_traceback(blotter, target, tmp_path):
         ("history", tmp_path / "absent"),
         ("query", "absent", tmp_path),
         ("merge", *target, tmp_path / "absent"),
+        ("live", *target, "stale_cases", tmp_path / "absent"),
     ):
         code, output = blotter(*arguments)
         assert code == FAILED and "absent" in output
