@@ -2,12 +2,13 @@
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
 (ICDE 2020). It needs a logarithmic number of passes however long a chain is, and the graph shrinks
-with every pass.
+with every pass. The edges of a hub are never brought to one task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import choose_join, lookup_join, total_bytes
 from blotter.scratch import materialise, materialise_measured
 
 
@@ -17,21 +18,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Nodes that have no edge to another are absent.
     """
     edges, remaining = _both_directions(edges)
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     contractions = []
     while remaining:
         parents = _lowest_neighbours(edges, seed=len(contractions))
+        parents, measured = materialise_measured(parents, size=total_bytes(parents))
         contractions.append(parents)
-        edges, remaining = _both_directions(
-            edges.join(parents.toDF("a", "parent_a"), "a")
-            .join(parents.toDF("b", "parent_b"), "b")
-            .select(F.col("parent_a").alias("a"), F.col("parent_b").alias("b"))
-        )
+        # Each edge is there in both directions, so the same nodes are hot at either end.
+        method = choose_join(edges.select("a"), measured["size"])
+        for _ in range(2):
+            renamed = method.join(edges, parents.toDF("a", "parent"), ["a"], "inner")
+            edges = renamed.select("b", "parent").toDF("a", "b")
+        edges, remaining = _both_directions(edges)
+    labels = (contractions.pop() if contractions else edges).toDF("node", "component")
     for parents in reversed(contractions):
-        labels = parents.join(labels.toDF("parent", "component"), "parent", "left").select(
-            "node", F.coalesce("component", "parent").alias("component")
-        )
-    return materialise(labels)
+        labels = lookup_join(parents, labels.toDF("parent", "component"), ["parent"], "left")
+        labels = labels.select("node", F.coalesce("component", "parent").alias("component"))
+    return materialise(labels) if contractions else labels
 
 
 def _both_directions(edges: DataFrame) -> tuple[DataFrame, int]:
