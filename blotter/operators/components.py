@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
-(ICDE 2020). It needs a logarithmic number of passes however long a chain is, and the graph shrinks
-with every pass. The edges of a hub are never brought to one task.
+(ICDE 2020), with a second step that folds a whole star in one pass. It needs a logarithmic number
+of passes however long a chain is. The edges of a hub are never brought to one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,20 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, remaining = _both_directions(edges)
     contractions = []
     while remaining:
-        parents = _lowest_neighbours(edges, seed=len(contractions))
-        parents, measured = materialise_measured(parents, size=total_bytes(parents))
+        parents, edges = _contract(edges, seed=len(contractions))
         contractions.append(parents)
-        # Each edge is there in both directions, so the same nodes are hot at either end.
-        method = choose_join(edges.select("a"), measured["size"])
-        for _ in range(2):
-            renamed = method.join(edges, parents.toDF("a", "parent"), ["a"], "inner")
-            edges = renamed.select("b", "parent").toDF("a", "b")
         edges, remaining = _both_directions(edges)
     labels = (contractions.pop() if contractions else edges).toDF("node", "component")
     for parents in reversed(contractions):
         labels = lookup_join(parents, labels.toDF("parent", "component"), ["parent"], "left")
-        labels = labels.select("node", F.coalesce("component", "parent").alias("component"))
-    return materialise(labels) if contractions else labels
+        labels = labels.select("a", F.coalesce("component", "parent")).toDF("node", "component")
+    return _without_estimates(materialise(labels) if contractions else labels)
 
 
 def _both_directions(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -43,14 +37,38 @@ def _both_directions(edges: DataFrame) -> tuple[DataFrame, int]:
         F.inline(F.array(F.struct("a", "b"), reverse))
     )
     stored, measured = materialise_measured(directed.distinct(), rows=F.count("*"))
-    return stored, measured["rows"]
+    return _without_estimates(stored), measured["rows"]
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``parent``: the first of itself and its neighbours in a pseudo-random order."""
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Return each node ``a`` with its ``parent``, and the edges between the parents.
+
+    In a pseudo-random order, the parent is the node's first neighbour or that one's first
+    neighbour, whichever comes earlier.
+    """
 
     def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("node"))
 
-    lowest = F.min(F.least(ranked("a"), ranked("b")))
-    return edges.groupBy(F.col("a").alias("node")).agg(lowest["node"].alias("parent"))
+    nearest = edges.groupBy("a").agg(F.min(ranked("b"))["node"].alias("b"))
+    nearest, measured = materialise_measured(nearest, size=total_bytes(nearest))
+    # Each edge is there in both directions, so the same nodes are hot at either end.
+    method = choose_join(edges.select("a"), measured["size"])
+
+    def looked_up(pairs: DataFrame, parents: DataFrame) -> DataFrame:
+        return method.join(pairs, parents.toDF("a", "parent"), ["a"], "inner")
+
+    earlier = F.least(ranked("a"), ranked("parent"))["node"]
+    parents = materialise(looked_up(nearest.toDF("b", "a"), nearest).select("b", earlier))
+    for _ in range(2):
+        edges = looked_up(edges, parents).select("b", "parent").toDF("a", "b")
+    return parents.toDF("a", "parent"), edges
+
+
+def _without_estimates(rows: DataFrame) -> DataFrame:
+    """The same rows, without the size estimate that a checkpoint inherits from its plan.
+
+    Joins multiply estimates, so over many passes they grow until planning alone takes hours.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
