@@ -5,7 +5,7 @@ of all boroughs. Each borough then gets its share of that total, and a drift in
 its own counts support one.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 import numpy as np
@@ -18,7 +18,6 @@ from blotter.reports.trends import monthly_counts
 from blotter.scratch import materialise
 
 _YEAR = 12
-_HISTORY_MONTHS = 60
 
 # A month is an outlier if it differs from the median of the months around it by more than this
 # share of that median plus this many standard deviations of counting noise.
@@ -32,21 +31,30 @@ _TYPICAL_DRIFT = 0.01
 # Holds trend and season near zero while there are too few months to tell them apart.
 _RIDGE = 0.3
 
+Months = Column | np.ndarray
+Weighting = Callable[[Months], Months]
 
-def forecast_counts(history: DataFrame, months: Sequence[int]) -> DataFrame:
+
+def forecast_counts(history: DataFrame, months: Sequence[int], half_life: float = 60) -> DataFrame:
     """The ``forecast`` for each ``borough`` of ``history`` in the consecutive ``months`` after it.
 
-    ``history`` has a ``count`` per borough and ``month`` number; absent months are 0.
+    ``history`` has a ``count`` per borough and ``month`` number; absent months are 0. All of it is
+    used, and a month counts half as much as one that is ``half_life`` months more recent.
     """
-    recent = history.where(F.col("month") >= months[0] - _HISTORY_MONTHS)
-    usual = materialise(_without_outliers(_with_empty_months(recent, end=months[0])))
+    usual = materialise(_without_outliers(_with_empty_months(history, end=months[0])))
     totals = dict(usual.where(F.col("count") > 0).groupBy("month").sum("count").collect())
     future = history.select("borough").distinct().withColumn("month", F.explode(F.lit([*months])))
     if not totals:
         return future.withColumn("forecast", F.lit(0.0))
-    expected_total = F.get(F.lit(_extend_totals(totals, months)), F.col("month") - months[0])
+    newest = max(totals)
+
+    def recency(month: Months) -> Months:
+        return 0.5 ** ((newest - month) / half_life)
+
+    expected = F.lit(_extend_totals(totals, months, recency))
+    expected_total = F.get(expected, F.col("month") - months[0])
     share = F.col("share") + F.col("drift") * (F.col("month") - F.col("centre"))
-    return future.join(_shares(usual, totals), "borough", "left").select(
+    return future.join(_shares(usual, totals, recency), "borough", "left").select(
         "borough", "month", F.greatest(expected_total * share, F.lit(0.0)).alias("forecast")
     )
 
@@ -91,7 +99,9 @@ def _without_outliers(history: DataFrame) -> DataFrame:
     return history.withColumn("count", F.when(is_outlier, median).otherwise(count))
 
 
-def _extend_totals(totals: Mapping[int, float], months: Sequence[int]) -> list[float]:
+def _extend_totals(
+    totals: Mapping[int, float], months: Sequence[int], recency: Weighting
+) -> list[float]:
     """Fit a trend and a yearly wave to the logarithm of the totals, and read off ``months``."""
     known, values = np.array(sorted(totals.items())).T
 
@@ -100,20 +110,23 @@ def _extend_totals(totals: Mapping[int, float], months: Sequence[int]) -> list[f
         angle = 2 * np.pi * years
         return np.column_stack([np.ones_like(years), years, np.sin(angle), np.cos(angle)])
 
-    weighted = terms(known).T * values / values.max()
+    weights = values * recency(known)
+    weighted = terms(known).T * weights / weights.max()
     penalty = np.diag([0, _RIDGE, _RIDGE, _RIDGE])
     coefficients = np.linalg.solve(weighted @ terms(known) + penalty, weighted @ np.log(values))
     return np.exp(terms(np.array(months)) @ coefficients).tolist()
 
 
-def _shares(history: DataFrame, totals: Mapping[int, float]) -> DataFrame:
+def _shares(history: DataFrame, totals: Mapping[int, float], recency: Weighting) -> DataFrame:
     """Each borough's ``share`` of the total at the month ``centre``, and its monthly ``drift``."""
     known, values = np.array(sorted(totals.items())).T
+    values = values * recency(known)
     centre = float(np.average(known, weights=values))
     variance = float(np.average((known - centre) ** 2, weights=values))
-    incidents = F.sum("count")
+    count = F.when(F.col("count") > 0, F.col("count") * recency(F.col("month")))
+    incidents = F.sum(count)
     # A least-squares slope, shrunk the more the fewer incidents the borough has.
-    relative_drift = F.sum(F.col("count") * (F.col("month") - centre)) / (
+    relative_drift = F.sum(count * (F.col("month") - centre)) / (
         incidents * variance + 1 / _TYPICAL_DRIFT**2
     )
     share = incidents / float(values.sum())

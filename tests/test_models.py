@@ -126,6 +126,15 @@ def test_the_forecast_follows_trend_and_season_through_surges_and_gaps(spark):
         assert forecast == pytest.approx(usual(growths[borough], month), rel=0.05)
 
 
+def test_old_counts_weigh_less_but_are_never_cut_off(spark):
+    history = [("old", month, 100) for month in range(24)]
+    counts = frame(spark, "borough string, month int, count long", history)
+    assert forecast_counts(counts, [100]).first().forecast == pytest.approx(100, rel=0.01)
+    later = counts.selectExpr("borough", "month + 76 AS month", "count DIV 2 AS count")
+    assert forecast_counts(later, [100]).first().forecast == pytest.approx(50, rel=0.01)
+    assert 25 < forecast_counts(counts.union(later), [100]).first().forecast < 48
+
+
 def test_zones_equal_k_means_by_hand(spark, archive):
     expected = zones_by_hand(run_sql(archive, expected_sql.ZONE_POINTS).fetchall())
     found = sorted(queries.incident_zone_centres(spark, archive).collect())
