@@ -150,3 +150,22 @@ EXACT_LOCATION_COUNTS = f"""
 WITH {FEED_CTES}
 SELECT borough, location, count(*) AS count
 FROM silver WHERE borough <> '' AND location <> '' GROUP BY ALL"""
+
+NEAR_REPEAT_RATES = f"""
+WITH {FEED_CTES},
+placed AS (
+    SELECT record_id, borough, crime, offence_month, longitude, latitude FROM incidents
+    WHERE month IS NOT NULL AND crime IS NOT NULL AND {USABLE_COORDINATES}),
+compared AS (
+    SELECT a.record_id, a.borough, a.crime,
+           bool_or(a.longitude = b.longitude AND a.latitude = b.latitude) AS same_point,
+           bool_or(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+                   + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                     * pow(sin(radians(b.longitude - a.longitude) / 2), 2)
+                   <= pow(sin(200 / 6371000 / 2), 2)) AS near
+    FROM placed a LEFT JOIN placed b
+      ON a.crime = b.crime AND a.offence_month = b.offence_month + INTERVAL 1 MONTH
+    GROUP BY ALL)
+SELECT borough, crime, count(*) AS incidents, count(*) FILTER (near) AS near_repeats,
+       count(*) FILTER (same_point) AS same_point_repeats, near_repeats / count(*) AS rate
+FROM compared GROUP BY borough, crime"""

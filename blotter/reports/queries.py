@@ -6,7 +6,7 @@ Reports on *incidents* use each id's last delivered row. Reports on *silver rows
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.cleanse import cleanse_feed, incidents
-from blotter.reports import breakdowns, estimates, maps, outcomes, trends
+from blotter.reports import breakdowns, estimates, maps, near_repeats, outcomes, trends
 from blotter.sources.archive import Archive
 from blotter.tables.warehouse import Warehouse
 
@@ -77,6 +77,12 @@ def hotspot_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return maps.find_hotspots(incidents(Archive(spark, sf_dir).feed(), "longitude", "latitude"))
 
 
+def near_repeat_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often an incident follows one of the same crime within 200 metres a month earlier."""
+    columns = ("borough", "crime", "month", "longitude", "latitude")
+    return near_repeats.near_repeat_rates(incidents(Archive(spark, sf_dir).feed(), *columns))
+
+
 def approx_distinct_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct ids per borough by month, year and overall, from stored monthly sketches."""
     summaries = Warehouse.scratch(spark).table("gold", "monthly_id_sketches")
