@@ -20,7 +20,7 @@ TAGS = {"assistant": "tool_call", "tool": "tool_response"}
 
 
 def steps_of(role: str | None, text: str | None, tools: Mapping[str, Schema]) -> list[dict]:
-    """The steps of a message. Calls get the odd numbers, so that each result can follow its call."""
+    """The steps of a message. Calls get odd numbers, so that each result can follow its call."""
     tag = TAGS.get(role)
     parts = re.split(f"(?s)<{tag}>(.*?)(?:</{tag}>|\\Z)", text) if tag and text else [text]
     if len(parts) == 1:
@@ -69,7 +69,8 @@ def _result(block: str) -> dict:
 
 
 def _malformed(kind: str, role: str, block: str) -> dict:
-    return _prose(role, block) | {"kind": kind, "call_id": None, "needs": [], "faults": ["malformed"]}
+    unlinked = {"kind": kind, "call_id": None, "needs": [], "faults": ["malformed"]}
+    return _prose(role, block) | unlinked
 
 
 def _parsed(text: str) -> dict[str, Any] | None:

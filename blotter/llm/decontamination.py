@@ -28,8 +28,8 @@ class Overlap:
     """When an item counts as contained in a document.
 
     Tiles of at least ``min_match`` words must cover ``min_coverage`` of the item, and at least
-    ``min_words`` or else all of it. One tile of ``long_match`` words is enough too. Seeds that would
-    make more than ``common_seed_pairs`` pairs are left out of the join where that loses no match.
+    ``min_words`` or else all of it. One tile of ``long_match`` words is enough too. Seeds that make
+    more than ``common_seed_pairs`` pairs are left out of the join where that loses no match.
     """
 
     min_match: int = 4
@@ -99,9 +99,8 @@ def _tiled(pairs: DataFrame, overlap: Overlap) -> DataFrame:
     """Replace each pair's ``text`` and item ``words`` by their ``tiles``."""
 
     def tile(batch: pa.Array, items: pa.Array) -> list:
-        texts = _words(batch)
         hashes = (item.values.to_numpy().view(np.uint64) for item in items)
-        return [[greedy_tiles(texts[row], own, overlap.min_match) for row, own in enumerate(hashes)]]
+        return [[greedy_tiles(*pair, overlap.min_match) for pair in zip(_words(batch), hashes)]]
 
     return map_texts(pairs, tile, _TILES, reads=("text", "words"))
 

@@ -1,6 +1,6 @@
 """64-bit hashes of the words and word sequences of many texts at once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,9 @@ class Ragged:
     def __getitem__(self, text: int) -> np.ndarray:
         return self.values[self.bounds[text] : self.bounds[text + 1]]
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return map(self.__getitem__, range(len(self)))
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -127,8 +130,8 @@ def hash_grams(words: Ragged, size: int, pad_short: bool = False) -> Ragged:
 def distinct(hashes: Ragged) -> Ragged:
     """Each text's values in rising order, without repeats."""
     ordered = Ragged(hashes.values.copy(), hashes.bounds)
-    for text in range(len(ordered)):
-        ordered[text].sort()
+    for own in ordered:
+        own.sort()
     is_new = np.ones(len(ordered.values), bool)
     is_new[1:] = ordered.values[1:] != ordered.values[:-1]
     is_new[ordered.bounds[:-1][ordered.counts > 0]] = True

@@ -23,7 +23,10 @@ _LIMITS = {
     "minItems": ("array", lambda value, limit: len(value) >= limit),
     "maxItems": ("array", lambda value, limit: len(value) <= limit),
 }
-_SHAPES = {"type", "enum", "const", "anyOf", "items", "properties", "additionalProperties", "required"}
+_SHAPES = {
+    *("type", "enum", "const", "anyOf"),
+    *("items", "properties", "additionalProperties", "required"),
+}
 _NOTES = {"$schema", "title", "description", "default", "examples", "format"}
 
 
@@ -63,7 +66,8 @@ def _meets(value: Any, keyword: str, demand: Any) -> bool:
         allowed = [demand] if isinstance(demand, str) else demand
         return kind in allowed or (kind == "number" and "integer" in allowed and value % 1 == 0)
     if keyword in ("enum", "const"):
-        return canonical_json(value) in map(canonical_json, demand if keyword == "enum" else [demand])
+        options = demand if keyword == "enum" else [demand]
+        return canonical_json(value) in map(canonical_json, options)
     if keyword == "anyOf":
         return any(not any(violations(value, option, "")) for option in demand)
     applies_to, holds = _LIMITS.get(keyword, (None, None))

@@ -21,7 +21,7 @@ from blotter.scratch import materialise, materialise_measured
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``share`` times the corpus's words and no document over ``max_epochs`` times."""
+    """The mix has ``share`` times the corpus's words, and no document over ``max_epochs`` times."""
 
     share: float = 1.0
     max_epochs: int = 3
@@ -49,7 +49,7 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of ``docs``, each as often as planned. Column ``epoch`` is set to 0, 1, and so on."""
+    """The rows of ``docs``, each as often as planned, with ``epoch`` set to 0, 1, and so on."""
     draw = uniform_draw(recipe.seed, "row.doc_id", "row.text")
     rows = packed(docs, _source_key()).withColumn("draw", draw)
     return (

@@ -114,7 +114,7 @@ def _sketch(batch: pa.Array, similarity: Similarity) -> list:
     for index, multiplier in enumerate(mix(serials * GOLDEN) | 1):
         minhashes = sets.reduce(np.minimum, sets.values * multiplier)
         halves[:, index % count] += mix(minhashes + multiplier)
-    fingerprints = [xxhash.xxh3_128_digest(sets[text].tobytes()) for text in range(len(sets))]
+    fingerprints = [xxhash.xxh3_128_digest(own.tobytes()) for own in sets]
     bounds = count * np.arange(len(sets) + 1)
     return [sets.counts, fingerprints, Ragged(halves.ravel(), bounds).to_arrow()]
 

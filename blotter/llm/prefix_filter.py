@@ -18,7 +18,7 @@ _HOLDERS_PER_KEY = 256
 def pairs_across_groups(sets: DataFrame, min_percent: int, store: Store) -> DataFrame:
     """Candidates ``(a, b)`` among ``doc_id``, ``shingles`` and ``group``.
 
-    They include all pairs from different groups whose Jaccard similarity is ``min_percent`` or more.
+    They include all pairs from different groups whose Jaccard similarity reaches ``min_percent``.
     """
     entries = store(_prefixes(sets, min_percent))
     per_group = entries.groupBy("shingle", "group").agg(

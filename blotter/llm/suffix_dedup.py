@@ -3,8 +3,8 @@
 Call each ``min_bytes`` consecutive bytes of a document a window.
 
 1. A window's *anchor* is the place in it whose 16 leading bytes hash lowest. That depends on its
-   content alone, so equal windows have their anchors at the same offset. Neighbouring windows mostly
-   share one, and travel together as the *segment* around that suffix.
+   content alone, so equal windows have their anchors at the same offset. Neighbouring windows
+   mostly share one, and travel together as the *segment* around that suffix.
 2. Sampled splitters range-partition the anchors' suffixes into buckets of bounded size. Ties are
    broken by position, so a passage that a third of the corpus shares is spread like any other.
 3. Each bucket is sorted by multikey quicksort, and matches are extended to both sides.
@@ -103,7 +103,7 @@ def _deal(segments: DataFrame, buckets: int) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """Cut data into segments. Of the equal segments that periodic text gives in a row, one stays."""
+    """Cut data into segments. Of the equal ones that periodic text gives in a row, one stays."""
     for part in (part for batch in batches for part in slices(batch, "data")):
         texts, offsets = as_bytes(part["data"]), part["start"].to_pylist()
         rows, starts, stops, anchors, segments = [], [], [], [], []

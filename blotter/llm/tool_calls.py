@@ -46,7 +46,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         require_supported(schema)
     messages = messages.select("conv_id", "turn", "role", "text")
     uses_tools = F.coalesce(F.col("text").rlike(f"<({'|'.join(TAGS.values())})>"), F.lit(False))
-    steps = materialise(_steps(messages.where(uses_tools), tools).withColumn("key", _key("call_id")))
+    steps = _steps(messages.where(uses_tools), tools)
+    steps = materialise(steps.withColumn("key", _key("call_id")))
 
     is_call, is_result = (F.col("kind") == kind for kind in ("call", "result"))
     is_first = _place() == F.when(is_call, F.col("call.place")).otherwise(F.col("result"))

@@ -65,9 +65,8 @@ def judge_urls(
         joined = lookup_join(rows, classes, ["address"], "left")
         return joined.withColumn("alias_class", F.coalesce("alias_class", "address"))
 
-    class_verdicts = (
-        classed(ruled).groupBy("alias_class").agg(F.every(F.col("verdict") == BLOCK).alias("blocked"))
-    )
+    blocked = F.every(F.col("verdict") == BLOCK).alias("blocked")
+    class_verdicts = classed(ruled).groupBy("alias_class").agg(blocked)
     judged = lookup_join(
         _located(pages.select("page_id", "url")), ruled, ["address", "host", "path"], "left"
     )
@@ -132,7 +131,8 @@ def _fitting_rules(located: DataFrame, rules: DataFrame) -> DataFrame:
     prefixes = F.transform("lengths", lambda length: F.left("path", length))
 
     by_domain = located.withColumn("domain", F.explode(F.array_distinct(domains)))
-    by_prefix = lookup_join(by_domain, lengths, ["domain"]).withColumn("prefix", F.explode(prefixes))
+    by_length = lookup_join(by_domain, lengths, ["domain"])
+    by_prefix = by_length.withColumn("prefix", F.explode(prefixes))
     rule = F.concat("domain", "prefix")
     best = F.max(F.struct(F.length(rule), "allows", rule.alias("rule")))
     verdict = F.when(best["allows"], ALLOW).otherwise(BLOCK)

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import re
 from collections import Counter
 
 from tests.llm.corpora import lower, words_of
@@ -43,3 +44,26 @@ def near_copy_groups(docs: list[tuple]) -> list[tuple]:
             low, high = sorted((group[a], group[b]))
             group = {doc_id: low if label == high else label for doc_id, label in group.items()}
     return [(doc_id, len(sets[doc_id]), label, label == doc_id) for doc_id, label in group.items()]
+
+
+def spelled(text: str | None) -> str:
+    """The text's words without ASCII case and punctuation, between single spaces."""
+    return " " + " ".join(re.findall(r"[0-9a-z\x80-\U0010ffff]+", lower(text))) + " "
+
+
+def greedy_tiles(text: list, item: list, min_match: int) -> list[tuple]:
+    """Take the longest match of unused tokens, trying every pair of starts, until none is left."""
+    text, item, tiles = list(text), list(item), []
+    while True:
+        best = (0, 0, 0)
+        for start, other in itertools.product(range(len(text)), range(len(item))):
+            pairs = zip(text[start:], item[other:])
+            length = len(list(itertools.takewhile(lambda pair: pair[0] == pair[1], pairs)))
+            if length > best[2]:
+                best = (start, other, length)
+        start, other, length = best
+        if length < min_match:
+            return tiles
+        tiles.append(best)
+        text[start : start + length] = [object()] * length
+        item[other : other + length] = [object()] * length

@@ -4,11 +4,24 @@ import random
 import re
 import string
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.helpers import frame
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+TABLE_COLUMNS = {
+    "documents": DOCUMENT_COLUMNS,
+    "pages": "page_id long, url string, html string",
+    "benchmark": "item_id long, text string",
+}
+
+# Names that the operators use for their own columns.
+CLASHING = (
+    "key", "row", "size", "count", "kept", "score", "lines", "dropped", "spans", "draw", "data",
+    "host", "verdict", "n_words", "component_id", "step", "tiles", "target", "a.b",
+)
 
 _A_TO_Z = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -42,3 +55,71 @@ def lower(text: str | None) -> str:
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
+
+
+def stored_texts(corpus: str, table: str = "documents") -> list[tuple]:
+    """The id and text of each row of a stored table."""
+    rows = pq.read_table(f"{corpus}/{table}.parquet")
+    return list(zip(rows[0].to_pylist(), rows["text"].to_pylist()))
+
+
+def by_id(rows: DataFrame) -> dict:
+    return {row[0]: row for row in rows.collect()}
+
+
+_AWKWARD_TEXTS = [
+    None,
+    "",
+    " \t\r\n\x0b\x0c",
+    "\n\n",
+    "one",
+    "ONE",
+    "Émile",
+    "émile",
+    "two words",
+    "two\u00a0words\x85\x1c",
+    "nul\x00 in\x00\x00 words 😀 #*$%&|<>",
+    "12345 67890",
+    "a " * 3000,
+    "b" * 5000,
+    "line\nline\n line\n\n\nline\r\n \n \n",
+    "CC BY cc-by, Cc_bY. ALL RIGHTS\nRESERVED! General Public Licensed, general public license",
+    prose(1, 60_000),
+    prose(1, 200) + " " + prose(2, 200) + " " + prose(1, 100),
+    *[prose(3, 150)] * 15,
+    *(edited(prose(4, 200), seed, seed % 9) for seed in range(20)),
+    *(f"{prose(seed, 60)}\n{' ' * (seed % 3)}Menu É\t\n\nmenu é" for seed in range(10, 20)),
+    *(f"in nine\n{prose(seed, 60)}\nin nine\nMENU É" for seed in range(20, 29)),
+]
+_SOURCES = ["hot", "hot", "hot", None, "", "Zeta", "é", "😀", "\uffff"]
+_URLS = [
+    None,
+    "",
+    "example.com/en/",
+    "://",
+    "https://example.com",
+    "https://EXAMPLE.Com/en/a?x=://net/es/",
+    "https://example.com/EN/",
+    "https://www.example.com/en/",
+    "https://a.www.example.com/en/#x",
+    "https://badexample.com/en/",
+    "https://example.com:8080/en/",
+    "https://x.net?/es/",
+    "ftp://net/fr/\n",
+    "http://É.net/es/",
+    "http://internet/es/",
+    "http://" + "a." * 5000 + "net/es/" + "b" * 5000,
+]
+
+AWKWARD_TABLES = {
+    "documents": [
+        (1000 - 7 * index, text, ["en", "de", None][index % 3], _SOURCES[index % 9], None)
+        for index, text in enumerate(_AWKWARD_TEXTS)
+    ],
+    "pages": [(index, url, [None, "", "<p>"][index % 3]) for index, url in enumerate(_URLS * 2)],
+    "benchmark": [(0, None), (1, ""), (None, prose(3, 30)), (2, prose(10, 30)), (2, prose(10, 30))],
+}
