@@ -46,7 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     landing = _shared("landing", help="folder in which CSV files land")
     batches = _shared("--files-per-batch", type=int, help="most files to commit at a time")
     deliveries = _shared("deliveries", nargs="+", help="CSV files or folders, oldest first")
-    deliveries.add_argument("--multiline", action="store_true", help="fields hold line breaks")
+    multiline = _shared("--multiline", action="store_true", help="fields hold line breaks")
+    arrivals = _shared("--arrivals", help="Parquet table of each file_name's landed_at")
     lenient = _shared("--quarantine", action="store_true", help="set contradicting rows aside")
     table = _shared("table", help="the table's folder")
     archive = _shared("archive", help="the archive's folder")
@@ -57,15 +58,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add(commands.merge, warehouse, gold, deliveries, lenient)
-    add(commands.update, warehouse, gold, deliveries, lenient)
-    add(commands.preview, warehouse, deliveries)
-    add(commands.reissue, warehouse, gold, deliveries)
+    add(commands.merge, warehouse, gold, deliveries, multiline, lenient)
+    add(commands.update, warehouse, gold, deliveries, multiline, lenient)
+    add(commands.preview, warehouse, deliveries, multiline)
+    add(commands.reissue, warehouse, gold, deliveries, multiline)
     add(commands.backfill, warehouse, gold, archive)
 
-    add(commands.check, landing)
+    add(commands.check, landing, arrivals)
+    add(commands.sync, warehouse, gold, landing, multiline)
     add(commands.ingest, warehouse, gold, landing, batches)
-    follow = add(commands.follow, warehouse, landing, batches)
+    follow = add(commands.follow, warehouse, gold, landing, batches)
     follow.add_argument("--every", default="1 minute", help="how often to look for new files")
     add(commands.backlog, warehouse, landing)
     add(commands.rebuild, warehouse, gold)
@@ -75,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     add(commands.diff, table, _shared("old", type=int), _shared("new", type=int))
     add(commands.restore, table).add_argument("version", type=int)
 
-    add(commands.archive, landing, archive)
+    add(commands.archive, landing, archive, arrivals)
     live = add(commands.live, warehouse, _shared("name", choices=LIVE_TABLES), archive)
     live.add_argument("--every", help="keep running, and look for new rows this often")
     query = add(commands.query, _shared("name"), archive)

@@ -4,18 +4,21 @@ import importlib
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans import silver
+from blotter.plans.gold import GoldTables
 from blotter.plans.landing_job import LandingJob
 from blotter.plans.merge_job import MergeJob, MergeJobResult
+from blotter.plans.sync_job import sync_folder, synced_silver
 from blotter.quality.files import check_headers, find_resent_files, sort_out_lines
 from blotter.scratch import materialise_measured
 from blotter.sources.archive import Archive, archive_landing
 from blotter.sources.deliveries import Delivery
-from blotter.sources.landing import read_lines
+from blotter.sources.landing import read_lines, with_arrivals
 from blotter.streaming.live import LIVE_TABLES
 from blotter.street import REPORT_BOROUGHS
 from blotter.tables.changes import compare_versions
@@ -97,9 +100,20 @@ def ingest(spark: SparkSession, options: Namespace) -> int:
 
 
 def follow(spark: SparkSession, options: Namespace) -> int:
-    """Keep streaming landed files into bronze, and log every batch."""
-    job = LandingJob(_warehouse(spark, options))
-    job.follow(options.landing, options.every, options.files_per_batch)
+    """Keep streaming landed files, and publish the row total and the reports after each batch."""
+    job = LandingJob(_warehouse(spark, options), options.boroughs or REPORT_BOROUGHS)
+    job.follow(options.landing, options.every, options.files_per_batch).awaitTermination()
+    return OK
+
+
+def sync(spark: SparkSession, options: Namespace) -> int:
+    """Load a folder's new and rewritten files, traced by full path, and publish the reports."""
+    warehouse = _warehouse(spark, options)
+    table = synced_silver(warehouse)
+    sync_folder(table, Delivery(options.landing, options.multiline), datetime.now(UTC).date())
+    reports = GoldTables.open(warehouse, "synced", options.boroughs or REPORT_BOROUGHS)
+    reports.refresh(table)
+    _show_reports(reports.stacked(), options)
     return OK
 
 
@@ -111,7 +125,7 @@ def backlog(spark: SparkSession, options: Namespace) -> int:
 
 
 def rebuild(spark: SparkSession, options: Namespace) -> int:
-    """Rebuild silver and the reports from bronze, without disturbing its stream."""
+    """Rebuild silver and the reports from bronze, unless they are up to date."""
     job = LandingJob(_warehouse(spark, options), options.boroughs or REPORT_BOROUGHS)
     _show_reports(job.rebuild(), options)
     return OK
@@ -137,10 +151,15 @@ def sql(spark: SparkSession, options: Namespace) -> int:
 def check(spark: SparkSession, options: Namespace) -> int:
     """Look for changed headers, resent files and malformed lines, without loading anything."""
     lines = read_lines(spark, options.landing)
+    if options.arrivals:
+        lines = with_arrivals(lines, spark.read.parquet(options.arrivals))
+    else:
+        lines = lines.withColumn("landed_at", F.col("modified_at"))
     _, malformed = sort_out_lines(lines)
+    resent = "Resent files" if options.arrivals else "Equal files, by modification time"
     checks = {
         "Changed headers": check_headers(lines).where(F.col("status") != "ok"),
-        "Resent files": find_resent_files(lines),
+        resent: find_resent_files(lines),
         "Malformed lines": malformed.groupBy("file_name", "reason").count(),
     }
     findings = {title: rows for title, rows in checks.items() if not rows.isEmpty()}
@@ -151,7 +170,8 @@ def check(spark: SparkSession, options: Namespace) -> int:
 
 def archive(spark: SparkSession, options: Namespace) -> int:
     """Add newly landed files to an archive, which reports, checks and models can read."""
-    feed = archive_landing(spark, options.landing, options.archive).feed()
+    arrivals = spark.read.parquet(options.arrivals) if options.arrivals else None
+    feed = archive_landing(spark, options.landing, options.archive, arrivals).feed()
     print(f"The archive holds {feed.count()} rows")
     return OK
 

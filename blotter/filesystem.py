@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any storage that Spark can read."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -9,6 +10,11 @@ from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
+def escape_pattern(path: str) -> str:
+    """Spark reads paths as patterns; this gives the pattern that only ``path`` fits."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``folder``. It is for names and notes, not table rows."""
 

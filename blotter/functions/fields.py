@@ -9,33 +9,40 @@ from pyspark.sql.types import DataType, DateType, DoubleType, StringType, Struct
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
 CSV_DIALECT = {"escape": '"'}
 
-# Spark's casts also take text such as "2023", "2023-5", "NaN" and "1d". In a delivery those
-# come from lines that were cut short or shifted, so only these shapes are converted.
-_ACCEPTED_TEXT = {
-    DateType(): r"\A\d{4}-\d{2}(-\d{2})?\z",
-    DoubleType(): r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z",
+_DECIMAL = r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"
+
+# Spark's casts also take text such as "2023", "2023-5", "NaN" and "1d". In a delivery those mostly
+# come from lines that were cut short or shifted, so they are converted only on request.
+_STRICT_TEXT = {DateType(): r"\d{4}-\d{2}(-\d{2})?", DoubleType(): _DECIMAL}
+_LENIENT_TEXT = {
+    DateType(): r" *+\d{4}(-\d\d?){0,2} *+",
+    DoubleType(): rf" *+{_DECIMAL}[dDfF]? *+|NaN|-?Inf(inity)?",
 }
 
 # A comma and the field after it: any quoted stretches, then everything up to the next comma.
 _FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
 
+# Spark's parser fails on a line of more fields than this.
+_PARSER_FIELDS = 20_480
 
-def parse_field(text: Column, data_type: DataType) -> Column:
+
+def parse_field(text: Column, data_type: DataType, lenient: bool = False) -> Column:
     """Convert a field's text to ``data_type``; text that does not fit becomes null.
 
-    A date is ``yyyy-MM-dd``, or ``yyyy-MM`` for the first of that month.
+    A date is ``yyyy-MM-dd``, or ``yyyy-MM`` for the first of that month. ``lenient`` also takes a
+    bare year, single digits, spaces around the value, a number's type suffix, NaN and infinities.
     """
     if data_type == StringType():
         return text
     value = text.try_cast(data_type)
-    accepted = _ACCEPTED_TEXT.get(data_type)
-    return F.when(text.rlike(accepted), value) if accepted else value
+    accepted = (_LENIENT_TEXT if lenient else _STRICT_TEXT).get(data_type)
+    return F.when(text.rlike(rf"\A(?:{accepted})\z"), value) if accepted else value
 
 
-def conversions(schema: StructType) -> dict[str, Column]:
+def conversions(schema: StructType, lenient: bool = False) -> dict[str, Column]:
     """Replacements that give the text columns named in ``schema`` their declared types."""
     typed = (field for field in schema if field.dataType != StringType())
-    return {field.name: parse_field(F.col(field.name), field.dataType) for field in typed}
+    return {field.name: parse_field(F.col(field.name), field.dataType, lenient) for field in typed}
 
 
 def canonical(field: StructField) -> Column:
@@ -54,25 +61,28 @@ def text_schema(schema: StructType) -> StructType:
     return StructType([StructField(field.name, StringType()) for field in schema])
 
 
-def line_fields(line: Column | str, schema: StructType) -> Column:
+def line_fields(line: str, schema: StructType) -> Column:
     """Expands to a line's text for each field of ``schema``, null if it is empty or missing.
 
     Being a generator, it splits the line once, however many later expressions use the fields.
     """
-    return F.inline(F.array(F.from_csv(line, text_schema(schema).toDDL(), CSV_DIALECT)))
-
-
-def split_fields(line: Column | str) -> Column:
-    """All fields of a line, however many, still in the double quotes that protect their commas."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    wanted_part = F.array_join(F.slice(_split_fields(line), 1, len(schema)), ",")
+    text = F.when(F.octet_length(line) < _PARSER_FIELDS, F.col(line)).otherwise(wanted_part)
+    options = CSV_DIALECT | {"maxColumns": str(_PARSER_FIELDS + len(schema))}
+    return F.inline(F.array(F.from_csv(text, text_schema(schema).toDDL(), options)))
 
 
 def count_fields(line: Column | str) -> Column:
     """The number of fields in a line."""
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(F.contains(line, F.lit('"')), F.size(split_fields(line))).otherwise(commas + 1)
+    return F.when(F.contains(line, F.lit('"')), F.size(_split_fields(line))).otherwise(commas + 1)
 
 
 def is_blank(line: Column | str) -> Column:
     """True for a line that is empty or holds only spaces."""
     return F.trim(line) == ""
+
+
+def _split_fields(line: Column | str) -> Column:
+    """All fields of a line, however many, still in the double quotes that protect their commas."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))

@@ -20,6 +20,23 @@ def scanned_file_name() -> Column:
     return decode_file_name(F.col("_metadata.file_name"))
 
 
+def scanned_file_path() -> Column:
+    """The whole location of the file that a row is being read from."""
+    return decode_file_path(F.col("_metadata.file_path"))
+
+
+def path_below(folder: str, path: Column) -> Column:
+    """The part of a whole location that follows ``folder``, or else the file's name."""
+    prefix = folder.rstrip("/") + "/"
+    below = F.substr(path, F.lit(len(prefix) + 1))
+    return F.when(path.startswith(prefix), below).otherwise(F.substring_index(path, "/", -1))
+
+
+def decode_file_path(uri: Column) -> Column:
+    """Turn ``file:///a%20b`` into ``file:/a b``, the form that listings have."""
+    return F.replace(decode_file_name(uri), F.lit(":///"), F.lit(":/"))
+
+
 def decode_file_name(encoded: Column) -> Column:
     """Undo the percent-encoding of a name taken from a URI, where a plus sign is no space."""
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

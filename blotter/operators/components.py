@@ -70,5 +70,5 @@ def _without_estimates(rows: DataFrame) -> DataFrame:
 
     Joins multiply estimates, so over many passes they grow until planning alone takes hours.
     """
-    spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+    spark, plan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)

@@ -94,8 +94,12 @@ def narrow_to_keys(rows: DataFrame, size: int, wanted: DataFrame, wanted_size: i
 
 def is_worth_broadcasting(spark: SparkSession, hashes: int, against: float) -> bool:
     """Whether this many key hashes fit the broadcast limit and spare far more rows a shuffle."""
-    fit = hashes * (_ROW_BYTES + _FIELD_BYTES) <= setting(spark, BROADCAST_BYTES)
-    return fit and hashes * _ROWS_SPARED_PER_HASH <= against
+    return fits_in_memory(spark, hashes) and hashes * _ROWS_SPARED_PER_HASH <= against
+
+
+def fits_in_memory(spark: SparkSession, hashes: float) -> bool:
+    """Whether a table of this many key hashes is within the broadcast limit."""
+    return hashes * (_ROW_BYTES + _FIELD_BYTES) <= setting(spark, BROADCAST_BYTES)
 
 
 def total_bytes(rows: DataFrame) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.operators.counts import apply_movements
 from blotter.operators.merge import BEFORE
 from blotter.plans.cleanse import SILVER_COLUMNS
-from blotter.plans.gold import OUTCOME_GROUP, version_label
+from blotter.plans.gold import OUTCOME_GROUP
 from blotter.plans.silver import same_incident
 from blotter.scratch import materialise
 from blotter.tables.changes import changes_between
@@ -30,7 +30,7 @@ def publish_changes(silver: VersionedTable, since: int, feed: VersionedTable) ->
         ~same_incident(before, after), F.array(image("before", before), image("after", after))
     )
     changes = changes_between(silver, since, version).select(F.inline(images))
-    return feed.append(changes.select("change", "row.*"), version_label(silver, version))
+    return feed.append(changes.select("change", "row.*"), silver.content_label(version))
 
 
 def update_outcome_counts(silver: VersionedTable, since: int, report: VersionedTable) -> DataFrame:
@@ -39,12 +39,12 @@ def update_outcome_counts(silver: VersionedTable, since: int, report: VersionedT
     Only the merges' changes are counted. Groups that reach 0 leave the table. Returns every group
     with ``count_before``, ``removed``, ``added`` and ``count``.
     """
-    if report.commit().label != version_label(silver, since):
+    if report.commit().label != silver.content_label(since):
         raise ValueError(f"The report does not reflect version {since} of {silver.folder}")
     version = silver.commit().version
     movements = _outcome_movements(changes_between(silver, since, version))
     balance = materialise(apply_movements(report.read(), movements))
-    report.overwrite(occupied_groups(balance), version_label(silver, version))
+    report.overwrite(occupied_groups(balance), silver.content_label(version))
     return balance
 
 

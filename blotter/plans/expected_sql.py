@@ -1,9 +1,9 @@
 """What the silver and gold queries must return, stated independently in DuckDB SQL.
 
-Load times are left out, and so is ``source_file`` where it names a bronze data file.
+Load times are left out, and so is ``source_file`` where it is a location or a bronze data file.
 """
 
-from blotter.sources.expected_sql import DELIVERY_CTES, LANDING_CTES
+from blotter.sources.expected_sql import DELIVERY_CTES, LANDING_CTES, STREET_COLUMNS, TYPED_FIELDS
 
 HAS_OUTCOME = "last_outcome_category <> 'null'"
 BOROUGH = "left(lsoa_name, greatest(length(lsoa_name) - 5, 0))"
@@ -98,6 +98,29 @@ SELECT wave_month, new_files, new_rows,
        (sum(new_silver_rows) OVER (ORDER BY wave_month))::BIGINT AS silver_rows
 FROM waves"""
 
+PUBLISHED_BY_WAVE = f"""
+WITH {LANDING_CTES},
+waves AS (SELECT DISTINCT wave_month FROM file_waves),
+so_far AS (
+    SELECT waves.wave_month, {_CLEANSED}, {HAS_OUTCOME} AS in_silver
+    FROM landed_rows JOIN file_waves USING (file_name)
+    JOIN waves ON file_waves.wave_month <= waves.wave_month)
+SELECT wave_month, 'borough' AS report, borough, NULL AS crime, NULL AS latest_outcome,
+       count(*) AS count
+FROM so_far WHERE in_silver AND borough IN {REPORT_BOROUGHS} GROUP BY ALL
+UNION ALL SELECT wave_month, 'outcomes', NULL, crime, latest_outcome, count(*)
+FROM so_far WHERE in_silver GROUP BY ALL
+UNION ALL SELECT wave_month, 'total', NULL, NULL, NULL, count(source_file)
+FROM waves LEFT JOIN so_far USING (wave_month) GROUP BY ALL"""
+
+SYNCED_SILVER = f"""
+WITH last_files AS (
+    SELECT file_path, delivered_on, [nullif(x, '') FOR x IN [{STREET_COLUMNS}]] AS f
+    FROM street_deliveries QUALIFY delivered_on = max(delivered_on) OVER (PARTITION BY file_path)),
+typed AS (SELECT {TYPED_FIELDS}, file_path AS file_name, delivered_on FROM last_files)
+SELECT * RENAME (source_file AS file_path)
+FROM (SELECT {_CLEANSED}, delivered_on AS loaded_on FROM typed WHERE {HAS_OUTCOME})"""
+
 RESTART_STATES = f"""
 WITH {_MERGE_CTES},
 merged_state AS (

@@ -1,7 +1,8 @@
 """The two gold reports, by borough and by crime and outcome, as DataFrames and in SQL."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,30 +81,42 @@ class GoldTables:
         )
 
     def refresh(self, silver: VersionedTable) -> None:
-        """Recount both reports from the newest version of silver."""
+        """Bring both reports up to the newest version of silver."""
         self.refresh_borough(silver)
         self.refresh_outcomes(silver)
 
     def refresh_borough(self, silver: VersionedTable) -> None:
         """Replace the borough report, unless it shows these boroughs for this silver already."""
-        version = silver.commit().version
-        counts = borough_counts(silver.read(version), self.boroughs)
-        label = f"{version_label(silver, version)} for {sorted(self.boroughs)}"
-        overwrite_unless_current(self.borough, counts, label)
+        count = partial(borough_counts, boroughs=self.boroughs)
+        _refresh(self.borough, silver, count, f" for {sorted(self.boroughs)}")
 
     def refresh_outcomes(self, silver: VersionedTable) -> None:
         """Replace the outcome report, unless it reflects the newest version of silver already."""
-        version = silver.commit().version
-        counts = outcome_counts(silver.read(version))
-        overwrite_unless_current(self.outcomes, counts, version_label(silver, version))
+        _refresh(self.outcomes, silver, outcome_counts)
 
     def stacked(self, **totals: DataFrame) -> DataFrame:
         """Both reports, read by name, and named one-row ``totals``, told apart by ``report``."""
         reports = {"borough": self.borough.read_by_name(), "outcomes": self.outcomes.read_by_name()}
-        rows = stack("report", reports | totals)
-        return rows.select("report", "borough", *OUTCOME_GROUP, "count")
-
-
-def version_label(silver: VersionedTable, version: int) -> str:
-    """The history label of a downstream write that reflects this version of silver."""
-    return f"{silver.folder} version {version}"
+        return stack_reports(reports | totals)
+
+
+def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Counts by borough, by crime and outcome, or in all, as one table with their ``report``."""
+    return stack("report", reports).select("report", "borough", *OUTCOME_GROUP, "count")
+
+
+def _refresh(
+    report: VersionedTable,
+    silver: VersionedTable,
+    count: Callable[[DataFrame], DataFrame],
+    variant: str = "",
+) -> None:
+    """Recount silver, or only its new rows if the report is just one append behind."""
+    newest, shown = silver.commit(), report.head()
+    version, appended = newest.version, newest.operation == "APPEND" and newest.version > 0
+    if appended and shown and shown.label == silver.content_label(version - 1) + variant:
+        parts = report.read().unionByName(count(silver.read_unshared(version, version - 1)))
+        counts = parts.groupBy(parts.drop("count").columns).agg(F.sum("count").alias("count"))
+    else:
+        counts = count(silver.read(version))
+    overwrite_unless_current(report, counts, silver.content_label(version) + variant)

@@ -1,20 +1,23 @@
-"""The streaming job: take newly landed files into bronze, then rebuild silver and gold."""
+"""The streaming job: take newly landed files into bronze, and bring silver and gold up to it."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from blotter.functions.lineage import scanned_file_name
 from blotter.operators.counts import count_rows
+from blotter.operators.stacking import figures
 from blotter.plans.cleanse import cleanse
-from blotter.plans.gold import GoldTables
+from blotter.plans.gold import GoldTables, stack_reports
 from blotter.plans.silver import rebuilt_silver
-from blotter.sources.deliveries import read_bronze
 from blotter.streaming.bronze import ingest_landing
-from blotter.streaming.progress import log_progress, taken_files, waiting_files
-from blotter.street import REPORT_BOROUGHS
-from blotter.tables.changes import overwrite_unless_current
-from blotter.tables.history import Commit, files_label
+from blotter.streaming.progress import PROGRESS_COLUMNS, describe_batch, taken_files, waiting_files
+from blotter.street import REPORT_BOROUGHS, STREET_SCHEMA
+from blotter.tables.changes import append_compacting, overwrite_unless_current
+from blotter.tables.history import Commit
 from blotter.tables.warehouse import Warehouse
 
 
@@ -41,32 +44,53 @@ class LandingJob:
 
     def __init__(self, warehouse: Warehouse, boroughs: Sequence[str] = REPORT_BOROUGHS):
         self.spark = warehouse.spark
-        self.bronze_folder = warehouse.path("bronze", "street")
         self.checkpoint = warehouse.path("checkpoints", "street")
+        self.bronze = warehouse.table("bronze", "street")
         self.silver = rebuilt_silver(warehouse)
         self.gold = GoldTables.open(warehouse, prefix="stream", boroughs=boroughs)
+        self.total = warehouse.table("gold", "rows_landed")
         self.progress = warehouse.table("gold", "ingest_progress")
 
     def ingest(self, landing: str, files_per_batch: int | None = None) -> None:
         """Resume the stream, append every file that it has not taken yet to bronze, and stop."""
-        ingest_landing(
-            self.spark, landing, self.bronze_folder, self.checkpoint, files_per_batch
-        ).awaitTermination()
+        ingest_landing(landing, self.bronze, self.checkpoint, files_per_batch).awaitTermination()
+        self._ensure_bronze()
 
     def follow(
         self, landing: str, interval: str | None, files_per_batch: int | None = None
-    ) -> None:
-        """Like ``ingest``, but log each batch to ``progress``, and go on at every ``interval``."""
-        query = ingest_landing(
-            self.spark, landing, self.bronze_folder, self.checkpoint, files_per_batch, interval
+    ) -> StreamingQuery:
+        """Start or resume the stream, and leave it looking for new files at every ``interval``.
+
+        After each batch it publishes the running ``total``, adds the batch to silver and gold, and
+        logs it in ``progress``. Each of these happens once, wherever the stream was stopped.
+        """
+        self._publish(self._ensure_bronze())
+        if self.progress.head() is None:
+            self.progress.create(figures(self.spark, PROGRESS_COLUMNS))
+
+        def after_batch(appended: Commit, started_at: datetime) -> None:
+            self._publish(appended)
+            entry = describe_batch(self.spark, appended, started_at, landing, self.checkpoint)
+            append_compacting(self.progress, entry, appended.label)
+
+        return ingest_landing(
+            landing, self.bronze, self.checkpoint, files_per_batch, interval, after_batch
         )
-        try:
-            log_progress(query, landing, self.checkpoint, self.progress)
-        finally:
-            query.stop()
+
+    def catch_up(self, query: StreamingQuery, landing: str) -> None:
+        """Wait until the stream that ``follow`` returned has published every landed file."""
+        query.processAllAvailable()
+        # That may have been answered by a look at the folder from just before the call.
+        while query.isActive and not self.backlog(landing).isEmpty():
+            query.processAllAvailable()
+
+    def published(self) -> DataFrame:
+        """The stacked reports and the running total as they are now, whatever comes later."""
+        tables = {"borough": self.gold.borough, "outcomes": self.gold.outcomes, "total": self.total}
+        return stack_reports({name: table.read() for name, table in tables.items()})
 
     def rebuild(self) -> DataFrame:
-        """Bring silver and gold up to committed bronze, also while it grows; return the reports."""
+        """Bring silver and gold up to committed bronze, and return the reports."""
         self.rebuild_silver()
         self.gold.refresh(self.silver)
         return self.reports()
@@ -76,29 +100,44 @@ class LandingJob:
         return taken_files(self.spark, self.checkpoint)
 
     def backlog(self, landing: str) -> DataFrame:
-        """The landed files whose rows are not in bronze yet."""
+        """The landed files that are in no finished batch."""
         return waiting_files(self.spark, landing, self.checkpoint)
 
-    def bronze(self) -> DataFrame:
-        """The rows that the stream has committed so far."""
-        return read_bronze(self.spark, self.bronze_folder).drop("source_file")
-
     def rebuild_silver(self) -> Commit:
         """Replace silver with the cleansed rows of committed bronze, if that has grown."""
-        bronze = read_bronze(self.spark, self.bronze_folder)
-        label = files_label(bronze, self.bronze_folder)
-        return overwrite_unless_current(self.silver, cleanse(bronze), label)
+        version = self.bronze.commit().version
+        rows = _cleansed(self.bronze.read(version))
+        return overwrite_unless_current(self.silver, rows, self.bronze.content_label(version))
 
     def reports(self) -> DataFrame:
         """Both reports, read by table name, and the row counts of bronze and silver."""
         return self.gold.stacked(
-            bronze=count_rows(self.bronze()), silver=count_rows(self.silver.read_by_name())
+            bronze=count_rows(self.bronze.read()), silver=count_rows(self.silver.read_by_name())
         )
 
     def status(self) -> DataFrame:
         """One row on what is stored now: ``files`` taken, ``bronze_rows`` and ``silver_rows``."""
         return count_rows(self.taken_files()).select(
             F.col("count").alias("files"),
-            count_rows(self.bronze()).scalar().alias("bronze_rows"),
+            count_rows(self.bronze.read()).scalar().alias("bronze_rows"),
             count_rows(self.silver.read()).scalar().alias("silver_rows"),
         )
+
+    def _ensure_bronze(self) -> Commit:
+        return self.bronze.head() or self.bronze.create(figures(self.spark, STREET_SCHEMA.toDDL()))
+
+    def _publish(self, bronze: Commit) -> None:
+        """Bring the total, silver and gold up to bronze, if possible from its last rows alone."""
+        label, silver = self.bronze.content_label(bronze.version), self.silver.head()
+        total = figures(self.spark, "count long", [(bronze.table_rows,)])
+        overwrite_unless_current(self.total, total, label)
+        appended = bronze.operation == "APPEND" and bronze.version > 0
+        if appended and silver and silver.label == self.bronze.content_label(bronze.version - 1):
+            new_rows = self.bronze.read_unshared(bronze.version, bronze.version - 1)
+            append_compacting(self.silver, _cleansed(new_rows), label)
+        self.rebuild_silver()
+        self.gold.refresh(self.silver)
+
+
+def _cleansed(bronze: DataFrame) -> DataFrame:
+    return cleanse(bronze.withColumn("source_file", scanned_file_name()))

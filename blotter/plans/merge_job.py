@@ -19,10 +19,12 @@ from blotter.plans.silver import (
     replace_files,
 )
 from blotter.quality.deliveries import preview_merge
-from blotter.sources.deliveries import Delivery, read_delivery
+from blotter.sources.deliveries import Delivery, read_delivery, read_files
 from blotter.street import REPORT_BOROUGHS
+from blotter.tables.catalog import TableExists
 from blotter.tables.changes import stage_merge
-from blotter.tables.history import Commit, files_label
+from blotter.tables.history import Commit
+from blotter.tables.loaded_files import LoadedFiles, NewFiles
 from blotter.tables.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -66,21 +68,31 @@ def run_merge_job(
 class MergeJob:
     """The steps of the batch job. Each checks the tables' histories and is skipped if it is done.
 
-    A delivery is known by the paths of its files, so a correction must come under a new path.
+    Of a delivery, only the files that are new or rewritten are taken.
     """
 
     def __init__(self, warehouse: Warehouse, boroughs: Sequence[str] = REPORT_BOROUGHS):
         self.spark = warehouse.spark
         self.silver = merged_silver(warehouse)
+        self.loaded = LoadedFiles(self.silver)
         self.quarantine = warehouse.table("quarantine", "crime_conflicts")
         self.gold = GoldTables.open(warehouse, boroughs=boroughs)
         self.refusals: list[Refusal] = []
 
-    def load(self, delivery: Delivery | str) -> None:
-        """Create silver; raise ``TableExists`` if it was created from another delivery."""
-        raw, label = self._read(delivery)
+    def create(self, delivery: Delivery | str) -> None:
+        """Create silver; raise ``TableExists``, changing nothing, if it exists."""
+        if self.silver.head():
+            raise TableExists(f"There is a table in {self.silver.folder} already")
+        raw, label = self._read(delivery, self.loaded.find_new(str(delivery)))
         self.silver.create(cleanse(raw), label)
 
+    def load(self, delivery: Delivery | str) -> None:
+        """Like ``create``, but if silver was created from this delivery, merge its late files."""
+        if self.silver.head() and self.loaded.created_from(str(delivery)):
+            self.merge(delivery)
+        else:
+            self.create(delivery)
+
     def update(
         self, deliveries: Sequence[Delivery | str], quarantine: bool = False
     ) -> MergeJobResult:
@@ -102,10 +114,10 @@ class MergeJob:
 
     def stage_merge(self, delivery: Delivery | str) -> Commit | None:
         """Write a merge's files, unseen by readers; None if it is refused or was made before."""
-        raw, label = self._read(delivery)
-        if self.silver.find(label):
+        if (new := self.loaded.find_new(str(delivery))) is None:
             logger.info("Skipping %s, which is in silver already", delivery)
             return None
+        raw, label = self._read(delivery, new)
         batch = cleanse(raw)
         try:
             return stage_merge(self.silver, batch, overwrite_rules(), label)
@@ -116,13 +128,19 @@ class MergeJob:
 
     def merge_leniently(self, delivery: Delivery | str) -> None:
         """Merge a delivery, except for contradicting rows, which go to ``quarantine``."""
-        raw, label = self._read(delivery)
-        merge_with_quarantine(self.silver, self.quarantine, cleanse(raw), label)
+        if new := self.loaded.find_new(str(delivery)):
+            raw, label = self._read(delivery, new)
+            merge_with_quarantine(self.silver, self.quarantine, cleanse(raw), label)
 
     def reissue(self, delivery: Delivery | str) -> None:
-        """Replace all rows that came from files of the same names as those in ``delivery``."""
-        raw, label = self._read(delivery)
-        replace_files(self.silver, raw, f"reissued {label}")
+        """Replace all rows that came from files of the same names as those in ``delivery``.
+
+        Raises ``ValueError`` for a name that was delivered in several folders, since silver could
+        not tell which of them is meant. ``blotter.plans.sync_job`` can.
+        """
+        if new := self.loaded.find_new(str(delivery), is_reissue=True):
+            _refuse_ambiguous_names(new)
+            replace_files(self.silver, *self._read(delivery, new))
 
     def publish_gold(self) -> None:
         """Replace both gold tables with counts of the current silver."""
@@ -144,7 +162,18 @@ class MergeJob:
         silver_writes = F.lit(self.silver.commit().version + 1).cast("long")
         return sizes.withColumns({"silver_writes": silver_writes, "gold_total": gold_total})
 
-    def _read(self, delivery: Delivery | str) -> tuple[DataFrame, str]:
-        """A delivery's rows, and the label under which they are written."""
-        raw = read_delivery(self.spark, delivery)
-        return raw, files_label(raw, str(delivery))
+    def _read(self, delivery: Delivery | str, new: NewFiles) -> tuple[DataFrame, str]:
+        """The rows of a delivery's new files, and the label under which they are written."""
+        raw = read_files(self.spark, new.paths, Delivery.of(delivery).multiline)
+        return raw, self.loaded.stage(new)
+
+
+def _refuse_ambiguous_names(reissue: NewFiles) -> None:
+    ambiguous = (
+        reissue.files.where(F.col("size_bytes") > 0)
+        .groupBy(F.substring_index("path", "/", -1).alias("name"))
+        .agg((F.some("is_new") & (F.count_if(~F.col("is_reissue")) > 1)).alias("ambiguous"))
+        .where("ambiguous")
+    )
+    if file := ambiguous.first():
+        raise ValueError(f"Cannot reissue {file.name}: several folders delivered such a file")

@@ -13,6 +13,7 @@ from blotter.plans.change_feed import publish_changes, update_outcome_counts
 from blotter.plans.cleanse import INCIDENT_COLUMNS, cleanse, cleanse_feed
 from blotter.plans.landing_job import LandingJob, run_landing_job
 from blotter.plans.merge_job import MergeJob, run_merge_job
+from blotter.plans.sync_job import SYNCED_SCHEMA, sync_folder, synced_silver
 from blotter.sources.archive import FEED, INITIAL, REISSUE, UPDATE, Archive
 from blotter.sources.deliveries import read_delivery
 from blotter.sources.replay import replaying
@@ -24,6 +25,10 @@ from blotter.tables.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 _WAVE_COLUMNS = "wave_month date, new_files long, new_rows long, bronze_rows long, silver_rows long"
+_PUBLISHED_COLUMNS = (
+    "wave_month date, report string, "
+    "borough string, crime string, latest_outcome string, count long"
+)
 
 
 def monthly_merge_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,6 +90,36 @@ def stream_restart_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def follow_landing_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The total and the reports that the running job has published after each month's files.
+
+    Files land while the job runs. It is stopped after the first month, and then started anew.
+    """
+    warehouse, published = Warehouse.scratch(spark), {}
+    with replaying(spark, sf_dir) as replay:
+        landing = replay.empty_landing()
+        for months in filter(None, (landing.months[:1], landing.months[1:])):
+            job = LandingJob(warehouse)
+            query = job.follow(landing.folder, "1 second")
+            try:
+                for month in months:
+                    landing.land([month])
+                    job.catch_up(query, landing.folder)
+                    published[month] = job.published()
+            finally:
+                query.stop()
+    return stack("wave_month", published) if published else figures(spark, _PUBLISHED_COLUMNS)
+
+
+def folder_sync_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver after following a folder in which late, resent and corrected files land by day."""
+    table = synced_silver(Warehouse.scratch(spark))
+    with replaying(spark, sf_dir) as replay:
+        for day, landing in replay.delivery_days():
+            sync_folder(table, landing, day)
+    return table.read() if table.head() else figures(spark, SYNCED_SCHEMA)
+
+
 def merge_job_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: the stored state after each of three runs of the batch job.
 
@@ -108,7 +143,7 @@ def initial_silver_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table created from the first delivery's CSV files."""
     job = MergeJob(Warehouse.scratch(spark))
     with replaying(spark, sf_dir) as replay:
-        job.load(replay.delivery(INITIAL))
+        job.create(replay.delivery(INITIAL))
     return job.silver.read_by_name()
 
 

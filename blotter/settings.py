@@ -11,7 +11,7 @@ BROADCAST_BYTES = "spark.blotter.broadcastBytes"
 # The fewest rows for which a key is worth treating as hot.
 HOT_KEY_ROWS = "spark.blotter.hotKeyRows"
 
-# The number of folders at which a table that streams append to has its small ones joined.
+# The number of writes at which a table that streams append to has its small ones joined.
 COMPACT_AFTER = "spark.blotter.compactAfter"
 
 _DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, HOT_KEY_ROWS: 25_000, COMPACT_AFTER: 30}

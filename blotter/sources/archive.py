@@ -1,9 +1,11 @@
-"""An archive: past deliveries kept as five Parquet tables in one folder.
+"""An archive: past deliveries kept as Parquet tables in one folder.
 
 ``street_feed``
     Typed rows of all deliveries, each with ``record_id``, ``file_name`` and ``landed_at``.
 ``street_initial``, ``street_update``, ``street_reissue``
     A first load, the following month and corrected copies of some files, as text fields.
+``street_deliveries``
+    Later deliveries as text fields, each row with its ``file_path`` and ``delivered_on``.
 ``landing_lines``
     A landing folder, one row per line of a file.
 
@@ -15,25 +17,39 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from blotter.filesystem import FileSystem
 from blotter.functions.fields import conversions, line_fields, text_schema
 from blotter.operators.joins import lookup_join
 from blotter.sources.csv_files import ANY_FILE_AGE
-from blotter.sources.landing import data_lines, read_lines
+from blotter.sources.landing import data_lines, file_stamps, name_within, read_lines, with_arrivals
 from blotter.street import STREET_FIELDS, STREET_SCHEMA
 
-FEED, LINES = "street_feed", "landing_lines"
+FEED, LINES, DELIVERIES = "street_feed", "landing_lines", "street_deliveries"
 INITIAL, UPDATE, REISSUE = "street_initial", "street_update", "street_reissue"
 
+_RECORD_ID = StructField("record_id", LongType())
 _FILE_NAME = StructField("file_name", StringType())
 _LANDED_AT = StructField("landed_at", TimestampNTZType())
 
-FEED_SCHEMA = StructType(
-    [StructField("record_id", LongType()), *STREET_SCHEMA, _FILE_NAME, _LANDED_AT]
-)
+FEED_SCHEMA = StructType([_RECORD_ID, *STREET_SCHEMA, _FILE_NAME, _LANDED_AT])
 DELIVERY_SCHEMA = StructType([*text_schema(STREET_SCHEMA), _FILE_NAME])
+DELIVERIES_SCHEMA = StructType(
+    [
+        _RECORD_ID,
+        *text_schema(STREET_SCHEMA),
+        StructField("file_path", StringType()),
+        StructField("delivered_on", DateType()),
+    ]
+)
 LINES_SCHEMA = StructType(
     [
         _FILE_NAME,
@@ -53,7 +69,7 @@ class Archive:
     folder: str
 
     def location(self, table: str) -> str:
-        """Where one of the five tables lies."""
+        """Where one of the tables lies."""
         return f"{self.folder}/{table}.parquet"
 
     def feed(self) -> DataFrame:
@@ -70,6 +86,10 @@ class Archive:
         """The lines of the landing folder."""
         return self.spark.read.schema(LINES_SCHEMA).parquet(self.location(LINES))
 
+    def later_deliveries(self) -> DataFrame:
+        """The text fields of the deliveries that came to a folder with subfolders."""
+        return self.spark.read.schema(DELIVERIES_SCHEMA).parquet(self.location(DELIVERIES))
+
     def delivery_text(self, table: str) -> DataFrame:
         """A delivery's fields as text, empty ones null, and ``file_name``."""
         stored = self.spark.read.schema(DELIVERY_SCHEMA).parquet(self.location(table))
@@ -81,30 +101,38 @@ class Archive:
         return typed.withColumnRenamed("file_name", "source_file")
 
 
-def archive_landing(spark: SparkSession, landing: str, folder: str) -> Archive:
+def archive_landing(
+    spark: SparkSession, landing: str, folder: str, arrivals: DataFrame | None = None
+) -> Archive:
     """Add the new files in ``landing`` to the lines and the feed of the archive in ``folder``.
 
-    A row counts as landed when its file was last modified. The feed is brought up to the stored
-    lines, so a run that stopped between the two tables is completed by the next.
+    A file has landed when ``arrivals`` (``file_name``, ``landed_at``) says so, or else when it is
+    first seen here. The feed is brought up to the stored lines, so a run that stopped between the
+    two tables is completed by the next.
     """
     archive = Archive(spark, folder)
     for table in (LINES, FEED):
         FileSystem(spark, folder).make_folder(archive.location(table))
-    # One name per file, as in the listing that Spark itself keeps of the landing folder.
-    archived = [name for (name,) in archive.lines().select("file_name").distinct().collect()]
-    new_lines = read_lines(spark, landing, archived).withColumn("modified_at", F.col("landed_at"))
-    new_lines.write.parquet(archive.location(LINES), mode="append")
+    listed = file_stamps(spark, landing).select("path", name_within(spark, landing, F.col("path")))
+    archived = archive.lines().select("file_name").distinct()
+    new_files = listed.toDF("path", "file_name").join(archived, "file_name", "left_anti")
+    new_lines = read_lines(spark, landing, only=[row.path for row in new_files.collect()])
+    dated = with_arrivals(new_lines, arrivals).select(*LINES_SCHEMA.names)
+    dated.write.parquet(archive.location(LINES), mode="append")
     new_records = _missing_records(archive.lines(), archive.feed())
     new_records.write.parquet(archive.location(FEED), mode="append")
     return archive
 
 
 def _missing_records(lines: DataFrame, feed: DataFrame) -> DataFrame:
-    """The rows of the files that ``feed`` lacks, numbered on from it by file name and line."""
+    """The rows of the files that ``feed`` lacks, numbered on from it, older files first."""
     fed_files = feed.select("file_name").distinct()
-    new_files = lines.groupBy("file_name").count().join(fed_files, "file_name", "left_anti")
+    files = lines.groupBy("file_name").agg(
+        F.count("*").alias("count"), F.max("modified_at").alias("modified_at")
+    )
+    new_files = files.join(fed_files, "file_name", "left_anti")
     last_id = feed.agg(F.zeroifnull(F.max("record_id"))).scalar()
-    lines_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    lines_before = F.sum("count").over(Window.orderBy("modified_at", "file_name")) - F.col("count")
     offsets = new_files.select("file_name", (last_id + lines_before).alias("offset"))
     record_id = (F.col("offset") + F.col("line_no")).alias("record_id")
     return (

@@ -1,17 +1,23 @@
 """Headed CSV files under a declared schema, in batch and as a stream.
 
-Fields bind by position, whatever the header says. Blank lines and each file's first line are
-skipped. Empty, missing and unreadable fields are null, extra fields are ignored, and no line is
-rejected. Every row carries ``source_file``, the name of the file that it was read from.
+Fields bind by position, whatever the header says. Lines that are empty or only spaces are skipped,
+and then each file's first line. Empty, missing and unreadable fields are null, extra fields are
+ignored, and no line is rejected. Every row carries ``source_file``, the file that it was read from.
+
+Spark's CSV source would lose lines of tabs and fail on a line of very many fields. So files are
+read as text, in splits, and the lines are handed to the same parser.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.fields import CSV_DIALECT, conversions, text_schema
-from blotter.functions.lineage import scanned_file_name
+from blotter.functions.fields import CSV_DIALECT, conversions, is_blank, line_fields, text_schema
+from blotter.functions.lineage import scanned_file_name, scanned_file_path
 
 CSV_OPTIONS = {"header": "true", **CSV_DIALECT}
 
@@ -21,16 +27,28 @@ ANY_FILE_AGE = {"maxFileAge": "365000d"}
 
 
 def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType, multiline: bool = False
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType,
+    multiline: bool = False,
+    lenient: bool = False,
+    full_paths: bool = False,
 ) -> DataFrame:
     """Read files, or folders with their subfolders.
 
     Set ``multiline`` only if quoted fields hold line breaks, since Spark cannot share such a file
-    among tasks.
+    among tasks. ``lenient`` takes more spellings of dates and numbers (see ``parse_field``).
+    ``source_file`` is the bare name, or with ``full_paths`` the file's whole location.
     """
-    reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True, multiLine=multiline)
-    text = reader.csv([paths] if isinstance(paths, str) else list(paths), text_schema(schema))
-    return _typed(text, schema)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    reader = spark.read.option("recursiveFileLookup", True)
+    source = scanned_file_path() if full_paths else scanned_file_name()
+    if multiline:
+        records = reader.options(**CSV_OPTIONS).csv(paths, text_schema(schema), multiLine=True)
+        records = records.withColumn("source_file", source)
+    else:
+        records = _records(reader.text(paths), schema, source)
+    return records.withColumns(conversions(schema, lenient))
 
 
 def stream_csv(
@@ -39,11 +57,38 @@ def stream_csv(
     """Stream the files under ``folder`` and those that land later, taking each path once."""
     # Without the recursive lookup, one name such as "copy [2].csv" makes Spark 4.1 read all other
     # files of its batch twice.
-    reader = spark.readStream.options(**CSV_OPTIONS, **ANY_FILE_AGE, recursiveFileLookup=True)
+    reader = spark.readStream.options(**ANY_FILE_AGE, recursiveFileLookup=True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _typed(reader.csv(folder, text_schema(schema)), schema)
+    records = _records(reader.text(folder), schema, scanned_file_name())
+    return records.withColumns(conversions(schema))
+
+
+def filled_lines(text: DataFrame, source: Column) -> DataFrame:
+    """Each ``line`` of a text scan that is not blank, with ``source_file`` and ``is_first``."""
+    filled = text.where(~is_blank("value")).select("value", source, _opens_file())
+    return filled.toDF("line", "source_file", "is_first")
+
+
+def _records(text: DataFrame, schema: StructType, source: Column) -> DataFrame:
+    below_header = filled_lines(text, source).where("NOT is_first")
+    return below_header.select(line_fields("line", schema), "source_file")
+
+
+def _opens_file() -> Column:
+    """True for the first row that a scan passes on from each file.
+
+    No built-in function sees the row before without a shuffle. Only 8 bytes a row go to Python.
+    """
 
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = [0]
+        for batch in batches:
+            files = np.concatenate([previous, batch.to_numpy()])
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+            previous = files[-1:]
 
-def _typed(text: DataFrame, schema: StructType) -> DataFrame:
-    return text.withColumns(conversions(schema) | {"source_file": scanned_file_name()})
+    in_first_split = F.col("_metadata.file_block_start") == 0
+    file = F.when(in_first_split, F.xxhash64("_metadata.file_path")).otherwise(0)
+    # Being non-deterministic keeps later filters from taking rows away before they are seen here.
+    return F.arrow_udf(differs_from_previous, "boolean").asNondeterministic()(file)

@@ -1,9 +1,11 @@
 """Street rows from the places where they wait: a delivery, a landing folder or bronze."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.filesystem import escape_pattern
 from blotter.functions.lineage import scanned_file_name
 from blotter.sources.csv_files import read_csv, stream_csv
 from blotter.street import STREET_SCHEMA
@@ -19,14 +21,26 @@ class Delivery:
     def __str__(self) -> str:
         return self.folder
 
+    @classmethod
+    def of(cls, delivery: "Delivery | str") -> "Delivery":
+        """Take a plain path as a delivery without line breaks in its fields."""
+        return cls(delivery) if isinstance(delivery, str) else delivery
+
 
 def read_delivery(spark: SparkSession, delivery: Delivery | str) -> DataFrame:
     """The twelve typed fields and ``source_file`` of a delivery, which may be a plain path."""
-    if isinstance(delivery, str):
-        delivery = Delivery(delivery)
+    delivery = Delivery.of(delivery)
     return read_csv(spark, delivery.folder, STREET_SCHEMA, delivery.multiline)
 
 
+def read_files(
+    spark: SparkSession, paths: Sequence[str], multiline: bool = False, full_paths: bool = False
+) -> DataFrame:
+    """The same columns from exactly these files."""
+    patterns = list(map(escape_pattern, paths))
+    return read_csv(spark, patterns, STREET_SCHEMA, multiline, full_paths=full_paths)
+
+
 def stream_landing(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ STREET_COLUMNS = """crime_id, month, reported_by, falls_within, longitude, latit
 _DECIMAL = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
 
 # The typed street columns, from a list f of twelve text fields.
-_TYPED = rf"""
+TYPED_FIELDS = rf"""
     f[1] AS crime_id,
     CASE WHEN regexp_full_match(f[2], '\d{{4}}-\d\d') THEN try_cast(f[2] || '-01' AS DATE)
          WHEN regexp_full_match(f[2], '\d{{4}}-\d\d-\d\d') THEN try_cast(f[2] AS DATE) END AS month,
@@ -28,14 +28,15 @@ filled_lines AS (
     FROM landing_lines
     WHERE replace(line, ' ', '') <> ''),
 landed_rows AS (
-    SELECT {_TYPED}, file_name, line_no, line, f FROM filled_lines WHERE NOT is_first),
+    SELECT {TYPED_FIELDS}, file_name, line_no, line, f FROM filled_lines WHERE NOT is_first),
 file_waves AS (
     SELECT file_name, min(landed_at) AS landed_at,
            date_trunc('month', min(landed_at))::DATE AS wave_month
     FROM landing_lines GROUP BY file_name),
 headers AS (
     SELECT file_name,
-           [lower(regexp_replace(coalesce(x, ''), '[^A-Za-z0-9]', '', 'g')) FOR x IN f] AS names
+           [lower(regexp_replace(coalesce(x, ''), '[^A-Za-z0-9]', '', 'g'))
+            FOR x IN regexp_extract_all(',' || line, ',((?:"[^"]*"?|[^,"])*)', 1)] AS names
     FROM filled_lines WHERE is_first)"""
 
 DECLARED_NAMES = f"string_split(regexp_replace('{STREET_COLUMNS}', '[^a-z,]', '', 'g'), ',')"
@@ -46,10 +47,25 @@ delivered_text AS (
     FROM (SELECT 'initial' AS batch, * FROM street_initial
           UNION ALL SELECT 'update', * FROM street_update
           UNION ALL SELECT 'reissue', * FROM street_reissue)),
-delivered_rows AS (SELECT batch, {_TYPED}, file_name FROM delivered_text)"""
+delivered_rows AS (SELECT batch, {TYPED_FIELDS}, file_name FROM delivered_text)"""
 
-LANDED_ROWS = f"""
-WITH {LANDING_CTES} SELECT {STREET_COLUMNS}, file_name AS source_file FROM landed_rows"""
+
+def _lenient_number(text: str) -> str:
+    return f"""
+    CASE WHEN {text} IN ('NaN', 'Inf', '-Inf', 'Infinity', '-Infinity') THEN {text}::DOUBLE
+         WHEN regexp_full_match({text}, ' *' || {_DECIMAL} || '[dDfF]? *')
+         THEN try_cast(trim({text}, ' dDfF') AS DOUBLE) END"""
+
+
+LENIENTLY_TYPED_ROWS = rf"""
+WITH {LANDING_CTES},
+lenient AS (
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(f[2], ' *\d{{4}}(-\d\d?){{0,2}} *') THEN try_cast(
+            array_to_string(string_split(trim(f[2]) || '-1-1', '-')[:3], '-') AS DATE) END AS month,
+        {_lenient_number("f[5]")} AS longitude, {_lenient_number("f[6]")} AS latitude)
+    FROM landed_rows)
+SELECT {STREET_COLUMNS}, file_name AS source_file FROM lenient"""
 
 FIRST_DELIVERY_ROWS = f"""
 WITH {DELIVERY_CTES}
@@ -70,10 +86,13 @@ FROM landing_lines GROUP BY ALL"""
 
 NUMBERED_FEED = f"""
 WITH {LANDING_CTES},
+modified AS (
+    SELECT file_name, line_no,
+           date_trunc('second', max(modified_at) OVER (PARTITION BY file_name)) AS modified_at
+    FROM landing_lines),
 numbered AS (
-    SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) AS record_id,
-           date_trunc('second', max(modified_at) OVER (PARTITION BY file_name)) AS landed_at
-    FROM landing_lines)
+    SELECT *, row_number() OVER (ORDER BY modified_at, file_name, line_no) AS record_id
+    FROM modified JOIN file_waves USING (file_name))
 SELECT record_id, {STREET_COLUMNS}, file_name, landed_at
 FROM landed_rows JOIN numbered USING (file_name, line_no)"""
 
@@ -84,4 +103,4 @@ bound AS (
            CASE WHEN headed THEN [l.f[list_position(names, name)] FOR name IN {DECLARED_NAMES}]
                 ELSE l.f END AS f
     FROM filled_lines l JOIN headers USING (file_name))
-SELECT {_TYPED}, file_name AS source_file FROM bound WHERE NOT (headed AND is_first)"""
+SELECT {TYPED_FIELDS}, file_name AS source_file FROM bound WHERE NOT (headed AND is_first)"""

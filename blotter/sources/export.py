@@ -67,6 +67,13 @@ def write_text_files(lines: DataFrame, folder: str, lines_per_piece: int = 100_0
             files.move(path, f"{folder}/{name}")
 
 
+def require_readable(name: str) -> str:
+    """Return the name of a file or folder, or raise ``ValueError`` if Spark would not list it."""
+    if not name or name.startswith(("_", ".")) or "/" in name or ":" in name:
+        raise ValueError(f"Spark could not read a file named {name!r}")
+    return name
+
+
 def _splice(spark: SparkSession, long_files: Sequence[Sequence[str]]) -> None:
     """Have one task per piece copy it to its place in the first piece of its file.
 
@@ -97,9 +104,7 @@ def _writer_by_name(rows: DataFrame) -> DataFrameWriter:
 def _staged_files(files: FileSystem, staging: str) -> Iterator[tuple[str, list[str]]]:
     """Each file name that was written, with the paths of its pieces in the order of their tasks."""
     for entry in files.names(staging, _NAME_PREFIX):
-        name = unquote(entry.removeprefix(_NAME_PREFIX))
-        if name.startswith(("_", ".")) or "/" in name or ":" in name:
-            raise ValueError(f"Spark could not read a file named {name!r}")
+        name = require_readable(unquote(entry.removeprefix(_NAME_PREFIX)))
         pieces = sorted(files.names(f"{staging}/{entry}", "part-"), key=_task_number)
         yield name, [f"{staging}/{entry}/{piece}" for piece in pieces]
 

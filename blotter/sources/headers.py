@@ -7,20 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from blotter.functions.fields import conversions, line_fields, split_fields
-from blotter.functions.lineage import scanned_file_name
+from blotter.functions.fields import conversions, line_fields
+from blotter.functions.lineage import scanned_file_path
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialise_measured
-from blotter.sources.csv_files import CSV_OPTIONS
-from blotter.sources.landing import first_lines, scan_lines
+from blotter.sources.csv_files import filled_lines
 
 # Names are compared by their ASCII letters and digits alone, in lower case.
 _IGNORED = "[^A-Za-z0-9]"
 
+# A comma and the name after it. Double quotes protect commas wherever in the name they stand.
+_NAME = r',((?:"[^"]*+"?|[^,"]++)*+)'
+
 
 def header_names(line: Column | str) -> Column:
     """The fields of a header line, reduced so that ``"Crime ID"`` equals ``crime_id``."""
-    fields = split_fields(line)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NAME))
     return F.transform(fields, lambda name: F.lower(F.regexp_replace(name, _IGNORED, "")))
 
 
@@ -36,39 +38,32 @@ def read_by_header(spark: SparkSession, folder: str, schema: StructType) -> Data
     none of the columns has no header: that line is data, and the file binds by position. The work
     is two scans, one for the headers and one for the rows, however many layouts there are.
     """
+    lines = filled_lines(spark.read.text(folder, recursiveFileLookup=True), scanned_file_path())
     layouts, measured = materialise_measured(
-        _layouts(spark, folder, schema.names), last_index=F.max(F.array_max("indexes"))
+        _layouts(lines.where("is_first"), schema.names), last_index=F.max(F.array_max("indexes"))
     )
     width = (measured["last_index"] or 0) + 1
     slots = StructType([StructField(f"field_{index}", StringType()) for index in range(width)])
-    below_first_line = (
-        spark.read.options(**CSV_OPTIONS)
-        .csv(folder, slots, recursiveFileLookup=True)
-        .withColumn("file_name", scanned_file_name())
-    )
-    first_data_lines = layouts.where("NOT headed").select("file_name", line_fields("line", slots))
-    rows = below_first_line.unionByName(first_data_lines)
-
-    fields, indexes = F.array(*slots.names), F.col("indexes")
+    indexes, file_name = F.col("indexes"), F.substring_index("source_file", "/", -1)
     bound = [F.get("fields", indexes[place]).alias(name) for place, name in enumerate(schema.names)]
     return (
-        lookup_join(rows, layouts.select("file_name", "indexes"), ["file_name"])
-        .withColumn("fields", fields)
-        .select(*bound, F.col("file_name").alias("source_file"))
+        lookup_join(lines, layouts, ["source_file"])
+        .where("NOT (is_first AND headed)")
+        .select("source_file", "indexes", line_fields("line", slots))
+        .withColumn("fields", F.array(*slots.names))
+        .select(*bound, file_name.alias("source_file"))
         .withColumns(conversions(schema))
     )
 
 
-def _layouts(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """Per file, its first ``line`` and the field ``indexes`` of the columns (-1 if absent)."""
+def _layouts(first_lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per file, whether it is ``headed``, and the columns' field ``indexes`` (-1 if absent)."""
     declared = declared_names(names)
     by_name = F.transform(declared, lambda name: (F.array_position("names", name) - 1).cast("int"))
     by_position = F.lit(list(range(len(names))))
     return (
-        first_lines(scan_lines(spark, folder), order="place")
-        .where(F.col("line").isNotNull())
-        .withColumn("names", header_names("line"))
+        first_lines.withColumn("names", header_names("line"))
         .withColumn("headed", F.arrays_overlap("names", declared))
         .withColumn("indexes", F.when(F.col("headed"), by_name).otherwise(by_position))
-        .drop("names")
+        .select("source_file", "headed", "indexes")
     )

@@ -1,14 +1,13 @@
 """A landing folder seen as a table of files, or as a table of numbered lines."""
 
-from collections import Counter
-from collections.abc import Collection
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.filesystem import FileSystem, escape_pattern
 from blotter.functions.fields import is_blank
-from blotter.functions.lineage import scanned_file_name
+from blotter.functions.lineage import path_below, scanned_file_path
 from blotter.functions.months import utc_wall_time
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialise
@@ -19,45 +18,35 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     No content is read. Folders and hidden or empty files are not listed.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(folder, recursiveFileLookup=True)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            "path",
-            F.col("length").alias("size_bytes"),
-            utc_wall_time("modificationTime").alias("modified_at"),
-        )
+    return _listing(spark, folder).select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "path",
+        F.col("length").alias("size_bytes"),
+        utc_wall_time("modificationTime").alias("modified_at"),
     )
 
 
-def scan_lines(spark: SparkSession, folder: str, skip: Collection[str] = ()) -> DataFrame:
-    """Each ``line`` of each ``file_name``, with a ``place`` that sorts in file order.
+def file_stamps(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``size_bytes`` and ``modified_ms``, which change when a file is rewritten."""
+    stamps = _listing(spark, folder).select("path", "length", F.unix_millis("modificationTime"))
+    return stamps.toDF("path", "size_bytes", "modified_ms")
 
-    A folder does not record when a file appeared, so ``landed_at`` is its modification time.
-    Subfolders are read too, but a name may occur only once. Files in ``skip`` are not opened.
-    """
-    text = spark.read.text(folder, recursiveFileLookup=True)
-    _refuse_shared_names(text.inputFiles())
-    place = F.struct(
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    return text.where(~scanned_file_name().isin(list(skip))).select(
-        scanned_file_name().alias("file_name"),
-        place.alias("place"),
-        F.col("value").alias("line"),
-        utc_wall_time("_metadata.file_modification_time").alias("landed_at"),
-    )
+
+def name_within(spark: SparkSession, folder: str, path: Column) -> Column:
+    """What tells a file from all others in ``folder`` and its subfolders."""
+    return path_below(FileSystem(spark, folder).qualified(folder), path)
 
 
-def read_lines(spark: SparkSession, folder: str, skip: Collection[str] = ()) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1), ``line`` and ``landed_at`` for all lines in a folder.
+def read_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1), ``line`` and ``modified_at`` for the lines in a folder.
+
+    The name of a file in a subfolder is its path below ``folder``. If ``only`` lists whole
+    locations, no other file is opened.
 
     Large files are read in blocks by many tasks. Only one count per block is shuffled to turn the
     places within blocks into line numbers.
     """
-    lines = materialise(scan_lines(spark, folder, skip)).select("*", "place.*")
+    lines = materialise(_scan_lines(spark, folder, only)).select("*", "place.*")
     blocks = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
@@ -66,13 +55,26 @@ def read_lines(spark: SparkSession, folder: str, skip: Collection[str] = ()) ->
         "file_name", "block", (last_line_no - F.col("last_serial")).alias("shift")
     )
     return lookup_join(lines, shifts, ["file_name", "block"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line", "landed_at"
+        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line", "modified_at"
     )
 
 
-def first_lines(lines: DataFrame, order: str = "line_no") -> DataFrame:
+def with_arrivals(lines: DataFrame, arrivals: DataFrame | None) -> DataFrame:
+    """Add ``landed_at``: the earliest that ``arrivals`` has for the ``file_name``, or else now.
+
+    A folder does not record when a file appeared, and copies keep their old modification times.
+    """
+    now = utc_wall_time(F.current_timestamp())
+    if arrivals is None:
+        return lines.withColumn("landed_at", now)
+    earliest = arrivals.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    dated = lookup_join(lines, earliest, ["file_name"], "left")
+    return dated.withColumn("landed_at", F.coalesce(F.col("landed_at").cast("timestamp_ntz"), now))
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
     """Each ``file_name`` with its first ``line`` that is not blank, or null if it has none."""
-    place_unless_blank = F.when(~is_blank("line"), F.col(order))
+    place_unless_blank = F.when(~is_blank("line"), F.col("line_no"))
     return lines.groupBy("file_name").agg(F.min_by("line", place_unless_blank).alias("line"))
 
 
@@ -83,8 +85,20 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lookup_join(filled, headers, ["file_name", "line_no"], "left_anti")
 
 
-def _refuse_shared_names(paths: Collection[str]) -> None:
-    """Raise ``ValueError`` where the lines of two files would be taken for those of one."""
-    names = Counter(unquote(path.rpartition("/")[2]) for path in paths)
-    if shared := [name for name, files in names.items() if files > 1]:
-        raise ValueError(f"Several subfolders hold a file named {min(shared)}")
+def _scan_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Each ``line`` with ``file_name``, ``modified_at`` and a ``place`` that keeps file order."""
+    paths = [folder] if only is None else list(map(escape_pattern, only))
+    place = F.struct(
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    return spark.read.text(paths, recursiveFileLookup=True).select(
+        name_within(spark, folder, scanned_file_path()).alias("file_name"),
+        place.alias("place"),
+        F.col("value").alias("line"),
+        utc_wall_time("_metadata.file_modification_time").alias("modified_at"),
+    )
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.scratch import new_folder
 from blotter.sources.archive import INITIAL, UPDATE, archive_landing
+from blotter.sources.csv_files import read_csv
 from blotter.sources.deliveries import read_delivery
 from blotter.sources.headers import read_by_header
 from blotter.sources.landing import list_files
@@ -17,8 +18,9 @@ from blotter.tables.warehouse import Warehouse
 
 
 def read_street_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every row of the landing folder, bound by position and typed, with its source file."""
-    return read_delivery(spark, lasting_replay(spark, sf_dir).full_landing().folder)
+    """Every row of the landing folder, bound by position and leniently typed, with its file."""
+    landing = lasting_replay(spark, sf_dir).full_landing()
+    return read_csv(spark, landing.folder, STREET_SCHEMA, lenient=True)
 
 
 def read_first_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,5 +56,5 @@ def ingest_by_header_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 def feed_from_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbered and dated feed that archiving the landing folder's files gives."""
     with replaying(spark, sf_dir) as replay:
-        landing = replay.full_landing().folder
-        return archive_landing(spark, landing, new_folder(spark, "archive")).feed()
+        landing, arrivals = replay.full_landing().folder, replay.archive.lines()
+        return archive_landing(spark, landing, new_folder(spark, "archive"), arrivals).feed()

@@ -5,7 +5,7 @@ to try out a change.
 """
 
 import math
-import re
+import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,14 +15,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.filesystem import FileSystem
+from blotter.filesystem import FileSystem, escape_pattern
+from blotter.functions.fields import CSV_DIALECT
 from blotter.functions.months import month_start, utc_seconds
-from blotter.operators.partitions import FEW_ROWS
-from blotter.scratch import new_folder, temporary_folder
+from blotter.scratch import materialise, new_folder, temporary_folder
 from blotter.sources.archive import FEED, Archive
 from blotter.sources.csv_files import ANY_FILE_AGE
 from blotter.sources.deliveries import Delivery
-from blotter.sources.export import write_csv_files, write_text_files
+from blotter.sources.export import require_readable, write_csv_files, write_text_files
+from blotter.street import STREET_FIELDS
 
 # The number of batches in which a stream gets a replayed feed or landing folder.
 BATCHES = 3
@@ -71,13 +72,26 @@ class Replay:
     folder: str
 
     def delivery(self, table: str) -> Delivery:
-        """An archived delivery as headed CSV files."""
+        """An archived delivery as headed CSV files, a long one in pieces of the same name."""
         folder, rows = f"{self.folder}/{table}", self.archive.delivery_text(table)
-        if rows.count() <= FEW_ROWS:
-            # So small a table is read by one task, which would create the files one by one.
-            rows = rows.hint("rebalance", "file_name")
         return Delivery(folder, multiline=write_csv_files(rows, folder))
 
+    def delivery_days(self) -> Iterator[tuple[date, Delivery]]:
+        """Land each day's later deliveries in one folder, over any file at the same path."""
+        landing, waiting = f"{self.folder}/landed", f"{self.folder}/waiting"
+        lines, listing = _delivered_files(self.archive.later_deliveries())
+        write_text_files(lines, waiting)
+        files = FileSystem(self.archive.spark, self.folder)
+        for day, seconds, multiline, names in listing.collect():
+            for path, name in names.items():
+                target = f"{landing}/{'/'.join(map(require_readable, path.split('/')))}"
+                files.make_folder(posixpath.dirname(target))
+                if files.exists(target):
+                    files.move(target, f"{waiting}/before-{name}")
+                files.set_modified(f"{waiting}/{name}", seconds)
+                files.move(f"{waiting}/{name}", target)
+            yield day, Delivery(landing, multiline)
+
     def empty_landing(self) -> LandingReplay:
         """The landing folder before any file has landed."""
         return LandingReplay(self.archive.lines(), self.folder)
@@ -108,7 +122,7 @@ class Replay:
             return reader.parquet(location)
 
         return (
-            stream(pathGlobFilter=re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", first_name)),
+            stream(pathGlobFilter=escape_pattern(first_name)),
             stream(maxFilesPerTrigger=max(math.ceil((len(files) - 1) / (BATCHES - 1)), 1)),
         )
 
@@ -123,3 +137,24 @@ def replaying(spark: SparkSession, archive_folder: str) -> Iterator[Replay]:
 def lasting_replay(spark: SparkSession, archive_folder: str) -> Replay:
     """A replay whose files stay in the shared working folder, for results that read them later."""
     return Replay(Archive(spark, archive_folder), new_folder(spark, "replay"))
+
+
+def _delivered_files(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of every file under a name of its own, and those names by day and path."""
+    rows = rows.withColumn("file_name", F.md5(F.concat_ws("/", "delivered_on", "file_path")))
+    as_is = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows = rows.withColumn("line", F.to_csv(F.struct(*STREET_FIELDS), CSV_DIALECT | as_is))
+    files = materialise(
+        rows.groupBy("delivered_on", "file_path", "file_name").agg(
+            (F.min("record_id") - 1).alias("line_no"),
+            F.some(F.concat_ws("", *STREET_FIELDS).rlike("[\\r\\n]")).alias("multiline"),
+        )
+    )
+    headers = files.select("file_name", "line_no", F.lit(",".join(STREET_FIELDS)).alias("line"))
+    listing = files.groupBy("delivered_on").agg(
+        utc_seconds(F.col("delivered_on").cast("timestamp_ntz")),
+        F.some("multiline"),
+        F.map_from_entries(F.collect_list(F.struct("file_path", "file_name"))),
+    )
+    lines = headers.union(rows.select("file_name", "record_id", "line"))
+    return lines, listing.orderBy("delivered_on")

@@ -1,16 +1,24 @@
 """Streams that append to bronze."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.filesystem import FileSystem
 from blotter.functions.fields import row_hash
-from blotter.operators.joins import lookup_join
+from blotter.functions.months import month_label
+from blotter.operators.joins import choose_join, total_bytes
 from blotter.operators.latest import any_per_key
+from blotter.operators.partitions import gather, is_among
+from blotter.scratch import materialise_measured
 from blotter.sources.deliveries import stream_landing
-from blotter.streaming.sinks import append_to_folder, for_each_batch
+from blotter.streaming.sinks import for_each_batch
 from blotter.street import STREET_FIELDS
 from blotter.tables.changes import append_compacting
+from blotter.tables.history import Commit
 from blotter.tables.versioned import VersionedTable
 
 # A row is known by two 64-bit hashes, since one alone would collide among billions of rows.
@@ -18,16 +26,30 @@ _DIGEST = ["digest_high", "digest_low"]
 
 
 def ingest_landing(
-    spark: SparkSession,
     landing: str,
-    bronze_folder: str,
+    bronze: VersionedTable,
     checkpoint: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    after_batch: Callable[[Commit, datetime], None] | None = None,
 ) -> StreamingQuery:
-    """Append the typed rows of every CSV file that lands. A file name is never taken twice."""
-    rows = stream_landing(spark, landing, files_per_batch).select(*STREET_FIELDS)
-    return append_to_folder(rows, bronze_folder, checkpoint, interval)
+    """Append the typed rows of every CSV file that lands. A path is never taken twice.
+
+    ``after_batch`` gets each batch's commit and starting time, again if the batch is redone.
+    """
+    head = bronze.head()
+    if head and head.table_rows and not FileSystem(bronze.spark, checkpoint).names(checkpoint):
+        # Every file would be taken a second time.
+        raise FileExistsError(f"{bronze.folder} is in use, but {checkpoint} holds no checkpoint")
+
+    def append(batch: DataFrame, label: str) -> None:
+        started_at = datetime.now(UTC)
+        appended = append_compacting(bronze, batch, label)
+        if after_batch:
+            after_batch(appended, started_at)
+
+    rows = stream_landing(bronze.spark, landing, files_per_batch).select(*STREET_FIELDS)
+    return for_each_batch(rows, append, checkpoint, interval)
 
 
 def ingest_without_resent_rows(
@@ -36,7 +58,8 @@ def ingest_without_resent_rows(
     """Append street rows, except exact copies of a row with an id that came before.
 
     Revisions pass, and so do all rows without an id, which may be different incidents. Copies can
-    come years apart, so bronze itself is the memory: it stores a digest beside each row.
+    come years apart, so bronze itself is the memory: it stores a digest beside each row. Partition
+    it by ``offence_date``, and a batch reads only the months that it has rows of.
     """
     digest = {name: row_hash(STREET_FIELDS, seed) for seed, name in enumerate(_DIGEST)}
 
@@ -46,16 +69,25 @@ def ingest_without_resent_rows(
         identified = batch.where(F.isnotnull("crime_id"))
         new_rows = any_per_key(identified.withColumns(digest), _DIGEST)
         if bronze.head():
-            seen = _digests_near(bronze.read(), identified)
+            seen = digests_near(bronze.read(), identified)
             new_rows = new_rows.join(seen.hint("merge"), _DIGEST, "left_anti")
         anonymous = batch.where(F.isnull("crime_id"))
+        new_rows = gather(new_rows, bronze.partition_by)
         append_compacting(bronze, anonymous.unionByName(new_rows, allowMissingColumns=True), label)
 
-    return for_each_batch(stream.select(*STREET_FIELDS), append_new_rows, checkpoint, interval)
+    rows = stream.select(*STREET_FIELDS, month_label("month").alias("offence_date"))
+    return for_each_batch(rows, append_new_rows, checkpoint, interval)
 
 
-def _digests_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def digests_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored digests of the batch's forces and months, which are few however large it is."""
     origin = F.xxhash64("reported_by", "month").alias("origin")
-    origins = batch.select(origin).distinct()
-    return lookup_join(stored.select(origin, *_DIGEST), origins, ["origin"]).drop("origin")
+    origins = batch.select(origin, "offence_date").distinct()
+    origins, found = materialise_measured(
+        origins, months=F.collect_set(F.struct("offence_date")), size=total_bytes(origins)
+    )
+    months = [month for (month,) in found["months"]]
+    in_months = stored.where(is_among(F.col("offence_date"), months))
+    digests = in_months.select(origin, *_DIGEST).dropna()
+    method = choose_join(digests.select("origin"), found["size"])
+    return method.join(digests, origins, ["origin"], "left_semi").drop("origin")

@@ -1,16 +1,21 @@
 """A stream's memory of every incident, kept as a narrow table to which each batch is appended.
 
 Revisions come years later, so nothing about an incident may expire. A table holds that much state
-at the price of Parquet files, can be inspected in SQL, and is not tied to a number of partitions.
+at the price of Parquet files and can be inspected in SQL. It is bucketed by id, so a batch of any
+size is shuffled to the ledger, and the ledger stays where it is.
 """
 
+import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from blotter.operators.joins import narrow_to_keys
+from blotter.operators.joins import fits_in_memory
 from blotter.operators.latest import latest_per_key
+from blotter.settings import shuffle_partitions
 from blotter.street import ARRIVAL_ORDER
+from blotter.tables.catalog import quoted
 from blotter.tables.changes import append_compacting
 from blotter.tables.history import Commit
 from blotter.tables.versioned import VersionedTable
@@ -18,28 +23,63 @@ from blotter.tables.versioned import VersionedTable
 
 @dataclass(frozen=True)
 class RecordedBatch:
-    """A batch's ``rows`` and their ``commit``, beside the ``earlier`` rows that have an id.
+    """A batch's latest row of each of its ``size`` ids, and the ``earlier`` rows of the same ids.
 
-    Those include the latest row of every id before the batch, and may include superseded ones.
+    Those include each id's latest row before the batch. They may include superseded ones.
     """
 
     rows: DataFrame
-    commit: Commit
+    size: int
     earlier: DataFrame
 
-    def earlier_of_same_ids(self) -> DataFrame:
-        """The earlier rows of the batch's ids, and those of other ids if the batch is large."""
-        ids = self.rows.select("crime_id")
-        return narrow_to_keys(self.earlier, self.commit.table_rows, ids, self.commit.rows_inserted)
 
+class BucketedById(VersionedTable):
+    """A named table whose rows can be matched to a batch by ``crime_id`` without moving them."""
 
-def record_batch(ledger: VersionedTable, batch: DataFrame, label: str) -> RecordedBatch:
-    """Append rows that carry ``crime_id`` and their arrival order, once per ``label``."""
-    entry = append_compacting(ledger, batch, label, still_needed=_latest_of_each_id)
-    rows = ledger.read_changes(entry.version).select(*batch.columns)
-    earlier = ledger.read(entry.version - 1) if entry.version else rows.limit(0)
-    return RecordedBatch(rows, entry, earlier.where("crime_id IS NOT NULL"))
+    def replace_ids(self, batch: RecordedBatch, rows: DataFrame, label: str) -> None:
+        """Put ``rows`` in place of those that have an id of ``batch``, once per ``label``."""
+        rows = self._dealt(rows)
+        if head := self.head():
+            rows = rows.unionByName(self._joined(head, batch.rows, batch.size, "left_anti"))
+        self.overwrite(rows, label)
 
+    def _joined(self, commit: Commit, batch: DataFrame, size: int, how: str) -> DataFrame:
+        """A version's rows that have, or lack, an id among the ``size`` rows of ``batch``."""
+        clustering = f"CLUSTERED BY (crime_id) INTO {self._buckets} BUCKETS"
+        stored = batch.sparkSession.sql(self._selection(commit, clustering))
+        method = "shuffle_hash" if fits_in_memory(self.spark, size / self._buckets) else "merge"
+        return stored.join(self._dealt(batch.select("crime_id")).hint(method), "crime_id", how)
 
-def _latest_of_each_id(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows.where("crime_id IS NOT NULL"), "crime_id", ARRIVAL_ORDER)
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._buckets, "crime_id")
+
+    @cached_property
+    def _buckets(self) -> int:
+        """As many as the session that made the table had shuffle partitions."""
+        note = f"{self.folder}/buckets"
+        if not self._files.exists(note):
+            self._files.write_new_text(note, str(shuffle_partitions(self.spark)))
+        return int(self._files.read_text(note))
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        # Spark writes buckets only under a name. Dropping an external table leaves its files.
+        name = quoted(f"{self.name}_{uuid.uuid4().hex}")
+        writer.bucketBy(self._buckets, "crime_id").saveAsTable(name, "parquet", path=path)
+        self.spark.sql(f"DROP TABLE {name}")
+
+
+class Ledger(BucketedById):
+    """The rows of every id so far, which carry their arrival order."""
+
+    def record(self, batch: DataFrame, label: str) -> RecordedBatch:
+        """Append the batch's latest row of each id, once per ``label``."""
+        latest = self._latest_of_each_id(batch.where("crime_id IS NOT NULL"))
+        entry = append_compacting(self, latest, label, still_needed=self._latest_of_each_id)
+        rows, size = self.read_changes(entry.version).select(*batch.columns), entry.rows_inserted
+        if entry.version == 0:
+            return RecordedBatch(rows, size, rows.limit(0))
+        earlier = self._joined(self.commit(entry.version - 1), rows, size, "left_semi")
+        return RecordedBatch(rows, size, earlier)
+
+    def _latest_of_each_id(self, rows: DataFrame) -> DataFrame:
+        return self._dealt(latest_per_key(rows, "crime_id", ARRIVAL_ORDER))

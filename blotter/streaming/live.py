@@ -1,13 +1,14 @@
 """The tables that follow a growing feed, and where a warehouse keeps each one's stream."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.plans.cleanse import SILVER_NAMES
 from blotter.streaming.bronze import ingest_without_resent_rows
+from blotter.streaming.ledger import BucketedById, Ledger
 from blotter.streaming.open_cases import publish_stale_cases
 from blotter.streaming.outcomes import publish_outcome_counts
 from blotter.streaming.reports import publish_arrival_windows, publish_borough_months
@@ -29,14 +30,14 @@ class LiveTable:
         fields: The columns of the feed that the stream needs.
         publish: Starts the stream, given the feed, the ``state`` tables, the table itself, a
             checkpoint folder and an interval.
-        state: The names of the tables in which the stream remembers earlier batches.
+        state: The names and kinds of the tables in which the stream remembers earlier batches.
     """
 
     layer: str
     name: str
     fields: Sequence[str]
     publish: Callable[..., StreamingQuery]
-    state: Sequence[str] = ()
+    state: Mapping[str, type[VersionedTable]] = field(default_factory=dict)
     partition_by: str | None = None
 
     def open(self, warehouse: Warehouse) -> VersionedTable:
@@ -47,7 +48,7 @@ class LiveTable:
         self, feed: DataFrame, warehouse: Warehouse, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume the stream. Without ``interval``, it stops once it has caught up."""
-        state = [warehouse.table("state", name) for name in self.state]
+        state = [warehouse.table("state", name, kind=kind) for name, kind in self.state.items()]
         rows, checkpoint = feed.select(*self.fields), warehouse.path("checkpoints", self.name)
         return self.publish(rows, *state, self.open(warehouse), checkpoint, interval)
 
@@ -57,6 +58,7 @@ BRONZE_WITHOUT_COPIES = LiveTable(
     name="street_without_copies",
     fields=STREET_FIELDS,
     publish=ingest_without_resent_rows,
+    partition_by="offence_date",
 )
 MERGED_SILVER = LiveTable(
     layer="silver",
@@ -82,14 +84,14 @@ OUTCOME_COUNTS = LiveTable(
     name="live_outcomes",
     fields=_CASE_FIELDS,
     publish=publish_outcome_counts,
-    state=["outcome_ledger"],
+    state={"outcome_ledger": Ledger},
 )
 STALE_CASES = LiveTable(
     layer="gold",
     name="stale_cases",
     fields=(*_CASE_FIELDS, "falls_within"),
     publish=publish_stale_cases,
-    state=["case_ledger", "open_cases"],
+    state={"case_ledger": Ledger, "open_cases": BucketedById, "case_clock": VersionedTable},
 )
 
 LIVE_TABLES = {

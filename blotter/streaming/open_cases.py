@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.months import days_between
 from blotter.operators.latest import latest_per_key
 from blotter.plans.cleanse import rename_fields, with_outcome
-from blotter.streaming.ledger import RecordedBatch, record_batch
+from blotter.streaming.ledger import BucketedById, Ledger
 from blotter.streaming.sinks import for_each_batch
 from blotter.street import ARRIVAL_ORDER, OPEN_OUTCOME
 from blotter.tables.versioned import VersionedTable
@@ -17,8 +17,9 @@ _CASE = ("crime_id", "force_area", "crime")
 
 def publish_stale_cases(
     feed: DataFrame,
-    ledger: VersionedTable,
-    open_cases: VersionedTable,
+    ledger: Ledger,
+    open_cases: BucketedById,
+    clock: VersionedTable,
     stale_cases: VersionedTable,
     checkpoint: str,
     interval: str | None = None,
@@ -26,34 +27,25 @@ def publish_stale_cases(
 ) -> StreamingQuery:
     """Keep all open incidents in ``open_cases``, and those silent for ``days`` in ``stale_cases``.
 
-    Time is the feed's, not the clock's: today is the day on which the newest row landed.
+    Time is the feed's: ``clock`` holds the last day on which a row with id and outcome landed. A
+    batch shuffles only the rows of its own ids.
     """
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        recent = _since_earliest_row(record_batch(ledger, batch, label))
-        carried = open_cases.read().drop("silent_days") if open_cases.head() else recent.limit(0)
-        today = recent.agg(F.max("landed_on")).scalar()
-        cases = latest_per_key(carried.unionByName(recent), "crime_id", ARRIVAL_ORDER)
-        silent_days = days_between("landed_on", today)
-        open_cases.overwrite(cases.where("is_open").withColumn("silent_days", silent_days), label)
-        stale_cases.overwrite(_stale(open_cases.read(), days), label)
+        recorded = ledger.record(batch, label)
+        of_batch_ids = recorded.rows.unionByName(recorded.earlier)
+        latest = latest_per_key(of_batch_ids, "crime_id", ARRIVAL_ORDER).where("is_open")
+        still_open = latest.select(*_CASE, F.col("landed_at").alias("last_landed_at"))
+        open_cases.replace_ids(recorded, still_open, label)
 
-    is_open = (F.col("latest_outcome") == OPEN_OUTCOME).alias("is_open")
-    landed_on = F.to_date("landed_at").alias("landed_on")
-    rows = rename_fields(with_outcome(feed)).select(*_CASE, is_open, landed_on, *ARRIVAL_ORDER)
-    return for_each_batch(rows.where("crime_id IS NOT NULL"), apply_batch, checkpoint, interval)
-
-
-def _since_earliest_row(batch: RecordedBatch) -> DataFrame:
-    """The batch, and the rows read before it that may have landed later and so overrule it.
-
-    While batches come in landing order, Parquet's statistics skip nearly all of the ledger. That
-    takes the date: Spark does not use the statistics of zone-less timestamps.
-    """
-    earliest = batch.rows.agg(F.min("landed_on")).scalar()
-    return batch.rows.unionByName(batch.earlier.where(F.col("landed_on") >= earliest))
+        days_seen = recorded.rows.select(F.to_date("landed_at").alias("today"))
+        days_seen = days_seen.union(clock.read()) if clock.head() else days_seen
+        clock.overwrite(days_seen.agg(F.max("today").alias("today")), label)
 
+        silent_days = days_between("last_landed_at", clock.read().scalar()).alias("silent_days")
+        cases = open_cases.read().select(*still_open.columns, silent_days)
+        stale_cases.overwrite(cases.where(F.col("silent_days") >= days), label)
 
-def _stale(open_cases: DataFrame, days: int) -> DataFrame:
-    silent = open_cases.where(F.col("silent_days") >= days)
-    return silent.select(*_CASE, F.col("landed_at").alias("last_landed_at"), "silent_days")
+    is_open = (F.col("latest_outcome") == OPEN_OUTCOME).alias("is_open")
+    rows = rename_fields(with_outcome(feed)).select(*_CASE, is_open, *ARRIVAL_ORDER)
+    return for_each_batch(rows, apply_batch, checkpoint, interval)

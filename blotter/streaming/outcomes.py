@@ -2,7 +2,7 @@
 
 Streaming aggregates cannot take a row back out of a count. So each batch is appended to a ledger,
 and the stored report is adjusted by the groups that the batch's incidents leave and join. A batch
-writes in proportion to its own size, not to the number of incidents.
+shuffles and writes in proportion to its own size, not to the number of incidents.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.counts import apply_movements
-from blotter.operators.latest import keyless_serial
 from blotter.operators.stacking import stack
 from blotter.plans.change_feed import occupied_groups
 from blotter.plans.cleanse import rename_fields, with_outcome
 from blotter.plans.gold import OUTCOME_GROUP, outcome_counts
-from blotter.streaming.ledger import RecordedBatch, record_batch
+from blotter.streaming.ledger import Ledger, RecordedBatch
 from blotter.streaming.sinks import for_each_batch
 from blotter.street import ARRIVAL_ORDER
 from blotter.tables.versioned import VersionedTable
@@ -23,7 +22,7 @@ from blotter.tables.versioned import VersionedTable
 
 def publish_outcome_counts(
     feed: DataFrame,
-    ledger: VersionedTable,
+    ledger: Ledger,
     report: VersionedTable,
     checkpoint: str,
     interval: str | None = None,
@@ -31,7 +30,9 @@ def publish_outcome_counts(
     """Keep in ``report`` the number of incidents per crime and latest outcome."""
 
     def apply_batch(batch: DataFrame, label: str) -> None:
-        movements = _movements(record_batch(ledger, batch, label))
+        anonymous = batch.where("crime_id IS NULL").select(F.struct(*OUTCOME_GROUP).alias("after"))
+        identified = _movements(ledger.record(batch, label))
+        movements = identified.unionByName(anonymous, allowMissingColumns=True)
         counts = report.read() if report.head() else outcome_counts(ledger.read().limit(0))
         report.overwrite(occupied_groups(apply_movements(counts, movements)), label)
 
@@ -43,8 +44,8 @@ def _movements(batch: RecordedBatch) -> DataFrame:
     """Each incident's group ``before`` and ``after`` the batch. If equal, the two cancel out."""
     group, arrival = F.struct(*OUTCOME_GROUP), F.struct(*ARRIVAL_ORDER)
     return (
-        stack("is_earlier", {True: batch.earlier_of_same_ids(), False: batch.rows})
-        .groupBy("crime_id", keyless_serial("crime_id", "record_id"))
+        stack("is_earlier", {True: batch.earlier, False: batch.rows})
+        .groupBy("crime_id")
         .agg(
             F.max_by(group, F.when(F.col("is_earlier"), arrival)).alias("before"),
             F.max_by(group, arrival).alias("after"),

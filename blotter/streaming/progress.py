@@ -1,22 +1,19 @@
 """A table with one row per batch of a landing stream, for noticing a stalled ingest."""
 
-from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from blotter.filesystem import FileSystem
-from blotter.functions.lineage import decode_file_name
-from blotter.operators.stacking import figures
+from blotter.functions.lineage import decode_file_path
 from blotter.sources.landing import list_files
-from blotter.tables.changes import append_compacting
-from blotter.tables.versioned import VersionedTable
+from blotter.tables.history import Commit, batch_of_label
 
-# What Spark reports about a batch, and what is found from the files.
-_REPORTED = "batch_id long, started_at timestamp, duration_ms long, rows long"
-_FOUND = "files long, bytes long, backlog_files long, backlog_bytes long"
+PROGRESS_COLUMNS = (
+    "batch_id long, started_at timestamp, duration_ms long, rows long, "
+    "files long, bytes long, backlog_files long, backlog_bytes long"
+)
 
 
 def taken_files(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -24,8 +21,7 @@ def taken_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     source_log = f"{checkpoint}/sources/0"
     # Naming each entry keeps Spark from mistaking an earlier look at the folder for a later one.
     entries = FileSystem(spark, source_log).names(source_log)
-    # The log has "file:///a%20b" where a listing has "file:/a b".
-    path = F.regexp_replace(decode_file_name(F.col("path")), r"\A(\w+):///", "$1:/")
+    path = decode_file_path(F.col("path"))
     return (
         spark.read.option("ignoreMissingFiles", True)
         .json([f"{source_log}/{entry}" for entry in entries], "path string, batchId long")
@@ -51,57 +47,26 @@ def waiting_files(spark: SparkSession, landing: str, checkpoint: str) -> DataFra
     return landed.join(loaded, "path", "left_anti").select(*landed.columns)
 
 
-def log_progress(
-    query: StreamingQuery,
-    landing: str,
-    checkpoint: str,
-    log: VersionedTable,
-    poll_seconds: int = 30,
-) -> None:
-    """Wait for ``query`` to end, adding its finished batches to ``log`` at every poll.
+def describe_batch(
+    spark: SparkSession, appended: Commit, started_at: datetime, landing: str, checkpoint: str
+) -> DataFrame:
+    """One row of ``PROGRESS_COLUMNS`` for the batch that made ``appended`` and is ending now.
 
-    A row has the batch's ``files``, ``bytes``, ``rows`` and ``duration_ms``. ``backlog_files`` and
-    ``backlog_bytes`` are the landed files, as of the poll, that were still waiting after it. Spark
-    remembers the last ``spark.sql.streaming.numRecentProgressUpdates`` batches, so poll more often
-    than that many can pass. If the query fails, its finished batches are logged before the error
-    is passed on.
+    The backlog is the files that have landed by now and are in no batch up to this one.
     """
-    last_logged, ended = -1, False
-    while not ended:
-        try:
-            ended = query.awaitTermination(poll_seconds)
-        finally:
-            if finished := _finished_after(query, last_logged):
-                append_compacting(log, _describe(log.spark, finished, landing, checkpoint))
-                last_logged = finished[-1].batchId
-    if log.head() is None:
-        log.create(figures(log.spark, f"{_REPORTED}, {_FOUND}"))
-
-
-def _finished_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
-    """Reports of later batches, without those that a stream makes while it is idle."""
-    later = (progress for progress in query.recentProgress if progress.batchId > batch_id)
-    return [progress for progress in later if "addBatch" in progress.durationMs]
-
-
-def _describe(
-    spark: SparkSession, batches: Sequence[StreamingQueryProgress], landing: str, checkpoint: str
-) -> DataFrame:
-    """Join what Spark reports about each batch with the files that it took and left."""
-    not_yet_taken = F.lit(batches[-1].batchId + 1)
-    per_batch = (
-        list_files(spark, landing)
-        .join(taken_files(spark, checkpoint), "path", "full")
-        .groupBy(F.coalesce("batch_id", not_yet_taken).alias("batch_id"))
-        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
-        .where(F.col("batch_id") >= batches[0].batchId)
-    )
-    later = Window.orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
-    with_backlog = per_batch.withColumns(
-        {f"backlog_{unit}": F.zeroifnull(F.sum(unit).over(later)) for unit in ("files", "bytes")}
+    batch_id, duration = batch_of_label(appended.label), datetime.now(UTC) - started_at
+
+    def totals(prefix: str, wanted: Column) -> tuple[Column, Column]:
+        size = F.zeroifnull(F.sum(F.when(wanted, F.col("size_bytes"))))
+        return F.count_if(wanted).alias(f"{prefix}files"), size.alias(f"{prefix}bytes")
+
+    taken_in = F.coalesce("batch_id", F.lit(batch_id + 1))
+    files = list_files(spark, landing).join(taken_files(spark, checkpoint), "path", "full")
+    return files.agg(
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.lit(started_at).alias("started_at"),
+        F.lit(duration // timedelta(milliseconds=1)).cast("long").alias("duration_ms"),
+        F.lit(appended.rows_inserted).cast("long").alias("rows"),
+        *totals("", taken_in == batch_id),
+        *totals("backlog_", taken_in > batch_id),
     )
-    reported = [
-        (batch.batchId, batch.timestamp, batch.durationMs["triggerExecution"], batch.numInputRows)
-        for batch in batches
-    ]
-    return figures(spark, _REPORTED, reported).join(with_backlog, "batch_id", "left")

@@ -28,7 +28,7 @@ def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
         for months in (landing.months[:1], landing.months[1:]):
             landing.land(months)
             job.ingest(landing.folder)
-    return job.bronze()
+    return job.bronze.read()
 
 
 def committed_rows_per_force(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_progress_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     job = LandingJob(Warehouse.scratch(spark))
     with replaying(spark, sf_dir) as replay:
         landing = replay.full_landing()
-        job.follow(landing.folder, interval=None, files_per_batch=landing.files_per_batch)
+        job.follow(landing.folder, None, landing.files_per_batch).awaitTermination()
     return job.progress.read()
 
 

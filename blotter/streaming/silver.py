@@ -2,17 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.operators.joins import fits_in_memory, narrow_to_keys
 from blotter.operators.latest import latest_per_key
-from blotter.operators.merge import MergeRules, from_source
-from blotter.operators.partitions import gather
+from blotter.operators.merge import ACTION, BEFORE, INSERTED, KEPT, UPDATED
+from blotter.operators.partitions import gather, is_among
+from blotter.operators.stacking import stack
 from blotter.plans.cleanse import SILVER_SCHEMA, arrived_after, cleanse_feed
+from blotter.scratch import materialise_measured
 from blotter.streaming.sinks import append_to_folder, for_each_batch
 from blotter.street import ARRIVAL_ORDER
-from blotter.tables.changes import merge_into
 from blotter.tables.history import Commit
 from blotter.tables.versioned import VersionedTable
 
@@ -42,13 +44,57 @@ def merge_latest(silver: VersionedTable, batch: DataFrame, label: str | None = N
 
     A row never overwrites one that landed after it. A row without an id is matched by its
     ``record_id``, so presenting it again does not insert it twice.
+
+    Both sides have one row per incident, so there can be no conflict and no hot key. One narrow
+    pass over silver finds the rows that really change, and only their partitions are rewritten.
     """
-    latest = latest_per_key(batch, "crime_id", ARRIVAL_ORDER)
-    if silver.head() is None:
+    if done := silver.find(label):
+        return done
+    if (base := silver.head()) is None:
+        latest = latest_per_key(batch, "crime_id", ARRIVAL_ORDER)
         return silver.create(gather(latest, silver.partition_by), label)
+
+    stored = silver.read(base.version)
+    partition = F.col(silver.partition_by) if silver.partition_by else F.lit(None).cast("string")
+    winners, found = materialise_measured(
+        _winning_rows(stored, base.table_rows, batch, partition),
+        updates=F.count("replaces"),
+        touched=F.collect_set(F.when(F.isnotnull("replaces"), F.struct("partition"))),
+    )
+    touched = [value for (value,) in found["touched"]]
+    rewritten = stored.where(is_among(partition, touched))
+    rows = _with_winners(rewritten, winners, found["updates"], silver.partition_by)
+    return silver.publish(silver.stage(rows, "UPSERT", label, base, replacing=touched))
+
+
+def _winning_rows(stored: DataFrame, size: int, batch: DataFrame, partition: Column) -> DataFrame:
+    """The batch's new and newer rows, with the record that each ``replaces`` in a ``partition``."""
     # The closing mark keeps an id made of digits apart from a record number.
     identity = F.coalesce(F.concat("crime_id", F.lit("#")), F.col("record_id").cast("string"))
-    values = from_source(batch.columns)
-    stale = ~arrived_after(F.col("src"), F.col("tgt"))
-    rules = MergeRules([identity], update=values, insert=values, skip={"stale": stale})
-    return merge_into(silver, latest, rules, label)
+    old = F.struct(*ARRIVAL_ORDER, partition.alias("partition"))
+    keys = stored.select(identity.alias("id"), old.alias("old"))
+    wanted = batch.select(identity.alias("id"))
+    return (
+        latest_per_key(batch, "crime_id", ARRIVAL_ORDER)
+        .withColumn("id", identity)
+        .join(narrow_to_keys(keys, size, wanted, batch.count()).hint("merge"), "id", "left")
+        .where(F.isnull("old") | arrived_after(F.struct(*ARRIVAL_ORDER), F.col("old")))
+        .select(*batch.columns, F.col("old.record_id").alias("replaces"), "old.partition")
+    )
+
+
+def _with_winners(
+    stored: DataFrame, winners: DataFrame, updates: int, partition_by: str | None
+) -> DataFrame:
+    """The stored rows that stay and the winning rows, each with its ``ACTION`` and ``BEFORE``."""
+    replaced = winners.select(F.col("replaces").alias("record_id")).dropna()
+    few = fits_in_memory(stored.sparkSession, updates)
+    replaced = replaced.hint("broadcast" if few else "merge")
+    kept, beaten = (stored.join(replaced, "record_id", how) for how in ("left_anti", "left_semi"))
+    old_rows = beaten.select("record_id", F.struct(*stored.columns)).toDF("replaces", BEFORE)
+    updated, inserted = winners.join(old_rows, "replaces"), winners.where(F.isnull("replaces"))
+    changed = stack(ACTION, {UPDATED: updated, INSERTED: inserted})
+    rows = gather(changed, partition_by).unionByName(
+        kept.withColumn(ACTION, F.lit(KEPT)), allowMissingColumns=True
+    )
+    return rows.select(*stored.columns, ACTION, BEFORE)

@@ -1,23 +1,23 @@
 """Catalog names for tables whose files live outside the catalog.
 
-A name moves from one version of a table to the next in a single statement, so SQL users never see
-a mixture of two.
+A name is a view of some partitions of an external table. It moves from one version to the next in a
+single statement, so SQL users always find it and never see a mixture of two.
 """
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Properties of a registered name: digests of its table's folder and of its definition. The catalog
-# would hide plain values that happen to contain words such as "url".
-_OWNER, _DEFINITION = "blotter.owner", "blotter.definition"
-_VIEW = "view"
+# The property that holds a digest of the folder that a name stands for. The catalog would hide a
+# plain value that happened to contain a word such as "url".
+_OWNER = "blotter.owner"
 
-# Ends the name of the table that lies beneath a view and holds the folders of all versions.
+# Ends the name of a table that lies beneath a view and holds the folders of all versions.
 _FILES_SUFFIX = "__files"
 
 
@@ -40,72 +40,48 @@ class CatalogName:
 
     def check_available(self) -> None:
         """Raise ``TableExists`` if the name stands for anything but this table."""
-        self._definition()
+        if self.spark.catalog.tableExists(quoted(self.name)):
+            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {quoted(self.name)}").collect())
+            if properties.get(_OWNER) != _digest(self.folder):
+                raise TableExists(f"The name {self.name} belongs to a table outside {self.folder}")
 
-    def point_at(self, location: str, schema: StructType) -> None:
-        """Make the name an external table over the Parquet files in one folder."""
-        if not self._create_table(f"({schema.toDDL()}) USING parquet", location):
-            self.spark.sql(f"ALTER TABLE {quoted(self.name)} SET LOCATION {_literal(location)}")
-
-    def point_at_partitions(
+    def select_partitions(
         self,
         location: str,
         schema: StructType,
         levels: Sequence[str],
         partitions: Sequence[Sequence[str | None]],
-    ) -> None:
-        """Make the name a view of some of the partitions under ``location``.
+        clustering: str = "",
+    ) -> str:
+        """Register some of the partitions under ``location``, and return the SQL that reads them.
 
         ``levels`` are the text columns that name the nested folders, and each of ``partitions``
-        has a value for every level.
+        has a value for every level. ``clustering`` is the clause for files that are bucketed.
         """
-        files = replace(self, name=self.name + _FILES_SUFFIX)
         extra = [StructField(level, StringType()) for level in levels if level not in schema.names]
-        columns, keys = StructType([*schema, *extra]).toDDL(), _column_list(levels)
-        files._create_table(f"({columns}) USING parquet PARTITIONED BY ({keys})", location)
+        definition = (
+            f"({StructType([*schema, *extra]).toDDL()}) USING parquet "
+            f"PARTITIONED BY ({_column_list(levels)}) {clustering} LOCATION {_literal(location)}"
+        )
+        # Each definition has a table of its own, so none is ever dropped from under a view.
+        files = quoted(f"{self.name}_{_digest(definition)[:12]}{_FILES_SUFFIX}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {files} {definition}")
         if partitions:
             clauses = " ".join(_partition_clause(levels, values) for values in partitions)
-            self.spark.sql(f"ALTER TABLE {quoted(files.name)} ADD IF NOT EXISTS {clauses}")
-
-        paths = ", ".join(_literal("/".join(filter(None, values))) for values in partitions)
-        visible = f"concat_ws('/', {keys}) IN ({paths})" if partitions else "false"
-        if self._definition() not in (None, _VIEW):
-            self.forget()
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {quoted(self.name)} {self._properties(_VIEW)} AS "
-            f"SELECT {_column_list(schema.names)} FROM {quoted(files.name)} WHERE {visible}"
-        )
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {clauses}")
+        visible = _partition_filter(levels, partitions)
+        return f"SELECT {_column_list(schema.names)} FROM {files} WHERE {visible}"
+
+    def point_at(self, selection: str) -> None:
+        """Make the name a view of a SQL statement."""
+        self.check_available()
+        properties = f"TBLPROPERTIES ('{_OWNER}' = '{_digest(self.folder)}')"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(self.name)} {properties} AS {selection}")
 
     def forget(self) -> None:
         """Remove the name from the catalog. The table's files stay."""
-        if definition := self._definition():
-            kind = "VIEW" if definition == _VIEW else "TABLE"
-            self.spark.sql(f"DROP {kind} {quoted(self.name)}")
-
-    def _create_table(self, definition: str, location: str) -> bool:
-        """Create the external table unless it is defined like this already; say if it was made."""
-        registered = self._definition()
-        if registered == _digest(definition):
-            return False
-        if registered:
-            self.forget()
-        self.spark.sql(
-            f"CREATE TABLE {quoted(self.name)} {definition} LOCATION {_literal(location)} "
-            f"{self._properties(_digest(definition))}"
-        )
-        return True
-
-    def _definition(self) -> str | None:
-        if not self.spark.catalog.tableExists(quoted(self.name)):
-            return None
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {quoted(self.name)}").collect())
-        if properties.get(_OWNER) != _digest(self.folder):
-            raise TableExists(f"The name {self.name} belongs to a table outside {self.folder}")
-        return properties[_DEFINITION]
-
-    def _properties(self, definition: str) -> str:
-        owner = _digest(self.folder)
-        return f"TBLPROPERTIES ('{_OWNER}' = '{owner}', '{_DEFINITION}' = '{definition}')"
+        self.check_available()
+        self.spark.sql(f"DROP VIEW IF EXISTS {quoted(self.name)}")
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -137,6 +113,24 @@ def _partition_clause(levels: Sequence[str], values: Sequence[str | None]) -> st
     return f"PARTITION ({', '.join(pairs)})"
 
 
+def _partition_filter(levels: Sequence[str], partitions: Sequence[Sequence[str | None]]) -> str:
+    """Plain comparisons of the partition columns, by which a metastore can prune."""
+    level, *deeper = levels
+    below = defaultdict(list)
+    for value, *rest in partitions:
+        below[value].append(rest)
+    if deeper:
+        terms = [
+            f"`{level}` = {_literal(value)} AND ({_partition_filter(deeper, rest)})"
+            for value, rest in below.items()
+        ]
+    else:
+        listed = ", ".join(_literal(value) for value in below if value is not None)
+        terms = [f"`{level}` IN ({listed})"] if listed else []
+        terms += [f"`{level}` IS NULL"] if None in below else []
+    return " OR ".join(terms) or "false"
+
+
 def _literal(text: str | None) -> str:
     return "NULL" if text is None else "'" + re.sub(r"([\\'])", r"\\\1", text) + "'"
 

@@ -15,7 +15,7 @@ from blotter.operators.stacking import stack
 from blotter.scratch import persisted
 from blotter.settings import COMPACT_AFTER, setting
 from blotter.tables.history import Commit
-from blotter.tables.versioned import VersionedTable
+from blotter.tables.versioned import VersionedTable, writes_of
 
 
 def merge_into(
@@ -83,15 +83,15 @@ def append_compacting(
     label: str | None = None,
     still_needed: Callable[[DataFrame], DataFrame] = lambda stored: stored,
 ) -> Commit:
-    """Append to an unpartitioned table that grows by many small writes.
+    """Append to a table that grows by many small writes.
 
-    Whenever those have left many folders, the small ones are first rewritten as one, keeping the
+    Whenever there are many of those, the small ones are first rewritten as one, keeping the
     ``still_needed`` among their rows.
     """
     if done := table.find(label):
         return done
     head = table.head()
-    if head and len(head.folders) >= setting(table.spark, COMPACT_AFTER):
+    if head and len(writes_of(head)) >= setting(table.spark, COMPACT_AFTER):
         table.compact(still_needed)
     return table.append(rows, label)
 

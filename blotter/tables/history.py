@@ -1,6 +1,5 @@
 """A table's history: one small JSON entry per committed write, kept in a folder of the table."""
 
-import hashlib
 import json
 import re
 from collections.abc import Sequence
@@ -102,17 +101,16 @@ class History:
         return f"{self._folder}/{version:010d}.json"
 
 
-def files_label(rows: DataFrame, location: str) -> str:
-    """A label for the work of loading exactly the files in ``location`` that ``rows`` read."""
-    paths = "\n".join(sorted(rows.inputFiles()) or [location])
-    return f"files {hashlib.sha256(paths.encode()).hexdigest()}"
-
-
 def batch_label(stream_id: str, batch_id: int) -> str:
     """A label for the work of writing one batch of a stream."""
     return f"stream {stream_id} batch {batch_id}"
 
 
+def batch_of_label(label: str) -> int:
+    """The number of the batch that a ``batch_label`` names."""
+    return int(_BATCH_LABEL.fullmatch(label)["batch"])
+
+
 def _is_earlier_batch(label: str, than: str) -> bool:
     one, other = _BATCH_LABEL.fullmatch(label), _BATCH_LABEL.fullmatch(than)
     if not (one and other):

@@ -13,12 +13,13 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.filesystem import FileSystem
 from blotter.operators.merge import ACTION, BEFORE, INSERTED, KEPT, UPDATED
+from blotter.operators.partitions import gather
 from blotter.tables.catalog import CatalogName, TableExists, quoted
 from blotter.tables.history import Commit, History
 
@@ -73,6 +74,16 @@ class VersionedTable:
         """The commit that carries ``label``, if that work has been written."""
         return None if label is None else self._history.find(label)
 
+    def content_label(self, version: int) -> str:
+        """A label for work derived from this version, unlike that of any table made anew.
+
+        A compaction changes no content, and so has the label of the version before it.
+        """
+        commit = self.commit(version)
+        if commit.operation == "COMPACT":
+            return self.content_label(version - 1)
+        return f"{self.folder} version {version} write {commit.write_id}"
+
     def history(self) -> DataFrame:
         """One row per committed write, newest first."""
         newest = self.commit().version
@@ -105,11 +116,9 @@ class VersionedTable:
 
     def create(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Write the first version; raise ``TableExists``, changing nothing, if there is one."""
-        if self.head() is None:
-            return self.publish(self.stage(rows, "CREATE", label))
-        if label is None or self.commit(0).label != label:
+        if self.head():
             raise TableExists(f"There is a table in {self.folder} already")
-        return self.commit(0)
+        return self.publish(self.stage(rows, "CREATE", label))
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> Commit:
         """Create or wholly replace the table. ``rows`` may be derived from it."""
@@ -139,22 +148,22 @@ class VersionedTable:
         )
 
     def compact(self, still_needed: Callable[[DataFrame], DataFrame]) -> Commit:
-        """Rewrite the ``still_needed`` rows of an unpartitioned table's newest folders as one.
+        """Rewrite the ``still_needed`` rows of the newest writes as one.
 
-        An old folder is left alone while it outweighs all later ones together, so a row is
+        An old write is left alone while it outweighs all later ones together, so a row is
         rewritten only a logarithmic number of times as the table grows.
         """
-        if self.partition_by:
-            raise ValueError(f"The table in {self.folder} is partitioned and cannot be compacted")
         head = self.commit()
         stored = self._read_folders(head.folders, StructType.fromJson(head.schema))
         counts = dict(stored.groupBy(_WRITE).count().collect())
-        sizes = [counts.get(_level_values(folder)[0], 0) for folder in head.folders]
+        sizes = [counts.get(write, 0) for write in writes_of(head)]
         kept = 0
         while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        rows = still_needed(self._scan(head, head.folders[kept:]))
-        base = replace(head, folders=head.folders[:kept])
+        old_writes = writes_of(head)[:kept]
+        old = [folder for folder in head.folders if _level_values(folder)[0] in old_writes]
+        rows = gather(still_needed(self._scan(head, head.folders[len(old) :])), self.partition_by)
+        base = replace(head, folders=old)
         return self.publish(self.stage(rows, "COMPACT", base=base, rows_deleted=sum(sizes[kept:])))
 
     def stage(
@@ -209,15 +218,8 @@ class VersionedTable:
         Nothing is registered in a catalog that lacks the table's database.
         """
         head = self.head()
-        if not (self.name and head and self._catalog_name().has_database()):
-            return
-        schema = StructType.fromJson(head.schema)
-        if len(head.folders) == 1 and not self.partition_by:
-            self._catalog_name().point_at(f"{self._data}/{head.folders[0]}", schema)
-        else:
-            levels = [_WRITE, self.partition_by] if self.partition_by else [_WRITE]
-            partitions = [_level_values(folder) for folder in head.folders]
-            self._catalog_name().point_at_partitions(self._data, schema, levels, partitions)
+        if self.name and head and self._catalog_name().has_database():
+            self._catalog_name().point_at(self._selection(head))
 
     def unregister(self) -> None:
         """Remove the table's name from the catalog. Its files and history stay."""
@@ -226,6 +228,14 @@ class VersionedTable:
     def _catalog_name(self) -> CatalogName:
         return CatalogName(self.spark, self.name, self.folder)
 
+    def _selection(self, commit: Commit, clustering: str = "") -> str:
+        """SQL that reads a version through the catalog."""
+        levels = [_WRITE, self.partition_by] if self.partition_by else [_WRITE]
+        partitions = [_level_values(folder) for folder in commit.folders]
+        return self._catalog_name().select_partitions(
+            self._data, StructType.fromJson(commit.schema), levels, partitions, clustering
+        )
+
     def _partition_of(self, folder: str) -> str | None:
         return _level_values(folder)[-1] if self.partition_by else None
 
@@ -245,12 +255,15 @@ class VersionedTable:
         counts = Observation()
         tallies = [F.count_if(action == name).alias(name) for name in (INSERTED, UPDATED)]
         writer, path = rows.observe(counts, *tallies).write, f"{self._data}/{folder}"
-        writer.options(**_NO_SUCCESS_MARKER).parquet(path, partitionBy=self.partition_by)
+        self._save(writer.options(**_NO_SUCCESS_MARKER), path)
         if not self.partition_by:
             return [folder], counts.get
         names = self._files.names(path, f"{self.partition_by}=")
         return [f"{folder}/{name}" for name in names], counts.get
 
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.parquet(path, partitionBy=self.partition_by)
+
     def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType([*schema, StructField(_WRITE, StringType())]))
         paths = (f"{self._data}/{folder}" for folder in folders)
@@ -271,6 +284,11 @@ class VersionedTable:
         )
 
 
+def writes_of(commit: Commit) -> list[str]:
+    """The writes that a version has folders of, oldest first."""
+    return list(dict.fromkeys(_level_values(folder)[0] for folder in commit.folders))
+
+
 def _level_values(folder: str) -> list[str | None]:
     """The values in a path such as ``_write=3f/offence_date=05-2023``."""
     values = (level.partition("=")[2] for level in folder.split("/"))

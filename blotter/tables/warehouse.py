@@ -30,11 +30,15 @@ class Warehouse:
         """The folder for ``name`` in a layer such as bronze, silver, gold or checkpoints."""
         return f"{self.root}/{layer}/{name}"
 
-    def table(self, layer: str, name: str, partition_by: str | None = None) -> VersionedTable:
+    def table(
+        self,
+        layer: str,
+        name: str,
+        partition_by: str | None = None,
+        kind: type[VersionedTable] = VersionedTable,
+    ) -> VersionedTable:
         """Open a table. If it exists, its name is registered again or brought up to date."""
-        table = VersionedTable(
-            self.spark, self.path(layer, name), f"{self.database}.{name}", partition_by
-        )
+        table = kind(self.spark, self.path(layer, name), f"{self.database}.{name}", partition_by)
         table.register()
         return table
 

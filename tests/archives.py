@@ -20,6 +20,7 @@ HEADER = (
 _SCHEMAS = {
     archive.FEED: archive.FEED_SCHEMA,
     archive.LINES: archive.LINES_SCHEMA,
+    archive.DELIVERIES: archive.DELIVERIES_SCHEMA,
     archive.INITIAL: archive.DELIVERY_SCHEMA,
     archive.UPDATE: archive.DELIVERY_SCHEMA,
     archive.REISSUE: archive.DELIVERY_SCHEMA,
@@ -84,6 +85,7 @@ def write_awkward_archive(folder: Path, conflicting_update: bool = False) -> str
         street_update=update * 2 if conflicting_update else update,
         street_reissue=[*reissued[10:], *reissued[-20:], *new_rows, emptied],
         landing_lines=_landing(dice),
+        street_deliveries=_later_deliveries(dice),
     )
 
 
@@ -119,6 +121,19 @@ def _feed(dice: random.Random) -> list[dict]:
     ]
 
 
+def _later_deliveries(dice: random.Random) -> list[dict]:
+    paths = ["north/may.csv", "south/may.csv", "may.csv", "a=b/c [1]/d+%20é.csv"]
+    first = [_text_row(dice, _any_id(dice), "") | {"file_path": path} for path in paths * 30]
+    first[2] |= {"location": "On or near two\nlines ", "last_outcome_category": "Closed"}
+    days = {
+        date(2023, 7, 1): first,
+        date(2023, 7, 2): [*first[::4], {"file_path": "south/may.csv"}],
+        date(2023, 8, 1): [row | {"file_path": "late/may.csv"} for row in first[:9] * 2],
+    }
+    dated = (row | {"delivered_on": day} for day, rows in days.items() for row in rows)
+    return [row | {"record_id": -number} for number, row in enumerate(dated)]
+
+
 def _landing(dice: random.Random) -> list[dict]:
     def line() -> str:
         row = _text_row(dice, _any_id(dice), "")
@@ -145,6 +160,9 @@ def _landing(dice: random.Random) -> list[dict]:
         "reversed.csv": [",".join(f'"{name}"' for name in reversed(names)), line(), line()],
         "wider.csv": [f',"Ward, name",{HEADER},Month', f",w,{line()},2020-01", line()],
         "narrower.csv": [",".join(names[:-1]), line()],
+        "tabs.csv": [HEADER, line(), "\t", " \t\x01", line() + "," * 21_000],
+        "tab first.csv": [" ", "\t", HEADER, line()],
+        "spaced quote.csv": [HEADER.replace("Location", ' "Loca,tion"')],
     }
     rows = []
     for number, (name, lines) in enumerate(files.items()):

@@ -70,6 +70,8 @@ def join_route(request, spark):
 
 @pytest.fixture(scope="session")
 def sample_archive():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

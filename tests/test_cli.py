@@ -2,12 +2,16 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
 from blotter.cli import main
 from blotter.commands import FAILED, FAULTY_DATA, OK
 from tests.deliveries import JUNE, MAY, land
+from tests.helpers import frame
+
+ARRIVALS = "file_name string, landed_at timestamp_ntz"
 
 
 @pytest.fixture
@@ -121,10 +125,28 @@ def test_check_and_ingest(blotter, target, tmp_path):
     assert "|borough|Bedford|NULL|NULL|3|" in output and "Luton" not in output
 
 
+def test_a_copy_with_an_old_modification_time_is_not_the_original(blotter, spark, tmp_path):
+    land(tmp_path / "landing/may.csv", MAY)
+    land(tmp_path / "landing/copy.csv", MAY, days_old=300)
+    frame(spark, ARRIVALS, [("may.csv", datetime(2023, 6, 1))]).write.parquet(f"{tmp_path}/seen")
+    code, output = blotter("check", tmp_path / "landing", "--arrivals", tmp_path / "seen")
+    assert code == FAULTY_DATA and "|copy.csv|may.csv|8|" in output
+
+
+def test_sync(blotter, target, tmp_path):
+    for force, luton in (("north", 2), ("south", 4)):
+        land(tmp_path / "landing" / force / "may.csv", MAY)
+        code, output = blotter("sync", *target, tmp_path / "landing")
+        assert code == OK and f"|borough|Luton|NULL|NULL|{luton}|" in output
+
+
 def test_archive_and_query(blotter, spark, tmp_path):
-    land(tmp_path / "landing/may.csv", MAY, days_old=30)
-    land(tmp_path / "landing/june.csv", JUNE)
-    assert blotter("archive", tmp_path / "landing", tmp_path / "archive")[0] == OK
+    land(tmp_path / "landing/may.csv", MAY)
+    land(tmp_path / "landing/june.csv", JUNE, days_old=400)
+    arrivals = [("may.csv", datetime(2023, 6, 1)), ("june.csv", datetime(2023, 7, 1))]
+    frame(spark, ARRIVALS, arrivals).write.parquet(str(tmp_path / "arrivals"))
+    folders = tmp_path / "landing", tmp_path / "archive"
+    assert blotter("archive", *folders, "--arrivals", tmp_path / "arrivals")[0] == OK
     blotter("query", "outcome_transitions", tmp_path / "archive", "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).collect() == [("Open", "Closed", 1, 1, 30)]
     assert "outcome_transitions" in blotter("queries")[1]

@@ -9,8 +9,10 @@ from blotter.plans.change_feed import publish_changes, update_outcome_counts
 from blotter.plans.cleanse import cleanse
 from blotter.plans.landing_job import LandingJob, run_landing_job
 from blotter.plans.merge_job import MergeJob, run_merge_job
+from blotter.plans.sync_job import sync_folder, synced_silver
+from blotter.settings import COMPACT_AFTER, overridden
 from blotter.sources.archive import archive_landing
-from blotter.sources.deliveries import read_delivery
+from blotter.sources.deliveries import Delivery, read_delivery
 from blotter.streaming.bronze import ingest_landing
 from blotter.tables.catalog import TableExists
 from blotter.tables.changes import merge_into
@@ -70,6 +72,38 @@ def test_running_the_batch_job_again_repeats_no_write(warehouse, may, june):
         job.load(june)
 
 
+def test_creating_silver_again_fails_even_from_the_same_files(job, may):
+    with pytest.raises(TableExists):
+        job.create(may)
+    assert job.status().first() == (6, 0, 1, None)
+
+
+def test_a_late_file_merges_alone_and_a_rewritten_one_is_applied(job, tmp_path):
+    land(tmp_path / "06/north.csv", JUNE, days_old=2)
+    job.merge(str(tmp_path / "06"))
+    for days_old, outcome in ((1, "Fined"), (0, "Freed")):
+        land(tmp_path / "06/late.csv", [MAY[1].replace("Open", outcome)], days_old)
+        job.merge(str(tmp_path / "06"))
+        assert job.silver.read().where("crime_id = 'a2'").first().latest_outcome == outcome
+    assert job.status().first() == (9, 1, 4, None)
+
+
+def test_reissuing_a_name_that_two_folders_delivered_is_refused(job, tmp_path):
+    job.merge(land(tmp_path / "south/may.csv", JUNE))
+    with pytest.raises(ValueError, match="Cannot reissue may.csv"):
+        job.reissue(land(tmp_path / "again/may.csv", MAY[:1]))
+    assert job.status().first() == (9, 1, 2, None)
+
+
+def test_gold_follows_a_silver_that_was_made_anew(job, warehouse, june, tmp_path):
+    job.publish_gold()
+    (tmp_path / "warehouse/silver").rename(tmp_path / "discarded")
+    anew = MergeJob(warehouse)
+    anew.load(june)
+    anew.publish_gold()
+    assert borough_report(anew.reports()) == {"Luton": 2, "Bedford": 1}
+
+
 def test_a_refused_delivery_is_reported_and_later_ones_still_run(warehouse, tmp_path, may, june):
     faulty = land(tmp_path / "faulty.csv", JUNE + MAY[:1])
     result = run_merge_job(warehouse.spark, may, [faulty, june], warehouse.root, warehouse.database)
@@ -168,7 +202,7 @@ def test_the_landing_job_takes_each_file_name_once(warehouse, tmp_path):
         land(landing / name, lines, days_old)
         job = LandingJob(warehouse)
         job.ingest(str(landing))
-        assert job.bronze().count() == bronze_rows
+        assert job.bronze.read().count() == bronze_rows
 
 
 def test_the_landing_job_counts_revisions_twice_and_survives_a_crash(warehouse, tmp_path):
@@ -189,11 +223,12 @@ def test_files_of_an_unfinished_batch_are_not_read_and_the_batch_is_redone(wareh
     land(tmp_path / "landing/june.csv", JUNE)
     job.ingest(landing, files_per_batch=1)
     forget_last_batch(job.checkpoint)
-    forget_last_batch(job.bronze_folder, log="_spark_metadata")
-    assert job.bronze().count() == 8
+    (tmp_path / "warehouse/bronze/street/history/0000000001.json").unlink()
+    job = LandingJob(warehouse)
+    assert job.bronze.read().count() == 8
     assert [row.file_name for row in job.backlog(landing).collect()] == ["june.csv"]
     job.ingest(landing)
-    assert job.bronze().count() == 13 and job.backlog(landing).isEmpty()
+    assert job.bronze.read().count() == 13 and job.backlog(landing).isEmpty()
 
 
 def test_files_are_counted_once_after_spark_has_compacted_its_logs(warehouse, tmp_path):
@@ -205,10 +240,55 @@ def test_files_are_counted_once_after_spark_has_compacted_its_logs(warehouse, tm
     assert job.status().first() == (12, 60, 48) and job.backlog(str(landing)).isEmpty()
 
 
-def test_a_new_checkpoint_on_old_bronze_is_refused(spark, tmp_path, may):
-    landing, bronze = str(tmp_path / "deliveries"), str(tmp_path / "bronze")
-    ingest_landing(spark, landing, bronze, str(tmp_path / "first")).awaitTermination()
+def test_a_new_checkpoint_on_old_bronze_is_refused(warehouse, tmp_path, may):
+    landing, bronze = str(tmp_path / "deliveries"), warehouse.table("bronze", "street")
+    ingest_landing(landing, bronze, str(tmp_path / "first")).awaitTermination()
     (tmp_path / "empty").mkdir()
     for checkpoint in ("absent", "empty"):
         with pytest.raises(FileExistsError):
-            ingest_landing(spark, landing, bronze, str(tmp_path / checkpoint))
+            ingest_landing(landing, bronze, str(tmp_path / checkpoint))
+
+
+def test_following_publishes_and_logs_every_batch_once_across_a_crash(warehouse, tmp_path):
+    job, landing = LandingJob(warehouse), tmp_path / "landing"
+    land(landing / "north/a+b %é.csv", MAY, days_old=2)
+    land(landing / "south/a+b %é.csv", JUNE, days_old=1)
+    land(landing / "empty.csv", [])
+    short_memory = {"spark.sql.streaming.numRecentProgressUpdates": "2", COMPACT_AFTER: "3"}
+    with overridden(job.spark, short_memory):
+        job.follow(str(landing), None, files_per_batch=1).awaitTermination()
+        forget_last_batch(job.checkpoint)
+        land(landing / "again.csv", JUNE)
+        LandingJob(warehouse).follow(str(landing), None).awaitTermination()
+    logged = job.progress.read().select("batch_id", "files", "rows", "backlog_files")
+    assert sorted(logged.collect()) == [(0, 1, 8, 2), (1, 1, 5, 1), (2, 1, 0, 0), (3, 1, 5, 0)]
+    assert [job.total.read(version).first()["count"] for version in range(5)] == [0, 8, 13, 13, 18]
+    assert borough_report(job.published()) == {"Luton": 6, "Bedford": 3, "Central Bedfordshire": 1}
+    assert bag(job.gold.outcomes.read_by_name()) == bag(gold.outcome_counts(job.silver.read()))
+    assert job.silver.history().where("operation = 'OVERWRITE' AND version > 0").isEmpty()
+
+
+def test_syncing_touches_only_late_and_rewritten_files(warehouse, tmp_path):
+    table, folder = synced_silver(warehouse), tmp_path / "in"
+
+    def sync(day):
+        return sync_folder(table, Delivery(str(folder)), date(2023, 7, day))
+
+    for force in ("north", "south", "west"):
+        land(folder / force / "may.csv", MAY, days_old=1)
+    sync(1)
+    assert sync(2) is None
+    southern = {path for path in table.read().inputFiles() if "south" in path}
+    land(folder / "north/may.csv", MAY[:2])
+    land(folder / "west/may.csv", [])
+    land(folder / "east/may.csv", JUNE, days_old=90)
+    commit = sync(3)
+    assert (commit.version, commit.rows_deleted, commit.table_rows) == (1, 12, 12)
+    assert southern < set(table.read().inputFiles())
+    sizes = table.read_by_name().groupBy("source_file", "file_path", "loaded_on").count()
+    assert bag(sizes) == bag(
+        (f"file:{folder}/{force}/may.csv", f"{force}/may.csv", date(2023, 7, day), rows)
+        for force, day, rows in (("south", 1, 6), ("north", 3, 2), ("east", 3, 4))
+    )
+    with pytest.raises(ValueError, match="another folder"):
+        sync_folder(table, Delivery(str(folder / "north")), date(2023, 7, 4))

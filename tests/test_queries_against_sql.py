@@ -35,7 +35,7 @@ MERGES_OF_THE_UPDATE = {
 }
 
 EXPECTED = MERGES_OF_THE_UPDATE | {
-    sources.read_street_csv: sources_sql.LANDED_ROWS,
+    sources.read_street_csv: sources_sql.LENIENTLY_TYPED_ROWS,
     sources.read_first_delivery: sources_sql.FIRST_DELIVERY_ROWS,
     sources.converted_fields: sources_sql.CONVERTED_FIELDS,
     sources.rows_per_source_file: sources_sql.ROWS_PER_SOURCE_FILE,
@@ -45,6 +45,8 @@ EXPECTED = MERGES_OF_THE_UPDATE | {
     plans.merge_job_with_reissue: plans_sql.REISSUE_JOB_REPORTS,
     plans.landing_stream_job: plans_sql.LANDING_JOB_REPORTS,
     plans.landing_job_by_month: plans_sql.LANDING_JOB_REPORTS,
+    plans.follow_landing_job: plans_sql.PUBLISHED_BY_WAVE,
+    plans.folder_sync_job: plans_sql.SYNCED_SILVER,
     plans.stream_restart_resume: plans_sql.LANDING_WAVES,
     plans.initial_silver_load: plans_sql.LOADED_SILVER,
     plans.merge_conflict_check: plans_sql.REISSUE_CONFLICTS,
@@ -115,6 +117,7 @@ EXPECTED = MERGES_OF_THE_UPDATE | {
     reports.outcome_transitions: reports_sql.OUTCOME_TRANSITIONS,
     reports.outcome_report_at_month_ends: reports_sql.MONTH_END_OUTCOMES,
     reports.incident_density_grid: reports_sql.DENSITY_GRID,
+    reports.near_repeat_rates: reports_sql.NEAR_REPEAT_RATES,
     reports.hotspot_regions: reports_sql.HOTSPOTS,
     streaming.stream_bronze_ingest: streaming_sql.LANDED_BRONZE,
     streaming.committed_rows_per_force: streaming_sql.LANDED_ROWS_PER_FORCE,
@@ -134,6 +137,7 @@ EXPECTED = MERGES_OF_THE_UPDATE | {
 # Columns that depend on the clock or on where files lie. They only have to be filled.
 UNPREDICTABLE = {
     sources.landing_file_inventory: ["path"],
+    plans.folder_sync_job: ["source_file"],
     plans.initial_silver_load: ["timestamp"],
     plans.monthly_silver_upsert: ["timestamp"],
     plans.silver_load_history: ["timestamp"],

@@ -1,16 +1,18 @@
 """Reading and writing files. The damaged lines here are made up for the tests."""
 
 import gzip
+import math
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from blotter.filesystem import FileSystem
+from blotter.quality.files import check_headers
 from blotter.settings import overridden
-from blotter.sources.archive import FEED, Archive
+from blotter.sources.archive import FEED, INITIAL, Archive
 from blotter.sources.csv_files import read_csv
-from blotter.sources.deliveries import read_delivery
+from blotter.sources.deliveries import read_delivery, stream_landing
 from blotter.sources.export import write_csv_files, write_text_files
 from blotter.sources.headers import read_by_header
 from blotter.sources.landing import list_files, read_lines
@@ -45,6 +47,38 @@ def test_damaged_lines_are_padded_cut_or_nulled_but_never_rejected(spark, tmp_pa
     ]
 
 
+def test_lenient_reading_takes_more_spellings_but_not_all(spark, tmp_path):
+    lines = ["a,2023,,,1d, -2.5F ", "b, 2023-5-7 ,,,-Inf,NaN", "c,2023-2-30,,,inf,nan", "d,23,,,1e"]
+    rows = read_csv(spark, land(tmp_path / "odd.csv", lines), STREET_SCHEMA, lenient=True)
+    assert bag(rows.select("month", "longitude", "latitude")) == bag(
+        [(date(2023, 1, 1), 1.0, -2.5), (date(2023, 5, 7), -math.inf, math.nan), *[(None,) * 3] * 2]
+    )
+
+
+@pytest.mark.parametrize("reader", ["batch", "stream", "by header"])
+def test_tabs_are_not_blank_and_no_line_is_too_wide(spark, tmp_path, reader):
+    ids = ["\t", *(f"id{number}" for number in range(300)), " \t"]
+    land(tmp_path / "in/long.csv", [*ids, "   ", '"a,b"' + "," * 21_000])
+    (tmp_path / "in/tab first.csv").write_text("\n\t\nsecond\n")
+    folder, found = str(tmp_path / "in"), []
+    with overridden(spark, SMALL_SPLITS):
+        if reader == "stream":
+            stream, checkpoint = stream_landing(spark, folder), str(tmp_path / "checkpoint")
+            query = for_each_batch(stream, lambda rows, _: found.extend(rows.collect()), checkpoint)
+            query.awaitTermination()
+        else:
+            rows = (read_csv if reader == "batch" else read_by_header)(spark, folder, STREET_SCHEMA)
+            assert rows.rdd.getNumPartitions() > 2
+            found = rows.where("crime_id != 'Crime ID'").collect()
+    headless = ["\t"] if reader == "by header" else []
+    assert sorted(row.crime_id for row in found) == sorted([*ids, "a,b", "second", *headless])
+
+
+def test_a_quote_protects_a_header_name_wherever_it_starts(spark):
+    lines = frame(spark, LINES, [("a.csv", 1, HEADER.replace("Location", ' "Loca,tion"'))])
+    assert check_headers(lines).collect() == [("a.csv", 12, 0, None, "ok")]
+
+
 def test_compressed_files_and_windows_line_ends_give_the_same_rows(spark, tmp_path):
     plain = read_delivery(spark, land(tmp_path / "plain.csv", MAY))
     (tmp_path / "may.csv.gz").write_bytes(gzip.compress("\r\n".join([HEADER, *MAY]).encode()))
@@ -95,7 +129,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, lines in files.items():
         land(tmp_path / name, lines)
     with overridden(spark, SMALL_SPLITS):
-        numbered = bag(read_lines(spark, str(tmp_path)).drop("landed_at"))
+        numbered = bag(read_lines(spark, str(tmp_path)).drop("modified_at"))
     assert numbered == bag(
         (name, n, line) for name in files for n, line in enumerate([HEADER, *files[name]], start=1)
     )
@@ -113,8 +147,18 @@ def test_every_reader_takes_the_files_in_subfolders(spark, tmp_path):
 def test_the_lines_of_two_files_with_one_name_are_never_mixed(spark, tmp_path):
     for force in ("north", "south"):
         land(tmp_path / force / "may.csv", MAY)
-    with pytest.raises(ValueError, match="may.csv"):
-        read_lines(spark, str(tmp_path))
+    last_lines = read_lines(spark, str(tmp_path)).groupBy("file_name").max("line_no")
+    assert dict(last_lines.collect()) == {"north/may.csv": 9, "south/may.csv": 9}
+
+
+def test_a_delivery_replayed_in_pieces_is_taken_by_every_reader(spark, sample_archive, tmp_path):
+    rows = Archive(spark, sample_archive).delivery_text(INITIAL)
+    rows.repartition(2).write.parquet(Archive(spark, str(tmp_path)).location(INITIAL))
+    with replaying(spark, str(tmp_path)) as replay:
+        folder = replay.delivery(INITIAL).folder
+        by_header = read_by_header(spark, folder, STREET_SCHEMA)
+        assert bag(by_header) == bag(read_delivery(spark, folder))
+        assert read_lines(spark, folder).where("line_no > 1").count() == rows.count()
 
 
 def test_a_header_binds_all_splits_of_its_file(spark, tmp_path):

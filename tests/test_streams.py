@@ -1,8 +1,10 @@
 """Streams under rows that come out of order, batches that run twice, and compaction."""
 
 import math
+import os
 import time
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,19 +12,22 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.functions.fields import row_hash
+from blotter.plans.cleanse import cleanse_feed
 from blotter.plans.silver import backfill, merged_silver
 from blotter.settings import COMPACT_AFTER, overridden
 from blotter.sources.archive import FEED_SCHEMA, archive_landing
 from blotter.sources.deliveries import stream_landing
 from blotter.sources.expected_sql import FILE_INVENTORY
 from blotter.streaming import bronze, queries, reports, silver
-from blotter.streaming.ledger import record_batch
+from blotter.streaming.ledger import BucketedById, Ledger
+from blotter.streaming.live import LIVE_TABLES, STALE_CASES
 from blotter.streaming.open_cases import publish_stale_cases
 from blotter.streaming.outcomes import publish_outcome_counts
-from blotter.streaming.progress import log_progress
+from blotter.street import ARRIVAL_ORDER
 from blotter.street import OPEN_OUTCOME as OPEN
+from tests.conftest import JOIN_ROUTES
 from tests.deliveries import JUNE, MAY, forget_last_batch, land
-from tests.helpers import bag, frame, run_sql
+from tests.helpers import bag, frame, plan_of, run_sql
 
 # Batches of (crime id, outcome, day of landing). "late" is closed before its opening is read.
 BATCHES = [
@@ -50,18 +55,18 @@ def play(spark, tmp_path):
     return play
 
 
-def feed_rows(number):
+def feed_rows(number, batches=BATCHES, month=1):
     rows = [
         {
             "record_id": 10 * number + place,
             "crime_id": crime_id,
-            "month": date(2023, 1, 1),
+            "month": date(2023, month, 1),
             "lsoa_name": "Luton 001A",
             "last_outcome_category": outcome,
             "file_name": f"{number}.csv",
             "landed_at": datetime(2023, 1, 1) + timedelta(days=day),
         }
-        for place, (crime_id, outcome, day) in enumerate(BATCHES[number])
+        for place, (crime_id, outcome, day) in enumerate(batches[number])
     ]
     return pa.Table.from_pylist(rows, to_arrow_schema(FEED_SCHEMA))
 
@@ -82,11 +87,11 @@ def test_a_stream_carries_on_from_a_backfill_without_doubling_rows(play, warehou
 
 def test_a_stream_follows_an_archive_that_grows_with_a_landing_folder(spark, warehouse, tmp_path):
     table, landing = merged_silver(warehouse), tmp_path / "landing"
-    # May turns up after June, but with its older time. The second June is a rewrite.
-    arrivals = [("june %.csv", JUNE, 1), ("may.csv", MAY, 30), ("june %.csv", MAY, 0)]
-    for name, lines, days_old in arrivals:
-        land(landing / name, lines, days_old)
-        archive = archive_landing(spark, str(landing), str(tmp_path / "archive"))
+    # May is archived after June, but is known to have come first. The second June is a rewrite.
+    arrivals = frame(spark, "file_name string, landed_at date", [("may.csv", date(2023, 6, 1))])
+    for name, lines in (("june %.csv", JUNE), ("may.csv", MAY), ("june %.csv", MAY)):
+        land(landing / name, lines)
+        archive = archive_landing(spark, str(landing), str(tmp_path / "archive"), arrivals)
         stream = archive.feed_stream()
         silver.merge_to_silver(stream, table, str(tmp_path / "checkpoint")).awaitTermination()
     record_ids = [row.record_id for row in archive.feed().collect()]
@@ -101,7 +106,7 @@ def test_appended_silver_has_each_row_once(play, spark, tmp_path):
 
 
 def test_copies_are_remembered_across_restarts(play, warehouse):
-    table = warehouse.table("bronze", "street")
+    table = warehouse.table("bronze", "street", partition_by="offence_date")
     play(bronze.ingest_without_resent_rows, table)
     counts = table.read_by_name().groupBy("crime_id").count()
     expected = {"late": 2, "silent": 2, "revised": 2, None: 2, "ignored": 1, "repeated": 1}
@@ -117,29 +122,104 @@ def test_rows_share_a_hash_exactly_when_they_are_equal(spark):
 
 
 def test_outcome_counts_move_with_every_batch(play, warehouse):
-    ledger, report = warehouse.table("state", "ledger"), warehouse.table("gold", "report")
+    ledger = warehouse.table("state", "ledger", kind=Ledger)
+    report = warehouse.table("gold", "report")
     play(publish_outcome_counts, ledger, report)
     published = [dict(report.read(version).drop("crime").collect()) for version in range(4)]
     assert published == [{OPEN: 3, "Closed": 1}] * 2 + [{OPEN: 4, "Closed": 2}] * 2
     assert report.commit().version == 3 and len(ledger.commit().folders) == 2
 
 
-def test_a_small_batch_takes_only_its_own_ids_from_the_ledger(spark, warehouse):
-    ledger = warehouse.table("state", "ledger")
-    rows = spark.range(100).selectExpr("string(id DIV 2) AS crime_id", "id AS record_id")
-    record_batch(ledger, rows, "first")
-    batch = record_batch(ledger, rows.where("record_id = 7"), "second")
-    assert bag(batch.earlier_of_same_ids()) == bag([("3", 6), ("3", 7)])
+def test_a_batch_takes_its_ids_from_the_ledger_without_shuffling_it(spark, warehouse, join_route):
+    ledger = warehouse.table("state", "ledger", kind=Ledger)
+    rows = spark.range(100).selectExpr("string(id DIV 2) crime_id", "0 landed_at", "id record_id")
+    ledger.record(rows, "first")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "13"}):
+        reopened = warehouse.table("state", "ledger", kind=Ledger)
+        earlier = reopened.record(rows.where("record_id IN (6, 9)"), "second").earlier
+        plan = plan_of(earlier)
+        assert bag(earlier) == bag([("3", 0, 7), ("4", 0, 9)])
+    assert "Bucketed: true" in plan and plan.count(") Exchange") == 1 and "Broadcast" not in plan
+
+
+def test_open_cases_of_other_ids_pass_through_unshuffled(spark, warehouse):
+    ledger = warehouse.table("state", "ledger", kind=Ledger)
+    cases = warehouse.table("state", "cases", kind=BucketedById)
+    rows = spark.range(100).selectExpr("string(id) crime_id", "0 landed_at", "id record_id")
+    cases.replace_ids(ledger.record(rows, "first"), rows, "first")
+    batch = ledger.record(rows.where("record_id < 10"), "second")
+    with patch.object(cases, "overwrite", wraps=cases.overwrite) as overwrite:
+        cases.replace_ids(batch, rows.where("record_id < 3"), "second")
+    assert "Bucketed: true" in plan_of(overwrite.call_args.args[0])
+    assert bag(cases.read()) == bag(rows.where("record_id NOT BETWEEN 3 AND 9"))
+
+
+def test_only_months_with_a_real_update_are_rewritten(spark, warehouse, join_route):
+    table = merged_silver(warehouse)
+    batches = [[("a", OPEN, 5)], [("b", OPEN, 5)], [("a", "Closed", 1), ("b", "Closed", 9)]]
+    with patch.object(silver, "materialise_measured", wraps=silver.materialise_measured) as passes:
+        for number in range(3):
+            rows = spark.createDataFrame(feed_rows(number, batches, number + 1), FEED_SCHEMA)
+            commit = silver.merge_latest(table, cleanse_feed(rows, ARRIVAL_ORDER))
+    assert [folder[-7:] for folder in commit.folders] == ["01-2023", "03-2023"]
+    assert commit.folders[0] == table.commit(0).folders[0]
+    assert table.read_changes().select("record_id", "_before.record_id").collect() == [(21, 10)]
+    assert plan_of(passes.call_args.args[0]).count(") Scan parquet") == 1
+
+
+def test_copies_are_looked_for_only_in_the_months_of_the_batch(spark, warehouse, tmp_path):
+    live, folder = LIVE_TABLES["street_without_copies"], tmp_path / "feed"
+    folder.mkdir()
+    stream = spark.readStream.schema(FEED_SCHEMA).parquet(str(folder))
+    for month in (1, 2):
+        pq.write_table(feed_rows(3, month=month), folder / f"{month}.parquet")
+    live.start(stream, warehouse).awaitTermination()
+    # Reading January would now fail.
+    for path in tmp_path.glob("warehouse/bronze/*/data/*/*01-2023/*.parquet"):
+        path.write_bytes(b"damaged for the test")
+    pq.write_table(feed_rows(3, month=2), folder / "resent.parquet")
+    with overridden(spark, JOIN_ROUTES["shuffle"]):
+        live.start(stream, warehouse).awaitTermination()
+    commit = live.open(warehouse).commit()
+    assert (commit.version, commit.table_rows, len(commit.folders)) == (1, 4, 2)
 
 
 def test_a_case_turns_stale_on_its_ninetieth_day_and_is_never_reopened(play, warehouse):
-    tables = [warehouse.table("gold", name) for name in ("ledger", "open", "stale")]
-    play(publish_stale_cases, *tables)
-    lists = [tables[2].read(version).select("crime_id", "silent_days") for version in range(4)]
+    state = [warehouse.table("state", name, kind=kind) for name, kind in STALE_CASES.state.items()]
+    stale = warehouse.table("gold", "stale")
+    play(publish_stale_cases, *state, stale)
+    lists = [stale.read(version).select("crime_id", "silent_days") for version in range(4)]
     expected = [{}, {}, {"silent": 90, "repeated": 98}, {"silent": 90}]
     assert [dict(rows.collect()) for rows in lists] == expected
 
 
+def follow(live, warehouse, folder, batches):
+    """Run a live table over one file per batch, in this order, and return the table."""
+    folder.mkdir()
+    for number in range(len(batches)):
+        pq.write_table(feed_rows(number, batches), folder / f"{number}.parquet")
+        os.utime(folder / f"{number}.parquet", (number + 1, number + 1))
+    reader = warehouse.spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+    with overridden(warehouse.spark, {"spark.sql.shuffle.partitions": "2"}):
+        live.start(reader.parquet(str(folder)), warehouse).awaitTermination()
+    return live.open(warehouse)
+
+
+@pytest.mark.parametrize("order", ["abc", "acb", "bac", "bca", "cab", "cba"])
+def test_stale_cases_do_not_depend_on_the_order_of_files(warehouse, tmp_path, order):
+    files = {"a": [("open", OPEN, 0)], "b": [("closed", "Closed", 200)], "c": [(None, None, 300)]}
+    stale = follow(STALE_CASES, warehouse, tmp_path / "feed", [files[name] for name in order])
+    assert stale.read().select("crime_id", "silent_days").collect() == [("open", 200)]
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_last_batch_of_dropped_rows_changes_no_live_table(warehouse, tmp_path, name):
+    first = [("open", OPEN, 0), ("closed", "Closed", 200), ("unknown", None, 300)]
+    dropped = [] if name == "arrival_windows" else first[-1:]
+    table = follow(LIVE_TABLES[name], warehouse, tmp_path / "feed", [first, dropped])
+    assert bag(table.read(0)) == bag(table.read(1)) != bag([])
+
+
 def test_a_live_report_counts_a_repeated_batch_once(play, warehouse):
     table = warehouse.table("gold", "borough_months")
     play(reports.publish_borough_months, table)
@@ -163,18 +243,6 @@ def test_a_running_stream_picks_up_files_that_land_later(spark, warehouse, tmp_p
     assert [table.read(version).first()["count"] for version in range(3)] == [0, 8, 13]
 
 
-def test_the_progress_log_shows_the_backlog_shrinking(spark, warehouse, tmp_path):
-    landing, checkpoint = tmp_path / "landing", str(tmp_path / "checkpoint")
-    land(landing / "north/a+b %é.csv", MAY, days_old=2)
-    land(landing / "south/a+b %é.csv", JUNE, days_old=1)
-    land(landing / "empty.csv", [])
-    log = warehouse.table("gold", "progress")
-    query = bronze.ingest_landing(spark, str(landing), str(tmp_path / "bronze"), checkpoint, 1)
-    log_progress(query, str(landing), checkpoint, log)
-    logged = log.read().select("batch_id", "files", "rows", "backlog_files")
-    assert sorted(logged.collect()) == [(0, 1, 8, 2), (1, 1, 5, 1), (2, 1, 0, 0)]
-
-
 def test_the_progress_log_accounts_for_a_whole_landing_folder(spark, archive):
     inventory = run_sql(archive, FILE_INVENTORY).fetchall()
     files, size = len(inventory), sum(size_bytes for _, size_bytes, _ in inventory)

@@ -144,6 +144,14 @@ def test_filters_skip_partitions_by_folder_and_by_name(partitioned):
         assert "= may" in next(line for line in plan.splitlines() if "PartitionFilters" in line)
 
 
+def test_a_name_is_never_dropped_and_prunes_by_plain_comparisons(table, rows):
+    with patch.object(table.spark, "sql", wraps=table.spark.sql) as sql:
+        table.append(rows((5, "may")))
+        table.overwrite(table.read().withColumn("extra", F.lit(1)))
+    assert not any("DROP" in call.args[0] for call in sql.call_args_list)
+    assert "concat" not in plan_of(table.read_by_name())
+
+
 def test_partition_values_and_folders_may_hold_any_characters(spark, tmp_path, warehouse, rows):
     odd = list(enumerate(["a/b", "50%", "x=1, y", "it's\\", "{*}", "007", " "]))
     elsewhere = Warehouse(spark, str(tmp_path / "hourly token's"), warehouse.database)
