@@ -16,7 +16,7 @@ from blotter.plans.silver import rebuilt_silver
 from blotter.streaming.bronze import ingest_landing
 from blotter.streaming.progress import PROGRESS_COLUMNS, describe_batch, taken_files, waiting_files
 from blotter.street import REPORT_BOROUGHS, STREET_SCHEMA
-from blotter.tables.changes import append_compacting, overwrite_unless_current
+from blotter.tables.changes import append_compacting, compact_if_due, overwrite_unless_current
 from blotter.tables.history import Commit
 from blotter.tables.warehouse import Warehouse
 
@@ -134,7 +134,8 @@ class LandingJob:
         appended = bronze.operation == "APPEND" and bronze.version > 0
         if appended and silver and silver.label == self.bronze.content_label(bronze.version - 1):
             new_rows = self.bronze.read_unshared(bronze.version, bronze.version - 1)
-            append_compacting(self.silver, _cleansed(new_rows), label)
+            base = compact_if_due(self.silver)
+            self.silver.publish(self.silver.stage(_cleansed(new_rows), "APPEND", label, base))
         self.rebuild_silver()
         self.gold.refresh(self.silver)
 

@@ -29,8 +29,8 @@ def sync_folder(silver: VersionedTable, landing: Delivery, today: date) -> Commi
     """Load the new and rewritten files in one write; without any, change nothing and return None.
 
     A rewritten file replaces all its earlier rows, even if it now has none. The rows of a file that
-    has vanished stay. Each row gets its file's whole location as ``source_file``, the part below
-    the folder as ``file_path``, and ``today`` as ``loaded_on``.
+    has vanished or has not even a header stay. Each row gets its file's whole location as
+    ``source_file``, the part below the folder as ``file_path``, and ``today`` as ``loaded_on``.
     """
     loaded, base = LoadedFiles(silver), silver.head()
     if base and not loaded.created_from(landing.folder):

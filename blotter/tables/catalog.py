@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 # plain value that happened to contain a word such as "url".
 _OWNER = "blotter.owner"
 
-# Ends the name of a table that lies beneath a view and holds the folders of all versions.
+# Ends the name of a table that lies beneath a view and holds the folders of recent versions.
 _FILES_SUFFIX = "__files"
 
 
@@ -51,12 +51,14 @@ class CatalogName:
         schema: StructType,
         levels: Sequence[str],
         partitions: Sequence[Sequence[str | None]],
+        obsolete: Sequence[Sequence[str | None]],
         clustering: str = "",
     ) -> str:
         """Register some of the partitions under ``location``, and return the SQL that reads them.
 
         ``levels`` are the text columns that name the nested folders, and each of ``partitions``
-        has a value for every level. ``clustering`` is the clause for files that are bucketed.
+        has a value for every level. The catalog forgets the ``obsolete`` ones, whose files stay.
+        ``clustering`` is the clause for files that are bucketed.
         """
         extra = [StructField(level, StringType()) for level in levels if level not in schema.names]
         definition = (
@@ -69,6 +71,9 @@ class CatalogName:
         if partitions:
             clauses = " ".join(_partition_clause(levels, values) for values in partitions)
             self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {clauses}")
+        if obsolete:
+            clauses = ", ".join(_partition_clause(levels, values) for values in obsolete)
+            self.spark.sql(f"ALTER TABLE {files} DROP IF EXISTS {clauses}")
         visible = _partition_filter(levels, partitions)
         return f"SELECT {_column_list(schema.names)} FROM {files} WHERE {visible}"
 

@@ -90,10 +90,18 @@ def append_compacting(
     """
     if done := table.find(label):
         return done
+    compact_if_due(table, still_needed)
+    return table.append(rows, label)
+
+
+def compact_if_due(
+    table: VersionedTable, still_needed: Callable[[DataFrame], DataFrame] = lambda stored: stored
+) -> Commit | None:
+    """Join a table's small writes if it has many, and return its newest commit."""
     head = table.head()
     if head and len(writes_of(head)) >= setting(table.spark, COMPACT_AFTER):
-        table.compact(still_needed)
-    return table.append(rows, label)
+        return table.compact(still_needed)
+    return head
 
 
 def changes_between(table: VersionedTable, since: int, until: int) -> DataFrame:

@@ -229,11 +229,15 @@ class VersionedTable:
         return CatalogName(self.spark, self.name, self.folder)
 
     def _selection(self, commit: Commit, clustering: str = "") -> str:
-        """SQL that reads a version through the catalog."""
+        """SQL that reads a version through the catalog, which also keeps the one before it."""
         levels = [_WRITE, self.partition_by] if self.partition_by else [_WRITE]
-        partitions = [_level_values(folder) for folder in commit.folders]
+        unused = set()
+        if commit.version >= 2:
+            older, previous = (self.commit(commit.version - back).folders for back in (2, 1))
+            unused = {*older} - {*previous, *commit.folders}
+        partitions, obsolete = ([*map(_level_values, each)] for each in (commit.folders, unused))
         return self._catalog_name().select_partitions(
-            self._data, StructType.fromJson(commit.schema), levels, partitions, clustering
+            self._data, StructType.fromJson(commit.schema), levels, partitions, obsolete, clustering
         )
 
     def _partition_of(self, folder: str) -> str | None:

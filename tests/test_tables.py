@@ -148,10 +148,20 @@ def test_a_name_is_never_dropped_and_prunes_by_plain_comparisons(table, rows):
     with patch.object(table.spark, "sql", wraps=table.spark.sql) as sql:
         table.append(rows((5, "may")))
         table.overwrite(table.read().withColumn("extra", F.lit(1)))
-    assert not any("DROP" in call.args[0] for call in sql.call_args_list)
+    assert not any(call.args[0].startswith("DROP") for call in sql.call_args_list)
     assert "concat" not in plan_of(table.read_by_name())
 
 
+def test_the_catalog_forgets_the_folders_of_old_versions_but_their_files_stay(table, rows):
+    for key in range(3):
+        table.overwrite(rows((key, "may")))
+    database = table.name.partition(".")[0]
+    (files,) = table.spark.sql(f"SHOW TABLES IN {database} LIKE '*__files'").collect()
+    assert table.spark.sql(f"SHOW PARTITIONS {database}.{files.tableName}").count() == 2
+    table.restore(0)
+    assert_holds(table, ROWS)
+
+
 def test_partition_values_and_folders_may_hold_any_characters(spark, tmp_path, warehouse, rows):
     odd = list(enumerate(["a/b", "50%", "x=1, y", "it's\\", "{*}", "007", " "]))
     elsewhere = Warehouse(spark, str(tmp_path / "hourly token's"), warehouse.database)
