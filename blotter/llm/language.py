@@ -2,7 +2,7 @@
 
 Document frequencies are counted over all labelled texts. The weights are learnt from a bounded
 sample of them: shards train in parallel and are averaged after each epoch. Every fifth example is
-held back to calibrate the temperature. Only the model, whose size is fixed, reaches the driver.
+held back to calibrate the temperature. Only the model, whose size is fixed, is collected.
 """
 
 from collections.abc import Iterator

@@ -4,6 +4,7 @@ Every run of ``gram_words`` words is hashed and joined to the places where templ
 hit votes for a diagonal: its place in the document minus that in the template. A copied notice puts
 all its votes on one diagonal, and an added or missing word moves the rest to a neighbouring one.
 Neighbouring diagonals are merged, and spans with enough votes are verified word by word.
+A Bloom filter spares the join the runs that no template has, and loses none.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

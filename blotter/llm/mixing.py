@@ -62,7 +62,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """Give the sources, by code point and with null last, the weights of ``cycle`` in turn."""
+    """Give the sources, by code point and with null last, the weights of ``cycle`` in turn.
+
+    Like any table of weights, this has one row per source. Only those rows meet in one task.
+    """
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.get(F.lit([float(each) for each in cycle]), place % len(cycle))
     return docs.select("source").distinct().withColumn("weight", weight)
