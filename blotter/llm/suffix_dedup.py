@@ -9,14 +9,16 @@ Call each ``min_bytes`` consecutive bytes of a document a window.
    broken by position, so a passage that a third of the corpus shares is spread like any other.
 3. Each bucket is sorted by multikey quicksort, and matches are extended to both sides.
 4. A window can have a twin in another bucket only if, from its anchor on, it agrees with the first
-   or last suffix of its own. Those windows are compared across the boundaries by a further, far
-   smaller pass with closer anchors, until one bucket holds all that remain.
+   or last suffix of its own. Such windows differ only to the left, so they are compared across the
+   boundaries by a far smaller pass that reads them backwards. Whatever still touches a boundary
+   is cut again with closer anchors, until one bucket holds it all.
 
 Hashes only choose anchors. Every match is made on the bytes themselves, so the result is exact.
 """
 
+import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -32,15 +34,15 @@ from blotter.llm.suffix_sort import Strings, best_partners, multikey_quicksort
 
 _LEAD_BYTES = 16
 
-# Each pass lets an anchor lie this many times less far into its window than the pass before.
+# Each cut lets an anchor lie this many times less far into its window than the one before.
 _CLOSER = 6
 
 _WINDOWS_AT_ONCE = 1 << 15
 
 # A segment's ``data`` begins at byte ``start`` of its document. The bytes from there to ``stop``
-# are known to be repeated. A finding is either such a span alone, or data for the next pass.
+# are known to be repeated. A pass finds such spans without data, and segments without a ``stop``
+# for the next pass. Offsets into a document that is read backwards are negative.
 _SEGMENT = "start long, stop long, anchor int, data binary"
-_FINDING = "start long, stop long, data binary"
 
 
 def dedup_passages(docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 30_000) -> DataFrame:
@@ -68,21 +70,23 @@ def dedup_passages(docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 30_
 
 def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int, store: Store) -> DataFrame:
     """Spans that may overlap, and together cover exactly the repeated windows."""
-    segment, finding = (
-        StructType([texts.schema["key"], *StructType.fromDDL(columns)])
-        for columns in (_SEGMENT, _FINDING)
-    )
+    schema = StructType([texts.schema["key"], *StructType.fromDDL(_SEGMENT)])
     pending = texts.withColumn("start", F.lit(0)).where(F.length("data") >= min_bytes)
-    reach, buckets, spans = min_bytes - _LEAD_BYTES + 1, None, []
-    while buckets != 1:
-        cut = partial(_cut, min_bytes=min_bytes, reach=reach)
-        buckets = max(1, math.ceil(_count_segments(pending, cut) / bucket_rows))
-        dealt = _deal(pending.mapInArrow(cut, segment), buckets)
-        findings = store(dealt.mapInArrow(partial(_search_bucket, min_bytes=min_bytes), finding))
-        spans.append(findings.where(F.col("stop").isNotNull()).drop("data"))
-        pending = findings.where(F.col("stop").isNull()).drop("stop")
-        reach = max(1, reach // _CLOSER)
-    return reduce(lambda all_spans, more: all_spans.union(more), spans)
+    reach, spans = min_bytes - _LEAD_BYTES + 1, []
+    for backwards in itertools.cycle((False, True)):
+        if backwards:
+            segments, count = pending.withColumn("stop", F.col("start")), pending.count()
+        else:
+            cut = partial(_cut, min_bytes=min_bytes, reach=reach)
+            segments, count = pending.mapInArrow(cut, schema), _count_segments(pending, cut)
+            reach = max(1, reach // _CLOSER)
+        dealt = _deal(segments, math.ceil(count / bucket_rows))
+        findings = store(dealt.mapInArrow(partial(_search_bucket, min_bytes=min_bytes), schema))
+        ends = (-F.col("stop"), -F.col("start")) if backwards else ("start", "stop")
+        spans.append(findings.where(F.isnotnull("stop")).select("key", *ends))
+        if count <= bucket_rows:
+            return reduce(lambda all_spans, more: all_spans.union(more), spans)
+        pending = findings.where(F.isnull("stop"))
 
 
 def _count_segments(pending: DataFrame, cut: Callable) -> int:
@@ -96,7 +100,7 @@ def _count_segments(pending: DataFrame, cut: Callable) -> int:
 
 def _deal(segments: DataFrame, buckets: int) -> DataFrame:
     """Give each bucket a range of suffixes, between splitters that Spark samples."""
-    if buckets == 1:
+    if buckets <= 1:
         return segments.repartition(1)
     suffix = F.substr("data", F.col("anchor") + 1)
     return segments.repartitionByRange(buckets, suffix, "key", "start")
@@ -117,8 +121,7 @@ def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int, reach: int) -> Itera
             stops.append(starts[-1])
             anchors.append(anchor - first)
             segments.append(data)
-        columns = [part["key"].take(rows), starts, stops, pa.array(anchors, pa.int32()), segments]
-        yield pa.record_batch(columns, names=["key", "start", "stop", "anchor", "data"])
+        yield _segments(part["key"].take(rows), starts, stops, anchors, segments)
 
 
 def _anchored_windows(texts: list[bytes], min_bytes: int, reach: int) -> Iterator[tuple]:
@@ -151,7 +154,7 @@ def _lowest_leads(data: bytes, reach: int) -> np.ndarray:
 
 
 def _search_bucket(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Yield a bucket's repeated spans, and the data whose twins may lie beyond its boundaries."""
+    """Yield a bucket's repeated spans, and reversed, what may have twins beyond its bounds."""
     if not (batches := list(batches)):
         return
     bucket = pa.Table.from_batches(batches)
@@ -163,7 +166,8 @@ def _search_bucket(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterato
     left, right = _longest_matches(segments, anchors, suffixes, order, min_bytes)
     for begin, end in ((starts, stops), (starts + anchors - left, starts + anchors + right)):
         rows = np.flatnonzero(begin < end)
-        yield _findings(keys.take(rows), begin[rows], end[rows], [None] * len(rows))
+        absent = [None] * len(rows)
+        yield _segments(keys.take(rows), begin[rows], end[rows], absent, absent)
 
     every = np.arange(len(order))
     to_first, to_last = (
@@ -173,7 +177,9 @@ def _search_bucket(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterato
     # Equal pieces have just been found to repeat, so one of them can stand for all.
     crossing = {segments[row][: ends[row]]: row for row in np.flatnonzero(ends >= min_bytes)}
     rows = np.fromiter(crossing.values(), np.int64)
-    yield _findings(keys.take(rows), starts[rows], [None] * len(rows), list(crossing))
+    origins, leads = -(starts + ends)[rows], (ends - anchors - _LEAD_BYTES)[rows]
+    reversed_data = [data[::-1] for data in crossing]
+    yield _segments(keys.take(rows), origins, [None] * len(rows), leads, reversed_data)
 
 
 def _longest_matches(
@@ -196,9 +202,9 @@ def _longest_matches(
     return left, right
 
 
-def _findings(keys: pa.Array, starts: np.ndarray, stops: list, data: list) -> pa.RecordBatch:
-    columns = [keys, starts, pa.array(stops, pa.int64()), pa.array(data, pa.binary())]
-    return pa.record_batch(columns, names=["key", "start", "stop", "data"])
+def _segments(keys: pa.Array, *columns: Sequence) -> pa.RecordBatch:
+    arrays = map(pa.array, columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))
+    return pa.record_batch([keys, *arrays], names=["key", "start", "stop", "anchor", "data"])
 
 
 def _merged(spans: DataFrame) -> DataFrame:
