@@ -31,6 +31,7 @@ from blotter.llm.batches import as_bytes, slices
 from blotter.llm.frames import Store, attach, keyed_texts, scratch_tables
 from blotter.llm.hashing import GOLDEN, bounds_of, eight_byte_view
 from blotter.llm.suffix_sort import Strings, best_partners, multikey_quicksort
+from blotter.settings import overridden, shuffle_partitions
 
 _LEAD_BYTES = 16
 
@@ -39,6 +40,11 @@ _CLOSER = 6
 
 _WINDOWS_AT_ONCE = 1 << 15
 
+# Spark gathers sample suffixes for every task, about 10 kB at this rate. So there are no more tasks
+# than this or the session's shuffle partitions, and beyond that each takes several buckets in turn.
+_SAMPLING = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "8"}
+_MOST_TASKS = 4000
+
 # A segment's ``data`` begins at byte ``start`` of its document. The bytes from there to ``stop``
 # are known to be repeated. A pass finds such spans without data, and segments without a ``stop``
 # for the next pass. Offsets into a document that is read backwards are negative.
@@ -57,7 +63,7 @@ def dedup_passages(docs: DataFrame, min_bytes: int = 400, bucket_rows: int = 30_
         raise ValueError(f"min_bytes must be at least {_LEAD_BYTES}, and bucket_rows at least 8")
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = keyed_texts(docs).select("key", data.alias("data"))
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(docs.sparkSession) as store, overridden(docs.sparkSession, _SAMPLING):
         spans = _repeated_spans(texts, min_bytes, bucket_rows, store)
         marked = attach(texts, _merged(spans), "key")
     return marked.withColumn("spans", F.coalesce("spans", F.array())).select(
@@ -80,8 +86,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int, store: S
             cut = partial(_cut, min_bytes=min_bytes, reach=reach)
             segments, count = pending.mapInArrow(cut, schema), _count_segments(pending, cut)
             reach = max(1, reach // _CLOSER)
-        dealt = _deal(segments, math.ceil(count / bucket_rows))
-        findings = store(dealt.mapInArrow(partial(_search_bucket, min_bytes=min_bytes), schema))
+        findings = store(_search(segments, count, min_bytes, bucket_rows))
         ends = (-F.col("stop"), -F.col("start")) if backwards else ("start", "stop")
         spans.append(findings.where(F.isnotnull("stop")).select("key", *ends))
         if count <= bucket_rows:
@@ -98,12 +103,33 @@ def _count_segments(pending: DataFrame, cut: Callable) -> int:
     return pending.mapInArrow(count, "segments long").agg(F.sum("segments")).first()[0] or 0
 
 
-def _deal(segments: DataFrame, buckets: int) -> DataFrame:
-    """Give each bucket a range of suffixes, between splitters that Spark samples."""
+def _search(segments: DataFrame, count: int, min_bytes: int, bucket_rows: int) -> DataFrame:
+    """Give each bucket a range of suffixes, between splitters that Spark samples, and search it."""
+    buckets, suffix = math.ceil(count / bucket_rows), F.substr("data", F.col("anchor") + 1)
+    tasks = min(buckets, max(_MOST_TASKS, shuffle_partitions(segments.sparkSession)))
     if buckets <= 1:
-        return segments.repartition(1)
-    suffix = F.substr("data", F.col("anchor") + 1)
-    return segments.repartitionByRange(buckets, suffix, "key", "start")
+        dealt = segments.repartition(1)
+    else:
+        dealt = segments.repartitionByRange(tasks, suffix, "key", "start")
+    if in_turns := tasks < buckets:
+        dealt = dealt.sortWithinPartitions(suffix)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in _buckets(batches, bucket_rows if in_turns else math.inf):
+            yield from _search_bucket(bucket, min_bytes)
+
+    return dealt.mapInArrow(search, segments.schema)
+
+
+def _buckets(batches: Iterator[pa.RecordBatch], full_at: float) -> Iterator[pa.Table]:
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= full_at:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int, reach: int) -> Iterator[pa.RecordBatch]:
@@ -153,11 +179,8 @@ def _lowest_leads(data: bytes, reach: int) -> np.ndarray:
     return ranks.view(np.int64) & 0xFFFFFFFF
 
 
-def _search_bucket(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _search_bucket(bucket: pa.Table, min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Yield a bucket's repeated spans, and reversed, what may have twins beyond its bounds."""
-    if not (batches := list(batches)):
-        return
-    bucket = pa.Table.from_batches(batches)
     keys, segments = bucket["key"].combine_chunks(), bucket["data"].to_numpy()
     starts, stops, anchors = (bucket[name].to_numpy() for name in ("start", "stop", "anchor"))
     suffixes = Strings.of([data[anchor:] for data, anchor in zip(segments, anchors.tolist())])

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from blotter.llm.suffix_dedup import dedup_passages
 from blotter.llm.suffix_sort import Strings, multikey_quicksort
+from blotter.settings import overridden
 from tests.helpers import bag
 from tests.llm.brute_force import passage_removal
 from tests.llm.corpora import by_id, documents, prose
@@ -56,9 +57,13 @@ def test_tangled_repeats_match_brute_force(spark, min_bytes, bucket_rows):
     assert_exact(spark, texts, min_bytes, bucket_rows)
 
 
-def test_a_passage_that_fills_many_buckets_is_matched_across_their_boundaries(spark):
+@pytest.mark.parametrize("most_tasks", [2, 100])
+def test_a_passage_that_fills_many_buckets_is_matched_across_them(spark, monkeypatch, most_tasks):
+    monkeypatch.setattr("blotter.llm.suffix_dedup._MOST_TASKS", most_tasks)
     # The shared part is too short alone. It counts only where the text before it agrees as well,
     # and such twins lie far apart in suffix order.
     shared = prose(0, 100)[:380]
     texts = [prose(1 + n % 250, 9) + shared + prose(1000 + n, 70) for n in range(300)]
-    assert_exact(spark, texts, 400, bucket_rows=60)
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}
+    with overridden(spark, small_batches | {"spark.sql.shuffle.partitions": "2"}):
+        assert_exact(spark, texts, 400, bucket_rows=60)
