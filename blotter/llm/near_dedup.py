@@ -184,8 +184,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``doc_id`` and ``group`` of the documents that share a bucket with another group."""
-    grouped = attach(members, groups.toDF("doc_id", "group"), "doc_id").select(
+    """``doc_id`` and ``group`` of the documents that share a bucket with another group.
+
+    A bucket's centre does not count, since it has been compared with all members already.
+    """
+    others = members.where(F.col("doc_id") != F.col("centre"))
+    grouped = attach(others, groups.toDF("doc_id", "group"), "doc_id").select(
         "bucket", "doc_id", F.coalesce("group", "doc_id").alias("group")
     )
     mixed = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))

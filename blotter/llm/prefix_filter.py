@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.frames import Store
-from blotter.operators.joins import lookup_join
+from blotter.operators.hot_keys import HotKeys
+from blotter.operators.joins import ShuffleJoin, lookup_join
 
 # The holders of one shingle are dealt over as many join keys as it takes to have this many each.
 _HOLDERS_PER_KEY = 256
@@ -76,8 +77,10 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
         .drop("contested")
     )
     spare = F.size("ranked") - F.ceil(F.col("size") * min_percent / 100)
+    # The counts grow with the text, so they are not worth storing and measuring for a broadcast.
     return (
-        lookup_join(held, counts, ["shingle"])
+        ShuffleJoin(HotKeys.find(held, ["shingle"]))
+        .join(held, counts, ["shingle"], "inner")
         .groupBy("doc_id", "group", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
         .where(spare >= 0)
