@@ -135,7 +135,7 @@ def _links(
     candidates = store(to_centres.where(F.col("a") != F.col("b")).distinct())
     groups = connected_components(_verified(candidates, sets, similarity))
 
-    unsettled = store(attach(sets, _unsettled(members, groups), "doc_id", "inner"))
+    unsettled = store(attach(sets, _unsettled(members, candidates, groups), "doc_id", "inner"))
     further = store(pairs_across_groups(unsettled, similarity.min_percent, store))
     return groups.toDF("a", "b").union(_verified(further, unsettled, similarity))
 
@@ -183,15 +183,24 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     return pairs.where((100 + percent) * both >= percent * sizes).select("a", "b")
 
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``doc_id`` and ``group`` of the documents that share a bucket with another group.
+def _unsettled(members: DataFrame, candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group`` of all documents around the centre of a bucket with several groups.
 
-    A bucket's centre does not count, since it has been compared with all members already.
+    The centre itself does not count, since it has been compared with all members already. Going by
+    centre takes a few rows per document, where going by bucket would take one per table.
     """
-    others = members.where(F.col("doc_id") != F.col("centre"))
-    grouped = attach(others, groups.toDF("doc_id", "group"), "doc_id").select(
-        "bucket", "doc_id", F.coalesce("group", "doc_id").alias("group")
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        joined = attach(rows, groups.toDF("doc_id", "group"), "doc_id")
+        return joined.withColumn("group", F.coalesce("group", "doc_id"))
+
+    centres = (
+        grouped(members.where(F.col("doc_id") != F.col("centre")))
+        .groupBy("bucket", "centre")
+        .agg((F.min("group") < F.max("group")).alias("mixed"))
+        .where("mixed")
+        .select("centre")
+        .distinct()
     )
-    mixed = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
-    in_mixed = lookup_join(grouped, mixed.where("mixed"), ["bucket"], "left_semi")
-    return in_mixed.select("doc_id", "group").distinct()
+    around = lookup_join(candidates.toDF("doc_id", "centre"), centres, ["centre"], "left_semi")
+    return grouped(around.select("doc_id").distinct())
