@@ -1,14 +1,17 @@
 """Running array code over texts, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blotter.settings import overridden
+
 # Small enough for the arrays made from one slice to stay in the processor's cache.
 _SLICE_BYTES = 256 * 1024
 
@@ -38,6 +41,11 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, texts go to Python 4 MB at a time, which spares memory on both sides."""
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that each part holds little more than one slice of text."""
     sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()

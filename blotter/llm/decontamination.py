@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import as_bytes, map_texts
+from blotter.llm.batches import as_bytes, map_texts, small_batches
 from blotter.llm.frames import attach, document_key, keyed_texts, packed
 from blotter.llm.hashing import ALPHANUMERIC_LOWER, Ragged, hash_grams, hash_words
 from blotter.llm.sieve import sieve_of
@@ -127,11 +127,9 @@ def _hopeful_pairs(texts: DataFrame, items: DataFrame, overlap: Overlap) -> Data
         seeds = hash_grams(_words(batch), overlap.min_match)
         return [seeds.where(sieve.passes(seeds.values)).to_arrow()]
 
-    seeds = materialise(
-        map_texts(texts, sifted, "seeds array<long>").select(
-            "key", F.explode(F.array_distinct("seeds")).alias("seed")
-        )
-    )
+    seed = F.explode(F.array_distinct("seeds")).alias("seed")
+    with small_batches(texts.sparkSession):
+        seeds = materialise(map_texts(texts, sifted, "seeds array<long>").select("key", seed))
     places = F.collect_list(F.struct("item", "offset", "needed")).alias("places")
     index = _seeds_to_join(item_seeds, seeds, overlap).groupBy("seed").agg(places)
     words = F.flatten(F.transform(F.collect_set("offset"), lambda at: _spanned(at, overlap)))

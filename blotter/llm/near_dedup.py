@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import as_bytes, map_texts
+from blotter.llm.batches import as_bytes, map_texts, small_batches
 from blotter.llm.frames import Store, attach, packed, scratch_tables
 from blotter.llm.hashing import GOLDEN, SPACED_LOWER, Ragged, distinct, hash_grams, hash_words, mix
 from blotter.llm.prefix_filter import pairs_across_groups
@@ -58,7 +58,7 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     texts = docs.select("doc_id", "text")
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(docs.sparkSession) as store, small_batches(docs.sparkSession):
         sketch = "n_shingles long, fingerprint binary, halves array<long>"
         sketches = store(map_texts(texts, lambda batch: _sketch(batch, similarity), sketch))
         originals = store(

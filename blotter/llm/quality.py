@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import as_bytes, map_texts
+from blotter.llm.batches import as_bytes, map_texts, small_batches
 from blotter.llm.columns import WHITESPACE
 from blotter.llm.frames import attach, document_key, packed
 from blotter.llm.hashing import SPACED, Ragged, hash_grams, hash_words, ranges
@@ -79,7 +79,8 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select(document_key().alias("key"), "lang", "text")
     short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    rows = materialise(map_texts(texts, lambda batch: _measure(batch, vocabulary), _MEASURES))
+    with small_batches(docs.sparkSession):
+        rows = materialise(map_texts(texts, lambda batch: _measure(batch, vocabulary), _MEASURES))
     rows = rows.withColumn("base_failed", short | repetitive)
 
     peers = rows.where(~F.col("base_failed")).select("key.digest", "lang", "script", *_BANDED)
