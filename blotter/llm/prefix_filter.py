@@ -45,11 +45,13 @@ def pairs_across_groups(sets: DataFrame, min_percent: int, store: Store) -> Data
     )
     holders = hopeful.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("salts")))
     sizes = F.col("x.size") + F.col("y.size")
+    # A pair is needed only at the first shingle that it shares.
+    met_before = F.coalesce(F.col("x.previous") == F.col("y.previous"), F.lit(False))
     return (
         outsiders.alias("x")
         .join(holders.alias("y").hint("merge"), ["shingle", "salt"])
         .where((F.col("x.group") < F.col("y.group")) | (F.col("y.group") == F.col("y.main_group")))
-        .where(_may_reach(F.least("x.rest", "y.rest"), sizes, min_percent))
+        .where(_may_reach(F.least("x.rest", "y.rest"), sizes, min_percent) & ~met_before)
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
         .distinct()
     )
@@ -76,6 +78,11 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
         .where("contested")
         .drop("contested")
     )
+
+    def entry(shingle: Column, rank: Column) -> Column:
+        previous = F.get("ranked", rank - 1)["shingle"]
+        return F.struct(shingle.alias("shingle"), rank.alias("rank"), previous.alias("previous"))
+
     spare = F.size("ranked") - F.ceil(F.col("size") * min_percent / 100)
     # The counts grow with the text, so they are not worth storing and measuring for a broadcast.
     return (
@@ -85,7 +92,7 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"))
         .where(spare >= 0)
         .withColumn("contested", F.size("ranked").cast("long"))
-        .select("*", F.posexplode(F.slice("ranked.shingle", 1, spare + 1)).alias("rank", "shingle"))
+        .select("*", F.inline(F.transform(F.slice("ranked.shingle", 1, spare + 1), entry)))
         .withColumn("rest", F.col("contested") - F.col("rank"))
-        .select("shingle", "doc_id", "group", "size", "rest")
+        .select("shingle", "previous", "doc_id", "group", "size", "rest")
     )
