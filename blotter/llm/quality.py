@@ -26,11 +26,11 @@ _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 3
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_BANDED = ("chars_per_token", "fallback_share", "variety")
+_BANDED = ("chars_per_token", "fallback_share", "variety", "collision_entropy")
 _MEASURES = (
     "n_words long, n_repeat_words long, word_chars long, n_symbols long, n_dup_lines long, "
     "script string, n_tokens long, chars_per_token double, fallback_share double, "
-    "entropy double, variety double"
+    "entropy double, variety double, collision_entropy double"
 )
 
 
@@ -39,9 +39,12 @@ class QualityRules:
     """The base limits, and the bands around the medians of a document's peers.
 
     ``chars_per_token`` and ``min_variety`` are multiples of the median, and ``fallback_margin`` is
-    added to it. Peers are the distinct documents of the same language and script that pass the base
-    limits. With fewer than ``min_peers``, those of the same script serve. If these are too few as
-    well, nothing is known to be unusual, and only the base limits apply.
+    added to it. The collision entropy may lie ``collision_margin`` bits below it: at one bit, a
+    text's tokens repeat twice as often as is usual.
+
+    Peers are the distinct documents of the same language and script that pass the base limits. With
+    fewer than ``min_peers``, those of the same script serve. If these are too few as well, nothing
+    is known to be unusual, and only the base limits apply.
     """
 
     min_words: int = 50
@@ -49,6 +52,7 @@ class QualityRules:
     chars_per_token: tuple[float, float] = (0.8, 1.6)
     fallback_margin: float = 0.2
     min_variety: float = 0.86
+    collision_margin: float = 1.0
     min_peers: int = 20
     vocabulary_file: str | None = None
 
@@ -106,10 +110,12 @@ def _band_left(usual: Column, rules: QualityRules) -> Column:
     """The name of the first measure that lies outside its band, or null."""
     low, high = (usual["chars_per_token"] * factor for factor in rules.chars_per_token)
     most_fallback = usual["fallback_share"] + rules.fallback_margin
+    least_bits = usual["collision_entropy"] - rules.collision_margin
     return (
         F.when(F.col("fallback_share") > most_fallback, "byte_fallback")
         .when(~F.col("chars_per_token").between(low, high), "chars_per_token")
         .when(F.col("variety") < usual["variety"] * rules.min_variety, "token_entropy")
+        .when(F.col("collision_entropy") < least_bits, "collision_entropy")
     )
 
 

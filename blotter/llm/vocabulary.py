@@ -28,13 +28,19 @@ _SETTLED_TOKENS = 256
 
 
 class Fertility(NamedTuple):
-    """``entropy`` is in bits; ``variety`` is its share of what the text's length allows."""
+    """``entropy`` is in bits; ``variety`` is its share of what the text's length allows.
+
+    Tokens at two different places are equal with a chance of 2 to the minus ``collision_entropy``.
+    That hardly depends on the text's length, and falls sharply if one token, such as the separator
+    of a list, crowds out the others.
+    """
 
     n_tokens: int
     chars_per_token: float | None = None
     fallback_share: float | None = None
     entropy: float | None = None
     variety: float | None = None
+    collision_entropy: float | None = None
 
 
 class _Encoder(NamedTuple):
@@ -64,6 +70,7 @@ class Vocabulary:
             float(counts[self._encoder.is_fallback[kinds]].sum() / len(tokens)),
             entropy,
             entropy / math.log2(min(max(len(tokens), 2), _SETTLED_TOKENS)),
+            _collision_entropy(counts),
         )
 
     @cached_property
@@ -84,6 +91,12 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(file.suffix, file.read_bytes())
 
 
+def _collision_entropy(counts: np.ndarray) -> float:
+    """Rényi's entropy of order two. A text without equal tokens counts as having one such pair."""
+    equal_pairs = int((counts * (counts - 1) // 2).sum())
+    return math.log2(max(math.comb(int(counts.sum()), 2), 1) / max(equal_pairs, 1))
+
+
 def _byte_pairs(content: bytes) -> _Encoder:
     entries = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}

@@ -1,5 +1,7 @@
 """Quality rules. The junk and the broken encoding are made up for the tests."""
 
+import itertools
+import math
 import os
 import random
 from pathlib import Path
@@ -46,20 +48,29 @@ def test_the_bands_agree_with_the_sample_labels(spark, sample_corpus):
     verdicts = judged.selectExpr("quality", "int(kept) AS kept")
     kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99
-    assert kept[0] < 0.35
+    assert kept[0] < 0.05
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"])
 def test_both_kinds_of_vocabulary_measure_fertility(name):
     vocabulary = read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"]) / name))
     plain = vocabulary.measure("the house is old")
-    assert plain == (4, 4.0, 0.0, 2.0, 1.0)
+    assert plain == (4, 4.0, 0.0, 2.0, 1.0, math.log2(6))
     assert vocabulary.measure("\U0001f701\U0001f702" * 20).fallback_share > 0.9
     assert vocabulary.measure("").n_tokens == 0
     assert vocabulary.measure("the" + " the" * 50_000).n_tokens == pytest.approx(50_000, rel=0.001)
     assert vocabulary.measure("x" * 1_000_000).variety < 0.1
 
 
+def test_the_collision_entropy_is_that_of_all_pairs_of_tokens():
+    words = random.Random(0).choices([" the", " house", " is", " old"], [8, 4, 2, 1], k=200)
+    equal = [first == second for first, second in itertools.combinations(words, 2)]
+    measure = read_vocabulary().measure
+    expected = pytest.approx(math.log2(len(equal) / sum(equal)))
+    assert measure("".join(words)).collision_entropy == expected
+    assert measure("a").collision_entropy == measure(" the" * 9).collision_entropy == 0
+
+
 def test_an_unknown_kind_of_vocabulary_is_refused():
     with pytest.raises(ValueError, match="is not one of"):
         read_vocabulary("words.txt")
