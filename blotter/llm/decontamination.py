@@ -2,12 +2,12 @@
 
 A *seed* is a run of ``min_match`` words. Documents and items are joined on their seeds, behind a
 Bloom filter of fixed size. Tiles consist of shared seeds, so those bound a pair's coverage from
-above, and only pairs that may reach the threshold are tiled.
+above, and only pairs that may reach the threshold are tiled. The seeds' positions are all that
+tiling needs of a document, so its text is read once and never joined to an item.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from blotter.llm.batches import as_bytes, map_texts, small_batches
 from blotter.llm.frames import attach, document_key, keyed_texts, packed
 from blotter.llm.hashing import ALPHANUMERIC_LOWER, Ragged, hash_grams, hash_words
 from blotter.llm.sieve import sieve_of
-from blotter.llm.tiling import greedy_tiles
+from blotter.llm.tiling import tiles_from_seeds
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialise
 
@@ -49,8 +49,9 @@ def find_contamination(
     clean document, such as one without text, has a coverage of 0 and no tiles. ASCII case and
     punctuation are ignored. An item that is null or shorter than ``min_match`` matches nothing.
     """
-    texts = keyed_texts(docs)
-    return attach(texts.select("key"), _best_items(texts, benchmark, overlap), "key").select(
+    items = _items(benchmark, overlap)
+    traces = _traces(docs, items, overlap)
+    return attach(traces.select("key"), _best_items(traces, items, overlap), "key").select(
         "key.doc_id",
         F.col("coverage").isNotNull().alias("contaminated"),
         F.zeroifnull("coverage").alias("coverage"),
@@ -63,15 +64,15 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows of ``docs`` that ``find_contamination`` finds clean."""
-    contaminated = _best_items(keyed_texts(docs), benchmark, overlap).select("key")
+    items = _items(benchmark, overlap)
+    contaminated = _best_items(_traces(docs, items, overlap), items, overlap).select("key")
     return attach(packed(docs, document_key()), contaminated, "key", "left_anti").select("row.*")
 
 
-def _best_items(texts: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+def _best_items(traces: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """``key``, ``item_id``, ``coverage`` and ``tiles`` of the contaminated documents."""
-    items = materialise(_items(benchmark, overlap))
-    pairs = lookup_join(_hopeful_pairs(texts, items, overlap), items.drop("seeds"), ["item"])
-    tiled = _tiled(attach(texts, pairs, "key", "inner"), overlap)
+    hits = _shared_seeds(_hopeful_pairs(traces, items, overlap), traces, items)
+    tiled = _tiled(lookup_join(hits, items.drop("seeds"), ["item"]), overlap)
 
     lengths = F.col("tiles.length")
     covered = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, each: total + each)
@@ -96,40 +97,63 @@ def _words(batch: pa.Array) -> Ragged:
 
 
 def _tiled(pairs: DataFrame, overlap: Overlap) -> DataFrame:
-    """Replace each pair's ``text`` and item ``words`` by their ``tiles``."""
+    """Replace each pair's ``hits`` and the item's ``wording`` by their ``tiles``."""
 
-    def tile(batch: pa.Array, items: pa.Array) -> list:
-        hashes = (item.values.to_numpy().view(np.uint64) for item in items)
-        return [[greedy_tiles(*pair, overlap.min_match) for pair in zip(_words(batch), hashes)]]
+    def tile(wordings: pa.Array, hits: pa.Array) -> list:
+        places = ([field.to_numpy() for field in own.values.flatten()] for own in hits)
+        each = zip(places, _words(wordings))
+        return [[tiles_from_seeds(*own, item, overlap.min_match) for own, item in each]]
 
-    return map_texts(pairs, tile, _TILES, reads=("text", "words"))
+    return map_texts(pairs, tile, _TILES, reads=("wording", "hits"))
 
 
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each distinct text as an ``item``, with its ``words`` and ``seeds`` as hashes."""
+    """Each distinct ``wording`` as an ``item``, with its ``n_words`` and its ``seeds``."""
 
     def hashed(batch: pa.Array) -> list:
         words = _words(batch)
-        return [words.counts, words.to_arrow(), hash_grams(words, overlap.min_match).to_arrow()]
+        return [words.counts, hash_grams(words, overlap.min_match).to_arrow()]
 
     texts = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    columns = "n_words long, words array<long>, seeds array<long>"
-    return map_texts(texts.withColumn("item", F.xxhash64("text")), hashed, columns)
+    named = texts.withColumns({"item": F.xxhash64("text"), "wording": F.col("text")})
+    return materialise(map_texts(named, hashed, "n_words long, seeds array<long>"))
 
 
-def _hopeful_pairs(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """The pairs of ``key`` and ``item`` whose shared seeds may cover enough of the item."""
-    needed = F.least(_required(overlap), F.lit(overlap.long_match)).cast("int").alias("needed")
-    item_seeds = items.select("item", needed, F.posexplode("seeds").alias("offset", "seed"))
-    sieve = sieve_of(item_seeds, "seed")
+def _traces(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each document's ``key``, the ``seeds`` that some item may have, and their ``positions``."""
+    sieve = sieve_of(items.select(F.explode("seeds").alias("seed")), "seed")
 
     def sifted(batch: pa.Array) -> list:
         seeds = hash_grams(_words(batch), overlap.min_match)
-        return [seeds.where(sieve.passes(seeds.values)).to_arrow()]
+        passing = sieve.passes(seeds.values)
+        return [seeds.where(passing).to_arrow(), seeds.positions(passing).to_arrow()]
+
+    columns = "seeds array<long>, positions array<long>"
+    with small_batches(docs.sparkSession):
+        return materialise(map_texts(keyed_texts(docs), sifted, columns))
 
-    seed = F.explode(F.array_distinct("seeds")).alias("seed")
-    with small_batches(texts.sparkSession):
-        seeds = materialise(map_texts(texts, sifted, "seeds array<long>").select("key", seed))
+
+def _shared_seeds(pairs: DataFrame, traces: DataFrame, items: DataFrame) -> DataFrame:
+    """Each pair's ``hits``: every position of a shared seed, with one offset of it in the item."""
+    wanted = (
+        lookup_join(pairs, items.select("item", "seeds"), ["item"])
+        .select("key", "item", F.posexplode("seeds").alias("offset", "seed"))
+        .groupBy("key", "item", "seed")
+        .agg(F.min("offset").alias("offset"))
+    )
+    return (
+        traces.select("key", F.inline(F.arrays_zip("seeds", "positions")).alias("seed", "position"))
+        .join(wanted.hint("merge"), ["key", "seed"])
+        .groupBy("key", "item")
+        .agg(F.collect_set(F.struct("position", "offset")).alias("hits"))
+    )
+
+
+def _hopeful_pairs(traces: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """The pairs of ``key`` and ``item`` whose shared seeds may cover enough of the item."""
+    needed = F.least(_required(overlap), F.lit(overlap.long_match)).cast("int").alias("needed")
+    item_seeds = items.select("item", needed, F.posexplode("seeds").alias("offset", "seed"))
+    seeds = traces.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
     places = F.collect_list(F.struct("item", "offset", "needed")).alias("places")
     index = _seeds_to_join(item_seeds, seeds, overlap).groupBy("seed").agg(places)
     words = F.flatten(F.transform(F.collect_set("offset"), lambda at: _spanned(at, overlap)))

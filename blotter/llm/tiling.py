@@ -61,6 +61,22 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, min_match: int) -> list[Til
     return tiles
 
 
+def tiles_from_seeds(
+    positions: np.ndarray, offsets: np.ndarray, item: np.ndarray, min_match: int
+) -> list[Tile]:
+    """Tile a text of which only the runs of ``min_match`` tokens shared with ``item`` are known.
+
+    The run at each of ``positions`` equals the item's at the corresponding offset. Whatever lies
+    between the runs can be in no tile, and shrinks to one token of 0, which the item must not have.
+    """
+    places = np.unique(positions[:, None] + np.arange(min_match + 1))
+    text = np.zeros(len(places), item.dtype)
+    for step in range(min_match):
+        text[np.searchsorted(places, positions + step)] = item[offsets + step]
+    tiles = greedy_tiles(text, item, min_match)
+    return [tile._replace(start=int(places[tile.start])) for tile in tiles]
+
+
 def _matches(text: _Side, item: _Side, length: int) -> Iterator[Tile]:
     """Yield matches of this length, each still free when its turn comes."""
     starts = defaultdict(deque)

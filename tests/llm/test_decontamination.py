@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from blotter.llm.decontamination import Overlap, find_contamination
-from blotter.llm.tiling import greedy_tiles
+from blotter.llm.tiling import greedy_tiles, tiles_from_seeds
 from tests.helpers import frame
 from tests.llm import brute_force
 from tests.llm.corpora import TABLE_COLUMNS, by_id, documents, prose
@@ -28,6 +28,17 @@ def test_tiling_matches_brute_force(text, item, min_match):
     assert tiles == brute_force.greedy_tiles(text, item, min_match)
 
 
+@given(TOKENS, TOKENS, st.integers(1, 4))
+def test_the_shared_seeds_give_the_same_tiles_as_the_whole_text(text, item, size):
+    def runs(tokens):
+        return [tuple(tokens[start : start + size]) for start in range(len(tokens) - size + 1)]
+
+    hits = [(at, runs(item).index(run)) for at, run in enumerate(runs(text)) if run in runs(item)]
+    positions, offsets = np.array(hits, np.int64).reshape(-1, 2).T
+    tiles = tiles_from_seeds(positions, offsets, np.array(item, np.uint64) + 1, size)
+    assert tiles == brute_force.greedy_tiles(text, item, size)
+
+
 def test_reordered_and_partial_copies_are_caught_and_chance_phrases_are_not(spark):
     words = prose(1, 40).split()
     pieces = [" ".join(words[start : start + 5]) for start in range(0, 40, 5)]
