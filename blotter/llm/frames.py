@@ -8,26 +8,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import total_bytes
-from blotter.scratch import materialise_measured, temporary_folder
+from blotter.scratch import materialise_measured, new_folder, temporary_folder
 from blotter.settings import BROADCAST_BYTES, setting
 
 Store = Callable[[DataFrame], DataFrame]
 
 
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into Parquet files that are by default in the shared folder.
+
+    Unlike a checkpoint, they are compressed and can be read column by column.
+    """
+    path = path or new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Yield a function that computes rows once, into Parquet files in the shared folder.
+    """Yield a function like ``stored``, whose tables are removed at the end of the block.
 
     The tables outlive any executor but not the block, so results must be materialised within it.
     """
     with temporary_folder(spark) as folder:
-
-        def store(rows: DataFrame) -> DataFrame:
-            path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
-
-        yield store
+        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def document_key() -> Column:

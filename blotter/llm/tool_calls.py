@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import map_texts
 from blotter.llm.chat_steps import STEP, TAGS, steps_of
+from blotter.llm.frames import stored
 from blotter.llm.json_schema import Schema, require_supported
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialise
@@ -46,8 +47,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         require_supported(schema)
     messages = messages.select("conv_id", "turn", "role", "text")
     uses_tools = F.coalesce(F.col("text").rlike(f"<({'|'.join(TAGS.values())})>"), F.lit(False))
-    steps = _steps(messages.where(uses_tools), tools)
-    steps = materialise(steps.withColumn("key", _key("call_id")))
+    steps = stored(_steps(messages.where(uses_tools), tools)).withColumn("key", _key("call_id"))
 
     is_call, is_result = (F.col("kind") == kind for kind in ("call", "result"))
     is_first = _place() == F.when(is_call, F.col("call.place")).otherwise(F.col("result"))
