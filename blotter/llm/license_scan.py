@@ -5,6 +5,9 @@ hit votes for a diagonal: its place in the document minus that in the template.
 all its votes on one diagonal, and an added or missing word moves the rest to a neighbouring one.
 Neighbouring diagonals are merged, and spans with enough votes are verified word by word.
 A Bloom filter spares the join the runs that no template has, and loses none.
+
+Texts are read once and never shuffled. Spans are verified on a document's *skeleton*, which has a
+byte or two per word and tells apart only the words that templates use.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -17,12 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import as_bytes, map_texts
-from blotter.llm.frames import attach, keyed_texts
+from blotter.llm.frames import attach, keyed_texts, stored
 from blotter.llm.hashing import ALPHANUMERIC_LOWER, Ragged, hash_grams, hash_words, ranges
 from blotter.llm.license_notices import PHRASES, TEMPLATES, Template
 from blotter.llm.sieve import Sieve, sieve_of
 from blotter.operators.joins import lookup_join
-from blotter.scratch import materialise
 
 _NOTICES = "notices array<struct<label: string, start: long, stop: long, score: double>>"
 
@@ -49,6 +51,26 @@ class LicenseSearch:
     min_score: float = 0.8
 
 
+class _Lexicon:
+    """The hashes of the templates' words, numbered from 1. All other words have the number 0."""
+
+    def __init__(self, templates: Sequence[Template]):
+        words = _words_of([f"{template.name} {template.text}" for template in templates])
+        self._hashes = np.unique(np.insert(words.values, 0, 0))
+        self._type = np.min_scalar_type(len(self._hashes))
+
+    def skeletons(self, words: Ragged, wanted: np.ndarray) -> list[bytes | None]:
+        """The numbers of the words of each ``wanted`` text."""
+        numbers = np.searchsorted(self._hashes, words.values, "right") - 1
+        numbers[self._hashes[numbers] != words.values] = 0
+        texts = Ragged(numbers.astype(self._type), words.bounds)
+        return [own.tobytes() if is_wanted else None for own, is_wanted in zip(texts, wanted)]
+
+    def words(self, skeleton: bytes) -> np.ndarray:
+        """The hashes that a skeleton stands for."""
+        return self._hashes[np.frombuffer(skeleton, self._type)]
+
+
 def scan_licenses(docs: DataFrame, search: LicenseSearch = LicenseSearch()) -> DataFrame:
     """Label each document. Words lie between ASCII characters other than letters and digits.
 
@@ -60,17 +82,17 @@ def scan_licenses(docs: DataFrame, search: LicenseSearch = LicenseSearch()) -> D
     wordings = _words_of([template.text for template in search.templates])
     if (wordings.counts < search.gram_words).any():
         raise ValueError(f"Every template needs at least {search.gram_words} words")
-    texts, template_grams = keyed_texts(docs), _template_grams(docs.sparkSession, wordings, search)
-    scanned = materialise(_scanned(texts, sieve_of(template_grams, "gram"), search))
-    suspects = attach(texts, _voted_spans(scanned, template_grams, search), "key", "inner")
-    verified = _verified(suspects, wordings, search).distinct()
+    template_grams = _template_grams(docs.sparkSession, wordings, search)
+    scanned = stored(_scanned(keyed_texts(docs), sieve_of(template_grams, "gram"), search))
+    spans = _voted_spans(scanned, template_grams, search)
+    verified = _verified(attach(scanned.drop("gram", "position"), spans, "key"), wordings, search)
 
     places = [F.col(f"phrase_{index}") for index in range(len(search.phrases))]
     starts = F.concat(F.array().cast("array<long>"), *places)
     found = (F.when(F.size(at) > 0, label) for at, label in zip(places, search.phrases.values()))
     base_labels = F.array(*found).cast("array<string>")
-    notices = F.coalesce("notices", F.array())
-    return attach(scanned, verified, "key").select(
+    notices = F.col("notices")
+    return verified.select(
         "key.doc_id",
         "n_words",
         F.size(starts).cast("long").alias("n_base"),
@@ -112,7 +134,8 @@ def _template_grams(spark: SparkSession, wordings: Ragged, search: LicenseSearch
 
 
 def _scanned(texts: DataFrame, sieve: Sieve, search: LicenseSearch) -> DataFrame:
-    """Per document: its word count, the grams that a template may have, and the phrases' places."""
+    """Per document: word count, skeleton, grams that a template may have, and phrases' places."""
+    lexicon = _Lexicon(search.templates)
     phrases = [_words_of([phrase]) for phrase in search.phrases]
     wanted = [(len(words.values), hash_grams(words, len(words.values))[0]) for words in phrases]
 
@@ -122,11 +145,13 @@ def _scanned(texts: DataFrame, sieve: Sieve, search: LicenseSearch) -> DataFrame
         places = [grams[size].positions(grams[size].values == value) for size, value in wanted]
         own = grams[search.gram_words]
         passing = sieve.passes(own.values)
-        lists = (own.where(passing), own.positions(passing), *places)
-        return [words.counts, *(each.to_arrow() for each in lists)]
+        hits = own.where(passing)
+        lists = (each.to_arrow() for each in (hits, own.positions(passing), *places))
+        return [words.counts, lexicon.skeletons(words, hits.counts > 0), *lists]
 
     lists = ("gram", "position", *(f"phrase_{index}" for index in range(len(phrases))))
-    return map_texts(texts, scan, "n_words long" + "".join(f", {n} array<long>" for n in lists))
+    columns = ("n_words long", "skeleton binary", *(f"{name} array<long>" for name in lists))
+    return map_texts(texts, scan, ", ".join(columns))
 
 
 def _voted_spans(scanned: DataFrame, template_grams: DataFrame, search: LicenseSearch) -> DataFrame:
@@ -156,9 +181,10 @@ def _voted_spans(scanned: DataFrame, template_grams: DataFrame, search: LicenseS
     )
 
 
-def _verified(suspects: DataFrame, wordings: Ragged, search: LicenseSearch) -> DataFrame:
+def _verified(voted: DataFrame, wordings: Ragged, search: LicenseSearch) -> DataFrame:
     """Align each span with its template. Of overlapping notices of one label, the best stays."""
     names = _words_of([template.name for template in search.templates])
+    lexicon = _Lexicon(search.templates)
 
     def notice(words: np.ndarray, template: int, start: int, stop: int) -> _Notice | None:
         span, wording = words[start:stop], wordings[template]
@@ -173,15 +199,18 @@ def _verified(suspects: DataFrame, wordings: Ragged, search: LicenseSearch) -> D
         label = search.templates[template].label
         return _Notice(label, start + end - length, start + end, 1 - edits / len(wording))
 
-    def verify(batch: pa.Array, spans: pa.Array) -> list:
-        words = hash_words(as_bytes(batch), ALPHANUMERIC_LOWER)
-        found = (
-            filter(None, (notice(words[text], **span) for span in own))
-            for text, own in enumerate(spans.to_pylist())
-        )
-        return [list(map(_without_overlaps, found))]
-
-    return map_texts(suspects, verify, _NOTICES, reads=("text", "spans"))
+    def notices(skeleton: bytes | None, spans: list[dict] | None) -> list[_Notice]:
+        if not spans:
+            return []
+        words = lexicon.words(skeleton)
+        return _without_overlaps(filter(None, (notice(words, **span) for span in spans)))
+
+    return map_texts(
+        voted.withColumn("skeleton", F.when(F.isnotnull("spans"), F.col("skeleton"))),
+        lambda skeletons, spans: [list(map(notices, skeletons.to_pylist(), spans.to_pylist()))],
+        _NOTICES,
+        reads=("skeleton", "spans"),
+    )
 
 
 def _best_ending(wording: np.ndarray, span: np.ndarray) -> tuple[int, int]:
