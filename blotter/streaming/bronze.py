@@ -71,9 +71,8 @@ def ingest_without_resent_rows(
         if bronze.head():
             seen = digests_near(bronze.read(), identified)
             new_rows = new_rows.join(seen.hint("merge"), _DIGEST, "left_anti")
-        anonymous = batch.where(F.isnull("crime_id"))
-        new_rows = gather(new_rows, bronze.partition_by)
-        append_compacting(bronze, anonymous.unionByName(new_rows, allowMissingColumns=True), label)
+        passing = batch.where(F.isnull("crime_id")).unionByName(new_rows, allowMissingColumns=True)
+        append_compacting(bronze, gather(passing, bronze.partition_by, batch.count()), label)
 
     rows = stream.select(*STREET_FIELDS, month_label("month").alias("offence_date"))
     return for_each_batch(rows, append_new_rows, checkpoint, interval)

@@ -50,24 +50,28 @@ def merge_latest(silver: VersionedTable, batch: DataFrame, label: str | None = N
     """
     if done := silver.find(label):
         return done
+    batch_size = batch.count()
     if (base := silver.head()) is None:
         latest = latest_per_key(batch, "crime_id", ARRIVAL_ORDER)
-        return silver.create(gather(latest, silver.partition_by), label)
+        return silver.create(gather(latest, silver.partition_by, batch_size), label)
 
     stored = silver.read(base.version)
     partition = F.col(silver.partition_by) if silver.partition_by else F.lit(None).cast("string")
     winners, found = materialise_measured(
-        _winning_rows(stored, base.table_rows, batch, partition),
+        _winning_rows(stored, base.table_rows, batch, batch_size, partition),
+        rows=F.count("*"),
         updates=F.count("replaces"),
         touched=F.collect_set(F.when(F.isnotnull("replaces"), F.struct("partition"))),
     )
     touched = [value for (value,) in found["touched"]]
     rewritten = stored.where(is_among(partition, touched))
-    rows = _with_winners(rewritten, winners, found["updates"], silver.partition_by)
+    rows = _with_winners(rewritten, winners, found["rows"], found["updates"], silver.partition_by)
     return silver.publish(silver.stage(rows, "UPSERT", label, base, replacing=touched))
 
 
-def _winning_rows(stored: DataFrame, size: int, batch: DataFrame, partition: Column) -> DataFrame:
+def _winning_rows(
+    stored: DataFrame, size: int, batch: DataFrame, batch_size: int, partition: Column
+) -> DataFrame:
     """The batch's new and newer rows, with the record that each ``replaces`` in a ``partition``."""
     # The closing mark keeps an id made of digits apart from a record number.
     identity = F.coalesce(F.concat("crime_id", F.lit("#")), F.col("record_id").cast("string"))
@@ -77,16 +81,16 @@ def _winning_rows(stored: DataFrame, size: int, batch: DataFrame, partition: Col
     return (
         latest_per_key(batch, "crime_id", ARRIVAL_ORDER)
         .withColumn("id", identity)
-        .join(narrow_to_keys(keys, size, wanted, batch.count()).hint("merge"), "id", "left")
+        .join(narrow_to_keys(keys, size, wanted, batch_size).hint("merge"), "id", "left")
         .where(F.isnull("old") | arrived_after(F.struct(*ARRIVAL_ORDER), F.col("old")))
         .select(*batch.columns, F.col("old.record_id").alias("replaces"), "old.partition")
     )
 
 
 def _with_winners(
-    stored: DataFrame, winners: DataFrame, updates: int, partition_by: str | None
+    stored: DataFrame, winners: DataFrame, size: int, updates: int, partition_by: str | None
 ) -> DataFrame:
-    """The stored rows that stay and the winning rows, each with its ``ACTION`` and ``BEFORE``."""
+    """The stored rows that stay and the ``size`` winners, with their ``ACTION`` and ``BEFORE``."""
     replaced = winners.select(F.col("replaces").alias("record_id")).dropna()
     few = fits_in_memory(stored.sparkSession, updates)
     replaced = replaced.hint("broadcast" if few else "merge")
@@ -94,7 +98,7 @@ def _with_winners(
     old_rows = beaten.select("record_id", F.struct(*stored.columns)).toDF("replaces", BEFORE)
     updated, inserted = winners.join(old_rows, "replaces"), winners.where(F.isnull("replaces"))
     changed = stack(ACTION, {UPDATED: updated, INSERTED: inserted})
-    rows = gather(changed, partition_by).unionByName(
+    rows = gather(changed, partition_by, size).unionByName(
         kept.withColumn(ACTION, F.lit(KEPT)), allowMissingColumns=True
     )
     return rows.select(*stored.columns, ACTION, BEFORE)

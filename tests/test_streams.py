@@ -27,7 +27,7 @@ from blotter.street import ARRIVAL_ORDER
 from blotter.street import OPEN_OUTCOME as OPEN
 from tests.conftest import JOIN_ROUTES
 from tests.deliveries import JUNE, MAY, forget_last_batch, land
-from tests.helpers import bag, frame, plan_of, run_sql
+from tests.helpers import NO_COALESCING, bag, frame, plan_of, run_sql
 
 # Batches of (crime id, outcome, day of landing). "late" is closed before its opening is read.
 BATCHES = [
@@ -220,6 +220,20 @@ def test_a_last_batch_of_dropped_rows_changes_no_live_table(warehouse, tmp_path,
     assert bag(table.read(0)) == bag(table.read(1)) != bag([])
 
 
+@pytest.mark.parametrize("name", ["street_without_copies", "live_crime_silver"])
+def test_a_small_batch_writes_one_file_per_month(spark, warehouse, tmp_path, name):
+    live, folder = LIVE_TABLES[name], tmp_path / "feed"
+    folder.mkdir()
+    batches = [[(crime_id, OPEN, 1) for crime_id in (*ids, None)] for ids in ("abcdef", "ghijkl")]
+    for number in range(2):
+        pq.write_table(feed_rows(number, batches), folder / f"{number}.parquet")
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+    with overridden(spark, NO_COALESCING):
+        live.start(reader.parquet(str(folder)), warehouse).awaitTermination()
+    rows = live.open(warehouse).read()
+    assert (rows.count(), len(rows.inputFiles())) == (14, 2)
+
+
 def test_a_live_report_counts_a_repeated_batch_once(play, warehouse):
     table = warehouse.table("gold", "borough_months")
     play(reports.publish_borough_months, table)
