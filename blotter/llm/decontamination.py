@@ -22,6 +22,9 @@ from blotter.scratch import materialise
 
 _TILES = "tiles array<struct<start: long, item_start: long, length: long>>"
 
+# A seed's places in the items are dealt over as many rows as it takes to have about this many each.
+_PLACES_PER_ROW = 256
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -154,12 +157,9 @@ def _hopeful_pairs(traces: DataFrame, items: DataFrame, overlap: Overlap) -> Dat
     needed = F.least(_required(overlap), F.lit(overlap.long_match)).cast("int").alias("needed")
     item_seeds = items.select("item", needed, F.posexplode("seeds").alias("offset", "seed"))
     seeds = traces.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
-    places = F.collect_list(F.struct("item", "offset", "needed")).alias("places")
-    index = _seeds_to_join(item_seeds, seeds, overlap).groupBy("seed").agg(places)
     words = F.flatten(F.transform(F.collect_set("offset"), lambda at: _spanned(at, overlap)))
     return (
-        lookup_join(seeds, index, ["seed"])
-        .select("key", F.inline("places"))
+        _places_in_items(seeds, materialise(_seeds_to_join(item_seeds, seeds, overlap)))
         .groupBy("key", "item", "needed")
         .agg(F.size(F.array_distinct(words)).alias("covered"))
         .where(F.col("covered") >= F.col("needed"))
@@ -167,6 +167,19 @@ def _hopeful_pairs(traces: DataFrame, items: DataFrame, overlap: Overlap) -> Dat
     )
 
 
+def _places_in_items(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Join on the seed, which may be hot in the documents, in the items or in both."""
+    parts = F.ceil(F.col("items") / _PLACES_PER_ROW)
+    part = F.pmod(F.xxhash64("item", "offset"), parts).alias("part")
+    places = F.collect_list(F.struct("item", "offset", "needed")).alias("places")
+    index = item_seeds.groupBy("seed", part).agg(places)
+    parts_of_seed = item_seeds.select("seed", parts.alias("parts")).distinct()
+    asking = lookup_join(doc_seeds, parts_of_seed, ["seed"]).select(
+        "key", "seed", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    )
+    return lookup_join(asking, index, ["seed", "part"]).select("key", F.inline("places"))
+
+
 def _spanned(offset: Column, overlap: Overlap) -> Column:
     return F.sequence(offset, offset + overlap.min_match - 1)
 
@@ -175,11 +188,12 @@ def _seeds_to_join(item_seeds: DataFrame, doc_seeds: DataFrame, overlap: Overlap
     """Drop each item's commonest seeds, such as a stock question, as far as they cannot suffice.
 
     Every document is then taken to have them, which lowers the words ``needed`` from the others.
+    ``items`` counts a seed's places in all items.
     """
     in_items = item_seeds.groupBy("seed").agg(F.count("*").alias("items"))
     loads = doc_seeds.groupBy("seed").count().join(in_items, "seed")
     pairs = (F.col("count") * F.col("items")).alias("pairs")
-    shared = lookup_join(item_seeds, loads.select("seed", pairs), ["seed"])
+    shared = lookup_join(item_seeds, loads.select("seed", "items", pairs), ["seed"])
     limit = F.greatest(F.element_at("loads", F.col("needed")), F.lit(overlap.common_seed_pairs))
     assumed = F.size(F.filter("loads", lambda load: load > F.col("limit")))
     limits = (

@@ -74,3 +74,11 @@ def test_leaving_common_seeds_out_of_the_join_loses_nothing(spark, common_seed_p
     expected = [share if share >= 0.5 else 0 for share in best]
     assert 5 < expected.count(0) < 55
     assert [row.coverage for row in contamination(spark, texts, items, overlap)] == expected
+
+
+def test_a_passage_that_hundreds_of_items_share_finds_the_best_of_them(spark, as_if_skewed):
+    passage = prose(1, 14)
+    items = [f"{passage} {prose(seed, 5 if seed == 777 else 20)}" for seed in range(100, 1000)]
+    texts = [f"{prose(2, 50)} {passage}", items[5], prose(3, 50)]
+    found = contamination(spark, texts, items)
+    assert [(row.item_id, row.coverage) for row in found] == [(677, 14 / 19), (5, 1), (None, 0)]
