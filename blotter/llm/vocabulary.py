@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import sentencepiece
 import tiktoken
+import tokenizers
 
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -50,7 +51,7 @@ class _Encoder(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a ``.tiktoken`` rank file or of a SentencePiece ``.model``."""
+    """A ``.tiktoken`` rank file, a SentencePiece ``.model`` or a ``tokenizers`` ``.json``."""
 
     suffix: str
     content: bytes
@@ -114,4 +115,19 @@ def _sentence_pieces(content: bytes) -> _Encoder:
     return _Encoder(lambda text: np.array(model.encode(text), np.uint32), np.array(is_fallback))
 
 
-_LOADERS = {".tiktoken": _byte_pairs, ".model": _sentence_pieces}
+def _described_in_json(content: bytes) -> _Encoder:
+    model = tokenizers.Tokenizer.from_buffer(content)
+    # A file may ask for inputs of one length, which would hide most of a long text.
+    model.no_truncation()
+    model.no_padding()
+    model.encode_special_tokens = True
+    spelled = (model.decode([token]) for token in range(model.get_vocab_size()))
+    is_fallback = np.array(["\N{REPLACEMENT CHARACTER}" in each for each in spelled])
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(model.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return _Encoder(encode, is_fallback)
+
+
+_LOADERS = {".tiktoken": _byte_pairs, ".model": _sentence_pieces, ".json": _described_in_json}

@@ -19,6 +19,10 @@ def cyrillic(seed):
     return prose(seed, 200).translate(str.maketrans("bdklmnrstaeiou", "бдклмнрстаеиоу"))
 
 
+def public_vocabulary(name):
+    return read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"]) / name))
+
+
 def test_each_kind_of_junk_is_rejected_for_its_reason(spark):
     chance, words = random.Random(0), prose(100, 200).split()
     junk = {
@@ -51,9 +55,11 @@ def test_the_bands_agree_with_the_sample_labels(spark, sample_corpus):
     assert kept[0] < 0.05
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"])
-def test_both_kinds_of_vocabulary_measure_fertility(name):
-    vocabulary = read_vocabulary(str(Path(os.environ["TOKENIZER_DIR"]) / name))
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model", "byte_bpe_50k.json"]
+)
+def test_every_kind_of_vocabulary_measures_fertility(name):
+    vocabulary = public_vocabulary(name)
     plain = vocabulary.measure("the house is old")
     assert plain == (4, 4.0, 0.0, 2.0, 1.0, math.log2(6))
     assert vocabulary.measure("\U0001f701\U0001f702" * 20).fallback_share > 0.9
@@ -62,6 +68,12 @@ def test_both_kinds_of_vocabulary_measure_fertility(name):
     assert vocabulary.measure("x" * 1_000_000).variety < 0.1
 
 
+def test_one_vocabulary_measures_alike_in_two_formats():
+    text = f"{prose(1, 3000)} <|endoftext|> {cyrillic(2)}"
+    ranks, described = (public_vocabulary(f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
+    assert described.measure(text) == ranks.measure(text)
+
+
 def test_the_collision_entropy_is_that_of_all_pairs_of_tokens():
     words = random.Random(0).choices([" the", " house", " is", " old"], [8, 4, 2, 1], k=200)
     equal = [first == second for first, second in itertools.combinations(words, 2)]
