Shuffle fewer and narrower rows in near_repeat_rates

Symptom: near_repeat_rates shuffled 789 MB for a feed of 0.07 GB.
Evidence: The distinct sites were rebuilt in seven shuffles and joined back to the counts, and sending each site with its position to eight blocks wrote 4.6 million rows, 206 MB.
Fix: Sites carry their borough and count through the search as bare coordinates, so nothing is joined back. A window finds repeats at the same point, and the other sites go once to each block they reach, about two now that blocks are larger.
Effect: at 1 GB of input CPU 990 -> 611 s, shuffle 5.58 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 239 -> 235 MB; at 6 GB of input CPU 2088 -> 1437 s, shuffle 19.96 -> 11.33 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 916 -> 600 s, shuffle 5.67 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 239 -> 235 MB.

@@ -3,25 +3,31 @@
 Points are placed in space, where the poles and the date line are like anywhere else. Space is cut
 into cubes so small that any two points in one are near each other. One sample point and the
 bounding box of a cube then settle most sites, however many points it holds.
+
+Cubes, and the blocks in which they are looked up, are known by a hash. Two that share one are
+searched together, which changes no result, since only the distance to a real point makes a match.
 """
 
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import has_usable_coordinates
 from blotter.functions.months import month_number
+from blotter.operators.hot_keys import reduce_per_key
 from blotter.operators.joins import lookup_join
 from blotter.scratch import materialise
 
 _EARTH_RADIUS_METRES = 6_371_000
 
-# A cube's side is half the reach, so what a site reaches lies in two blocks along each axis.
-_CUBES_PER_BLOCK = 4
+# A cube's side is half the reach, so a site reaches into about two blocks on average. The globe
+# passes through only some hundreds of a block's cubes, however dense the incidents are.
+_CUBES_PER_BLOCK = 16
 
 _SITE = ["crime", "month", "longitude", "latitude"]
+_BLOCK = ["crime", "month", "block"]
 _AXES = ("x", "y", "z")
 
 
@@ -32,31 +38,26 @@ def near_repeat_rates(incidents: DataFrame, metres: float = 200) -> DataFrame:
     before, in any borough, and ``same_point_repeats`` have one at equal coordinates. ``rate`` is
     the share of the former. Incidents without a month, a crime or a usable point take no part.
     """
+    at_point = Window.partitionBy("crime", "longitude", "latitude").orderBy("month")
     counts = materialise(
         incidents.where(has_usable_coordinates())
         .dropna(subset=["month", "crime"])
         .withColumn("month", month_number("month"))
         .groupBy(*_SITE, "borough")
         .count()
+        .withColumn("same_point", F.count("*").over(at_point.rangeBetween(-1, -1)) > 0)
     )
-    sites = counts.select(*_SITE).distinct().withColumns(_position())
-    earlier = sites.withColumn("month", F.col("month") + 1)
+    earlier = counts.select(*_SITE).withColumn("month", F.col("month") + 1)
     chord = 2 * _EARTH_RADIUS_METRES * math.sin(metres / (2 * _EARTH_RADIUS_METRES))
-    moved = _sites_near(sites.join(earlier, _SITE, "left_anti"), earlier, chord)
-    followed = earlier.select(*_SITE, F.lit(True).alias("same_point")).union(
-        moved.select(*_SITE, F.lit(False))
-    )
-
-    def incidents_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    moved = _sites_near(counts.where("NOT same_point").drop("same_point"), earlier, chord)
+    same_point_repeats = F.sum(F.when(F.col("same_point"), F.col("count")).otherwise(0))
     return (
-        counts.join(followed, _SITE, "left")
+        counts.unionByName(moved.withColumnRenamed("count", "moved"), allowMissingColumns=True)
         .groupBy("borough", "crime")
         .agg(
             F.sum("count").alias("incidents"),
-            incidents_where(F.col("same_point").isNotNull()).alias("near_repeats"),
-            incidents_where(F.col("same_point")).alias("same_point_repeats"),
+            (same_point_repeats + F.zeroifnull(F.sum("moved"))).alias("near_repeats"),
+            same_point_repeats.alias("same_point_repeats"),
         )
         .withColumn("rate", F.col("near_repeats") / F.col("incidents"))
     )
@@ -73,40 +74,56 @@ def _position() -> dict[str, Column]:
 
 
 def _sites_near(sites: DataFrame, earlier: DataFrame, reach: float) -> DataFrame:
-    """The distinct sites that have an earlier one of their crime and month within ``reach``."""
+    """The distinct sites that have an earlier one of their crime and month within ``reach``.
+
+    Further columns of ``sites`` are kept. Sites travel to their blocks as bare coordinates and are
+    placed in space again there, which costs less than shuffling their positions.
+    """
 
     def cube(axis: str, shift: int = 0) -> Column:
         return F.floor(F.col(axis) / (reach / 2)) + shift
 
     def block(shifts: tuple[int, ...]) -> Column:
-        return F.array(*(F.floor(cube(*each) / _CUBES_PER_BLOCK) for each in zip(_AXES, shifts)))
+        return F.hash(*(F.floor(cube(*each) / _CUBES_PER_BLOCK) for each in zip(_AXES, shifts)))
 
     def reaches(low: str, high: str) -> Column:
         """Whether a site is within reach of the box between two corners."""
         nearest = (F.greatest(f"{low}.{axis}", F.least(axis, f"{high}.{axis}")) for axis in _AXES)
         return sum((place - F.col(axis)) ** 2 for place, axis in zip(nearest, _AXES)) <= reach**2
 
-    points = earlier.withColumns({"cube": F.array(*map(cube, _AXES)), "point": F.struct(*_AXES)})
-    cubes = points.groupBy("crime", "month", block((0, 0, 0)).alias("block"), "cube").agg(
-        F.min("point").alias("sample"),
-        F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
-        F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
-    )
-    blocks = cubes.groupBy("crime", "month", "block").agg(
-        F.collect_list(F.struct("cube", "sample", "low", "high")).alias("cubes")
-    )
-    around = F.array(*map(block, itertools.product((-2, 2), repeat=len(_AXES))))
-    looking = sites.withColumn("block", F.explode(around))
+    def in_cubes(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumns(_position())
+        return placed.withColumns({"cube": F.hash(*map(cube, _AXES)), "point": F.struct(*_AXES)})
+
+    def list_cubes(rows: DataFrame) -> DataFrame:
+        points = in_cubes(rows)
+        cubes = points.groupBy(*_BLOCK, "cube").agg(
+            F.min("point").alias("sample"),
+            F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
+            F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
+        )
+        return cubes.groupBy(*_BLOCK).agg(
+            F.collect_list(F.struct("cube", "sample", "low", "high")).alias("cubes")
+        )
+
+    in_blocks = earlier.withColumns(_position()).select(*_SITE, block((0, 0, 0)).alias("block"))
+    blocks = reduce_per_key(in_blocks, _BLOCK, list_cubes)
+    corners = itertools.product((-2, 2), repeat=len(_AXES))
+    around = F.explode(F.array_distinct(F.array(*map(block, corners))))
+    looking = sites.withColumns(_position()).select(*sites.columns, around.alias("block"))
     settled = F.some(reaches("sample", "sample")).alias("settled")
     touching = materialise(
-        lookup_join(looking, blocks, ["crime", "month", "block"])
-        .select(*sites.columns, F.inline("cubes"))
+        lookup_join(looking, blocks, _BLOCK)
+        .withColumns(_position())
+        .select(*sites.columns, *_AXES, F.inline("cubes"))
         .where(reaches("low", "high"))
         .groupBy(*sites.columns)
         .agg(settled, F.collect_list("cube").alias("cubes"))
     )
     doubtful = touching.where("NOT settled").withColumn("cube", F.explode("cubes"))
     in_cube = F.struct("crime", "month", "cube")
+    points = in_cubes(earlier).select(in_cube.alias("place"), "point")
     is_near = (in_cube == F.col("place")) & reaches("point", "point")
-    confirmed = doubtful.join(points.select(in_cube.alias("place"), "point"), is_near, "left_semi")
-    return touching.where("settled").select(*_SITE).union(confirmed.select(*_SITE).distinct())
+    confirmed = doubtful.withColumns(_position()).join(points, is_near, "left_semi")
+    certain = touching.where("settled").select(*sites.columns)
+    return certain.union(confirmed.select(*sites.columns).distinct())

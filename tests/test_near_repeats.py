@@ -3,11 +3,16 @@
 import random
 from datetime import date, datetime
 from functools import partial
+from unittest.mock import patch
 
+from blotter.reports import near_repeats
 from blotter.reports.expected_sql import NEAR_REPEAT_RATES
 from blotter.reports.queries import near_repeat_rates
 from tests.archives import write_archive
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, bag, frame, plan_of
+
+INCIDENTS = "borough string, crime string, month date, longitude double, latitude double"
+MAY, JUNE, AUGUST = (date(2023, month, 1) for month in (5, 6, 8))
 
 
 def test_poles_the_date_line_and_crowds_just_out_of_reach(spark, tmp_path, join_route):
@@ -30,3 +35,35 @@ def test_poles_the_date_line_and_crowds_just_out_of_reach(spark, tmp_path, join_
     rates = near_repeat_rates(spark, archive)
     assert_matches_sql(rates, archive, NEAR_REPEAT_RATES)
     assert all(0.05 < row.rate < 0.3 for row in rates.collect())
+
+
+def test_nulls_copies_and_points_that_lie_in_several_boroughs(spark, join_route):
+    rows = [
+        *[(borough, "Theft", MAY, 0.0, 52.0) for borough in ("A", "B", None)],
+        *[(borough, "Theft", JUNE, -0.0, 52.0) for borough in ("A", "A", None)],
+        *[(borough, "Theft", JUNE, 0.0, 52.001) for borough in ("B", "B", None)],
+        ("A", "Theft", AUGUST, 0.0, 52.0),
+        ("A", "Drugs", JUNE, 0.0, 52.0),
+        ("A", None, JUNE, 0.0, 52.0),
+        ("A", "Theft", None, 0.0, 52.0),
+        *[("A", "Theft", JUNE, 0.0, latitude) for latitude in (None, 0.0, float("nan"))],
+    ]
+    assert bag(near_repeats.near_repeat_rates(frame(spark, INCIDENTS, rows))) == bag(
+        [
+            ("A", "Theft", 4, 2, 2, 1 / 2),
+            ("B", "Theft", 3, 2, 0, 2 / 3),
+            (None, "Theft", 3, 2, 1, 2 / 3),
+            ("A", "Drugs", 1, 0, 0, 0.0),
+        ]
+    )
+
+
+def test_a_site_goes_to_few_blocks_and_is_not_joined_back(spark):
+    upto = partial(random.Random(5).uniform, 0)
+    rows = [("A", "Theft", month, upto(1), 52 + upto(1)) for month in (MAY, JUNE) * 200]
+    with patch.object(near_repeats, "lookup_join", wraps=near_repeats.lookup_join) as lookup:
+        rates = near_repeats.near_repeat_rates(frame(spark, INCIDENTS, rows))
+    looking, blocks, _ = lookup.call_args.args
+    assert looking.count() < 3 * len(rows)
+    assert [plan_of(side).count(") Exchange") for side in (looking, blocks)] == [0, 1]
+    assert "LeftOuter" not in plan_of(rates)
