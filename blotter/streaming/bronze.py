@@ -69,24 +69,36 @@ def ingest_without_resent_rows(
         identified = batch.where(F.isnotnull("crime_id"))
         new_rows = any_per_key(identified.withColumns(digest), _DIGEST)
         if bronze.head():
-            seen = digests_near(bronze.read(), identified)
+            seen, batch_size = digests_near(bronze.read(), batch)
             new_rows = new_rows.join(seen.hint("merge"), _DIGEST, "left_anti")
+        else:
+            batch_size = batch.count()
         passing = batch.where(F.isnull("crime_id")).unionByName(new_rows, allowMissingColumns=True)
-        append_compacting(bronze, gather(passing, bronze.partition_by, batch.count()), label)
+        append_compacting(bronze, gather(passing, bronze.partition_by, batch_size), label)
 
     rows = stream.select(*STREET_FIELDS, month_label("month").alias("offence_date"))
     return for_each_batch(rows, append_new_rows, checkpoint, interval)
 
 
-def digests_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored digests of the batch's forces and months, which are few however large it is."""
+def digests_near(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, int]:
+    """The stored digests of the forces and months in which the batch has ids, and its row count.
+
+    Those forces and months are few however large the batch is. Every pass over a stream's batch
+    reads all its columns anew, so the pass that finds them also counts the rows.
+    """
     origin = F.xxhash64("reported_by", "month").alias("origin")
-    origins = batch.select(origin, "offence_date").distinct()
-    origins, found = materialise_measured(
-        origins, months=F.collect_set(F.struct("offence_date")), size=total_bytes(origins)
+    groups = batch.groupBy(origin, "offence_date").agg(
+        F.count("*").alias("rows"), F.some(F.isnotnull("crime_id")).alias("has_ids")
+    )
+    groups, found = materialise_measured(
+        groups,
+        months=F.collect_set(F.when(F.col("has_ids"), F.struct("offence_date"))),
+        size=total_bytes(groups),
+        rows=F.zeroifnull(F.sum("rows")),
     )
+    origins = groups.where("has_ids")
     months = [month for (month,) in found["months"]]
     in_months = stored.where(is_among(F.col("offence_date"), months))
     digests = in_months.select(origin, *_DIGEST).dropna()
     method = choose_join(digests.select("origin"), found["size"])
-    return method.join(digests, origins, ["origin"], "left_semi").drop("origin")
+    return method.join(digests, origins, ["origin"], "left_semi").drop("origin"), found["rows"]

@@ -184,6 +184,32 @@ def test_copies_are_looked_for_only_in_the_months_of_the_batch(spark, warehouse,
     assert (commit.version, commit.table_rows, len(commit.folders)) == (1, 4, 2)
 
 
+def test_a_batch_is_counted_in_the_pass_that_finds_its_months(spark, warehouse, tmp_path):
+    live, folder = LIVE_TABLES["street_without_copies"], tmp_path / "feed"
+    folder.mkdir()
+    for name in ("first", "resent"):
+        pq.write_table(feed_rows(0), folder / f"{name}.parquet")
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+    query = live.start(reader.parquet(str(folder)), warehouse)
+    query.awaitTermination()
+    # Spark counts a batch's rows again with every pass over it.
+    assert [batch.numInputRows for batch in query.recentProgress] == [3 * len(BATCHES[0])] * 2
+    assert live.open(warehouse).commit().table_rows == 5
+
+
+def test_rows_without_an_id_are_counted_but_not_looked_for(spark, join_route):
+    origin = "reported_by string, month date, offence_date string"
+    may, june = (date(2023, 5, 1), "05-2023"), (date(2023, 6, 1), "06-2023")
+    origins = [("North", *may), (None, None, None), ("South", *may), ("North", *june)]
+    digests = [(*each, number, number) for number, each in enumerate(origins)]
+    stored = frame(spark, f"{origin}, digest_high long, digest_low long", digests)
+    identified = [(*each, "a") for each in origins[:2]] * 2
+    anonymous = [(*each, None) for each in origins]
+    for rows, expected in ((identified + anonymous, [(0, 0), (1, 1)]), (anonymous, []), ([], [])):
+        seen, size = bronze.digests_near(stored, frame(spark, f"{origin}, crime_id string", rows))
+        assert (bag(seen), size) == (bag(expected), len(rows))
+
+
 def test_a_case_turns_stale_on_its_ninetieth_day_and_is_never_reopened(play, warehouse):
     state = [warehouse.table("state", name, kind=kind) for name, kind in STALE_CASES.state.items()]
     stale = warehouse.table("gold", "stale")
