@@ -6,7 +6,7 @@ of its write. So the list and the rows take effect together or not at all.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.filesystem import FileSystem
@@ -51,12 +51,9 @@ class LoadedFiles:
 
         A location is itself new at first, so that loading an empty one is recorded too.
         """
-        known, listed = self.read(), self._listing(location)
-        new = listed.join(known, _STAMP, "left_anti").withColumn("is_reissue", F.lit(is_reissue))
-        staying = known.join(new, ["path", "is_reissue"], "left_anti")
         is_file_to_load = F.col("is_new") & (F.col("size_bytes") > 0)
         files, found = materialise_measured(
-            stack("is_new", {True: new, False: staying}),
+            _with_new_files(self.read(), self._listing(location), is_reissue),
             changes=F.count_if("is_new"),
             paths=F.collect_list(F.when(is_file_to_load, F.col("path"))),
             digest=F.hex(F.bit_xor(F.xxhash64(*_STAMP, "is_reissue"))),
@@ -98,5 +95,24 @@ class LoadedFiles:
         return f"{self.table.folder}/files/{label.removeprefix(_LABEL_PREFIX)}"
 
 
+def _with_new_files(known: DataFrame, listed: DataFrame, is_reissue: bool) -> DataFrame:
+    """The known files and the listed ones of an unknown stamp, each with whether it ``is_new``.
+
+    A path is known at most once as a delivery and once as a reissue, and a new stamp replaces the
+    entry of its own kind. A path's entries are compared side by side, so each list is read once.
+    """
+    entries = {True: listed.withColumn("is_reissue", F.lit(is_reissue)), False: known}
+    is_new, stamp, of_path = F.col("is_new"), F.struct(*_STAMP), Window.partitionBy("path")
+    known_stamps = F.collect_list(F.when(~is_new, stamp)).over(of_path)
+    return (
+        stack("is_new", entries)
+        .withColumn("unchanged", is_new & F.array_contains(known_stamps, stamp))
+        .where("NOT unchanged")
+        .withColumn("renewed", F.some(is_new).over(of_path) & (F.col("is_reissue") == is_reissue))
+        .where("is_new OR NOT renewed")
+        .drop("unchanged", "renewed")
+    )
+
+
 def _is_load(commit: Commit | None) -> bool:
     return commit is not None and (commit.label or "").startswith(_LABEL_PREFIX)
